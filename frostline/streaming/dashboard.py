@@ -1,0 +1,74 @@
+"""The dashboard: eight panels answered from the serving tables and stored for whatever draws them."""
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frostline.functions.limits import GREEN, RED
+from frostline.functions.times import parse_time
+from frostline.operators import panels
+from frostline.session import run_concurrently
+from frostline.sources.store import Store, Table
+from frostline.streaming.serving import register_serving_views
+
+_TILES = ("total_orders", "early_orders", "ongoing_orders", "inventory_anomalies")
+_CHARTS = {
+    "inventory_levels": "warehouse_id INT, quantity BIGINT",
+    "predicted_demand": "vaccine_id INT, max_predicted_demand DOUBLE",
+    "units_by_vaccine": "vaccine_id INT, total_units BIGINT",
+}
+_SCHEMAS = {
+    "vehicle_status": """ts TIMESTAMP_NTZ, vehicle_id STRING, temperature DOUBLE, humidity DOUBLE,
+                         radiation DOUBLE, violation_status STRING""",
+    **_CHARTS,
+    **dict.fromkeys(_TILES, "n BIGINT"),
+}
+PANELS = {name: Table(name, schema) for name, schema in _SCHEMAS.items()}
+
+
+class Dashboard:
+    """The stored panels. A refresh replaces all of them at once, so they always show the same moment."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = Store(spark, path)
+
+    def refresh(self, serving_folder: str, as_of: datetime) -> None:
+        spark = self._store.spark
+        register_serving_views(spark, serving_folder)
+        orders = spark.table("confirmed_orders").withColumn("estimated_ts", parse_time("estimated_delivery"))
+        levels = spark.table("inventory_updates").withColumnRenamed("quantity", "stock")
+        predictions = spark.table("inventory_predictions")
+        answers = {
+            "vehicle_status": panels.vehicle_status(spark.table("flagged_sensor_data"), as_of),
+            "inventory_levels": panels.inventory_levels(levels, as_of),
+            "predicted_demand": panels.predicted_demand(predictions, as_of),
+            "units_by_vaccine": panels.units_by_vaccine(orders),
+            "total_orders": panels.total_orders(orders),
+            "early_orders": panels.early_orders(orders),
+            "ongoing_orders": panels.ongoing_orders(orders, as_of),
+            "inventory_anomalies": panels.inventory_anomalies(predictions),
+        }
+        with self._store.commit() as draft:
+            draft.notes["as_of"] = as_of.isoformat()
+            run_concurrently(spark, lambda name: draft.write(PANELS[name], answers[name]), PANELS)
+
+    def panel(self, name: str) -> DataFrame:
+        """One panel's rows from the last refresh."""
+        rows = self._store.read(PANELS[name])
+        return rows if name in _TILES else rows.orderBy(rows.columns[0])
+
+    def summary(self) -> DataFrame:
+        """All panels as rows of ``panel, item, amount``; the vehicle panel is reduced to a count per status."""
+        statuses = [F.count_if(F.col("violation_status") == status).alias(status) for status in (RED, GREEN)]
+        pairs = {
+            "vehicle_status": self.panel("vehicle_status").agg(*statuses).unpivot([], [RED, GREEN], "item", "amount"),
+            **{name: self._store.read(PANELS[name]) for name in _CHARTS},
+            **{name: self.panel(name).selectExpr("'all'", "n") for name in _TILES},
+        }
+        lines = (
+            rows.toDF("item", "amount").selectExpr(f"'{name}' AS panel", "string(item)", "double(amount)")
+            for name, rows in pairs.items()
+        )
+        return reduce(DataFrame.union, lines)

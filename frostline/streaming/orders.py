@@ -1,0 +1,102 @@
+"""Jobs that keep order figures current and clear the order topic of resends."""
+
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from frostline.functions.times import moment
+from frostline.operators import orders
+from frostline.operators.timeline import Timeline
+from frostline.sources.storage import cached
+from frostline.sources.store import Draft, KeyedTable, Table
+from frostline.sources.tables import MESSAGE_SCHEMA
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Job, store_flow
+from frostline.streaming.ordered import OrderedStream
+
+# A payload that comes again within this time of its last arrival is a resend.
+RESEND_WINDOW = timedelta(seconds=600)
+
+_TILES = KeyedTable(
+    "tiles",
+    "vaccine_id INT, total_orders BIGINT, total_units BIGINT, early_orders BIGINT, late_orders BIGINT",
+    ("vaccine_id",),
+)
+_DAYS = KeyedTable(
+    "days",
+    "vaccine_id BIGINT, event_date DATE, order_count BIGINT, units BIGINT, archived_orders BIGINT",
+    ("vaccine_id", "event_date"),
+)
+_KEPT = Table("kept", MESSAGE_SCHEMA)
+_RECENT_PAYLOADS = Table("recent_payloads", "digest BINARY, received_at TIMESTAMP_NTZ")
+
+
+def order_tiles(deployment: Deployment) -> Job:
+    """Keep a table of each vaccine's orders, units, and early and late orders. No order is ever too late."""
+    store = deployment.store("order_tiles")
+
+    def merge(batch: DataFrame, draft: Draft) -> None:
+        _add_to(_TILES, orders.totals_by_vaccine(orders.confirm(batch, deployment.tables.routes())), draft)
+
+    flow = store_flow("tiles", deployment.stream("order_messages"), store, merge)
+    return deployment.job("order_tiles", [[flow]], partial(store.current, _TILES))
+
+
+def daily_demand(deployment: Deployment) -> Job:
+    """Keep a table of demand per vaccine and day, begun from the archive; late orders update past days.
+
+    The result's ``status`` says what the topic did to each day: ``inserted``, ``updated`` or left ``unchanged``.
+    """
+    store = deployment.store("daily_demand")
+    if store.version == 0:
+        with store.commit() as draft:
+            archived = orders.daily_demand(deployment.tables.orders())
+            draft.upsert(_DAYS, archived.withColumn("archived_orders", F.col("order_count")))
+
+    def merge(batch: DataFrame, draft: Draft) -> None:
+        _add_to(_DAYS, orders.daily_demand(batch).withColumn("archived_orders", F.lit(0)), draft)
+
+    def days() -> DataFrame:
+        status = "CASE archived_orders WHEN 0 THEN 'inserted' WHEN order_count THEN 'unchanged' ELSE 'updated' END"
+        return store.current(_DAYS).withColumn("status", F.expr(status)).drop("archived_orders")
+
+    flow = store_flow("days", deployment.stream("order_messages").select("vaccine_id", "quantity", "ts"), store, merge)
+    return deployment.job("daily_demand", [[flow]], days)
+
+
+def drop_resent_orders(deployment: Deployment) -> Job:
+    """Append the order messages that are not resends, unchanged, so that no order draws stock twice.
+
+    Every repeat keeps the window open, so a sender that retries for an hour still gets one order through.
+    """
+    store = deployment.store("drop_resent_orders")
+    messages = deployment.topics["order_messages"].read_stream(deployment.spark).drop("slot")
+    flow = OrderedStream(messages, store, _keep_originals, deployment.patience).flow("originals")
+    return deployment.job("drop_resent_orders", [[flow]], partial(store.read_all, _KEPT))
+
+
+def _add_to(table: KeyedTable, increments: DataFrame, draft: Draft) -> None:
+    with cached(increments):
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
+        stored = draft.store.current(table, among=increments)
+        draft.upsert(table, increments.unionByName(stored).groupBy(*table.key).agg(*sums))
+
+
+def _keep_originals(messages: DataFrame, draft: Draft, now: datetime) -> None:
+    """Payloads are remembered by their SHA-256 digest, and only for as long as they can still cause a resend."""
+    arrivals = (
+        messages.where("payload IS NOT NULL")
+        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        .unionByName(draft.store.read(_RECENT_PAYLOADS), allowMissingColumns=True)
+    )
+    is_original = F.isnull("previous_arrival") | (F.col("received_at") - F.col("previous_arrival") > RESEND_WINDOW)
+    originals = (
+        Timeline.of(arrivals, ["digest"], ["received_at", "message_id"])
+        .previous(previous_arrival=F.col("received_at"))
+        .rows.where(F.isnotnull("message_id") & is_original)
+    )
+    draft.write(_KEPT, originals.select(*messages.columns).union(messages.where("payload IS NULL")))
+    recent = arrivals.where(moment(now) - F.col("received_at") <= RESEND_WINDOW)
+    draft.write(_RECENT_PAYLOADS, recent.groupBy("digest").agg(F.max("received_at").alias("received_at")))

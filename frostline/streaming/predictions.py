@@ -1,0 +1,48 @@
+"""Score live additions with models fitted on the archive."""
+
+from frostline.models.demand import REGRESSION_MODEL, fit_regression, forecast_additions, load_regression
+from frostline.models.inventory import UsualLevels
+from frostline.models.weights import read_weights, save_weights
+from frostline.operators.demand import demand_windows, latest_windows
+from frostline.operators.ledger import run_ledger
+from frostline.operators.movements import archived_movements, is_addition
+from frostline.operators.stock import daily_stock
+from frostline.sources.storage import SharedPath, atomic_folder, cached
+from frostline.sources.tables import Tables
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Job, table_flow
+from frostline.streaming.ledger import StreamingLedger
+
+
+def fitted_predictions(deployment: Deployment) -> Job:
+    """Append every addition with its distance from the warehouse's usual level and a forecast for its vaccine.
+
+    The models are fitted on the first start only, so a restart never changes how a level is scored.
+    """
+    spark, folder = deployment.spark, f"{deployment.results}/fitted_predictions"
+    if not SharedPath(spark, f"{folder}/fit").exists():
+        with atomic_folder(spark, f"{folder}/fit") as draft:
+            _fit(deployment.tables, draft)
+
+    usual = UsualLevels.load(spark, f"{folder}/fit/levels")
+    regression = load_regression(read_weights(spark, f"{folder}/fit/weights"))
+    windows = spark.read.parquet(f"{folder}/fit/windows")
+
+    ledger = StreamingLedger(deployment, "fitted_predictions")
+    additions = usual.score(ledger.journal_stream().where(is_addition()))
+    scored = forecast_additions(additions, windows, ["vaccine_id"], regression).select(
+        "message_id", "slot", "vaccine_id", "stock", "anomaly_score", "predicted_demand"
+    )
+    stages = [[ledger.flow], [table_flow("scored", scored, f"{folder}/scored")]]
+    return deployment.job(
+        "fitted_predictions", stages, lambda: spark.read.schema(scored.schema).parquet(f"{folder}/scored")
+    )
+
+
+def _fit(tables: Tables, folder: str) -> None:
+    ledger = run_ledger(archived_movements(tables)).drop("message_id", "slot")
+    with cached(ledger), cached(daily_stock(ledger)) as daily:
+        UsualLevels.fit(ledger.where(is_addition()), f"{folder}/levels")
+        regression = fit_regression(demand_windows(daily))
+        save_weights(tables.spark, f"{folder}/weights", {REGRESSION_MODEL: regression.tensors()})
+        latest_windows(daily).write.parquet(f"{folder}/windows")

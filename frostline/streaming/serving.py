@@ -1,0 +1,67 @@
+"""The serving tables: the four published topics, landed as Parquet and partitioned by event date."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frostline.functions.columns import total
+from frostline.functions.geo import COORDINATES
+from frostline.functions.times import date_of
+from frostline.sources.formats import PUBLISHED_FORMATS
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Job, table_flow
+
+
+def serving_folder(deployment: Deployment) -> str:
+    return f"{deployment.results}/serving"
+
+
+def serving_tables(deployment: Deployment) -> Job:
+    """Land each published topic in the table of its name. Rows without a valid time go under a null date."""
+    folder = serving_folder(deployment)
+    flows = []
+    for name in PUBLISHED_FORMATS:
+        deployment.topics[name].create(deployment.spark)
+        rows = deployment.stream(name).withColumn("event_date", date_of("ts")).select(*_columns(name))
+        flows.append(table_flow(name, rows, f"{folder}/{name}", partition_by=["event_date"]))
+
+    def result() -> DataFrame:
+        register_serving_views(deployment.spark, folder)
+        return control_totals(deployment.spark)
+
+    return deployment.job("serving_tables", [flows], result)
+
+
+def register_serving_views(spark: SparkSession, folder: str) -> None:
+    """Make the tables, as they stand now, readable by name in SQL."""
+    for name in PUBLISHED_FORMATS:
+        schema = ", ".join(f"{column} {kind}" for column, kind in _columns(name).items())
+        spark.read.schema(schema).parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+
+
+def control_totals(spark: SparkSession) -> DataFrame:
+    """Per registered table and date: rows, time range, and the flagged readings or the summed quantity."""
+
+    def totals(name: str) -> DataFrame:
+        table = spark.table(name)
+        control = F.count_if("violation_flag") if "violation_flag" in table.columns else total("quantity")
+        return table.groupBy(F.lit(name).alias("table_name"), "event_date").agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_time"),
+            F.max("ts").alias("last_time"),
+            control.alias("control_total"),
+        )
+
+    return reduce(DataFrame.union, map(totals, PUBLISHED_FORMATS))
+
+
+def _columns(table: str) -> dict[str, str]:
+    message_format = PUBLISHED_FORMATS[table]
+    columns = {"message_id": "BIGINT"}
+    if "warehouse_id" in message_format.fields:
+        columns["slot"] = "INT"
+    columns |= {column: message_format.fields[name] for name, column in message_format.columns.items()}
+    if "location" in columns:
+        columns |= dict.fromkeys(COORDINATES, "DOUBLE")
+    return {**columns, "ts": "TIMESTAMP_NTZ", "event_date": "DATE"}

@@ -1,0 +1,127 @@
+"""The core jobs: flag sensor readings, confirm orders, and keep, score and publish warehouse stock.
+
+Additions and draws move the same stock, so a job that publishes either keeps the ledger of both topics.
+``all_streams`` runs everything on one ledger; the other jobs are its parts, for running them separately.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from frostline.models.autoencoder import Autoencoder
+from frostline.models.delivery import load_delivery_model
+from frostline.models.forecaster import DemandForecaster
+from frostline.models.inventory import load_inventory_model
+from frostline.operators.movements import ORDER_SLOT, is_addition, is_draw
+from frostline.operators.orders import confirm, with_features
+from frostline.operators.sensors import flag_violations
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Flow, Job
+from frostline.streaming.ledger import StreamingLedger
+
+# Each publishing flow with the topic it comes from, the topic it writes to, and which rows there are its own.
+_FLOW_ROUTES = {
+    "flagged_sensor_data": ("sensor_messages", "flagged_sensor_data", "true"),
+    "confirmed_orders": ("order_messages", "confirmed_orders", "true"),
+    "inventory_draws": ("order_messages", "inventory_updates", f"slot = {ORDER_SLOT}"),
+    "inventory_additions": ("factory_messages", "inventory_updates", f"slot <> {ORDER_SLOT}"),
+    "inventory_predictions": ("factory_messages", "inventory_predictions", "true"),
+}
+
+
+def sensor_violations(deployment: Deployment) -> Job:
+    """Publish every sensor reading with a flag that says whether it breaks the cold-chain limits."""
+    stages = [[_flagged_readings(deployment)]]
+    return deployment.job("sensor_violations", stages, partial(deployment.read, "flagged_sensor_data"))
+
+
+def confirm_orders(deployment: Deployment) -> Job:
+    """Publish every order with its estimated delivery and anomaly score, and the stock after its draw."""
+    ledger = StreamingLedger(deployment, "confirm_orders")
+    stages = [[ledger.flow, _confirmed_orders(deployment)], [_draws(deployment, ledger)]]
+    return deployment.job("confirm_orders", stages, partial(deployment.read, "confirmed_orders"))
+
+
+def warehouse_inventory(deployment: Deployment) -> Job:
+    """Publish the stock after every factory addition, and again with an anomaly score and a demand forecast."""
+    ledger = StreamingLedger(deployment, "warehouse_inventory")
+    stages = [[ledger.flow], [_additions(deployment, ledger), _predictions(deployment, ledger)]]
+    return deployment.job("warehouse_inventory", stages, partial(deployment.read, "inventory_predictions"))
+
+
+def inventory_updates(deployment: Deployment) -> Job:
+    """Publish the stock after every addition and every draw, without any scoring."""
+    ledger = StreamingLedger(deployment, "inventory_updates")
+    stages = [[ledger.flow], [_additions(deployment, ledger), _draws(deployment, ledger)]]
+    return deployment.job("inventory_updates", stages, partial(deployment.read, "inventory_updates"))
+
+
+def all_streams(deployment: Deployment) -> Job:
+    """All five publishing flows. The result accounts for every message, as ``account_for_messages`` does."""
+    ledger = StreamingLedger(deployment, "all_streams")
+    stages = [
+        [ledger.flow, _flagged_readings(deployment), _confirmed_orders(deployment)],
+        [_additions(deployment, ledger), _draws(deployment, ledger), _predictions(deployment, ledger)],
+    ]
+    return deployment.job("all_streams", stages, partial(account_for_messages, deployment))
+
+
+def account_for_messages(deployment: Deployment) -> DataFrame:
+    """Per flow: the messages of its source, the rows in its written output, and the messages that gave none."""
+
+    def account(flow: str, source: str, output: str, own_rows: str) -> DataFrame:
+        received = deployment.topics[source].read(deployment.spark).selectExpr("message_id", "1 AS sent", "0 AS rows")
+        written = deployment.topics[output].read(deployment.spark).where(own_rows).selectExpr("message_id", "0", "1")
+        per_message = received.union(written).groupBy("message_id").agg(F.sum("sent").alias("sent"), F.sum("rows").alias("rows"))
+        return per_message.selectExpr(
+            f"'{flow}' AS flow",
+            "coalesce(sum(sent), 0) AS messages_in",
+            "coalesce(sum(rows), 0) AS rows_out",
+            "count_if(rows = 0) AS messages_without_output",
+        )
+
+    return reduce(DataFrame.union, (account(flow, *route) for flow, route in _FLOW_ROUTES.items()))
+
+
+def confirm_and_score(orders: DataFrame, routes: DataFrame, model: Autoencoder) -> DataFrame:
+    """Orders as they are published: with ``estimated_delivery`` and ``delivery_anomaly``."""
+    return model.score(with_features(confirm(orders, routes)), "delivery_anomaly")
+
+
+def as_inventory_updates(journal: DataFrame) -> DataFrame:
+    """Ledger rows as they are published: their ``quantity`` is the stock after the movement."""
+    return journal.withColumn("quantity", F.col("stock"))
+
+
+def predict_additions(journal: DataFrame, model: Autoencoder, forecaster: DemandForecaster) -> DataFrame:
+    """The additions of a ledger as inventory updates with ``anomaly_score`` and ``predicted_demand``."""
+    scored = model.score(as_inventory_updates(journal.where(is_addition())), "anomaly_score")
+    return scored.withColumn("predicted_demand", forecaster.given_stock("stock"))
+
+
+def _flagged_readings(deployment: Deployment) -> Flow:
+    flagged = flag_violations(deployment.stream("sensor_messages"))
+    return deployment.publishing("flagged_sensor_data", flagged, "flagged_sensor_data")
+
+
+def _confirmed_orders(deployment: Deployment) -> Flow:
+    model = load_delivery_model(deployment.tables.model_weights())
+    confirmed = confirm_and_score(deployment.stream("order_messages"), deployment.tables.routes(), model)
+    return deployment.publishing("confirmed_orders", confirmed, "confirmed_orders")
+
+
+def _draws(deployment: Deployment, ledger: StreamingLedger) -> Flow:
+    updates = as_inventory_updates(ledger.journal_stream().where(is_draw()))
+    return deployment.publishing("inventory_draws", updates, "inventory_updates")
+
+
+def _additions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
+    updates = as_inventory_updates(ledger.journal_stream().where(is_addition()))
+    return deployment.publishing("inventory_additions", updates, "inventory_updates")
+
+
+def _predictions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
+    weights = deployment.tables.model_weights()
+    predicted = predict_additions(ledger.journal_stream(), load_inventory_model(weights), DemandForecaster.load(weights))
+    return deployment.publishing("inventory_predictions", predicted, "inventory_predictions")
