@@ -13,7 +13,7 @@ from frostline.models.inventory import INVENTORY_MODEL, load_inventory_model
 from frostline.models.weights import WEIGHTS_SCHEMA, weights_table
 from frostline.sources.store import Draft, Store, Table
 
-type Model = Autoencoder | DemandForecaster
+Model = Autoencoder | DemandForecaster
 
 _LOADERS: dict[str, Callable[[DataFrame], Model]] = {
     DELIVERY_MODEL: load_delivery_model,

@@ -19,7 +19,7 @@ from frostline.models.weights import Tensors
 from frostline.sources.storage import cached
 
 # Given weights, a matrix of examples and how often each occurs: the gradient of their summed loss.
-type Gradient = Callable[[Tensors, np.ndarray, np.ndarray], Tensors]
+Gradient = Callable[[Tensors, np.ndarray, np.ndarray], Tensors]
 
 _MAX_SHARD_EXAMPLES = 200_000
 _MIN_SHARD_EXAMPLES = 1_000

@@ -13,8 +13,8 @@ WEIGHTS_SCHEMA = SCHEMAS["model_weights"]
 _COLUMNS = ("model_name", "tensor", "row_no", "col_no", "weight")
 
 # Matrices by name; a vector is a matrix of one row.
-type Tensors = dict[str, np.ndarray]
-type Shapes = Mapping[str, tuple[int, int]]
+Tensors = dict[str, np.ndarray]
+Shapes = Mapping[str, tuple[int, int]]
 
 
 def load_tensors(weights: DataFrame, model_name: str, shapes: Shapes) -> Tensors:

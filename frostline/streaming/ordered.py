@@ -18,7 +18,7 @@ from frostline.sources.store import Draft, Store, Table
 from frostline.streaming.flows import Flow, store_flow
 
 # Takes the rows that are due, the version being written, and the time before which nothing more will come.
-type OrderedStep = Callable[[DataFrame, Draft, datetime], None]
+OrderedStep = Callable[[DataFrame, Draft, datetime], None]
 
 
 @dataclass(frozen=True)
