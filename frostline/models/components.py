@@ -24,17 +24,26 @@ class PrincipalComponents:
     directions: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str], components: int = 2) -> "PrincipalComponents":
-        """Fit on rows without nulls. One aggregation gives ranges, means and covariances; scaling comes after."""
-        statistics = [[f"{function}({name})" for name in inputs] for function in ("min", "max", "avg")]
-        statistics += [[f"covar_pop({min(a, b)}, {max(a, b)})" for b in inputs] for a in inputs]
-        found = rows.selectExpr(*(f"array({', '.join(line)})" for line in statistics)).first()
-        low, high, mean, *covariance = np.nan_to_num(np.array(list(found), dtype=float))
-
-        scale = MinMaxScale(low, high)
-        shrink = scale.scale(low + 1)
-        _, directions = np.linalg.eigh(np.array(covariance) * np.outer(shrink, shrink))
-        return cls(tuple(inputs), scale, scale.scale(mean), directions[:, ::-1][:, :components])
+    def fit(cls, examples: DataFrame, inputs: Sequence[str], components: int = 2) -> "PrincipalComponents":
+        """Fit on ``distinct_examples`` of whole numbers.
+
+        One aggregation gives the ranges and the sums of products. Those are exact, so the fit does not depend on
+        how the rows were partitioned.
+        """
+        factors = ["1", *inputs]
+        statistics = [[f"{function}({name})" for name in inputs] for function in ("min", "max")]
+        statistics += [[f"sum(CAST(count AS DECIMAL(18)) * {a} * {b})" for b in factors] for a in factors]
+        found = examples.selectExpr(*(f"array({', '.join(line)})" for line in statistics)).first()
+        low, high, *sums = ([int(value or 0) for value in line] for line in found)
+
+        sums = np.array(sums, dtype=object)
+        size, totals = max(sums[0, 0], 1), sums[0, 1:]
+        covariance = ((sums[1:, 1:] * size - np.outer(totals, totals)) / size**2).astype(float)
+        scale = MinMaxScale(np.array(low, dtype=float), np.array(high, dtype=float))
+        shrink = scale.scale(scale.low + 1)
+        _, directions = np.linalg.eigh(covariance * np.outer(shrink, shrink))
+        mean = scale.scale((totals / size).astype(float))
+        return cls(tuple(inputs), scale, mean, directions[:, ::-1][:, :components])
 
     def score(self, rows: DataFrame, score_name: str) -> DataFrame:
         """Add the mean absolute difference between the scaled inputs and their projection; null if one is."""

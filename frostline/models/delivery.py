@@ -26,6 +26,6 @@ def train_delivery_model(featured: DataFrame, units: int = 2) -> Autoencoder | N
     examples = materialize(delivery_examples(featured))
     if examples.isEmpty():
         return None
-    start = PrincipalComponents.fit(complete(featured), ORDER_FEATURES, units)
+    start = PrincipalComponents.fit(examples, ORDER_FEATURES, units)
     # Half-length directions keep the scaled orders in the straight part of tanh.
     return Autoencoder.projecting(ORDER_FEATURES, start.scale, start.mean, start.directions / 2).trained_on(examples)

@@ -12,13 +12,14 @@ def feature_drift(history: DataFrame, live: DataFrame, features: Sequence[str],
     """Histograms of whole-number features on both sides, over equal bins of each feature's historical range.
 
     Bin -1 holds what is below that range and bin ``bins`` what is above it. Both inputs are read once, into
-    counts per value; ranges and bins are worked out from those.
+    counts per combination of values; ranges and bins are worked out from those.
     """
     sides = history.select(*features, F.lit(False).alias("live")).union(live.select(*features, F.lit(True)))
     counts = materialize(
-        sides.unpivot("live", list(features), "feature", "value")
-        .groupBy("feature", F.col("value").cast("long").alias("value"))
+        sides.groupBy(*features)
         .agg(F.count_if(~F.col("live")).alias("history"), F.count_if("live").alias("live"))
+        .unpivot(["history", "live"], list(features), "feature", "value")
+        .withColumn("value", F.col("value").cast("long"))
     )
     known = F.when(F.col("history") > 0, F.col("value"))
     per_feature = counts.groupBy("feature").agg(

@@ -3,6 +3,8 @@
 Salting scatters a key's rows at random, which is useless when their order matters. Here a hot key is cut at
 sampled points of its order instead, so each block is one contiguous stretch of its history. Operators work
 through the blocks in parallel and then pass a small summary from each block to the ones after it.
+
+The sample only decides where to cut. Every row is kept, and results are the same wherever the cuts fall.
 """
 
 from collections.abc import Sequence
@@ -12,16 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.session import BLOCK_ROWS
-from frostline.sources.storage import cached, materialize
+from frostline.sources.storage import cached, estimated_bytes, materialize
 
 BLOCK = "_block"
 
-# Blocks grow beyond the configured size rather than outnumber this. That bounds the sample, and every table
+# Blocks grow beyond the configured size rather than outnumber this. That bounds the cut points, and every table
 # with a row per block, whatever the size of the data; such tables are safe to broadcast.
 MAX_BLOCKS = 1 << 17
 
+# One task gets through this many blocks sooner than they can be cut apart and put together again.
+_MIN_BLOCKS = 4
+
 _SAMPLES_PER_BLOCK = 32
-_ASSUMED_ROW_BYTES = 32
+_LEAST_ROW_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,11 @@ class Blocks:
     order: tuple[str, ...]
     has_hot_keys: bool
 
+    @property
+    def group(self) -> list[str]:
+        """The columns to partition by."""
+        return [*self.keys, BLOCK] if self.has_hot_keys else list(self.keys)
+
     @property
     def hot_rows(self) -> DataFrame:
         return self.rows.where(F.col(BLOCK) > 0)
@@ -45,56 +55,54 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     so that even a flood of exact copies is spread out. The hot rows are stored once with their blocks, and
     every later pass and every retried task sees the same cut.
     """
-    whole = rows.withColumn(BLOCK, F.lit(0))
-    cuts = _cut_points(rows, keys, order)
-    if cuts is None:
-        return Blocks(whole, tuple(keys), tuple(order), has_hot_keys=False)
-    hot = rows.join(F.broadcast(cuts), list(keys)).withColumn("_position", _position(order))
-    cold = whole.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti")
-    return Blocks(cold.unionByName(materialize(_find_blocks(hot))), tuple(keys), tuple(order), has_hot_keys=True)
+    whole = Blocks(rows.withColumn(BLOCK, F.lit(0)), tuple(keys), tuple(order), has_hot_keys=False)
+    block_rows = BLOCK_ROWS.of(rows.sparkSession)
+    if estimated_bytes(rows) <= _MIN_BLOCKS * block_rows * _LEAST_ROW_BYTES:
+        return whole
+
+    key = F.xxhash64(*keys).alias("_key")
+    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
+    with cached(rows.select(key, *order).sample(per_block / block_rows)) as sample:
+        sampled, sizes = _frequent_keys(sample, more_than=_MIN_BLOCKS * per_block)
+        if not sizes:
+            return whole
+        thinning = min(1.0, MAX_BLOCKS * per_block / sampled)
+        cuts = _cut_points(sample.where(F.col("_key").isin(*sizes)).sample(thinning), order, per_block)
+        most_cuts = int(thinning * max(sizes.values())) // per_block
+        hot = rows.where(key.isin(*sizes)).select("*", key, _position(order)).join(F.broadcast(cuts), "_key", "left")
+        hot = materialize(_find_blocks(hot, most_cuts).select(*whole.rows.columns))
+    return Blocks(whole.rows.where(~key.isin(*sizes)).union(hot), whole.keys, whole.order, has_hot_keys=True)
 
 
 def _position(order: Sequence[str]) -> Column:
-    return F.struct(*order, F.rand().alias("_tie"))
+    return F.struct(*order, F.rand().alias("_tie")).alias("_position")
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """One row per hot key with the sorted array ``_cuts``; ``None`` if no key is hot."""
-    spark = rows.sparkSession
-    block_rows = BLOCK_ROWS.of(spark)
-    if _estimated_bytes(rows) <= block_rows * _ASSUMED_ROW_BYTES:
-        return None
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    with cached(rows.select(*keys, *order).sample(per_block / block_rows)) as sample:
-        sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        if not sampled:
-            return None
-        thinning = min(1.0, MAX_BLOCKS * per_block / sampled)
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        hot_above = max(per_block, thinning * sampled / partitions)
-        if thinning * largest <= hot_above:
-            return None
-        by_key = Window.partitionBy(*keys)
-        return materialize(
-            sample.sample(thinning)
-            .withColumn("_position", _position(order))
-            .withColumns({"_size": F.count("*").over(by_key), "_rank": F.row_number().over(by_key.orderBy("_position"))})
-            .where((F.col("_size") > hot_above) & (F.col("_rank") % per_block == 0))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        )
-
-
-def _find_blocks(rows: DataFrame) -> DataFrame:
+def _frequent_keys(sample: DataFrame, more_than: int) -> tuple[int, dict[int, int]]:
+    """The size of the sample, and the count of each key that has more than one partition's share of it."""
+    spark = sample.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    sizes = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1))
+    sampled = sizes.pop(None, 0)
+    return sampled, {key: size for key, size in sizes.items() if size > max(more_than, sampled / partitions)}
+
+
+def _cut_points(sample: DataFrame, order: Sequence[str], per_block: int) -> DataFrame:
+    """Each key with the sorted array ``_cuts`` of every ``per_block``-th position in its sample."""
+    return (
+        sample.select("_key", _position(order))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_key").orderBy("_position")))
+        .where(F.col("_rank") % per_block == 0)
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    )
+
+
+def _find_blocks(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Binary search for ``_position`` in ``_cuts``, unrolled so that it runs as generated code."""
     rows = rows.withColumn(BLOCK, F.lit(1))
-    for power in reversed(range(MAX_BLOCKS.bit_length())):
+    for power in reversed(range(most_cuts.bit_length() + 1)):
         step = 1 << power
         passed = f"try_element_at(_cuts, {BLOCK} + {step - 1}) <= _position"
         rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passed}, {step}, 0)"))
-    return rows.drop("_cuts", "_position")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, the figure it also chooses broadcast joins by. It costs no Spark job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows

@@ -7,14 +7,13 @@ warehouse is cut into blocks that are walked in parallel, each from its exact op
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.hot_keys import BLOCK, split_hot_keys
+from frostline.operators.hot_keys import split_hot_keys
 from frostline.operators.ledger_blocks import CHANGE, EVENTS, GUARDED, block_openings
 from frostline.operators.movements import bookable, is_draw
 
@@ -52,12 +51,16 @@ def run_ledger(
     )
     blocks = split_hot_keys(entries if balances is None else _bring_forward(entries, balances), keys, order)
     entries = _bring_forward(blocks.rows, block_openings(blocks)) if blocks.has_hot_keys else blocks.rows
-    group = [*keys, BLOCK]
+
+    # A row's result depends on the rows before it. Saying so keeps Catalyst from dropping the sort or moving
+    # later filters ahead of the walk; unlike with ``mapInArrow``, the other columns never leave the JVM.
+    book = F.arrow_udf(_book, BOOKING_SCHEMA).asNondeterministic()
     return (
-        entries.repartition(*group)
-        .sortWithinPartitions(*group, *order)
-        .mapInArrow(partial(_book, group, columns), f"{entries.select(*columns).schema.toDDL()}, {BOOKING_SCHEMA}")
-        .where(F.col("kind").isNotNull())
+        entries.repartition(*blocks.group)
+        .sortWithinPartitions(*blocks.group, *order)
+        .select(*columns, book(CHANGE, GUARDED, EVENTS, *blocks.group).alias("booking"))
+        .where("kind IS NOT NULL")
+        .select(*columns, "booking.*")
     )
 
 
@@ -72,29 +75,27 @@ def _bring_forward(entries: DataFrame, balances: DataFrame) -> DataFrame:
     return entries.unionByName(openings, allowMissingColumns=True)
 
 
-def _book(group: list[str], columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _book(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Walk one sorted partition, starting afresh at each new group. Only one batch is in memory at a time."""
     last_group, seq, stock = None, 0, 0
     for batch in batches:
-        groups = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in group])
-        starts = [groups[0].tolist() != last_group, *(groups[1:] != groups[:-1]).any(axis=1).tolist()]
-        last_group = groups[-1].tolist()
-
-        seqs, stocks, applied = [], [], []
-        entries = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in (CHANGE, GUARDED, EVENTS))
-        for start, change, guarded, events in zip(starts, *entries):
-            if start:
-                seq = stock = 0
-            applies = stock != 0 or not guarded
-            if applies:
-                stock += change
-            seq += events
-            seqs.append(seq)
-            stocks.append(stock)
-            applied.append(applies)
-        yield (
-            batch.select(columns)
-            .append_column("seq", pa.array(seqs, pa.int64()))
-            .append_column("stock", pa.array(stocks, pa.int64()))
-            .append_column("applied", pa.array(applied, pa.bool_()))
-        )
+        changes, guarded, events, *group = (column.to_numpy(zero_copy_only=False) for column in batch)
+        groups = np.stack(group)
+        starts = np.append(groups[:, 0].tolist() != last_group, (groups[:, 1:] != groups[:, :-1]).any(axis=0))
+
+        after = np.fromiter(_levels(stock, starts.tolist(), changes.tolist(), guarded.tolist()), np.int64)
+        before = np.where(starts, 0, np.append(stock, after[:-1]))
+        counted = seq + events.cumsum()
+        seqs = counted - np.maximum.accumulate(np.where(starts, counted - events, 0))
+
+        last_group, seq, stock = groups[:, -1].tolist(), int(seqs[-1]), int(after[-1])
+        yield pa.StructArray.from_arrays([seqs, after, ~guarded | (before != 0)], ["seq", "stock", "applied"])
+
+
+def _levels(stock: int, starts: list[bool], changes: list[int], guarded: list[bool]) -> Iterator[int]:
+    for start, change, is_guarded in zip(starts, changes, guarded):
+        if start:
+            stock = 0
+        if stock != 0 or not is_guarded:
+            stock += change
+        yield stock

@@ -1,7 +1,6 @@
 """A stored ledger that takes in new and late movements by rewriting only the dates they affect."""
 
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from frostline.functions.times import date_of, moment
 from frostline.operators.ledger import BOOKING_SCHEMA, closing_balances, run_ledger
 from frostline.operators.movements import bookable
+from frostline.operators.unions import union_all
 from frostline.sources.store import Store, Table
 
 _LEDGER = Table(
@@ -62,7 +62,7 @@ class LedgerArchive:
         ends = [date.fromisoformat(day) for day, _ in owners[1:]]
         parts = [self.store.read(_LEDGER, owner) for _, owner in owners]
         bounded = [part.where(F.col("event_date") < end) for part, end in zip(parts, ends)]
-        return reduce(DataFrame.unionByName, [*bounded, *parts[-1:]], self.store.read(_LEDGER, 0))
+        return union_all([*bounded, parts[-1]]) if parts else self.store.read(_LEDGER, 0)
 
 
 def daily_revisions(ledger: DataFrame, earlier_ledger: DataFrame) -> DataFrame:

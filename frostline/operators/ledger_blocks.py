@@ -65,7 +65,7 @@ def _state(block: Column, skipped: Column) -> Column:
 
 
 def _plain_openings(blocks: Blocks) -> DataFrame:
-    """Per block: the events and the plain sum before it, and the fewest and most units those could skip."""
+    """Per block: its ``outflow``, the events and plain sum before it, and the range of units those could skip."""
     change, guarded = F.col(CHANGE), F.col(GUARDED)
     sums = {
         "seq": total(EVENTS),
@@ -75,15 +75,15 @@ def _plain_openings(blocks: Blocks) -> DataFrame:
     }
     earlier = _earlier_blocks(blocks.keys)
     return (
-        blocks.hot_rows.groupBy(*blocks.keys, BLOCK)
-        .agg(*(column.alias(name) for name, column in sums.items()))
+        blocks.hot_rows.groupBy(*blocks.group)
+        .agg(total(-change, change < 0).alias("outflow"), *(column.alias(name) for name, column in sums.items()))
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
     )
 
 
 def _possible_skips(blocks: Blocks, plain: DataFrame) -> DataFrame:
     """Per block, each number of units ``skipped`` before it that makes it skip too, with the state it leads to."""
-    group, order = [*blocks.keys, BLOCK], blocks.order
+    group, order = blocks.group, blocks.order
 
     def list_skips(entries: pa.Table) -> pa.Table:
         entries = entries.sort_by([(name, "ascending") for name in order], null_placement="at_start")
@@ -96,9 +96,11 @@ def _possible_skips(blocks: Blocks, plain: DataFrame) -> DataFrame:
             }
         )
 
+    may_run_empty = plain.where("plain_stock + fewest_skipped <= outflow")
     skipped = F.col("opening") - F.col("plain_stock")
     return (
         blocks.hot_rows.select(*group, *order, CHANGE, GUARDED)
+        .join(F.broadcast(may_run_empty), group, "left_semi")
         .groupBy(*group)
         .applyInArrow(list_skips, f"{plain.select(*group).schema.toDDL()}, opening BIGINT, units BIGINT")
         .join(F.broadcast(plain), group)

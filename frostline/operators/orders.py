@@ -79,13 +79,15 @@ def daily_demand(orders: DataFrame) -> DataFrame:
 def on_the_road_hourly(confirmed: DataFrame) -> DataFrame:
     """Orders and units under way from each warehouse at every full hour.
 
-    Orders that cover the same full hours are added up first, and only those sums are spread over the hours.
+    Orders that cover the same full hours are added up first, which leaves even the busiest warehouse a few rows
+    an hour. Only those sums are spread over the hours, after the last shuffle.
     """
     first_hour = floor_time(add_seconds("ts", HOUR - 1), HOUR)
     return (
         confirmed.where("travel_hours > 0 AND ts IS NOT NULL")
         .groupBy(F.col("vaccine_id").alias("warehouse_id"), first_hour.alias("first_hour"), "travel_hours")
         .agg(F.count("*").alias("order_count"), total("quantity").alias("units"))
+        .repartition("warehouse_id")
         .withColumn("hours_later", F.expr("explode(sequence(0L, travel_hours - 1))"))
         .groupBy("warehouse_id", add_seconds("first_hour", F.col("hours_later") * HOUR).alias("at_hour"))
         .agg(F.sum("order_count").alias("order_count"), F.sum("units").alias("units"))

@@ -42,7 +42,7 @@ class Timeline:
     """Window functions over ``PARTITION BY keys ORDER BY order`` that stay parallel within a hot key.
 
     Each method adds the columns named by its keyword arguments and returns a new timeline; all skip nulls.
-    However many are chained, the rows are shuffled once.
+    Chained calls share one shuffle. Only hot rows are read again, to sum up their blocks.
     """
 
     blocks: Blocks
@@ -84,8 +84,7 @@ class Timeline:
     def _accumulate(self, how: _Accumulation, values: Mapping[str, Column], until: int) -> "Timeline":
         blocks = self.blocks
         direction = F.desc if how.backwards else F.asc
-        group = [*blocks.keys, BLOCK] if blocks.has_hot_keys else list(blocks.keys)
-        within = Window.partitionBy(*group).orderBy(*map(direction, blocks.order))
+        within = Window.partitionBy(*blocks.group).orderBy(*map(direction, blocks.order))
         within = within.rowsBetween(Window.unboundedPreceding, until)
         rows = blocks.rows.withColumns({name: how.running(value).over(within) for name, value in values.items()})
         if not blocks.has_hot_keys:
@@ -94,13 +93,14 @@ class Timeline:
         earlier = Window.partitionBy(*blocks.keys).orderBy(direction(BLOCK))
         earlier = earlier.rowsBetween(Window.unboundedPreceding, _ROW_BEFORE)
         carried = (
-            blocks.hot_rows.groupBy(*group)
+            blocks.hot_rows.groupBy(*blocks.group)
             .agg(*(how.summary(value, F.struct(*blocks.order)).alias(name) for name, value in values.items()))
-            .select(*group, *(how.running(F.col(name)).over(earlier).alias(f"_earlier_{name}") for name in values))
+            .withColumns({f"_earlier_{name}": how.running(F.col(name)).over(earlier) for name in values})
+            .drop(*values)
         )
         # One row per block, so never more than about MAX_BLOCKS.
         return self._with_rows(
-            rows.join(F.broadcast(carried), group, "left")
+            rows.join(F.broadcast(carried), blocks.group, "left")
             .withColumns({name: how.merge(F.col(name), F.col(f"_earlier_{name}")) for name in values})
             .drop(*(f"_earlier_{name}" for name in values))
         )

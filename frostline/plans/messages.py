@@ -1,7 +1,6 @@
 """Queries on the raw topics: decoding, quarantine and audits of what senders send."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from frostline.operators.panels import INVENTORY_WINDOW, VEHICLE_WINDOW
 from frostline.operators.quarantine import Quarantine, screen
 from frostline.operators.sensors import flag_violations
 from frostline.operators.stock import ALLOWED_LATENESS
+from frostline.operators.unions import union_all
 from frostline.session import run_concurrently
 from frostline.sources.codec import decode_json, encode_json
 from frostline.sources.formats import FACTORY_UPDATE, FLAGGED_READING, HOSPITAL_ORDER, INCOMING_FORMATS
@@ -85,7 +85,8 @@ def arrival_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def lag(topic: str) -> DataFrame:
         window = VEHICLE_WINDOW if topic == "sensor_messages" else INVENTORY_WINDOW
-        return audit.daily_arrival_lag(tables.decoded(topic), stale_after=window, late_after=ALLOWED_LATENESS)
+        timed = tables.decoded(topic, "timestamp")
+        return audit.daily_arrival_lag(timed, stale_after=window, late_after=ALLOWED_LATENESS)
 
     return _per_topic(lag)
 
@@ -97,4 +98,4 @@ def heavy_senders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_topic(report: Callable[[str], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (report(topic).selectExpr(f"'{topic}' AS topic", "*") for topic in INCOMING_FORMATS))
+    return union_all(report(topic).selectExpr(f"'{topic}' AS topic", "*") for topic in INCOMING_FORMATS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from frostline.functions.times import date_of, moment
 from frostline.models import demand
 from frostline.models.components import PrincipalComponents
-from frostline.models.delivery import DELIVERY_MODEL, load_delivery_model, train_delivery_model
+from frostline.models.delivery import DELIVERY_MODEL, delivery_examples, load_delivery_model, train_delivery_model
 from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster, demand_examples
 from frostline.models.inventory import INVENTORY_MODEL, UsualLevels, load_inventory_model, train_inventory_model
 from frostline.models.scaling import MinMaxScale
@@ -47,7 +47,7 @@ def order_features_scaled(spark: SparkSession, data_dir: str, output: str | None
 def delivery_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's score by how badly the two leading principal components of all orders reconstruct it."""
     orders = order_features(spark, data_dir)
-    model = PrincipalComponents.fit(complete(orders), ORDER_FEATURES)
+    model = PrincipalComponents.fit(delivery_examples(orders), ORDER_FEATURES)
     return model.score(orders, "delivery_anomaly").select("message_id", "delivery_anomaly")
 
 

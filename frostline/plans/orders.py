@@ -18,7 +18,7 @@ def confirm_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders; every order is confirmed, with or without a route."""
-    return panels.total_orders(Tables(spark, data_dir).orders())
+    return panels.total_orders(Tables(spark, data_dir).read("hospital_orders"))
 
 
 def early_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def ongoing_orders(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE
 
 def units_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units ordered of each vaccine, in order of vaccine."""
-    return panels.units_by_vaccine(Tables(spark, data_dir).orders())
+    return panels.units_by_vaccine(Tables(spark, data_dir).read("hospital_orders"))
 
 
 def ongoing_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def delivery_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrouted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vaccine and hospital pairs whose orders get no estimate for want of a route."""
     tables = Tables(spark, data_dir)
-    return orders.unrouted(tables.orders(), tables.routes())
+    return orders.unrouted(tables.read("hospital_orders"), tables.routes())
 
 
 def top_hospitals_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hospitals that order most of each vaccine."""
-    return orders.top_hospitals(Tables(spark, data_dir).orders())
+    return orders.top_hospitals(Tables(spark, data_dir).read("hospital_orders"))
 
 
 def ordering_hospitals_rolling_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from frostline.sources.tables import Tables
 
 def sensor_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with a flag that says whether it breaks a cold-chain limit."""
-    return _flagged(spark, data_dir).select("message_id", "vehicle_id", *MEASURES, "violation_flag")
+    readings = Tables(spark, data_dir).read("vehicle_readings")
+    return sensors.flag_violations(readings.select("message_id", "vehicle_id", *MEASURES))
 
 
 def vehicle_status(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_END) -> DataFrame:
@@ -52,7 +53,7 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where violations happen, on a quarter-degree grid."""
-    return sensors.hotspots(_flagged(spark, data_dir))
+    return sensors.hotspots(sensors.flag_violations(Tables(spark, data_dir).read("vehicle_readings")))
 
 
 def worst_vehicles_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

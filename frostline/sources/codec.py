@@ -27,13 +27,13 @@ def parse_payloads(messages: DataFrame, message_format: MessageFormat) -> DataFr
     Spark's parser keeps the fields it has read before an error, whether that is a wrong type or broken JSON.
     Reading a payload again with every field as text tells the two apart, and only faulty ones pay for it.
     """
-    as_texts = dict.fromkeys(message_format.fields, "STRING")
-    faulty = F.col("fields")[_FAULT].isNotNull()
-    is_object = F.col("texts")[_FAULT].isNull()
+    as_texts = _from_json(dict.fromkeys(message_format.fields, "STRING"), message_format.non_finite)
+    is_object = F.isnull(f"texts.{_FAULT}")
     return (
-        messages.withColumn("fields", evaluated_once(_from_json(message_format.fields, message_format.non_finite)))
-        .withColumn("texts", evaluated_once(F.when(faulty, _from_json(as_texts, message_format.non_finite))))
-        .withColumns({name: F.when(is_object, F.col(name)) for name in ("fields", "texts")})
+        messages.withColumn("fields", _from_json(message_format.fields, message_format.non_finite))
+        .withColumn("texts", F.when(F.isnotnull(f"fields.{_FAULT}"), as_texts))
+        .withColumn("fields", evaluated_once(F.when(is_object, F.col("fields"))))
+        .withColumn("texts", F.when(is_object, F.col("texts")))
     )
 
 
@@ -43,7 +43,7 @@ def expand_fields(parsed: DataFrame, message_format: MessageFormat) -> DataFrame
     rows = parsed.withColumns(columns).drop("fields", "texts")
     if "location" in columns:
         rows = rows.withColumns(location_columns())
-    return with_time(rows, message_format)
+    return with_time(rows, message_format) if "event_time" in columns else rows
 
 
 def decode_json(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
@@ -60,7 +60,7 @@ def encode_json(rows: DataFrame, message_format: MessageFormat) -> DataFrame:
 
 def with_time(rows: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Add ``ts``: the value of the text ``event_time`` if that is a valid time in the format, else null."""
-    return rows.withColumn("ts", parse_time("event_time", message_format.time_separator))
+    return rows.withColumn("ts", evaluated_once(parse_time("event_time", message_format.time_separator)))
 
 
 def _from_json(fields: Mapping[str, str], non_finite: bool) -> Column:

@@ -1,7 +1,7 @@
 """The JSON messages that Frostline consumes and publishes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,10 @@ class MessageFormat:
         """The column name of each JSON field."""
         return {name: "event_time" if name == "timestamp" else name.lower() for name in self.fields}
 
+    def only(self, *names: str) -> "MessageFormat":
+        """The format cut down to some fields, if any are named. Skipping a field is cheaper than decoding it."""
+        return replace(self, fields={name: self.fields[name] for name in names}) if names else self
+
     def published_with(self, **fields: str) -> "MessageFormat":
         """The format in which these messages are passed on with further fields."""
         return MessageFormat({**self.fields, **fields}, self.time_separator, non_finite=True)

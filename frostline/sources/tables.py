@@ -38,9 +38,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def decoded(self, topic: str) -> DataFrame:
-        """One incoming topic as typed columns."""
-        return decode_json(self.read(topic), INCOMING_FORMATS[topic])
+    def decoded(self, topic: str, *fields: str) -> DataFrame:
+        """One incoming topic as typed columns: all its fields, or just the named ones."""
+        return decode_json(self.read(topic), INCOMING_FORMATS[topic].only(*fields))
 
     def readings(self) -> DataFrame:
         """Archived vehicle readings with their time ``ts``."""

@@ -1,7 +1,6 @@
 """The dashboard: eight panels answered from the serving tables and stored for whatever draws them."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from frostline.functions.limits import GREEN, RED
 from frostline.functions.times import parse_time
 from frostline.operators import panels
+from frostline.operators.unions import union_all
 from frostline.session import run_concurrently
 from frostline.sources.store import Store, Table
 from frostline.streaming.serving import register_serving_views
@@ -67,8 +67,7 @@ class Dashboard:
             **{name: self._store.read(PANELS[name]) for name in _CHARTS},
             **{name: self.panel(name).selectExpr("'all'", "n") for name in _TILES},
         }
-        lines = (
+        return union_all(
             rows.toDF("item", "amount").selectExpr(f"'{name}' AS panel", "string(item)", "double(amount)")
             for name, rows in pairs.items()
         )
-        return reduce(DataFrame.union, lines)

@@ -57,9 +57,9 @@ class Deployment:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
-    def stream(self, topic: str) -> DataFrame:
-        """A topic as a stream of typed columns."""
-        return decode_json(self.topics[topic].read_stream(self.spark), _FORMATS[topic])
+    def stream(self, topic: str, *fields: str) -> DataFrame:
+        """A topic as a stream of typed columns: all its fields, or just the named ones."""
+        return decode_json(self.topics[topic].read_stream(self.spark), _FORMATS[topic].only(*fields))
 
     def read(self, topic: str) -> DataFrame:
         """A topic's messages so far, as typed columns."""

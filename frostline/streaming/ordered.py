@@ -31,10 +31,13 @@ class Patience:
         disorder: How far out of ``received_at`` order a topic may deliver, as one with many partitions does.
         max_topic_lag: How far a quiet topic may fall behind the others before they stop waiting for it.
             Without a limit the result is exact, but a silent topic holds up the flow.
+        is_last_batch: Whether the input ends with the micro-batch under way, so that there is nothing left to
+            wait for. Only a replay can know that.
     """
 
     disorder: timedelta = timedelta(0)
     max_topic_lag: timedelta | None = None
+    is_last_batch: Callable[[], bool] = lambda: False
 
     def complete_before(self, newest: Collection[datetime], topics: int) -> datetime | None:
         """The arrival time before which all messages are in, given the newest of each topic heard from."""
@@ -70,31 +73,35 @@ class OrderedStream:
     def flow(self, name: str) -> Flow:
         return replace(store_flow(name, self.rows, self.store, self._advance), finish=self._finish)
 
-    @property
-    def _waiting(self) -> Table:
-        return Table("waiting", self.rows.schema.toDDL())
-
     def _advance(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
             newest = draft.notes.setdefault("newest", {})
             topic = F.col(self.topic).cast("string") if self.topic else F.lit("all")
             for name, received_at in batch.groupBy(topic).agg(F.max("received_at")).collect():
                 newest[name] = max(newest.get(name, ""), received_at.isoformat())
-            complete = self.patience.complete_before([*map(datetime.fromisoformat, newest.values())], self.topics)
-            now = complete - self.lateness if complete else datetime.min
-
-            rows = batch.unionByName(self.store.read(self._waiting))
-            is_due = F.col(self.clock) < moment(now)
-            draft.write(self._waiting, rows.where(~is_due))
-            draft.notes["finished"] = False
-            self.step(rows.where(is_due), draft, now)
+            self._release(batch.unionByName(self._waiting_rows()), draft, final=self.patience.is_last_batch())
 
     def _finish(self) -> None:
-        notes = self.store.notes()
-        if not notes.get("newest") or notes["finished"]:
+        if self.store.notes().get("waiting"):
+            with self.store.commit() as draft:
+                self._release(self._waiting_rows(), draft, final=True)
+
+    def _release(self, rows: DataFrame, draft: Draft, final: bool) -> None:
+        """Run the step on the rows whose turn has come, and store the others."""
+        newest = [datetime.fromisoformat(time) for time in draft.notes["newest"].values()]
+        draft.notes["waiting"] = not final
+        if final:
+            self.step(rows, draft, self.end or max(newest, default=datetime.min))
             return
-        with self.store.commit() as draft:
-            rows = self.store.read(self._waiting)
-            draft.write(self._waiting, rows.limit(0))
-            draft.notes["finished"] = True
-            self.step(rows, draft, self.end or datetime.fromisoformat(max(notes["newest"].values())))
+        complete = self.patience.complete_before(newest, self.topics)
+        now = complete - self.lateness if complete else datetime.min
+        is_due = F.col(self.clock) < moment(now)
+        draft.write(self._waiting, rows.where(~is_due))
+        self.step(rows.where(is_due), draft, now)
+
+    @property
+    def _waiting(self) -> Table:
+        return Table("waiting", self.rows.schema.toDDL())
+
+    def _waiting_rows(self) -> DataFrame:
+        return self.store.read(self._waiting, self.store.version if self.store.notes().get("waiting") else 0)

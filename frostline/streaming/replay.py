@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.times import EPOCH, moment, seconds_between
+from frostline.operators.unions import union_all
 from frostline.session import REPLAY_BYTES_PER_CORE, run_concurrently
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
 from frostline.sources.storage import SharedPath, scratch_folder
@@ -15,6 +16,7 @@ from frostline.sources.tables import SCHEMAS, Tables
 from frostline.sources.topics import FolderTopic
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
+from frostline.streaming.ordered import Patience
 
 
 class Replay:
@@ -35,15 +37,17 @@ class Replay:
         self._slices = max(min_slices, math.ceil(stored_bytes / batch_bytes) if in_order else 1)
         if self._slices > 1:
             self._inputs = {name: FolderTopic(f"{self._folder}/topics/{name}") for name in names}
-            ends = self._slice_ends()
-            run_concurrently(spark, lambda name: self._cut(name, ends), names)
+            slicer = self._slicer()
+            run_concurrently(spark, lambda name: self._cut(name, slicer), names)
         else:
             options = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
             self._inputs = {name: FolderTopic(tables.path(name), options=options) for name in names}
 
         topics = {name: topic for name, topic in self._inputs.items() if name in INCOMING_FORMATS}
         topics |= {name: FolderTopic(f"{self._folder}/topics/{name}") for name in PUBLISHED_FORMATS}
-        self.deployment = Deployment(tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results")
+        self._delivered = 0
+        patience = Patience(is_last_batch=lambda: in_order and self._delivered == self._slices)
+        self.deployment = Deployment(tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results", patience)
 
     def stream(self, name: str) -> DataFrame:
         """One of the tables as a stream with its own columns."""
@@ -51,24 +55,29 @@ class Replay:
 
     def feed(self, job: Job) -> None:
         """Deliver everything to a job and let it finish."""
-        for number in range(self._slices):
-            self._deliver(number)
-            job.catch_up(final=number == self._slices - 1)
+        while self._delivered < self._slices:
+            self._deliver(self._delivered)
+            self._delivered += 1
+            job.catch_up(final=self._delivered == self._slices)
 
     def run(self, job: Job) -> DataFrame:
         """Feed a job and return its result."""
         self.feed(job)
         return job.result()
 
-    def _slice_ends(self) -> list[int]:
-        arrivals = reduce(DataFrame.union, (self._tables.read(name).select("received_at") for name in self._names))
+    def _with_second(self, name: str) -> DataFrame:
+        return self._tables.read(name).withColumn("second", seconds_between(moment(EPOCH), "received_at"))
+
+    def _slicer(self) -> Bucketizer:
+        """Numbers the seconds of arrival so that the slices of all tables together are about equally large."""
+        arrivals = union_all(self._with_second(name).select("second") for name in self._names)
         shares = [number / self._slices for number in range(1, self._slices)]
-        return arrivals.agg(F.percentile_approx(_arrival_second(), shares)).first()[0] or [0]
+        cuts = arrivals.agg(F.percentile_approx("second", shares)).first()[0] or [0]
+        return Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="second", outputCol="slice")
 
-    def _cut(self, name: str, ends: list[int]) -> None:
-        number = F.size(F.filter(F.lit(ends), lambda end: end < _arrival_second()))
-        rows = self._tables.read(name).withColumn("slice", number).hint("rebalance", "slice")
-        rows.write.partitionBy("slice").parquet(f"{self._folder}/slices/{name}")
+    def _cut(self, name: str, slicer: Bucketizer) -> None:
+        rows = slicer.transform(self._with_second(name)).withColumn("slice", F.col("slice").cast("int")).drop("second")
+        rows.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self._folder}/slices/{name}")
         self._inputs[name].create(self._tables.spark)
 
     def _deliver(self, number: int) -> None:
@@ -76,7 +85,3 @@ class Replay:
             waiting = SharedPath(self._tables.spark, f"{self._folder}/slices/{name}/slice={number}")
             if waiting.exists():
                 waiting.rename_to(SharedPath(self._tables.spark, f"{topic.path}/slice-{number}"))
-
-
-def _arrival_second() -> Column:
-    return seconds_between(moment(EPOCH), "received_at")

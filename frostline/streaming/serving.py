@@ -1,13 +1,12 @@
 """The serving tables: the four published topics, landed as Parquet and partitioned by event date."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import total
 from frostline.functions.geo import COORDINATES
 from frostline.functions.times import date_of
+from frostline.operators.unions import union_all
 from frostline.sources.formats import PUBLISHED_FORMATS
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job, table_flow
@@ -53,7 +52,7 @@ def control_totals(spark: SparkSession) -> DataFrame:
             control.alias("control_total"),
         )
 
-    return reduce(DataFrame.union, map(totals, PUBLISHED_FORMATS))
+    return union_all(map(totals, PUBLISHED_FORMATS))
 
 
 def _columns(table: str) -> dict[str, str]:

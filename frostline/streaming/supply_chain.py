@@ -4,7 +4,7 @@ Additions and draws move the same stock, so a job that publishes either keeps th
 ``all_streams`` runs everything on one ledger; the other jobs are its parts, for running them separately.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from frostline.models.inventory import load_inventory_model
 from frostline.operators.movements import ORDER_SLOT, is_addition, is_draw
 from frostline.operators.orders import confirm, with_features
 from frostline.operators.sensors import flag_violations
+from frostline.operators.unions import union_all
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job
 from frostline.streaming.ledger import StreamingLedger
@@ -69,19 +70,21 @@ def all_streams(deployment: Deployment) -> Job:
 
 def account_for_messages(deployment: Deployment) -> DataFrame:
     """Per flow: the messages of its source, the rows in its written output, and the messages that gave none."""
-
-    def account(flow: str, source: str, output: str, own_rows: str) -> DataFrame:
-        received = deployment.topics[source].read(deployment.spark).selectExpr("message_id", "1 AS sent", "0 AS rows")
-        written = deployment.topics[output].read(deployment.spark).where(own_rows).selectExpr("message_id", "0", "1")
-        per_message = received.union(written).groupBy("message_id").agg(F.sum("sent").alias("sent"), F.sum("rows").alias("rows"))
-        return per_message.selectExpr(
-            f"'{flow}' AS flow",
-            "coalesce(sum(sent), 0) AS messages_in",
-            "coalesce(sum(rows), 0) AS rows_out",
-            "count_if(rows = 0) AS messages_without_output",
+    spark = deployment.spark
+    parts = [spark.range(1, numPartitions=1).select(F.explode(F.lit(list(_FLOW_ROUTES))).alias("flow"))]
+    for flow, (source, output, own_rows) in _FLOW_ROUTES.items():
+        received, written = (deployment.topics[name].read(spark) for name in (source, output))
+        parts.append(received.selectExpr(f"'{flow}' AS flow", "true AS received"))
+        parts.append(written.where(own_rows).selectExpr(f"'{flow}' AS flow", "message_id AS written"))
+    return (
+        union_all(parts)
+        .groupBy("flow")
+        .agg(
+            F.count("received").alias("messages_in"),
+            F.count("written").alias("rows_out"),
+            (F.count("received") - F.count_distinct("written")).alias("messages_without_output"),
         )
-
-    return reduce(DataFrame.union, (account(flow, *route) for flow, route in _FLOW_ROUTES.items()))
+    )
 
 
 def confirm_and_score(orders: DataFrame, routes: DataFrame, model: Autoencoder) -> DataFrame:

@@ -104,7 +104,7 @@ def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Jo
     def step(signs: DataFrame, draft: Draft, now: datetime) -> None:
         _track_silences(signs, draft, min(now, until or now))
 
-    signs = deployment.stream("sensor_messages").select("vehicle_id", "received_at")
+    signs = deployment.stream("sensor_messages", "vehicle_id").select("vehicle_id", "received_at")
     flow = OrderedStream(signs, store, step, deployment.patience, end=until).flow("silences")
     return deployment.job("silent_vehicles", [[flow]], partial(store.current, _SILENCES))
 
@@ -125,7 +125,7 @@ def vehicle_states(deployment: Deployment) -> Job:
 
 
 def _flagged_stream(deployment: Deployment) -> DataFrame:
-    return flag_violations(deployment.stream("sensor_messages"))
+    return flag_violations(deployment.stream("sensor_messages", "vehicle_id", *MEASURES, "timestamp"))
 
 
 def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
