@@ -1,6 +1,6 @@
 """General column helpers."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -18,6 +18,11 @@ def evaluated_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def where_known(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a costly derived column, such as a parsed time, is not null; it is computed only once."""
+    return rows.withColumn(name, evaluated_once(F.col(name))).where(F.isnotnull(name))
+
+
 def total(column: ColumnOrName, where: Column | None = None) -> Column:
     """Sum, optionally of some rows only, that is 0 rather than null when there is nothing to add."""
     values = as_column(column) if where is None else F.when(where, as_column(column))

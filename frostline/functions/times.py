@@ -4,7 +4,7 @@ Every time in Frostline is a ``TIMESTAMP_NTZ`` in UTC. The helpers avoid the Spa
 the session's time zone, so results do not change with it or with daylight saving.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def interval_text(duration: timedelta) -> str:
+    """A duration as windows and watermarks take it."""
+    return f"{duration // timedelta(microseconds=1)} microseconds"
+
+
 def parse_time(text: ColumnOrName, separator: str = " ") -> Column:
     """The time in a text of exactly the form ``yyyy-MM-dd<separator>HH:mm:ss``; null for anything else."""
     text = as_column(text)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from frostline.models.autoencoder import Autoencoder
 from frostline.models.scaling import MinMaxScale
 from frostline.models.training import distinct_examples
-from frostline.sources.storage import cached
 
 INVENTORY_MODEL = "inventory"
 UNITS = 4
 
 _INPUTS = ("stock",)
+_LEVELS_SCHEMA = "warehouse_id BIGINT, mean_stock DOUBLE, lowest BIGINT, highest BIGINT"
 
 
 def load_inventory_model(weights: DataFrame) -> Autoencoder:
@@ -37,8 +37,7 @@ def train_inventory_model(additions: DataFrame, usual_share: float = 0.9) -> Aut
         return None
     scale = MinMaxScale(*np.array(bounds, dtype=float).reshape(2, 1))
     start = Autoencoder.projecting(_INPUTS, scale, np.array([0.5]), np.linspace(0.75, 1.5, UNITS)[None])
-    with cached(inventory_examples(additions.where(F.col("stock").between(*bounds)))) as examples:
-        return start.trained_on(examples)
+    return start.trained_on(inventory_examples(additions.where(F.col("stock").between(*bounds))))
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class UsualLevels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UsualLevels":
-        levels = spark.read.schema("warehouse_id BIGINT, mean_stock DOUBLE, lowest BIGINT, highest BIGINT").parquet(path)
+        levels = spark.read.schema(_LEVELS_SCHEMA).parquet(path)
         span = levels.agg(F.max("highest") - F.min("lowest")).first()[0]
         return cls(levels.select("warehouse_id", "mean_stock"), span or 0)
 

@@ -1,10 +1,6 @@
-"""Numbered versions of the three scoring models, and retraining that only ever replaces one by a better one."""
+"""Numbered versions of the three scoring models."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from frostline.models.autoencoder import Autoencoder
 from frostline.models.delivery import DELIVERY_MODEL, load_delivery_model
@@ -14,64 +10,33 @@ from frostline.models.weights import WEIGHTS_SCHEMA, weights_table
 from frostline.sources.store import Draft, Store, Table
 
 Model = Autoencoder | DemandForecaster
+Models = dict[str, Model]
 
-_LOADERS: dict[str, Callable[[DataFrame], Model]] = {
-    DELIVERY_MODEL: load_delivery_model,
-    INVENTORY_MODEL: load_inventory_model,
-    DEMAND_MODEL: DemandForecaster.load,
-}
 _WEIGHTS = Table("model_weights", WEIGHTS_SCHEMA)
 
 
-def load_models(weights: DataFrame) -> dict[str, Model]:
-    return {name: load(weights) for name, load in _LOADERS.items()}
+def load_models(weights: DataFrame) -> Models:
+    return {
+        DELIVERY_MODEL: load_delivery_model(weights),
+        INVENTORY_MODEL: load_inventory_model(weights),
+        DEMAND_MODEL: DemandForecaster.load(weights),
+    }
 
 
 class ModelRegistry:
     """A store in which every version is a complete ``model_weights`` table."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path)
-        self._loaded: tuple[int, dict[str, Model]] = (0, {})
+    def __init__(self, store: Store):
+        self.store = store
+        self._loaded: tuple[int, Models] = (0, {})
 
-    def newest(self) -> tuple[int, dict[str, Model]]:
+    def newest(self) -> tuple[int, Models]:
         """The newest version's number and models. Weights are only read when there is a new version."""
         version = self.store.version
         if version != self._loaded[0]:
             self._loaded = version, load_models(self.store.read(_WEIGHTS, version))
         return self._loaded
 
-    def save(self, models: dict[str, Model], draft: Draft) -> None:
+    def save(self, models: Models, draft: Draft) -> None:
         tensors = {name: model.tensors() for name, model in models.items()}
         draft.write(_WEIGHTS, weights_table(self.store.spark, tensors))
-
-
-@dataclass(frozen=True)
-class Trial:
-    """A model in use against the same model trained further, with their mean absolute errors on held-out data."""
-
-    current: Model
-    candidate: Model
-    current_error: float | None
-    candidate_error: float | None
-
-    @classmethod
-    def run(cls, current: Model, training: DataFrame, held_out: DataFrame) -> "Trial":
-        current_error = _mean_error(current, held_out)
-        if current_error is None:
-            return cls(current, current, None, None)
-        candidate = current.trained_on(training)
-        return cls(current, candidate, current_error, _mean_error(candidate, held_out))
-
-    @property
-    def improved(self) -> bool:
-        """Without held-out examples there is no evidence, and the model in use stays."""
-        return self.current_error is not None and self.candidate_error < self.current_error
-
-    @property
-    def winner(self) -> Model:
-        return self.candidate if self.improved else self.current
-
-
-def _mean_error(model: Model, examples: DataFrame) -> float | None:
-    return model.score(examples, "error").agg(F.expr("sum(error * count) / sum(count)")).first()[0]

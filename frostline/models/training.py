@@ -45,21 +45,27 @@ def train(
     examples: DataFrame, columns: Sequence[str], weights: Tensors, gradient: Gradient, schedule: Schedule
 ) -> Tensors:
     """Improve weights on ``distinct_examples``. The same examples give the same result; none change nothing."""
-    size = examples.count()
-    if size == 0:
-        return weights
+    with cached(examples):
+        size = examples.count()
+        if size == 0:
+            return weights
+        with cached(_dealt(examples, columns, size)) as shards:
+            for epoch in range(schedule.epochs):
+                descend = partial(_descend, weights, gradient, schedule, epoch)
+                average = (
+                    shards.mapInArrow(descend, "cell BIGINT, weight DOUBLE, examples DOUBLE")
+                    .groupBy("cell")
+                    .agg(F.expr("sum(weight * examples) / sum(examples)"))
+                )
+                weights = _unflatten(np.array([weight for _, weight in sorted(average.collect())]), weights)
+    return weights
+
+
+def _dealt(examples: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """One partition per shard. Hashing and sorting make a recomputed shard the same as the one that was lost."""
     shards = max(math.ceil(size / _MAX_SHARD_EXAMPLES), min(_USUAL_SHARDS, size // _MIN_SHARD_EXAMPLES))
     dealt = examples.repartition(shards, *columns).sortWithinPartitions(*columns, "count")
-    with cached(dealt.selectExpr(*(f"double(`{name}`)" for name in (*columns, "count")))) as dealt:
-        for epoch in range(schedule.epochs):
-            descend = partial(_descend, weights, gradient, schedule, epoch)
-            average = (
-                dealt.mapInArrow(descend, "cell BIGINT, weight DOUBLE, examples DOUBLE")
-                .groupBy("cell")
-                .agg(F.expr("sum(weight * examples) / sum(examples)"))
-            )
-            weights = _unflatten(np.array([weight for _, weight in sorted(average.collect())]), weights)
-    return weights
+    return dealt.selectExpr(*(f"double(`{name}`)" for name in (*columns, "count")))
 
 
 def _descend(
@@ -85,7 +91,8 @@ def _descend(
         energy += 0.001 * (slope**2 - energy)
         rate = schedule.learning_rate * (1 - (epoch + step / steps) / schedule.epochs)
         point -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-    yield pa.record_batch({"cell": np.arange(point.size), "weight": point, "examples": np.full(point.size, counts.sum())})
+    seen = np.full(point.size, counts.sum())
+    yield pa.record_batch({"cell": np.arange(point.size), "weight": point, "examples": seen})
 
 
 def _flatten(tensors: Tensors, like: Tensors) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import ColumnOrName, is_finite
+from frostline.functions.columns import ColumnOrName, is_finite, where_known
 from frostline.functions.limits import MEASURES
 from frostline.functions.times import date_of
 from frostline.operators.sensors import attributable
@@ -23,7 +23,7 @@ def daily_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
         return F.struct(F.lit(measure).alias("measure"), F.count(value).alias("n"), *quantiles)
 
     return (
-        readings.where("ts IS NOT NULL")
+        where_known(readings, "ts")
         .groupBy(date_of("ts").alias("event_date"))
         .agg(F.array(*map(summary, MEASURES)).alias("measures"))
         .select("event_date", F.inline("measures"))
@@ -45,8 +45,8 @@ def daily_vehicles(flagged: DataFrame) -> DataFrame:
         .groupBy(date_of("ts").alias("event_date"))
         .agg(
             F.count("*").alias("readings"),
-            F.hll_sketch_estimate(_sketch(vehicle)).alias("vehicles"),
-            F.hll_sketch_estimate(_sketch(F.when(F.col("violation_flag"), vehicle))).alias("violating_vehicles"),
+            _distinct(_sketch(vehicle)).alias("vehicles"),
+            _distinct(_sketch(F.when(F.col("violation_flag"), vehicle))).alias("violating_vehicles"),
         )
     )
 
@@ -55,7 +55,7 @@ def rolling_hospitals(orders: DataFrame, days: int = 7) -> DataFrame:
     """Per vaccine and day with orders: the orders of the trailing days, and about how many hospitals sent them."""
     trailing = Window.partitionBy("vaccine_id").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
     return (
-        orders.dropna(subset=["vaccine_id", "hospital_id", "ts"])
+        where_known(orders.where("vaccine_id IS NOT NULL AND hospital_id IS NOT NULL"), "ts")
         .groupBy("vaccine_id", date_of("ts").alias("event_date"))
         .agg(F.count("*").alias("orders"), _sketch("hospital_id").alias("sketch"))
         .select(
@@ -82,6 +82,11 @@ def _sketch(value: ColumnOrName) -> Column:
     return F.hll_sketch_agg(value, _REGISTER_BITS)
 
 
+def _distinct(sketch: Column) -> Column:
+    """A sketch's estimate. Until it has been merged, that depends on the order in which the values came."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _quantiles(value: ColumnOrName, levels: Mapping[str, float], accuracy: int) -> list[Column]:
     estimates = F.percentile_approx(value, list(levels.values()), accuracy)
     return [estimates[index].alias(name) for index, name in enumerate(levels)]

@@ -4,7 +4,7 @@ Salting scatters a key's rows at random, which is useless when their order matte
 sampled points of its order instead, so each block is one contiguous stretch of its history. Operators work
 through the blocks in parallel and then pass a small summary from each block to the ones after it.
 
-The sample only decides where to cut. Every row is kept, and results are the same wherever the cuts fall.
+The samples only decide where to cut. Every row is kept, and results are the same wherever the cuts fall.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.session import BLOCK_ROWS
-from frostline.sources.storage import cached, estimated_bytes, materialize
+from frostline.session import HOT_KEY_ROWS
+from frostline.sources.storage import estimated_bytes, materialize
 
 BLOCK = "_block"
 
-# Blocks grow beyond the configured size rather than outnumber this. That bounds the cut points, and every table
-# with a row per block, whatever the size of the data; such tables are safe to broadcast.
-MAX_BLOCKS = 1 << 17
+# Blocks grow rather than outnumber this. That bounds the cut points, and every table with a row per block,
+# whatever the size of the data; such tables are safe to broadcast.
+MAX_BLOCKS = 1 << 18
 
-# One task gets through this many blocks sooner than they can be cut apart and put together again.
-_MIN_BLOCKS = 4
+# A key that is only just hot is cut into this many blocks.
+_MIN_BLOCKS = 8
+_SAMPLES_PER_BLOCK = 16
 
-_SAMPLES_PER_BLOCK = 32
-_LEAST_ROW_BYTES = 8
+# A stored row takes a dozen bytes or more, and a key holds up to a third of the rows.
+_TABLE_BYTES_PER_HOT_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -48,49 +49,62 @@ class Blocks:
         return self.rows.where(F.col(BLOCK) > 0)
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+) -> Blocks:
     """Number the blocks of every key that would overfill a shuffle partition on its own.
 
-    Keys must not be null, and rows that tie in ``order`` must be interchangeable: ties are broken at random,
-    so that even a flood of exact copies is spread out. The hot rows are stored once with their blocks, and
-    every later pass and every retried task sees the same cut.
+    The hot rows are stored once with their blocks, so every later pass and every retried task sees the same cut.
+
+    Args:
+        rows: Their keys must not be null.
+        keys: The columns that identify one history.
+        order: Rows that tie in it must be interchangeable. Ties are broken at random, so that even a flood of
+            exact copies is spread out.
+        census: Rows with about the same keys that are cheaper to count, such as ``rows`` before a costly filter.
     """
     whole = Blocks(rows.withColumn(BLOCK, F.lit(0)), tuple(keys), tuple(order), has_hot_keys=False)
-    block_rows = BLOCK_ROWS.of(rows.sparkSession)
-    if estimated_bytes(rows) <= _MIN_BLOCKS * block_rows * _LEAST_ROW_BYTES:
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+    if estimated_bytes(rows) <= threshold * _TABLE_BYTES_PER_HOT_ROW:
+        return whole
+    sizes = _hot_key_sizes(rows if census is None else census.dropna(subset=list(keys)), keys, threshold)
+    if not sizes:
         return whole
 
-    key = F.xxhash64(*keys).alias("_key")
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    with cached(rows.select(key, *order).sample(per_block / block_rows)) as sample:
-        sampled, sizes = _frequent_keys(sample, more_than=_MIN_BLOCKS * per_block)
-        if not sizes:
-            return whole
-        thinning = min(1.0, MAX_BLOCKS * per_block / sampled)
-        cuts = _cut_points(sample.where(F.col("_key").isin(*sizes)).sample(thinning), order, per_block)
-        most_cuts = int(thinning * max(sizes.values())) // per_block
-        hot = rows.where(key.isin(*sizes)).select("*", key, _position(order)).join(F.broadcast(cuts), "_key", "left")
-        hot = materialize(_find_blocks(hot, most_cuts).select(*whole.rows.columns))
-    return Blocks(whole.rows.where(~key.isin(*sizes)).union(hot), whole.keys, whole.order, has_hot_keys=True)
+    is_hot = _key(keys).isin(*sizes)
+    block_rows = max(threshold / _MIN_BLOCKS, sum(sizes.values()) / MAX_BLOCKS, 1)
+    cuts = _cut_points(rows.where(is_hot), keys, order, block_rows)
+    hot = rows.where(is_hot).select("*", _key(keys), _position(order)).join(F.broadcast(cuts), "_key", "left")
+    hot = _find_blocks(hot, most_blocks=int(2 * max(sizes.values()) / block_rows)).select(*whole.rows.columns)
+    return Blocks(whole.rows.where(~is_hot).union(materialize(hot)), whole.keys, whole.order, has_hot_keys=True)
+
+
+def _key(keys: Sequence[str]) -> Column:
+    """Keys of any type as one number. A key that shares it with a hot one is merely cut as well."""
+    return F.xxhash64(*keys).alias("_key")
 
 
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*order, F.rand().alias("_tie")).alias("_position")
 
 
-def _frequent_keys(sample: DataFrame, more_than: int) -> tuple[int, dict[int, int]]:
-    """The size of the sample, and the count of each key that has more than one partition's share of it."""
-    spark = sample.sparkSession
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], threshold: int) -> dict[int, float]:
+    """The estimated rows of each key that has more than ``threshold`` and more than one partition's share."""
+    spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sizes = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1))
-    sampled = sizes.pop(None, 0)
-    return sampled, {key: size for key, size in sizes.items() if size > max(more_than, sampled / partitions)}
+    fraction = min(1.0, _MIN_BLOCKS * _SAMPLES_PER_BLOCK / threshold)
+    counts = rows.select(_key(keys)).sample(fraction).rollup("_key").count()
+    sizes = {key: count / fraction for key, count in counts.orderBy(F.desc("count")).take(partitions + 1)}
+    all_rows = sizes.pop(None, 0)
+    return {key: size for key, size in sizes.items() if size > max(threshold, all_rows / partitions)}
 
 
-def _cut_points(sample: DataFrame, order: Sequence[str], per_block: int) -> DataFrame:
-    """Each key with the sorted array ``_cuts`` of every ``per_block``-th position in its sample."""
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: float) -> DataFrame:
+    """Each key with the sorted array ``_cuts`` of positions that lie about ``block_rows`` rows apart."""
+    per_block = min(_SAMPLES_PER_BLOCK, int(block_rows))
     return (
-        sample.select("_key", _position(order))
+        rows.sample(per_block / block_rows)
+        .select(_key(keys), _position(order))
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_key").orderBy("_position")))
         .where(F.col("_rank") % per_block == 0)
         .groupBy("_key")
@@ -98,10 +112,10 @@ def _cut_points(sample: DataFrame, order: Sequence[str], per_block: int) -> Data
     )
 
 
-def _find_blocks(rows: DataFrame, most_cuts: int) -> DataFrame:
+def _find_blocks(rows: DataFrame, most_blocks: int) -> DataFrame:
     """Binary search for ``_position`` in ``_cuts``, unrolled so that it runs as generated code."""
     rows = rows.withColumn(BLOCK, F.lit(1))
-    for power in reversed(range(most_cuts.bit_length() + 1)):
+    for power in reversed(range(most_blocks.bit_length())):
         step = 1 << power
         passed = f"try_element_at(_cuts, {BLOCK} + {step - 1}) <= _position"
         rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passed}, {step}, 0)"))

@@ -49,7 +49,9 @@ def run_ledger(
         is_draw().alias(GUARDED),
         F.lit(1).cast("long").alias(EVENTS),
     )
-    blocks = split_hot_keys(entries if balances is None else _bring_forward(entries, balances), keys, order)
+    if balances is not None:
+        entries = _bring_forward(entries, balances)
+    blocks = split_hot_keys(entries, keys, order, census=movements)
     entries = _bring_forward(blocks.rows, block_openings(blocks)) if blocks.has_hot_keys else blocks.rows
 
     # A row's result depends on the rows before it. Saying so keeps Catalyst from dropping the sort or moving

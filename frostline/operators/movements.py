@@ -6,6 +6,8 @@ Warehouse *i* holds vaccine *i*, so a vaccine id is also a warehouse id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import where_known
+from frostline.sources.storage import materialize
 from frostline.sources.tables import Tables
 
 # Values of the column ``kind``; at equal times additions come first.
@@ -45,7 +47,7 @@ def stock_movements(updates: DataFrame, orders: DataFrame) -> DataFrame:
 
 def bookable(movements: DataFrame, clock: str = "ts") -> DataFrame:
     """The movements that a ledger can take: those with a warehouse, a quantity and a time on its clock."""
-    return movements.where(f"warehouse_id IS NOT NULL AND quantity IS NOT NULL AND {clock} IS NOT NULL")
+    return where_known(movements.where("warehouse_id IS NOT NULL AND quantity IS NOT NULL"), clock)
 
 
 def archived_movements(tables: Tables) -> DataFrame:
@@ -53,5 +55,8 @@ def archived_movements(tables: Tables) -> DataFrame:
 
 
 def of_warehouses_in(movements: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole histories of just the warehouses that occur in ``wanted``; ledgers do not affect each other."""
-    return movements.join(wanted.select("warehouse_id").distinct(), "warehouse_id", "left_semi")
+    """The whole histories of just the warehouses that occur in ``wanted``; ledgers do not affect each other.
+
+    The ids are stored first, so that Spark knows their size and, if they are few, filters without a shuffle.
+    """
+    return movements.join(materialize(wanted.select("warehouse_id").distinct()), "warehouse_id", "left_semi")

@@ -1,9 +1,11 @@
 """Hospital orders: delivery estimates and the reports built on them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import evaluated_once, total
+from frostline.functions.columns import evaluated_once, total, where_known
 from frostline.functions.times import HOUR, add_seconds, date_of, floor_time, format_time, parse_time, seconds_between
 from frostline.operators.ranking import top_per_group
 
@@ -23,11 +25,16 @@ def confirm(orders: DataFrame, routes: DataFrame) -> DataFrame:
     """
     return (
         orders.join(routes.withColumnRenamed("warehouse_id", "vaccine_id"), _ROUTE, "left")
-        .withColumn("estimated_ts", add_seconds("ts", F.col("travel_hours").cast("long") * HOUR))
+        .withColumn("estimated_ts", add_seconds("ts", _travel_seconds()))
         .withColumn("estimated_delivery", format_time("estimated_ts"))
     )
 
 
+def longest_travel(routes: DataFrame) -> timedelta:
+    """No order is on the road for longer than this."""
+    return timedelta(hours=routes.agg(F.max("travel_hours")).first()[0] or 0)
+
+
 def with_slack(confirmed: DataFrame) -> DataFrame:
     """Add ``slack``: the seconds from the estimated delivery until the order is due."""
     slack = seconds_between("estimated_ts", parse_time("expected_delivery"))
@@ -50,7 +57,7 @@ def with_features(confirmed: DataFrame) -> DataFrame:
 
 def complete(featured: DataFrame) -> DataFrame:
     """The orders that have all their features."""
-    return featured.where(" AND ".join(f"{name} IS NOT NULL" for name in ORDER_FEATURES))
+    return where_known(featured, "order_hour").where("delivery_time IS NOT NULL AND quantity IS NOT NULL")
 
 
 def totals_by_vaccine(confirmed: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def totals_by_vaccine(confirmed: DataFrame) -> DataFrame:
 def daily_demand(orders: DataFrame) -> DataFrame:
     """Orders and units per vaccine and day, for the orders that have a vaccine, a quantity and a time."""
     return (
-        orders.where("vaccine_id IS NOT NULL AND quantity IS NOT NULL AND ts IS NOT NULL")
+        where_known(orders.where("vaccine_id IS NOT NULL AND quantity IS NOT NULL"), "ts")
         .groupBy(F.col("vaccine_id").cast("long").alias("vaccine_id"), date_of("ts").alias("event_date"))
         .agg(F.count("*").alias("order_count"), F.sum("quantity").alias("units"))
     )
@@ -84,7 +91,7 @@ def on_the_road_hourly(confirmed: DataFrame) -> DataFrame:
     """
     first_hour = floor_time(add_seconds("ts", HOUR - 1), HOUR)
     return (
-        confirmed.where("travel_hours > 0 AND ts IS NOT NULL")
+        where_known(confirmed.where("travel_hours > 0"), "ts")
         .groupBy(F.col("vaccine_id").alias("warehouse_id"), first_hour.alias("first_hour"), "travel_hours")
         .agg(F.count("*").alias("order_count"), total("quantity").alias("units"))
         .repartition("warehouse_id")
@@ -94,33 +101,32 @@ def on_the_road_hourly(confirmed: DataFrame) -> DataFrame:
     )
 
 
-def service_rollup(confirmed: DataFrame) -> DataFrame:
-    """Early and late deliveries per route, per warehouse and overall."""
-    per_route = (
-        with_slack(confirmed.where("travel_hours IS NOT NULL"))
-        .where("slack IS NOT NULL")
-        .groupBy(F.col("vaccine_id").alias("warehouse_id"), "hospital_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if(is_late()).alias("late"),
-            F.count_if(is_early()).alias("early"),
-            F.min("slack").alias("min_slack"),
-            F.sum(F.col("slack").cast("double")).alias("slack"),
-        )
+def service_rollup(orders: DataFrame, routes: DataFrame) -> DataFrame:
+    """Early and late deliveries per route, per warehouse and overall.
+
+    Orders are counted by the notice they give before they meet the routes, so a busy route joins as a few rows.
+    """
+    noticed = orders.withColumn("notice", seconds_between("ts", parse_time("expected_delivery")))
+    slacks = (
+        where_known(noticed, "notice")
+        .groupBy(F.col("vaccine_id").alias("warehouse_id"), "hospital_id", "notice")
+        .agg(F.count("*").alias("orders"))
+        .join(routes, ["warehouse_id", "hospital_id"])
+        .withColumn("slack", F.col("notice") - _travel_seconds())
     )
     # A rollup of nothing has no grand total, so a blank row is added and then kept out of the finer grains.
-    blank = confirmed.sparkSession.range(1, numPartitions=1).drop("id")
+    blank = orders.sparkSession.range(1, numPartitions=1).drop("id")
     grain = F.when(F.grouping("warehouse_id") == 1, "all").when(F.grouping("hospital_id") == 1, "warehouse")
     return (
-        per_route.unionByName(blank, allowMissingColumns=True)
+        slacks.unionByName(blank, allowMissingColumns=True)
         .rollup("warehouse_id", "hospital_id")
         .agg(
             grain.otherwise("route").alias("grain"),
             total("orders").alias("order_count"),
-            total("late").alias("late_count"),
-            total("early").alias("early_count"),
-            F.min("min_slack").alias("min_slack_seconds"),
-            (F.sum("slack") / F.sum("orders")).alias("mean_slack_seconds"),
+            total("orders", is_late()).alias("late_count"),
+            total("orders", is_early()).alias("early_count"),
+            F.min("slack").alias("min_slack_seconds"),
+            F.expr("sum(double(slack) * orders) / sum(orders)").alias("mean_slack_seconds"),
         )
         .where("grain = 'all' OR order_count > 0")
         .select(
@@ -151,9 +157,7 @@ def unrouted(orders: DataFrame, routes: DataFrame) -> DataFrame:
 
 def top_hospitals(orders: DataFrame, places: int = 5) -> DataFrame:
     """The hospitals that order most of each vaccine, with their share of all its units."""
-    per_hospital = (
-        orders.dropna(subset=[*_ROUTE, "quantity"]).groupBy(*_ROUTE).agg(F.sum("quantity").alias("units"))
-    )
+    per_hospital = orders.dropna(subset=[*_ROUTE, "quantity"]).groupBy(*_ROUTE).agg(F.sum("quantity").alias("units"))
     per_vaccine = per_hospital.groupBy("vaccine_id").agg(F.sum("units").alias("all_units"))
     return (
         top_per_group(per_hospital, "vaccine_id", [F.desc("units"), "hospital_id"], places)
@@ -161,3 +165,7 @@ def top_hospitals(orders: DataFrame, places: int = 5) -> DataFrame:
         .withColumn("unit_share", F.try_divide("units", "all_units"))
         .drop("all_units")
     )
+
+
+def _travel_seconds() -> Column:
+    return F.col("travel_hours").cast("long") * HOUR

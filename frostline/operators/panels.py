@@ -39,13 +39,13 @@ def recent(rows: DataFrame, as_of: datetime, window: timedelta) -> DataFrame:
     """The rows whose ``ts`` is at most ``window`` before ``as_of``. Clocks run ahead, so there is no upper bound.
 
     The bound is repeated on the columns by which storage can skip data: the partition column of the serving
-    tables and the time text of the archives, whose valid values sort like the times they name.
+    tables and the time text of the archives. Valid texts sort like the times they name, and a ``T`` after a space.
     """
     since = as_of - window
     if "event_date" in rows.columns:
         rows = rows.where(F.col("event_date") >= since.date())
     elif "event_time" in rows.columns:
-        rows = rows.where(F.col("event_time") >= since.date().isoformat())
+        rows = rows.where(F.col("event_time") >= since.isoformat(" ", "seconds"))
     return rows.where(F.col("ts") >= moment(since))
 
 

@@ -7,7 +7,7 @@ Loggers that were never configured share one vehicle id, so every operator here
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import is_finite, last_not_null, total
+from frostline.functions.columns import is_finite, last_not_null, total, where_known
 from frostline.functions.geo import great_circle_km, is_located
 from frostline.functions.limits import COLD_CHAIN, MEASURES, Limits
 from frostline.functions.times import date_of, seconds_between, week_of
@@ -24,7 +24,7 @@ def flag_violations(readings: DataFrame, limits: Limits = COLD_CHAIN) -> DataFra
 
 def attributable(readings: DataFrame) -> DataFrame:
     """The readings that belong to some vehicle's history."""
-    return readings.where("vehicle_id IS NOT NULL AND ts IS NOT NULL")
+    return where_known(readings.where("vehicle_id IS NOT NULL"), "ts")
 
 
 def last_values(readings: DataFrame) -> DataFrame:
@@ -144,4 +144,4 @@ def worst_vehicles(flagged: DataFrame, places: int = 10) -> DataFrame:
 
 def _history(readings: DataFrame, *columns: str) -> Timeline:
     rows = attributable(readings).select("vehicle_id", *HISTORY_ORDER, *columns)
-    return Timeline.of(rows, ["vehicle_id"], HISTORY_ORDER)
+    return Timeline.of(rows, ["vehicle_id"], HISTORY_ORDER, census=readings)

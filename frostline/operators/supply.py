@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.columns import total
+from frostline.functions.columns import total, where_known
 from frostline.functions.times import seconds_between, week_of
 from frostline.operators.movements import bookable, is_addition, is_draw
 from frostline.operators.timeline import Timeline
@@ -20,7 +20,7 @@ def cumulative_supply(slots: DataFrame) -> DataFrame:
     """Each warehouse's running stock from additions alone."""
     order = ["ts", "quantity", "message_id"]
     return (
-        Timeline.of(bookable(slots).select("warehouse_id", *order), ["warehouse_id"], order)
+        Timeline.of(bookable(slots).select("warehouse_id", *order), ["warehouse_id"], order, census=slots)
         .running_sum(seq=F.lit(1), stock=F.col("quantity"))
         .rows.select("warehouse_id", "seq", *order, "stock")
     )
@@ -51,7 +51,7 @@ def batch_counter_findings(slots: DataFrame, max_step: int = MAX_BATCH_STEP) ->
         .when((step == 0) & (F.col("ts") != F.col("previous_ts")), "reused")
     )
     return (
-        Timeline.of(slots.select(*keys, *order).dropna(), keys, order)
+        Timeline.of(where_known(slots, "ts").select(*keys, *order).dropna(), keys, order, census=slots)
         .previous(previous_ts=F.col("ts"), previous_batch_id=F.col("batch_id"))
         .rows.select(*keys, *order, "previous_batch_id", finding.alias("finding"))
         .where("finding IS NOT NULL")
@@ -69,10 +69,12 @@ def restock_wait(orders: DataFrame, slots: DataFrame) -> DataFrame:
         .groupBy("vaccine_id", "ts")
         .agg(F.sum("quantity").alias("units"), F.lit(False).alias("is_order"))
     )
-    orders = orders.select("message_id", "vaccine_id", "ts", F.lit(True).alias("is_order")).dropna()
+    placed = where_known(orders, "ts").select("message_id", "vaccine_id", "ts", F.lit(True).alias("is_order"))
+    both = placed.where("vaccine_id IS NOT NULL").unionByName(restocks, allowMissingColumns=True)
+    census = orders.select("vaccine_id").union(slots.select("vaccine_id"))
     is_restock = ~F.col("is_order")
     return (
-        Timeline.of(orders.unionByName(restocks, allowMissingColumns=True), ["vaccine_id"], ["ts", "is_order"])
+        Timeline.of(both, ["vaccine_id"], ["ts", "is_order"], census)
         .fill_forward(last_restock_at=F.when(is_restock, F.col("ts")))
         .fill_backward(next_restock_at=F.when(is_restock, F.col("ts")), next_units=F.col("units"))
         .rows.where("is_order")

@@ -48,8 +48,11 @@ class Timeline:
     blocks: Blocks
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        return cls(split_hot_keys(rows, keys, order))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+    ) -> "Timeline":
+        """Takes the arguments of ``split_hot_keys``."""
+        return cls(split_hot_keys(rows, keys, order, census))
 
     @property
     def rows(self) -> DataFrame:

@@ -147,21 +147,25 @@ def model_of(name: str) -> str:
     FROM model_weights WHERE model_name = '{name}')"""
 
 
-def matrix(model: str, tensor: str, rows: int, columns: int) -> str:
-    """A tensor as a list of its columns."""
-    cell = f"coalesce({model}_cells[concat_ws(' ', '{tensor}', r, c)], 0)"
-    return f"[[{cell} FOR r IN range({rows})] FOR c IN range({columns})] AS {tensor}"
+def tensors(model: str, **shapes: tuple[int, int]) -> str:
+    """A select list with each tensor as a list of its columns."""
+    return ", ".join(
+        f"""[[coalesce({model}_cells[concat_ws(' ', '{tensor}', r, c)], 0) FOR r IN range({rows})]
+            FOR c IN range({columns})] AS {tensor}"""
+        for tensor, (rows, columns) in shapes.items()
+    )
 
 
 def scaled(values: str, size: int) -> str:
     """A list of inputs scaled by the columns ``low`` and ``high``."""
-    return f"[if(high[i] = low[i], 0, (({values})[i] - low[i][1]) / (high[i][1] - low[i][1])) FOR i IN range(1, {size + 1})]"
+    return f"""[if(high[i] = low[i], 0, (({values})[i] - low[i][1]) / (high[i][1] - low[i][1]))
+        FOR i IN range(1, {size + 1})]"""
 
 
 def autoencoder_of(name: str, model: str, rows: str, inputs: list[str], units: int) -> str:
     """The subquery ``name``: each distinct combination of ``inputs`` with its ``errors`` and their mean ``score``."""
     size, names = len(inputs), ", ".join(inputs)
-    shapes = {"w1": (size, units), "b1": (1, units), "w2": (units, size), "b2": (1, size), "low": (1, size), "high": (1, size)}
+    layers = tensors(model, w1=(size, units), b1=(1, units), w2=(units, size), b2=(1, size))
     return f"""{model_of(model)},
 {name} AS MATERIALIZED (
     SELECT {names}, errors, list_avg(errors) AS score
@@ -169,14 +173,14 @@ def autoencoder_of(name: str, model: str, rows: str, inputs: list[str], units: i
     FROM (SELECT *, [tanh(list_dot_product(s, w1[j]) + b1[j][1]) FOR j IN range(1, {units + 1})] AS h
     FROM (SELECT *, {scaled(f"[{names}]", size)} AS s
     FROM (SELECT DISTINCT {names} FROM {rows} WHERE {" AND ".join(f"{column} IS NOT NULL" for column in inputs)}),
-         (SELECT {", ".join(matrix(model, tensor, *shape) for tensor, shape in shapes.items())} FROM {model}_model)))))"""
-
+         (SELECT {layers}, {tensors(model, low=(1, size), high=(1, size))} FROM {model}_model)))))"""
 
-_LSTM_SHAPES = {"w1": (4, 32), "u": (8, 32), "b1": (1, 32), "w2": (8, 1), "b2": (1, 1), "low": (1, 4), "high": (1, 4), "recent": (7, 4)}
 
 LSTM = f"""{model_of("demand")},
 lstm AS MATERIALIZED (
-    SELECT {", ".join(matrix("demand", tensor, *shape) for tensor, shape in _LSTM_SHAPES.items())} FROM demand_model)"""
+    SELECT {tensors("demand", w1=(4, 32), u=(8, 32), b1=(1, 32), w2=(8, 1), b2=(1, 1))},
+        {tensors("demand", low=(1, 4), high=(1, 4), recent=(7, 4))}
+    FROM demand_model)"""
 
 
 def forecast_of(name: str, windows: str) -> str:
@@ -205,7 +209,8 @@ def stock_forecasts_of(additions: str) -> str:
     return f"""{LSTM},
 stock_windows AS (
     SELECT stock AS id,
-        [[if(day = 7 AND i IN (2, 3), last_day[i], recent[i][day]) FOR i IN range(1, 5)] FOR day IN range(1, 8)] AS steps
+        [[if(day = 7 AND i IN (2, 3), last_day[i], recent[i][day]) FOR i IN range(1, 5)]
+            FOR day IN range(1, 8)] AS steps
     FROM (SELECT stock, recent, {scaled("[0, stock, stock / 15, 0]", 4)} AS last_day
           FROM (SELECT DISTINCT stock FROM {additions}), lstm)),
 {forecast_of("stock_forecasts", "stock_windows")}"""

@@ -63,7 +63,7 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime =
     """Answer and store all eight panels from the serving tables, and list their figures."""
     deployment = _published(spark, data_dir)
     serving.serving_tables(deployment).catch_up()
-    dashboard = Dashboard(spark, f"{deployment.results}/dashboard")
+    dashboard = Dashboard(deployment.store("dashboard"))
     dashboard.refresh(serving.serving_folder(deployment), as_of)
     return dashboard.summary()
 

@@ -40,7 +40,8 @@ FROM predictions"""
 ALL_STREAMS_JOB = f"""
 WITH {LIVE_MOVEMENTS},
 flows AS (
-    SELECT 'flagged_sensor_data' AS flow, count(*) AS messages_in, count(*) AS rows_out, count(*) AS served FROM sensor_messages
+    SELECT 'flagged_sensor_data' AS flow, count(*) AS messages_in, count(*) AS rows_out, count(*) AS served
+        FROM sensor_messages
     UNION ALL SELECT 'confirmed_orders', count(*), count(*), count(*) FROM order_messages
     UNION ALL SELECT 'inventory_draws', (SELECT count(*) FROM order_messages), count(*), count(DISTINCT message_id)
         FROM live_movements WHERE kind = 1

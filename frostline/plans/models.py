@@ -199,5 +199,6 @@ def _forecast_additions(ledger: DataFrame, output: str | None) -> DataFrame:
     windows = demand_windows(materialize(daily_stock(ledger)))
     fitted = {demand.REGRESSION_MODEL: demand.fit_regression(windows).tensors()}
     model = demand.load_regression(_stored(ledger.sparkSession, output, fitted))
-    additions = ledger.where(is_addition()).withColumns({"vaccine_id": F.col("warehouse_id"), "event_date": date_of("ts")})
-    return demand.forecast_additions(additions, windows, ["vaccine_id", "event_date"], model)
+    window_key = {"vaccine_id": F.col("warehouse_id"), "event_date": date_of("ts")}
+    additions = ledger.where(is_addition()).withColumns(window_key)
+    return demand.forecast_additions(additions, windows, list(window_key), model)

@@ -41,7 +41,8 @@ sides AS (
           UNION ALL SELECT true, {_FEATURE_LIST} FROM live_confirmed WHERE complete)),
 ranges AS (SELECT feature, min(x) AS low, max(x) AS high FROM sides WHERE NOT live GROUP BY feature)
 SELECT feature,
-    CASE WHEN x < low THEN -1 WHEN x > high THEN 10 WHEN x = high THEN 9 ELSE 10 * (x - low) // (high - low) END::INTEGER AS bin,
+    CASE WHEN x < low THEN -1 WHEN x > high THEN 10 WHEN x = high THEN 9
+         ELSE 10 * (x - low) // (high - low) END::INTEGER AS bin,
     count(*) FILTER (NOT live) AS history_count, count(*) FILTER (live) AS live_count,
     history_count / (SELECT count(*) FROM confirmed WHERE complete) AS history_share,
     live_count / nullif((SELECT count(*) FROM live_confirmed WHERE complete), 0) AS live_share

@@ -33,7 +33,9 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ongoing_orders(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_END) -> DataFrame:
     """The number of orders that have not reached their estimated delivery yet."""
-    return panels.ongoing_orders(_confirmed(spark, data_dir), as_of)
+    tables = Tables(spark, data_dir)
+    candidates = panels.recent(tables.orders(), as_of, orders.longest_travel(tables.routes()))
+    return panels.ongoing_orders(orders.confirm(candidates, tables.routes()), as_of)
 
 
 def units_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def ongoing_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early and late deliveries per route, per warehouse and overall."""
-    return orders.service_rollup(_confirmed(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return orders.service_rollup(tables.orders(), tables.routes())
 
 
 def unrouted_orders(spark: SparkSession, data_dir: str) -> DataFrame:

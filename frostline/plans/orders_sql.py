@@ -23,7 +23,8 @@ FROM hospital_orders GROUP BY vaccine_id ORDER BY vaccine_id NULLS FIRST"""
 ONGOING_ORDERS_HOURLY = f"""
 WITH {CONFIRMED}
 SELECT vaccine_id AS warehouse_id, at_hour, count(*) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS units
-FROM (SELECT *, unnest(generate_series(date_trunc('hour', ts), estimated_ts, INTERVAL 1 HOUR)) AS at_hour FROM confirmed)
+FROM (SELECT *, unnest(generate_series(date_trunc('hour', ts), estimated_ts, INTERVAL 1 HOUR)) AS at_hour
+      FROM confirmed)
 WHERE ts <= at_hour AND estimated_ts > at_hour GROUP BY ALL"""
 
 DELIVERY_SERVICE_ROLLUP = f"""

@@ -65,7 +65,8 @@ points AS (
                sin(radians(latitude))] AS point
     FROM trips WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
 chords AS (
-    SELECT vehicle_id, trip, list_distance(point, lag(point) OVER (PARTITION BY vehicle_id, trip ORDER BY place)) AS chord
+    SELECT vehicle_id, trip,
+        list_distance(point, lag(point) OVER (PARTITION BY vehicle_id, trip ORDER BY place)) AS chord
     FROM points),
 distances AS (
     SELECT vehicle_id, trip, sum(2 * 6371 * asin(least(chord / 2, 1))) AS km FROM chords WHERE chord > 0 GROUP BY ALL)

@@ -8,7 +8,8 @@ TIMELY_LEDGER = ledger_of(
 
 FACTORY_LONG = f"""
 WITH {MOVEMENTS}
-SELECT message_id, slot, factory_id, vaccine_id AS warehouse_id, vaccine_id, quantity, batch_id, ts FROM archived_slots"""
+SELECT message_id, slot, factory_id, vaccine_id AS warehouse_id, vaccine_id, quantity, batch_id, ts
+FROM archived_slots"""
 
 STOCK_ADDITIONS = f"""
 WITH {MOVEMENTS}
@@ -37,7 +38,8 @@ FROM ({INVENTORY_LEVELS})"""
 
 STOCKOUT_PERIODS = f"""
 WITH RECURSIVE {LEDGER},
-runs AS (SELECT *, seq - row_number() OVER (PARTITION BY warehouse_id ORDER BY seq) AS run FROM ledger WHERE stock <= 0),
+runs AS (
+    SELECT *, seq - row_number() OVER (PARTITION BY warehouse_id ORDER BY seq) AS run FROM ledger WHERE stock <= 0),
 periods AS (
     SELECT warehouse_id, row_number() OVER (PARTITION BY warehouse_id ORDER BY run) AS period_no, min(ts) AS started_at,
         max(seq) + 1 AS seq, count(*) FILTER (kind = 1) AS draws, count(*) FILTER (NOT applied) AS skipped_draws,
@@ -86,13 +88,17 @@ WITH {MOVEMENTS},
 pairs AS (
     SELECT DISTINCT factory_id, slot, ts, batch_id FROM archived_slots
     WHERE factory_id IS NOT NULL AND ts IS NOT NULL AND batch_id IS NOT NULL),
-steps AS (SELECT *, lag(batch_id) OVER (PARTITION BY factory_id, slot ORDER BY ts, batch_id) AS previous_batch_id FROM pairs)
-SELECT *, CASE sign(batch_id::HUGEINT - previous_batch_id) WHEN 1 THEN 'gap' WHEN 0 THEN 'reused' ELSE 'restart' END AS finding
+steps AS (
+    SELECT *, lag(batch_id) OVER (PARTITION BY factory_id, slot ORDER BY ts, batch_id) AS previous_batch_id FROM pairs)
+SELECT *,
+    CASE sign(batch_id::HUGEINT - previous_batch_id)
+        WHEN 1 THEN 'gap' WHEN 0 THEN 'reused' ELSE 'restart' END AS finding
 FROM steps WHERE batch_id::HUGEINT - previous_batch_id NOT BETWEEN 1 AND 5"""
 
 RESTOCK_WAIT = f"""
 WITH {MOVEMENTS},
-restocks AS (SELECT vaccine_id, ts, sum(quantity)::BIGINT AS units FROM movements WHERE kind = 0 AND quantity > 0 GROUP BY ALL)
+restocks AS (
+    SELECT vaccine_id, ts, sum(quantity)::BIGINT AS units FROM movements WHERE kind = 0 AND quantity > 0 GROUP BY ALL)
 SELECT o.message_id, o.vaccine_id, o.ts, earlier.ts AS last_restock_at, later.ts AS next_restock_at,
     date_diff('second', o.ts, later.ts) AS wait_seconds, later.units AS next_units
 FROM (SELECT * FROM archived_orders WHERE vaccine_id IS NOT NULL AND ts IS NOT NULL) o
@@ -108,7 +114,8 @@ SELECT *,
          WHEN old_event_count = event_count AND old_stock = stock THEN 'unchanged' ELSE 'revised' END AS status
 FROM (SELECT warehouse_id, ts::DATE AS event_date, count(*) AS event_count, arg_max(stock, seq) AS stock
       FROM ledger GROUP BY ALL)
-    LEFT JOIN (SELECT warehouse_id, ts::DATE AS event_date, count(*) AS old_event_count, arg_max(stock, seq) AS old_stock
+    LEFT JOIN (SELECT warehouse_id, ts::DATE AS event_date, count(*) AS old_event_count,
+                   arg_max(stock, seq) AS old_stock
                FROM first_ledger GROUP BY ALL) USING (warehouse_id, event_date)"""
 
 STOCK_LATE_RECONCILIATION = f"""
@@ -116,5 +123,6 @@ WITH RECURSIVE {LEDGER}, {TIMELY_LEDGER}
 SELECT warehouse_id, whole.events - coalesce(live.events, 0) AS late_events, whole.stock AS full_stock,
     coalesce(live.stock, 0) AS live_stock, full_stock - live_stock AS difference
 FROM (SELECT warehouse_id, count(*) AS events, arg_max(stock, seq) AS stock FROM ledger GROUP BY ALL) whole
-    LEFT JOIN (SELECT warehouse_id, count(*) AS events, arg_max(stock, seq) AS stock FROM timely_ledger GROUP BY ALL) live
+    LEFT JOIN (SELECT warehouse_id, count(*) AS events, arg_max(stock, seq) AS stock
+               FROM timely_ledger GROUP BY ALL) live
     USING (warehouse_id)"""

@@ -4,19 +4,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.functions.limits import MEASURES
 from frostline.operators.movements import stock_movements
 from frostline.plans.jobs import STOCK_TOPICS
 from frostline.plans.moments import TOPICS_END
+from frostline.plans.orders import ORDER_COLUMNS
 from frostline.plans.stock import LEDGER_COLUMNS
 from frostline.sources.codec import with_time
 from frostline.sources.formats import FACTORY_UPDATE, HOSPITAL_ORDER
 from frostline.sources.tables import Tables
-from frostline.streaming import ledger, orders, vehicles
+from frostline.streaming import archives, ledger, orders, vehicles
 from frostline.streaming.model_refresh import model_refresh
 from frostline.streaming.predictions import fitted_predictions
 from frostline.streaming.replay import Replay
 
 
+def sensor_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``sensor_flag``, from a table that is extended as files land in the archive."""
+    replay = Replay(Tables(spark, data_dir))
+    flagged = replay.run(archives.flagged_archive(replay.deployment))
+    return flagged.select("message_id", "vehicle_id", *MEASURES, "violation_flag")
+
+
+def confirm_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``confirm_orders``, from a table that is extended as files land in the archive."""
+    replay = Replay(Tables(spark, data_dir))
+    confirmed = replay.run(archives.confirmed_archive(replay.deployment))
+    return confirmed.select(*ORDER_COLUMNS, "travel_hours", "estimated_delivery")
+
+
 def stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger in event-time order over the two archives as they arrived, without the late movements."""
     replay = Replay(Tables(spark, data_dir), ["factory_updates", "hospital_orders"])

@@ -1,8 +1,14 @@
 """What the monitoring streams have written once their input has ended, in DuckDB SQL."""
 
 from frostline.plans.common_sql import ARCHIVED_ORDERS, LIVE_LEDGER, LIVE_ORDERS, LIVE_READINGS, MOVEMENTS, READINGS
+from frostline.plans.orders_sql import CONFIRM_ORDERS
+from frostline.plans.sensors_sql import SENSOR_FLAG
 from frostline.plans.stock_sql import TIMELY_LEDGER
 
+SENSOR_FLAG_STREAM = SENSOR_FLAG
+
+CONFIRM_ORDERS_STREAM = CONFIRM_ORDERS
+
 STOCK_STREAM = f"""
 WITH RECURSIVE {MOVEMENTS}, {TIMELY_LEDGER}
 SELECT warehouse_id, seq, ts, kind, quantity, message_id, stock, applied FROM timely_ledger"""
@@ -37,7 +43,8 @@ WHERE NOT EXISTS (
 VIOLATION_WINDOWS_STREAM = f"""
 WITH {LIVE_READINGS}
 SELECT vehicle_id, time_bucket(INTERVAL 30 SECOND, ts) - to_seconds(earlier_by) AS window_start, count(*) AS readings,
-    count(*) FILTER (violation_flag) AS violations, min(temperature) AS min_temperature, max(temperature) AS max_temperature
+    count(*) FILTER (violation_flag) AS violations,
+    min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM (SELECT *, unnest([0, 30]) AS earlier_by FROM live_readings)
 WHERE vehicle_id IS NOT NULL AND received_at <= ts + INTERVAL 600 SECOND GROUP BY ALL"""
 

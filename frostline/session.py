@@ -22,8 +22,8 @@ class Setting:
         return value
 
 
-# Rows per block when the history of one busy key is cut up to be processed by many tasks.
-BLOCK_ROWS = Setting("spark.frostline.blockRows", 250_000)
+# The history of a key with more rows than this is cut up to be processed by many tasks.
+HOT_KEY_ROWS = Setting("spark.frostline.hotKeyRows", 1_000_000)
 
 # Stored bytes per core that one micro-batch takes when tables are replayed as streams.
 REPLAY_BYTES_PER_CORE = Setting("spark.frostline.replayBytesPerCore", 64 << 20)
@@ -43,6 +43,11 @@ def build_session(name: str = "frostline", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much of a stored table one micro-batch takes on this cluster."""
+    return REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+
+
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit a few independent Spark actions together, so that none leaves the cluster idle."""
     items = list(items)

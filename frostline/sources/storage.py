@@ -3,11 +3,14 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class SharedPath:
     """A file or folder, reached through Hadoop's file system layer as Spark's readers and writers reach it."""
@@ -32,13 +35,19 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that does not exist yet and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder that is removed when the application ends, or sooner by the function returned."""
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def rename_to(self, target: "SharedPath") -> None:
         """Give the path a name that is not taken yet."""
         if target.exists():
@@ -57,12 +66,22 @@ class SharedPath:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts until the application ends."""
+    """A new, empty folder that every executor can reach. It lasts as long as the application or ``scratch_scope``."""
     path = f"{_shared_root(spark)}/frostline-{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, path).make_temporary_folder()
+    remove = SharedPath(spark, path).make_temporary_folder()
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long-running job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage, where they outlive any executor."""
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"

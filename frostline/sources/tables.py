@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.session import micro_batch_bytes
 from frostline.sources.codec import decode_json, with_time
 from frostline.sources.formats import FACTORY_UPDATE, HOSPITAL_ORDER, INCOMING_FORMATS, SENSOR_READING
 
@@ -38,6 +39,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def read_stream(self, name: str) -> DataFrame:
+        """A table's present and future files as a stream, in no particular order of rows."""
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": micro_batch_bytes(self.spark)}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(self.path(name))
+
     def decoded(self, topic: str, *fields: str) -> DataFrame:
         """One incoming topic as typed columns: all its fields, or just the named ones."""
         return decode_json(self.read(topic), INCOMING_FORMATS[topic].only(*fields))

@@ -1,0 +1,29 @@
+"""Jobs that follow the archives as files land in them, so that no archived row is worked on twice."""
+
+from pyspark.sql import DataFrame
+
+from frostline.operators.orders import confirm
+from frostline.operators.sensors import flag_violations
+from frostline.sources.codec import with_time
+from frostline.sources.formats import HOSPITAL_ORDER
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Job, table_flow
+
+
+def flagged_archive(deployment: Deployment) -> Job:
+    """Keep a table of all archived readings with their ``violation_flag``."""
+    readings = deployment.tables.read_stream("vehicle_readings")
+    return _appending(deployment, "flagged_archive", flag_violations(readings))
+
+
+def confirmed_archive(deployment: Deployment) -> Job:
+    """Keep a table of all archived orders with their travel time and estimated delivery."""
+    orders = with_time(deployment.tables.read_stream("hospital_orders"), HOSPITAL_ORDER)
+    confirmed = confirm(orders, deployment.tables.routes()).drop("ts", "estimated_ts")
+    return _appending(deployment, "confirmed_archive", confirmed)
+
+
+def _appending(deployment: Deployment, name: str, rows: DataFrame) -> Job:
+    path = f"{deployment.results}/{name}"
+    flow = table_flow("rows", rows, path)
+    return deployment.job(name, [[flow]], lambda: deployment.spark.read.schema(rows.schema).parquet(path))

@@ -1,0 +1,32 @@
+"""The streaming jobs by name. The name is also that of the job's folders under ``checkpoints`` and ``results``."""
+
+from collections.abc import Callable
+
+from frostline.streaming import archives, ledger, model_refresh, orders, predictions, serving, supply_chain, vehicles
+from frostline.streaming.deployment import Deployment
+from frostline.streaming.flows import Job
+
+JOBS: dict[str, Callable[[Deployment], Job]] = {
+    job.__name__: job
+    for job in (
+        supply_chain.all_streams,
+        supply_chain.sensor_violations,
+        supply_chain.confirm_orders,
+        supply_chain.warehouse_inventory,
+        supply_chain.inventory_updates,
+        serving.serving_tables,
+        ledger.event_time_stock,
+        ledger.inventory_levels,
+        predictions.fitted_predictions,
+        model_refresh.model_refresh,
+        orders.order_tiles,
+        orders.daily_demand,
+        orders.drop_resent_orders,
+        vehicles.violation_windows,
+        vehicles.violation_alerts,
+        vehicles.silent_vehicles,
+        vehicles.vehicle_states,
+        archives.flagged_archive,
+        archives.confirmed_archive,
+    )
+}

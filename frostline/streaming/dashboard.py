@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.limits import GREEN, RED
@@ -31,10 +31,11 @@ PANELS = {name: Table(name, schema) for name, schema in _SCHEMAS.items()}
 class Dashboard:
     """The stored panels. A refresh replaces all of them at once, so they always show the same moment."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path)
+    def __init__(self, store: Store):
+        self._store = store
 
     def refresh(self, serving_folder: str, as_of: datetime) -> None:
+        """Answer every panel for the moment ``as_of`` from the serving tables in a folder."""
         spark = self._store.spark
         register_serving_views(spark, serving_folder)
         orders = spark.table("confirmed_orders").withColumn("estimated_ts", parse_time("estimated_delivery"))

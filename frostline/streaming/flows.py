@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from frostline.sources.storage import scratch_scope
 from frostline.sources.store import Draft, KeyedTable, Store
 
 _POLL_SECONDS = 0.05
@@ -92,7 +93,7 @@ def store_flow(
             # Spark only commits the state of an aggregation if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as draft:
+        with scratch_scope(), store.commit() as draft:
             draft.notes["batch_id"] = batch_id
             step(batch, draft)
 

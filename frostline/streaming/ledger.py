@@ -1,18 +1,19 @@
 """The stock ledger over the factory and order streams."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.times import to_instant, to_wall_time
+from frostline.functions.times import interval_text, to_instant, to_wall_time
 from frostline.operators.ledger import ARRIVAL_ORDER, BOOKING_SCHEMA, EVENT_ORDER, closing_balances, run_ledger
 from frostline.operators.movements import bookable, stock_movements
 from frostline.operators.panels import INVENTORY_WINDOW
 from frostline.operators.stock import ALLOWED_LATENESS, arrived_late
 from frostline.sources.store import Draft, KeyedTable, Table
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Job, upsert_flow
+from frostline.streaming.flows import Flow, Job, upsert_flow
 from frostline.streaming.ordered import OrderedStream
 
 _LEVEL_WINDOWS = KeyedTable(
@@ -23,41 +24,49 @@ _LEVEL_WINDOWS = KeyedTable(
 )
 
 
+def live_movements(deployment: Deployment) -> DataFrame:
+    """The factory and order topics as one stream of ``stock_movements``."""
+    return stock_movements(deployment.stream("factory_messages"), deployment.stream("order_messages"))
+
+
 class StreamingLedger:
-    """Books movements once both topics have passed them, and appends them to a journal that is never revised.
+    """Books movements in order of arrival, once both topics have passed them, into a journal that is never revised.
 
     The journal, the balances and the movements still waiting are committed together, so a restart finds the
     stock intact. Other flows read the journal as a stream.
 
     Args:
         job: The job that this ledger belongs to.
-        movements: A stream of ``stock_movements``; by default those of the deployment's two topics.
-        lateness: ``None`` books in order of arrival. With a value, movements are booked in order of their own
-            time, and those that arrive longer than this after it are set aside.
+        movements: A stream of ``stock_movements``; by default the deployment's ``live_movements``.
+        keep: Columns to carry into the journal besides those that booking needs.
     """
 
+    order: Sequence[str] = ARRIVAL_ORDER
+    lateness = timedelta(0)
+
     def __init__(
-        self, deployment: Deployment, job: str, movements: DataFrame | None = None, lateness: timedelta | None = None
+        self, deployment: Deployment, job: str, movements: DataFrame | None = None, keep: Sequence[str] = ()
     ):
-        if movements is None:
-            movements = stock_movements(deployment.stream("factory_messages"), deployment.stream("order_messages"))
+        movements = live_movements(deployment) if movements is None else movements
+        self._movements = movements.select(*dict.fromkeys(["warehouse_id", *self.order, "quantity", *keep]))
+        self._keep, self._patience = keep, deployment.patience
         self._store = deployment.store(f"{job}/ledger")
-        self._lateness = lateness
-        self._order, self._keep = (ARRIVAL_ORDER, ["event_time"]) if lateness is None else (EVENT_ORDER, ["received_at"])
-        movements = movements.select(*dict.fromkeys(["warehouse_id", *self._order, "quantity", *self._keep]))
-        self._late = Table("late", movements.schema.toDDL())
-        self._journal = Table("journal", f"{self._late.schema}, {BOOKING_SCHEMA}")
+        self._journal = Table("journal", f"{self._movements.schema.toDDL()}, {BOOKING_SCHEMA}")
         warehouse = movements.select("warehouse_id").schema.toDDL()
         self._balances = KeyedTable("balances", f"{warehouse}, seq BIGINT, stock BIGINT", ("warehouse_id",))
-        self.flow = OrderedStream(
-            movements,
+
+    @property
+    def flow(self) -> Flow:
+        """The flow that keeps the ledger."""
+        return OrderedStream(
+            self._movements,
             self._store,
             self._book,
-            deployment.patience,
-            clock=self._order[0],
-            lateness=lateness or timedelta(0),
+            self._patience,
             topic="kind",
             topics=2,
+            clock=self.order[0],
+            lateness=self.lateness,
         ).flow("ledger")
 
     def journal(self) -> DataFrame:
@@ -67,30 +76,48 @@ class StreamingLedger:
     def journal_stream(self) -> DataFrame:
         return self._store.read_stream(self._journal).withColumn("vaccine_id", F.col("warehouse_id"))
 
+    def _book(self, movements: DataFrame, draft: Draft, now: datetime) -> None:
+        balances = self._store.current(self._balances, among=movements)
+        draft.write(self._journal, run_ledger(movements, self.order, keep=self._keep, balances=balances))
+        draft.upsert(self._balances, closing_balances(draft.read(self._journal)))
+
+
+class EventTimeLedger(StreamingLedger):
+    """Books movements in order of their own time; those that arrive over ``lateness`` after it are set aside."""
+
+    order = EVENT_ORDER
+
+    def __init__(
+        self,
+        deployment: Deployment,
+        job: str,
+        movements: DataFrame | None = None,
+        lateness: timedelta = ALLOWED_LATENESS,
+    ):
+        super().__init__(deployment, job, movements, keep=["received_at"])
+        self.lateness = lateness
+        self._late = Table("late", self._movements.schema.toDDL())
+
     def late_movements(self) -> DataFrame:
-        """The movements that an event-time ledger has set aside."""
+        """The movements set aside so far."""
         return self._store.read_all(self._late)
 
     def late_count(self) -> int:
+        """Their number, which is kept with the ledger's state and so costs no Spark job."""
         return self._store.notes().get("late_movements", 0)
 
     def _book(self, movements: DataFrame, draft: Draft, now: datetime) -> None:
-        movements = bookable(movements, self._order[0])
-        if self._lateness is not None:
-            draft.write(self._late, movements.where(arrived_late(self._lateness)))
-            draft.notes["late_movements"] = self.late_count() + draft.read(self._late).count()
-            movements = movements.where(~arrived_late(self._lateness))
-
-        balances = self._store.current(self._balances, among=movements)
-        draft.write(self._journal, run_ledger(movements, self._order, keep=self._keep, balances=balances))
-        draft.upsert(self._balances, closing_balances(draft.read(self._journal)))
+        is_late = arrived_late(self.lateness)
+        draft.write(self._late, bookable(movements).where(is_late))
+        draft.notes["late_movements"] = self.late_count() + draft.read(self._late).count()
+        super()._book(movements.where(~is_late), draft, now)
 
 
 def event_time_stock(
     deployment: Deployment, movements: DataFrame | None = None, lateness: timedelta = ALLOWED_LATENESS
 ) -> Job:
     """Keep the ledger in the order in which things happened, setting aside and counting what comes too late."""
-    ledger = StreamingLedger(deployment, "event_time_stock", movements, lateness)
+    ledger = EventTimeLedger(deployment, "event_time_stock", movements, lateness)
     return deployment.job("event_time_stock", [[ledger.flow]], ledger.journal)
 
 
@@ -101,8 +128,8 @@ def inventory_levels(deployment: Deployment) -> Job:
     windows = (
         ledger.journal_stream()
         .withColumn("arrival", to_instant("received_at"))
-        .withWatermark("arrival", f"{ALLOWED_LATENESS.seconds} seconds")
-        .groupBy("warehouse_id", F.window("arrival", f"{INVENTORY_WINDOW.seconds} seconds"))
+        .withWatermark("arrival", interval_text(ALLOWED_LATENESS))
+        .groupBy("warehouse_id", F.window("arrival", interval_text(INVENTORY_WINDOW)))
         .agg(
             F.count("*").alias("event_count"),
             F.max("stock").alias("peak_stock"),

@@ -1,26 +1,20 @@
 """Scoring flows whose models are retrained as data arrives and swapped in between two micro-batches."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.times import moment
-from frostline.models.delivery import DELIVERY_MODEL, delivery_examples
-from frostline.models.forecaster import DEMAND_MODEL, demand_examples
-from frostline.models.inventory import INVENTORY_MODEL, inventory_examples
-from frostline.models.registry import Model, ModelRegistry, Trial, load_models
-from frostline.operators.demand import demand_windows
-from frostline.operators.ledger import run_ledger
-from frostline.operators.movements import archived_movements, is_addition
-from frostline.operators.orders import confirm, with_features
-from frostline.operators.stock import daily_stock
-from frostline.session import run_concurrently
+from frostline.models.delivery import DELIVERY_MODEL
+from frostline.models.forecaster import DEMAND_MODEL
+from frostline.models.inventory import INVENTORY_MODEL
+from frostline.models.registry import ModelRegistry, Models
+from frostline.models.retraining import Retraining
+from frostline.operators.movements import ORDER_SLOT
 from frostline.sources.codec import decode_json, encode_json
 from frostline.sources.formats import PUBLISHED_FORMATS
-from frostline.sources.storage import cached
-from frostline.sources.store import Table
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job
 from frostline.streaming.ledger import StreamingLedger
@@ -32,114 +26,63 @@ _VERSIONED_FORMATS = {
 }
 
 
-def model_refresh(
-    deployment: Deployment, every: timedelta = timedelta(days=1), held_out: timedelta = timedelta(days=2)
-) -> Job:
+def model_refresh(deployment: Deployment, every: timedelta = timedelta(days=1)) -> Job:
     """Publish confirmed orders and inventory predictions, each with the ``model_version`` that scored it.
 
-    Version 1 is the stored models. Whenever the ledger has moved on by ``every``, each model is trained further
-    on the archive and the live data except its last ``held_out``, and replaces the one in use if it does better
-    on that rest. The result has one row per message and model.
+    Version 1 is the stored models. They are retrained whenever the ledger has moved on by ``every``, in a flow of
+    its own, so that scoring does not wait for training. The result has one row per message and model.
     """
-    refresher = _Refresher(deployment, every, held_out)
-    ledger, routes = refresher.ledger, deployment.tables.routes
+    registry = ModelRegistry(deployment.store("model_refresh/models"))
+    retraining = Retraining(registry, deployment.tables, every)
+    retraining.begin()
+    ledger = StreamingLedger(deployment, "model_refresh", keep=["event_time", "ts", "hospital_id"])
 
-    def score_orders(orders: DataFrame, models: dict[str, Model]) -> DataFrame:
-        return confirm_and_score(orders, routes(), models[DELIVERY_MODEL])
+    def retrain(booked: DataFrame, batch_id: int) -> None:
+        now = booked.agg(F.max("received_at")).first()[0]
+        if now is not None and retraining.is_due(now):
+            retraining.run(ledger.journal(), now)
+
+    def score_orders(orders: DataFrame, models: Models) -> DataFrame:
+        return confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL])
 
-    def score_additions(journal: DataFrame, models: dict[str, Model]) -> DataFrame:
+    def score_additions(journal: DataFrame, models: Models) -> DataFrame:
         return predict_additions(journal, models[INVENTORY_MODEL], models[DEMAND_MODEL])
 
-    # When catching up, what earlier runs scored is learned from before anything new is scored.
+    scoring = partial(_scoring_flow, deployment, registry)
+    # When catching up, what earlier runs booked is learned from before anything new is scored.
     stages = [
-        [Flow("retraining", ledger.journal_stream().select("received_at").writeStream.foreachBatch(refresher.review))],
-        [ledger.flow, refresher.scoring("confirmed_orders", deployment.stream("order_messages"), score_orders)],
-        [refresher.scoring("inventory_predictions", ledger.journal_stream(), score_additions)],
+        [Flow("retraining", ledger.journal_stream().select("received_at").writeStream.foreachBatch(retrain))],
+        [ledger.flow, scoring("confirmed_orders", deployment.stream("order_messages"), score_orders)],
+        [scoring("inventory_predictions", ledger.journal_stream(), score_additions)],
     ]
-    return deployment.job("model_refresh", stages, refresher.scores)
+    return deployment.job("model_refresh", stages, partial(_published_scores, deployment))
 
 
-class _Refresher:
-    def __init__(self, deployment: Deployment, every: timedelta, held_out: timedelta):
-        self._deployment, self._every, self._held_out = deployment, every, held_out
-        self._registry = ModelRegistry(deployment.spark, f"{deployment.results}/model_refresh/models")
-        self.ledger = StreamingLedger(deployment, "model_refresh")
-        if self._registry.store.version == 0:
-            self._begin()
+def _scoring_flow(
+    deployment: Deployment,
+    registry: ModelRegistry,
+    topic: str,
+    rows: DataFrame,
+    score: Callable[[DataFrame, Models], DataFrame],
+) -> Flow:
+    """The flow that scores each micro-batch with the newest models and publishes it."""
+    output = deployment.topics[topic]
+    output.create(deployment.spark)
 
-    def scoring(self, topic: str, rows: DataFrame, score: Callable[[DataFrame, dict[str, Model]], DataFrame]) -> Flow:
-        """The flow that scores each micro-batch with the newest models and publishes it."""
-        output = self._deployment.topics[topic]
-        output.create(self._deployment.spark)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        version, models = registry.newest()
+        scored = score(batch, models).withColumn("model_version", F.lit(version))
+        output.publish(encode_json(scored, _VERSIONED_FORMATS[topic]), topic, batch_id)
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            version, models = self._registry.newest()
-            scored = score(batch, models).withColumn("model_version", F.lit(version))
-            output.publish(encode_json(scored, _VERSIONED_FORMATS[topic]), topic, batch_id)
+    return Flow(topic, rows.writeStream.foreachBatch(publish))
 
-        return Flow(topic, rows.writeStream.foreachBatch(publish))
 
-    def review(self, booked: DataFrame, batch_id: int) -> None:
-        """Retrain if it is due. A batch that comes again finds that it no longer is."""
-        now = booked.agg(F.max("received_at")).first()[0]
-        last = self._registry.store.notes().get("trained_at")
-        if now is not None and (last is None or now - datetime.fromisoformat(last) >= self._every):
-            self._retrain(now)
-
-    def scores(self) -> DataFrame:
-        spark, topics = self._deployment.spark, self._deployment.topics
-        orders, additions = (decode_json(topics[name].read(spark), form) for name, form in _VERSIONED_FORMATS.items())
-        outputs = [
-            orders.withColumn("slot", F.lit(0)).withColumnRenamed("delivery_anomaly", DELIVERY_MODEL),
-            additions.withColumnsRenamed({"anomaly_score": INVENTORY_MODEL, "predicted_demand": DEMAND_MODEL}),
-        ]
-        identity = ["message_id", "slot", "model_version"]
-        return outputs[0].unpivot(identity, [DELIVERY_MODEL], "model_name", "score").union(
-            outputs[1].unpivot(identity, [INVENTORY_MODEL, DEMAND_MODEL], "model_name", "score")
-        )
-
-    def _begin(self) -> None:
-        """Version 1: the stored models, and the archive boiled down to examples once and for all."""
-        tables = self._deployment.tables
-        models = load_models(tables.model_weights())
-        ledger = run_ledger(archived_movements(tables)).drop("message_id", "slot")
-        with cached(ledger), self._registry.store.commit() as draft:
-            examples = self._examples(models, tables.orders(), ledger, lambda time: F.lit(True))
-            schemas = draft.notes["examples"] = {name: rows.schema.toDDL() for name, rows in examples.items()}
-            run_concurrently(tables.spark, lambda name: draft.write(Table(name, schemas[name]), examples[name]), models)
-            self._registry.save(models, draft)
-
-    def _retrain(self, now: datetime) -> None:
-        store, (_, models) = self._registry.store, self._registry.newest()
-        schemas = store.notes()["examples"]
-        orders = self._deployment.read("confirmed_orders")
-        journal = self.ledger.journal().withColumnRenamed("received_at", "ts")
-        # Only whole days count: the demand of the day under way is not known yet.
-        today = datetime.combine(now.date(), datetime.min.time())
-        split, end = moment(today - self._held_out), moment(today)
-        training = self._examples(models, orders, journal, lambda time: time < split)
-        held_out = self._examples(models, orders, journal, lambda time: (time >= split) & (time < end))
-
-        def try_out(name: str) -> Trial:
-            archived = store.read(Table(name, schemas[name]), version=1)
-            with cached(training[name].unionByName(archived)) as examples, cached(held_out[name]) as unseen:
-                return Trial.run(models[name], examples, unseen)
-
-        trials = dict(zip(models, run_concurrently(store.spark, try_out, models)))
-        with store.commit() as draft:
-            self._registry.save({name: trial.winner for name, trial in trials.items()}, draft)
-            draft.notes["trained_at"] = now.isoformat()
-            draft.notes["errors"] = {name: [trial.current_error, trial.candidate_error] for name, trial in trials.items()}
-
-    def _examples(
-        self, models: dict[str, Model], orders: DataFrame, ledger: DataFrame, wanted: Callable[[Column], Column]
-    ) -> dict[str, DataFrame]:
-        """Each model's examples from the wanted times. Levels outside the inventory model's range stay anomalies."""
-        featured = with_features(confirm(orders, self._deployment.tables.routes()))
-        usual = models[INVENTORY_MODEL].scale.scale_column(0, F.col("stock")).between(0, 1)
-        day = F.col("event_date").cast("timestamp_ntz")
-        return {
-            DELIVERY_MODEL: delivery_examples(featured.where(wanted(F.col("ts")))),
-            INVENTORY_MODEL: inventory_examples(ledger.where(is_addition() & usual & wanted(F.col("ts")))),
-            DEMAND_MODEL: demand_examples(demand_windows(daily_stock(ledger)).where(wanted(day))),
-        }
+def _published_scores(deployment: Deployment) -> DataFrame:
+    def scores(topic: str, models: dict[str, str]) -> DataFrame:
+        messages = decode_json(deployment.topics[topic].read(deployment.spark), _VERSIONED_FORMATS[topic])
+        identity = ["message_id", F.coalesce("slot", F.lit(ORDER_SLOT)).alias("slot"), "model_version"]
+        return messages.withColumnsRenamed(models).unpivot(identity, list(models.values()), "model_name", "score")
+
+    orders = scores("confirmed_orders", {"delivery_anomaly": DELIVERY_MODEL})
+    additions = scores("inventory_predictions", {"anomaly_score": INVENTORY_MODEL, "predicted_demand": DEMAND_MODEL})
+    return orders.union(additions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.times import EPOCH, moment, seconds_between
 from frostline.operators.unions import union_all
-from frostline.session import REPLAY_BYTES_PER_CORE, run_concurrently
+from frostline.session import micro_batch_bytes, run_concurrently
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
 from frostline.sources.storage import SharedPath, scratch_folder
 from frostline.sources.tables import SCHEMAS, Tables
@@ -27,12 +27,12 @@ class Replay:
     and the job is run after the delivery of each slice, stopping in between. No row is added or changed.
     """
 
-    def __init__(self, tables: Tables, names: Sequence[str], *, in_order: bool = True, min_slices: int = 1):
+    def __init__(self, tables: Tables, names: Sequence[str] = (), *, in_order: bool = True, min_slices: int = 1):
         spark = tables.spark
         self._tables, self._names = tables, names
         self._folder = scratch_folder(spark, "replay")
 
-        batch_bytes = REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
+        batch_bytes = micro_batch_bytes(spark)
         stored_bytes = sum(SharedPath(spark, tables.path(name)).size() for name in names)
         self._slices = max(min_slices, math.ceil(stored_bytes / batch_bytes) if in_order else 1)
         if self._slices > 1:

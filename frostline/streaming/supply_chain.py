@@ -39,28 +39,28 @@ def sensor_violations(deployment: Deployment) -> Job:
 
 def confirm_orders(deployment: Deployment) -> Job:
     """Publish every order with its estimated delivery and anomaly score, and the stock after its draw."""
-    ledger = StreamingLedger(deployment, "confirm_orders")
+    ledger = _ledger(deployment, "confirm_orders")
     stages = [[ledger.flow, _confirmed_orders(deployment)], [_draws(deployment, ledger)]]
     return deployment.job("confirm_orders", stages, partial(deployment.read, "confirmed_orders"))
 
 
 def warehouse_inventory(deployment: Deployment) -> Job:
     """Publish the stock after every factory addition, and again with an anomaly score and a demand forecast."""
-    ledger = StreamingLedger(deployment, "warehouse_inventory")
+    ledger = _ledger(deployment, "warehouse_inventory")
     stages = [[ledger.flow], [_additions(deployment, ledger), _predictions(deployment, ledger)]]
     return deployment.job("warehouse_inventory", stages, partial(deployment.read, "inventory_predictions"))
 
 
 def inventory_updates(deployment: Deployment) -> Job:
     """Publish the stock after every addition and every draw, without any scoring."""
-    ledger = StreamingLedger(deployment, "inventory_updates")
+    ledger = _ledger(deployment, "inventory_updates")
     stages = [[ledger.flow], [_additions(deployment, ledger), _draws(deployment, ledger)]]
     return deployment.job("inventory_updates", stages, partial(deployment.read, "inventory_updates"))
 
 
 def all_streams(deployment: Deployment) -> Job:
     """All five publishing flows. The result accounts for every message, as ``account_for_messages`` does."""
-    ledger = StreamingLedger(deployment, "all_streams")
+    ledger = _ledger(deployment, "all_streams")
     stages = [
         [ledger.flow, _flagged_readings(deployment), _confirmed_orders(deployment)],
         [_additions(deployment, ledger), _draws(deployment, ledger), _predictions(deployment, ledger)],
@@ -103,6 +103,10 @@ def predict_additions(journal: DataFrame, model: Autoencoder, forecaster: Demand
     return scored.withColumn("predicted_demand", forecaster.given_stock("stock"))
 
 
+def _ledger(deployment: Deployment, job: str) -> StreamingLedger:
+    return StreamingLedger(deployment, job, keep=["event_time"])
+
+
 def _flagged_readings(deployment: Deployment) -> Flow:
     flagged = flag_violations(deployment.stream("sensor_messages"))
     return deployment.publishing("flagged_sensor_data", flagged, "flagged_sensor_data")
@@ -126,5 +130,6 @@ def _additions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
 
 def _predictions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
     weights = deployment.tables.model_weights()
-    predicted = predict_additions(ledger.journal_stream(), load_inventory_model(weights), DemandForecaster.load(weights))
+    model, forecaster = load_inventory_model(weights), DemandForecaster.load(weights)
+    predicted = predict_additions(ledger.journal_stream(), model, forecaster)
     return deployment.publishing("inventory_predictions", predicted, "inventory_predictions")

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.limits import MEASURES, status_of
-from frostline.functions.times import add_seconds, floor_time, moment, seconds_between, to_instant, to_wall_time
+from frostline.functions.times import (
+    add_seconds,
+    floor_time,
+    interval_text,
+    moment,
+    seconds_between,
+    to_instant,
+    to_wall_time,
+)
 from frostline.operators.sensors import attributable, flag_violations
 from frostline.operators.stock import ALLOWED_LATENESS, arrived_late
 from frostline.operators.timeline import Timeline
@@ -54,12 +62,14 @@ def violation_windows(deployment: Deployment) -> Job:
     store = deployment.store("violation_windows")
     step = ALLOWED_LATENESS.seconds
     lead = F.floor(F.greatest(seconds_between("received_at", "ts"), F.lit(0)) / step) * step
+    # Less its lead, a clock lies within one step of its arrival either way, and it is cut to whole seconds.
+    spread = timedelta(seconds=2 * step + 1) + deployment.patience.disorder
     parts = (
         attributable(_flagged_stream(deployment))
         .where(~arrived_late())
         .withColumn("clock_lead", lead)
         .withColumn("clock", to_instant(add_seconds("ts", -F.col("clock_lead"))))
-        .withWatermark("clock", f"{2 * step + 1 + deployment.patience.disorder.total_seconds()} seconds")
+        .withWatermark("clock", interval_text(spread))
         .groupBy("vehicle_id", "clock_lead", F.window("clock", "60 seconds", "30 seconds"))
         .agg(
             F.count("*").alias("readings"),
@@ -141,7 +151,8 @@ def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     )
     with cached(counted):
         changes = counted.where("violation_flag <> coalesce(was_violating, false)")
-        draft.write(_ALERTS, changes.select("message_id", "vehicle_id", "ts", status_of("violation_flag").alias("status")))
+        status = status_of("violation_flag").alias("status")
+        draft.write(_ALERTS, changes.select("message_id", "vehicle_id", "ts", status))
         last_flag = F.max_by("violation_flag", "ts").alias("violation_flag")
         draft.upsert(_LAST_FLAGS, counted.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), last_flag))
 
@@ -154,9 +165,9 @@ def _track_silences(signs: DataFrame, draft: Draft, now: datetime) -> None:
         .agg(F.min("received_at").alias("first_sign"), F.max("received_at").alias("last_sign"))
         .unionByName(draft.store.current(_LAST_SIGNS), allowMissingColumns=True)
     )
+    in_order = Window.partitionBy("vehicle_id").orderBy("last_sign")
     changed = (
-        spans.withColumn("resumed_at", F.lead(F.coalesce("first_sign", "last_sign")).over(
-            Window.partitionBy("vehicle_id").orderBy("last_sign")))
+        spans.withColumn("resumed_at", F.lead(F.coalesce("first_sign", "last_sign")).over(in_order))
         .withColumn("silent", F.coalesce("resumed_at", moment(now)) - F.col("last_sign") > MAX_QUIET)
         .where("resumed_at IS NOT NULL OR silent IS DISTINCT FROM reported")
     )

@@ -3,9 +3,9 @@ from contextlib import chdir
 
 import pytest
 
-from frostline.session import BLOCK_ROWS, build_session
+from frostline.session import HOT_KEY_ROWS, build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def small_blocks(spark):
-    """Makes a key with a few dozen rows count as hot."""
-    with configured(spark, {BLOCK_ROWS.key: "20"}):
-        yield
+def skew_spark(spark):
+    """A session in which a key with a few dozen rows counts as hot."""
+    return session_with(spark, {HOT_KEY_ROWS.key: 80})
 
 
 @pytest.fixture(scope="session")
