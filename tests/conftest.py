@@ -5,6 +5,7 @@ import pytest
 
 from frostline.session import HOT_KEY_ROWS, build_session
 from tests.awkward_tables import awkward_tables
+from tests.broker import Broker
 from tests.support import session_with, write_tables
 
 
@@ -52,3 +53,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def broker(spark, awkward_dir, tmp_path):
+    return Broker(session_with(spark, {"spark.sql.shuffle.partitions": 2}), awkward_dir, tmp_path)

@@ -1,38 +1,71 @@
 """Every query whose result SQL can state is held against that statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from frostline.plans import jobs, streams
 from frostline.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from frostline.session import HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE
+from tests.support import assert_same_rows, run_sql, session_with
 
 
 def statement_of(name):
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-def assert_matches_sql(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, statement_of(name)))
+STATED = [name for name in QUERIES if statement_of(name)]
+STREAMED = [name for name in STATED if QUERIES[name].__module__ in (jobs.__name__, streams.__name__)]
+ORDER_DEPENDENT = [
+    "violation_episodes",
+    "temperature_exposure",
+    "vehicle_trips",
+    "stock_additions",
+    "stock_guarded",
+    "stockout_periods",
+    "batch_trace",
+    "factory_batch_gaps",
+    "restock_wait",
+    "stock_late_reconciliation",
+    "inventory_updates_job",
+    "violation_alerts_stream",
+]
+CONDITIONS = {
+    "sample": STATED,
+    "awkward": STATED,
+    "empty": list(QUERIES),
+    "hot_keys": ORDER_DEPENDENT,
+    "restarts": STREAMED,
+}
 
 
-STATED = [name for name in QUERIES if statement_of(name)]
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {**dict.fromkeys(CONDITIONS, awkward_dir), "sample": sample_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name, sample_dir):
-    assert_matches_sql(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases a few at a time, since a small query mostly waits for one core to plan it."""
+    settings = {
+        "hot_keys": {HOT_KEY_ROWS.key: 40},
+        "restarts": {REPLAY_BYTES_PER_CORE.key: 20_000 // spark.sparkContext.defaultParallelism},
+    }
 
+    def run(condition, name):
+        return QUERIES[name](session_with(spark, settings.get(condition, {})), folders[condition]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, name, awkward_dir):
-    assert_matches_sql(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["condition"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
+@pytest.mark.parametrize("condition, name", [(key, name) for key, names in CONDITIONS.items() for name in names])
+def test_query(results, folders, condition, name):
+    rows = results[condition, name].result()
     if name in STATED:
-        assert_matches_sql(spark, name, empty_dir)
+        assert_same_rows(rows, run_sql(folders[condition], statement_of(name)))
     else:
-        rows = QUERIES[name](spark, empty_dir).collect()
-        assert len(rows) == (12 if name == "demand_backtest" else 0)
+        assert rows.num_rows == (12 if name == "demand_backtest" else 0)
