@@ -14,7 +14,7 @@ from frostline.models.inventory import INVENTORY_MODEL, inventory_examples
 from frostline.models.registry import Model, ModelRegistry, Models, load_models
 from frostline.operators.demand import demand_windows
 from frostline.operators.ledger import run_ledger
-from frostline.operators.movements import archived_movements, is_addition, is_draw
+from frostline.operators.movements import archived_movements, is_addition, is_draw, with_vaccine
 from frostline.operators.orders import confirm, with_features
 from frostline.operators.stock import daily_stock
 from frostline.session import run_concurrently
@@ -114,7 +114,7 @@ class Retraining:
         self, models: Models, ledger: DataFrame, clock: str, wanted: Callable[[Column], Column]
     ) -> dict[str, DataFrame]:
         """Each model's examples from the wanted times. Levels outside the inventory model's range stay anomalies."""
-        movements = ledger.where(wanted(F.col(clock))).withColumn("vaccine_id", F.col("warehouse_id"))
+        movements = with_vaccine(ledger.where(wanted(F.col(clock))))
         orders = with_features(confirm(movements.where(is_draw()), self.tables.routes()))
         is_usual = models[INVENTORY_MODEL].scale.scale_column(0, F.col("stock")).between(0, 1)
         windows = demand_windows(daily_stock(ledger, clock))

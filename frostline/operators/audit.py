@@ -36,10 +36,14 @@ def field_validation(messages: DataFrame, message_format: MessageFormat) -> Data
 
 
 def unknown_fields(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """The top-level names that payloads carry beyond the schema, with how many send them and since when."""
+    """The top-level names that payloads carry beyond the schema, with how many send them and since when.
+
+    Spark lists the names of some payloads that are not quite JSON, so the few with a finding are parsed in full.
+    """
     names = F.array_except(F.json_object_keys(F.col("payload").cast("string")), F.lit(list(message_format.fields)))
     return (
-        messages.withColumn("field_name", F.explode(names))
+        parse_payloads(messages.withColumn("field_name", F.explode(names)), message_format)
+        .where("fields IS NOT NULL")
         .groupBy("field_name")
         .agg(
             F.count("*").alias("messages"),

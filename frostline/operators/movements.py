@@ -45,6 +45,11 @@ def stock_movements(updates: DataFrame, orders: DataFrame) -> DataFrame:
     return additions.unionByName(draws, allowMissingColumns=True)
 
 
+def with_vaccine(ledger: DataFrame) -> DataFrame:
+    """Add the ``vaccine_id`` that each row's warehouse holds."""
+    return ledger.withColumn("vaccine_id", F.col("warehouse_id"))
+
+
 def bookable(movements: DataFrame, clock: str = "ts") -> DataFrame:
     """The movements that a ledger can take: those with a warehouse, a quantity and a time on its clock."""
     return where_known(movements.where("warehouse_id IS NOT NULL AND quantity IS NOT NULL"), clock)

@@ -22,7 +22,7 @@ from frostline.operators import estimates, panels
 from frostline.operators.demand import demand_windows, latest_windows
 from frostline.operators.drift import feature_drift
 from frostline.operators.ledger import run_ledger
-from frostline.operators.movements import archived_movements, is_addition, of_warehouses_in
+from frostline.operators.movements import archived_movements, is_addition, of_warehouses_in, with_vaccine
 from frostline.operators.orders import ORDER_FEATURES, complete, confirm, with_features
 from frostline.operators.stock import daily_stock
 from frostline.plans.moments import ARCHIVE_END, BACKTEST_START, HOLDOUT_START
@@ -141,8 +141,7 @@ def predicted_demand_by_vaccine(spark: SparkSession, data_dir: str, as_of: datet
 
     additions = recent_additions(run_ledger(of_warehouses_in(movements, recent_additions(movements))))
     forecast = DemandForecaster.load(tables.model_weights()).given_stock("stock")
-    predictions = additions.withColumns({"vaccine_id": F.col("warehouse_id"), "predicted_demand": forecast})
-    return panels.predicted_demand(predictions, as_of)
+    return panels.predicted_demand(with_vaccine(additions).withColumn("predicted_demand", forecast), as_of)
 
 
 def demand_forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +198,5 @@ def _forecast_additions(ledger: DataFrame, output: str | None) -> DataFrame:
     windows = demand_windows(materialize(daily_stock(ledger)))
     fitted = {demand.REGRESSION_MODEL: demand.fit_regression(windows).tensors()}
     model = demand.load_regression(_stored(ledger.sparkSession, output, fitted))
-    window_key = {"vaccine_id": F.col("warehouse_id"), "event_date": date_of("ts")}
-    additions = ledger.where(is_addition()).withColumns(window_key)
-    return demand.forecast_additions(additions, windows, list(window_key), model)
+    additions = with_vaccine(ledger.where(is_addition())).withColumn("event_date", date_of("ts"))
+    return demand.forecast_additions(additions, windows, ["vaccine_id", "event_date"], model)

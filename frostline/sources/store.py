@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostline.sources.storage import SharedPath, atomic_folder
 
@@ -127,6 +128,8 @@ class Draft:
     notes: dict[str, Any]
 
     def write(self, table: Table, rows: DataFrame) -> None:
+        """Write the table's columns of some rows."""
+        rows = rows.select(*StructType.fromDDL(table.schema).names)
         rows.write.parquet(f"{self.folder}/{table.name}", partitionBy=list(table.partition_by) or None)
 
     def read(self, table: Table) -> DataFrame:

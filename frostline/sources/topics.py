@@ -10,7 +10,6 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from frostline.functions.times import to_wall_time
 from frostline.sources.storage import SharedPath, atomic_folder
@@ -35,9 +34,6 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, flow: str, batch_id: int) -> None:
         """Append one micro-batch of a flow."""
 
-    def writer(self, messages: DataFrame, flow: str) -> DataStreamWriter:
-        """A writer that appends a stream."""
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -73,10 +69,6 @@ class FolderTopic:
         elif SharedPath(spark, next_folder).exists():
             raise RuntimeError(f"{self.path} is ahead of the checkpoint of flow {flow}; were they separated?")
 
-    def writer(self, messages: DataFrame, flow: str) -> DataStreamWriter:
-        self.create(messages.sparkSession)
-        return messages.writeStream.foreachBatch(lambda batch, batch_id: self.publish(batch, flow, batch_id))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -112,9 +104,6 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, flow: str, batch_id: int) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
 
-    def writer(self, messages: DataFrame, flow: str) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options)
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the connector's rows. A record without an id header is identified by its place in the log."""

@@ -26,4 +26,4 @@ def confirmed_archive(deployment: Deployment) -> Job:
 def _appending(deployment: Deployment, name: str, rows: DataFrame) -> Job:
     path = f"{deployment.results}/{name}"
     flow = table_flow("rows", rows, path)
-    return deployment.job(name, [[flow]], lambda: deployment.spark.read.schema(rows.schema).parquet(path))
+    return deployment.job(name, [flow], lambda: deployment.spark.read.schema(rows.schema).parquet(path))

@@ -61,19 +61,26 @@ class Deployment:
         """A topic as a stream of typed columns: all its fields, or just the named ones."""
         return decode_json(self.topics[topic].read_stream(self.spark), _FORMATS[topic].only(*fields))
 
-    def read(self, topic: str) -> DataFrame:
-        """A topic's messages so far, as typed columns."""
-        return decode_json(self.topics[topic].read(self.spark), _FORMATS[topic])
+    def read(self, topic: str, **more_fields: str) -> DataFrame:
+        """The messages published to a topic so far, as typed columns."""
+        return decode_json(self.topics[topic].read(self.spark), PUBLISHED_FORMATS[topic].published_with(**more_fields))
 
-    def publishing(self, name: str, rows: DataFrame, topic: str) -> Flow:
-        """The flow that appends a stream's rows to a topic as JSON."""
-        return Flow(name, self.topics[topic].writer(encode_json(rows, _FORMATS[topic]), name))
+    def publisher(self, topic: str, flow: str, **more_fields: str) -> Callable[[DataFrame, int], None]:
+        """A function that appends the numbered batches of one flow to a topic as JSON."""
+        output, message_format = self.topics[topic], PUBLISHED_FORMATS[topic].published_with(**more_fields)
+        output.create(self.spark)
+        return lambda rows, batch_id: output.publish(encode_json(rows, message_format), flow, batch_id)
+
+    def publishing(self, topic: str, rows: DataFrame) -> Flow:
+        """The flow, named after the topic, that appends a stream's rows to it as JSON."""
+        columns = ["message_id", *PUBLISHED_FORMATS[topic].columns.values()]
+        return Flow(topic, rows.select(*columns).writeStream.foreachBatch(self.publisher(topic, topic)))
 
     def store(self, name: str) -> Store:
         return Store(self.spark, f"{self.results}/{name}")
 
-    def job(self, name: str, stages: Sequence[Sequence[Flow]], result: Callable[[], DataFrame]) -> Job:
-        return Job(f"{self.checkpoints}/{name}", stages, result)
+    def job(self, name: str, flows: Sequence[Flow], result: Callable[[], DataFrame]) -> Job:
+        return Job(f"{self.checkpoints}/{name}", flows, result)
 
 
 def _topic(entry: Mapping[str, Any], connection: Mapping[str, str]) -> Topic:

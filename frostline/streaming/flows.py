@@ -15,11 +15,17 @@ _POLL_SECONDS = 0.05
 
 @dataclass(frozen=True)
 class Flow:
-    """A named stream with its sink. ``finish`` lets out what the flow holds back, once its input has ended."""
+    """A named stream with its sink.
+
+    Attributes:
+        finish: Lets out what the flow holds back, once its input has ended.
+        goes_first: Whether the job's other flows wait for this one when they are catching up.
+    """
 
     name: str
     writer: DataStreamWriter
     finish: Callable[[], None] = lambda: None
+    goes_first: bool = False
 
 
 @dataclass(frozen=True)
@@ -27,12 +33,11 @@ class Job:
     """Flows that start, fail and stop together. Each resumes from its own folder under ``checkpoints``.
 
     Attributes:
-        stages: The flows, grouped so that each group reads only what earlier ones write.
         result: Reads back what the job has written so far.
     """
 
     checkpoints: str
-    stages: Sequence[Sequence[Flow]]
+    flows: Sequence[Flow]
     result: Callable[[], DataFrame]
 
     def run(self, interval: str = "0 seconds") -> None:
@@ -43,17 +48,17 @@ class Job:
     @contextmanager
     def running(self, interval: str = "0 seconds") -> Iterator[list[StreamingQuery]]:
         """Keep all flows running in the background for the length of a block."""
-        with self._started([flow for stage in self.stages for flow in stage], processingTime=interval) as queries:
+        with self._started(self.flows, processingTime=interval) as queries:
             yield queries
 
     def catch_up(self, final: bool = False) -> None:
         """Process what has arrived and stop. With ``final``, no more is expected, so nothing is held back."""
-        for stage in self.stages:
-            with self._started(stage, availableNow=True) as queries:
+        for first in (True, False):
+            with self._started([flow for flow in self.flows if flow.goes_first == first], availableNow=True) as queries:
                 await_all(queries)
-            if final:
-                for flow in stage:
-                    flow.finish()
+        if final:
+            for flow in self.flows:
+                flow.finish()
 
     @contextmanager
     def _started(self, flows: Sequence[Flow], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:

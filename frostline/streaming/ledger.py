@@ -1,26 +1,29 @@
 """The stock ledger over the factory and order streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.times import interval_text, to_instant, to_wall_time
+from frostline.functions.times import floor_time
 from frostline.operators.ledger import ARRIVAL_ORDER, BOOKING_SCHEMA, EVENT_ORDER, closing_balances, run_ledger
-from frostline.operators.movements import bookable, stock_movements
+from frostline.operators.movements import bookable, stock_movements, with_vaccine
 from frostline.operators.panels import INVENTORY_WINDOW
 from frostline.operators.stock import ALLOWED_LATENESS, arrived_late
+from frostline.session import run_concurrently
 from frostline.sources.store import Draft, KeyedTable, Table
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Flow, Job, upsert_flow
+from frostline.streaming.flows import Flow, Job
 from frostline.streaming.ordered import OrderedStream
 
-_LEVEL_WINDOWS = KeyedTable(
+# Takes the movements that one micro-batch has booked and the version that will commit them. After a crash it is
+# given the same rows and version number again.
+Subscriber = Callable[[DataFrame, Draft], None]
+
+_WINDOW_PARTS = Table(
     "windows",
-    "warehouse_id INT, window_start TIMESTAMP_NTZ, event_count BIGINT, peak_stock BIGINT, closing_stock BIGINT",
-    ("warehouse_id", "window_start"),
-    rewrite_every=None,
+    "warehouse_id INT, window_start TIMESTAMP_NTZ, event_count BIGINT, peak_stock BIGINT, seq BIGINT, stock BIGINT",
 )
 
 
@@ -33,7 +36,7 @@ class StreamingLedger:
     """Books movements in order of arrival, once both topics have passed them, into a journal that is never revised.
 
     The journal, the balances and the movements still waiting are committed together, so a restart finds the
-    stock intact. Other flows read the journal as a stream.
+    stock intact.
 
     Args:
         job: The job that this ledger belongs to.
@@ -44,24 +47,27 @@ class StreamingLedger:
     order: Sequence[str] = ARRIVAL_ORDER
     lateness = timedelta(0)
 
-    def __init__(
-        self, deployment: Deployment, job: str, movements: DataFrame | None = None, keep: Sequence[str] = ()
-    ):
+    def __init__(self, deployment: Deployment, job: str, movements: DataFrame | None = None, keep: Sequence[str] = ()):
         movements = live_movements(deployment) if movements is None else movements
+        self.store = deployment.store(f"{job}/ledger")
         self._movements = movements.select(*dict.fromkeys(["warehouse_id", *self.order, "quantity", *keep]))
         self._keep, self._patience = keep, deployment.patience
-        self._store = deployment.store(f"{job}/ledger")
         self._journal = Table("journal", f"{self._movements.schema.toDDL()}, {BOOKING_SCHEMA}")
         warehouse = movements.select("warehouse_id").schema.toDDL()
         self._balances = KeyedTable("balances", f"{warehouse}, seq BIGINT, stock BIGINT", ("warehouse_id",))
 
-    @property
-    def flow(self) -> Flow:
-        """The flow that keeps the ledger."""
+    def flow(self, *subscribers: Subscriber) -> Flow:
+        """The flow that keeps the ledger and hands what it books to all subscribers at once."""
+
+        def step(movements: DataFrame, draft: Draft, now: datetime) -> None:
+            self._book(movements, draft)
+            booked = with_vaccine(draft.read(self._journal))
+            run_concurrently(self.store.spark, lambda take: take(booked, draft), [self._carry_forward, *subscribers])
+
         return OrderedStream(
             self._movements,
-            self._store,
-            self._book,
+            self.store,
+            step,
             self._patience,
             topic="kind",
             topics=2,
@@ -71,15 +77,18 @@ class StreamingLedger:
 
     def journal(self) -> DataFrame:
         """All movements booked so far."""
-        return self._store.read_all(self._journal).withColumn("vaccine_id", F.col("warehouse_id"))
+        return with_vaccine(self.store.read_all(self._journal))
 
     def journal_stream(self) -> DataFrame:
-        return self._store.read_stream(self._journal).withColumn("vaccine_id", F.col("warehouse_id"))
+        """The journal as a stream, for work that is too slow to be done by a subscriber."""
+        return with_vaccine(self.store.read_stream(self._journal))
 
-    def _book(self, movements: DataFrame, draft: Draft, now: datetime) -> None:
-        balances = self._store.current(self._balances, among=movements)
+    def _book(self, movements: DataFrame, draft: Draft) -> None:
+        balances = self.store.current(self._balances, among=movements)
         draft.write(self._journal, run_ledger(movements, self.order, keep=self._keep, balances=balances))
-        draft.upsert(self._balances, closing_balances(draft.read(self._journal)))
+
+    def _carry_forward(self, booked: DataFrame, draft: Draft) -> None:
+        draft.upsert(self._balances, closing_balances(booked))
 
 
 class EventTimeLedger(StreamingLedger):
@@ -100,17 +109,17 @@ class EventTimeLedger(StreamingLedger):
 
     def late_movements(self) -> DataFrame:
         """The movements set aside so far."""
-        return self._store.read_all(self._late)
+        return self.store.read_all(self._late)
 
     def late_count(self) -> int:
         """Their number, which is kept with the ledger's state and so costs no Spark job."""
-        return self._store.notes().get("late_movements", 0)
+        return self.store.notes().get("late_movements", 0)
 
-    def _book(self, movements: DataFrame, draft: Draft, now: datetime) -> None:
+    def _book(self, movements: DataFrame, draft: Draft) -> None:
         is_late = arrived_late(self.lateness)
         draft.write(self._late, bookable(movements).where(is_late))
         draft.notes["late_movements"] = self.late_count() + draft.read(self._late).count()
-        super()._book(movements.where(~is_late), draft, now)
+        super()._book(movements.where(~is_late), draft)
 
 
 def event_time_stock(
@@ -118,25 +127,32 @@ def event_time_stock(
 ) -> Job:
     """Keep the ledger in the order in which things happened, setting aside and counting what comes too late."""
     ledger = EventTimeLedger(deployment, "event_time_stock", movements, lateness)
-    return deployment.job("event_time_stock", [[ledger.flow]], ledger.journal)
+    return deployment.job("event_time_stock", [ledger.flow()], ledger.journal)
 
 
 def inventory_levels(deployment: Deployment) -> Job:
-    """Keep each warehouse's peak and closing stock for every twenty seconds of arrival time."""
+    """Keep each warehouse's peak and closing stock for every twenty seconds of arrival time.
+
+    A window that spans two micro-batches is written in two parts, which the result puts together.
+    """
     ledger = StreamingLedger(deployment, "inventory_levels")
-    store = deployment.store("inventory_levels/windows")
-    windows = (
-        ledger.journal_stream()
-        .withColumn("arrival", to_instant("received_at"))
-        .withWatermark("arrival", interval_text(ALLOWED_LATENESS))
-        .groupBy("warehouse_id", F.window("arrival", interval_text(INVENTORY_WINDOW)))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.max("stock").alias("peak_stock"),
-            F.max_by("stock", "seq").alias("closing_stock"),
-        )
-        .withColumn("window_start", to_wall_time("window.start"))
-        .drop("window")
+
+    def write_windows(booked: DataFrame, draft: Draft) -> None:
+        start = floor_time("received_at", INVENTORY_WINDOW.seconds)
+        events = booked.withColumns({"window_start": start, "event_count": F.lit(1), "peak_stock": F.col("stock")})
+        draft.write(_WINDOW_PARTS, _merge_windows(events))
+
+    def windows() -> DataFrame:
+        merged = _merge_windows(ledger.store.read_all(_WINDOW_PARTS))
+        return merged.drop("seq").withColumnRenamed("stock", "closing_stock")
+
+    return deployment.job("inventory_levels", [ledger.flow(write_windows)], windows)
+
+
+def _merge_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("warehouse_id", "window_start").agg(
+        F.sum("event_count").alias("event_count"),
+        F.max("peak_stock").alias("peak_stock"),
+        F.max("seq").alias("seq"),
+        F.max_by("stock", "seq").alias("stock"),
     )
-    stages = [[ledger.flow], [upsert_flow("windows", windows, store, _LEVEL_WINDOWS)]]
-    return deployment.job("inventory_levels", stages, lambda: store.current(_LEVEL_WINDOWS))

@@ -1,6 +1,5 @@
 """Scoring flows whose models are retrained as data arrives and swapped in between two micro-batches."""
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -10,20 +9,16 @@ from pyspark.sql import functions as F
 from frostline.models.delivery import DELIVERY_MODEL
 from frostline.models.forecaster import DEMAND_MODEL
 from frostline.models.inventory import INVENTORY_MODEL
-from frostline.models.registry import ModelRegistry, Models
+from frostline.models.registry import ModelRegistry
 from frostline.models.retraining import Retraining
 from frostline.operators.movements import ORDER_SLOT
-from frostline.sources.codec import decode_json, encode_json
-from frostline.sources.formats import PUBLISHED_FORMATS
+from frostline.sources.store import Draft
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job
-from frostline.streaming.ledger import StreamingLedger
+from frostline.streaming.ledger import StreamingLedger, Subscriber
 from frostline.streaming.supply_chain import confirm_and_score, predict_additions
 
-_VERSIONED_FORMATS = {
-    topic: PUBLISHED_FORMATS[topic].published_with(model_version="INT")
-    for topic in ("confirmed_orders", "inventory_predictions")
-}
+_VERSION_FIELD = {"model_version": "INT"}
 
 
 def model_refresh(deployment: Deployment, every: timedelta = timedelta(days=1)) -> Job:
@@ -36,52 +31,53 @@ def model_refresh(deployment: Deployment, every: timedelta = timedelta(days=1))
     retraining = Retraining(registry, deployment.tables, every)
     retraining.begin()
     ledger = StreamingLedger(deployment, "model_refresh", keep=["event_time", "ts", "hospital_id"])
+    flows = [
+        _retraining_flow(retraining, ledger),
+        ledger.flow(_scored_additions(deployment, registry)),
+        _scored_orders(deployment, registry),
+    ]
+    return deployment.job("model_refresh", flows, partial(_published_scores, deployment))
+
+
+def _retraining_flow(retraining: Retraining, ledger: StreamingLedger) -> Flow:
+    """When catching up, what earlier runs booked is learned from before anything new is scored."""
 
     def retrain(booked: DataFrame, batch_id: int) -> None:
         now = booked.agg(F.max("received_at")).first()[0]
         if now is not None and retraining.is_due(now):
             retraining.run(ledger.journal(), now)
 
-    def score_orders(orders: DataFrame, models: Models) -> DataFrame:
-        return confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL])
+    arrivals = ledger.journal_stream().select("received_at")
+    return Flow("retraining", arrivals.writeStream.foreachBatch(retrain), goes_first=True)
 
-    def score_additions(journal: DataFrame, models: Models) -> DataFrame:
-        return predict_additions(journal, models[INVENTORY_MODEL], models[DEMAND_MODEL])
 
-    scoring = partial(_scoring_flow, deployment, registry)
-    # When catching up, what earlier runs booked is learned from before anything new is scored.
-    stages = [
-        [Flow("retraining", ledger.journal_stream().select("received_at").writeStream.foreachBatch(retrain))],
-        [ledger.flow, scoring("confirmed_orders", deployment.stream("order_messages"), score_orders)],
-        [scoring("inventory_predictions", ledger.journal_stream(), score_additions)],
-    ]
-    return deployment.job("model_refresh", stages, partial(_published_scores, deployment))
+def _scored_orders(deployment: Deployment, registry: ModelRegistry) -> Flow:
+    publish = deployment.publisher("confirmed_orders", "refreshed_orders", **_VERSION_FIELD)
+
+    def score(orders: DataFrame, batch_id: int) -> None:
+        version, models = registry.newest()
+        scored = confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL])
+        publish(scored.withColumn("model_version", F.lit(version)), batch_id)
+
+    return Flow("refreshed_orders", deployment.stream("order_messages").writeStream.foreachBatch(score))
 
 
-def _scoring_flow(
-    deployment: Deployment,
-    registry: ModelRegistry,
-    topic: str,
-    rows: DataFrame,
-    score: Callable[[DataFrame, Models], DataFrame],
-) -> Flow:
-    """The flow that scores each micro-batch with the newest models and publishes it."""
-    output = deployment.topics[topic]
-    output.create(deployment.spark)
+def _scored_additions(deployment: Deployment, registry: ModelRegistry) -> Subscriber:
+    publish = deployment.publisher("inventory_predictions", "refreshed_predictions", **_VERSION_FIELD)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def score(booked: DataFrame, draft: Draft) -> None:
         version, models = registry.newest()
-        scored = score(batch, models).withColumn("model_version", F.lit(version))
-        output.publish(encode_json(scored, _VERSIONED_FORMATS[topic]), topic, batch_id)
+        scored = predict_additions(booked, models[INVENTORY_MODEL], models[DEMAND_MODEL])
+        publish(scored.withColumn("model_version", F.lit(version)), draft.version)
 
-    return Flow(topic, rows.writeStream.foreachBatch(publish))
+    return score
 
 
 def _published_scores(deployment: Deployment) -> DataFrame:
     def scores(topic: str, models: dict[str, str]) -> DataFrame:
-        messages = decode_json(deployment.topics[topic].read(deployment.spark), _VERSIONED_FORMATS[topic])
+        messages = deployment.read(topic, **_VERSION_FIELD).withColumnsRenamed(models)
         identity = ["message_id", F.coalesce("slot", F.lit(ORDER_SLOT)).alias("slot"), "model_version"]
-        return messages.withColumnsRenamed(models).unpivot(identity, list(models.values()), "model_name", "score")
+        return messages.unpivot(identity, list(models.values()), "model_name", "score")
 
     orders = scores("confirmed_orders", {"delivery_anomaly": DELIVERY_MODEL})
     additions = scores("inventory_predictions", {"anomaly_score": INVENTORY_MODEL, "predicted_demand": DEMAND_MODEL})

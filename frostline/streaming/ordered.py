@@ -79,7 +79,8 @@ class OrderedStream:
             topic = F.col(self.topic).cast("string") if self.topic else F.lit("all")
             for name, received_at in batch.groupBy(topic).agg(F.max("received_at")).collect():
                 newest[name] = max(newest.get(name, ""), received_at.isoformat())
-            self._release(batch.unionByName(self._waiting_rows()), draft, final=self.patience.is_last_batch())
+            # With the stored rows first, the step runs in the store's session and reuses its Python workers.
+            self._release(self._waiting_rows().unionByName(batch), draft, final=self.patience.is_last_batch())
 
     def _finish(self) -> None:
         if self.store.notes().get("waiting"):

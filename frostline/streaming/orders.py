@@ -41,7 +41,7 @@ def order_tiles(deployment: Deployment) -> Job:
         _add_to(_TILES, orders.totals_by_vaccine(orders.confirm(batch, deployment.tables.routes())), draft)
 
     flow = store_flow("tiles", deployment.stream("order_messages"), store, merge)
-    return deployment.job("order_tiles", [[flow]], partial(store.current, _TILES))
+    return deployment.job("order_tiles", [flow], partial(store.current, _TILES))
 
 
 def daily_demand(deployment: Deployment) -> Job:
@@ -63,7 +63,7 @@ def daily_demand(deployment: Deployment) -> Job:
         return store.current(_DAYS).withColumn("status", F.expr(status)).drop("archived_orders")
 
     flow = store_flow("days", deployment.stream("order_messages").select("vaccine_id", "quantity", "ts"), store, merge)
-    return deployment.job("daily_demand", [[flow]], days)
+    return deployment.job("daily_demand", [flow], days)
 
 
 def drop_resent_orders(deployment: Deployment) -> Job:
@@ -74,7 +74,7 @@ def drop_resent_orders(deployment: Deployment) -> Job:
     store = deployment.store("drop_resent_orders")
     messages = deployment.topics["order_messages"].read_stream(deployment.spark).drop("slot")
     flow = OrderedStream(messages, store, _keep_originals, deployment.patience).flow("originals")
-    return deployment.job("drop_resent_orders", [[flow]], partial(store.read_all, _KEPT))
+    return deployment.job("drop_resent_orders", [flow], partial(store.read_all, _KEPT))
 
 
 def _add_to(table: KeyedTable, increments: DataFrame, draft: Draft) -> None:

@@ -1,5 +1,9 @@
 """Score live additions with models fitted on the archive."""
 
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from frostline.models.demand import REGRESSION_MODEL, fit_regression, forecast_additions, load_regression
 from frostline.models.inventory import UsualLevels
 from frostline.models.weights import read_weights, save_weights
@@ -8,11 +12,16 @@ from frostline.operators.ledger import run_ledger
 from frostline.operators.movements import archived_movements, is_addition
 from frostline.operators.stock import daily_stock
 from frostline.sources.storage import SharedPath, atomic_folder, cached
+from frostline.sources.store import Draft, Table
 from frostline.sources.tables import Tables
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Job, table_flow
+from frostline.streaming.flows import Job
 from frostline.streaming.ledger import StreamingLedger
 
+_SCORED = Table(
+    "scored", "message_id BIGINT, slot INT, vaccine_id INT, stock BIGINT, anomaly_score DOUBLE, predicted_demand DOUBLE"
+)
+
 
 def fitted_predictions(deployment: Deployment) -> Job:
     """Append every addition with its distance from the warehouse's usual level and a forecast for its vaccine.
@@ -21,22 +30,19 @@ def fitted_predictions(deployment: Deployment) -> Job:
     """
     spark, folder = deployment.spark, f"{deployment.results}/fitted_predictions"
     if not SharedPath(spark, f"{folder}/fit").exists():
-        with atomic_folder(spark, f"{folder}/fit") as draft:
-            _fit(deployment.tables, draft)
+        with atomic_folder(spark, f"{folder}/fit") as unfinished:
+            _fit(deployment.tables, unfinished)
 
     usual = UsualLevels.load(spark, f"{folder}/fit/levels")
     regression = load_regression(read_weights(spark, f"{folder}/fit/weights"))
     windows = spark.read.parquet(f"{folder}/fit/windows")
 
+    def score(booked: DataFrame, draft: Draft) -> None:
+        additions = usual.score(booked.where(is_addition()))
+        draft.write(_SCORED, forecast_additions(additions, windows, ["vaccine_id"], regression))
+
     ledger = StreamingLedger(deployment, "fitted_predictions")
-    additions = usual.score(ledger.journal_stream().where(is_addition()))
-    scored = forecast_additions(additions, windows, ["vaccine_id"], regression).select(
-        "message_id", "slot", "vaccine_id", "stock", "anomaly_score", "predicted_demand"
-    )
-    stages = [[ledger.flow], [table_flow("scored", scored, f"{folder}/scored")]]
-    return deployment.job(
-        "fitted_predictions", stages, lambda: spark.read.schema(scored.schema).parquet(f"{folder}/scored")
-    )
+    return deployment.job("fitted_predictions", [ledger.flow(score)], partial(ledger.store.read_all, _SCORED))
 
 
 def _fit(tables: Tables, folder: str) -> None:

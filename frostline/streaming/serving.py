@@ -29,7 +29,7 @@ def serving_tables(deployment: Deployment) -> Job:
         register_serving_views(deployment.spark, folder)
         return control_totals(deployment.spark)
 
-    return deployment.job("serving_tables", [flows], result)
+    return deployment.job("serving_tables", flows, result)
 
 
 def register_serving_views(spark: SparkSession, folder: str) -> None:

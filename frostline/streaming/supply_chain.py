@@ -19,7 +19,7 @@ from frostline.operators.sensors import flag_violations
 from frostline.operators.unions import union_all
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job
-from frostline.streaming.ledger import StreamingLedger
+from frostline.streaming.ledger import StreamingLedger, Subscriber
 
 # Each publishing flow with the topic it comes from, the topic it writes to, and which rows there are its own.
 _FLOW_ROUTES = {
@@ -33,39 +33,36 @@ _FLOW_ROUTES = {
 
 def sensor_violations(deployment: Deployment) -> Job:
     """Publish every sensor reading with a flag that says whether it breaks the cold-chain limits."""
-    stages = [[_flagged_readings(deployment)]]
-    return deployment.job("sensor_violations", stages, partial(deployment.read, "flagged_sensor_data"))
+    flows = [_flagged_readings(deployment)]
+    return deployment.job("sensor_violations", flows, partial(deployment.read, "flagged_sensor_data"))
 
 
 def confirm_orders(deployment: Deployment) -> Job:
     """Publish every order with its estimated delivery and anomaly score, and the stock after its draw."""
-    ledger = _ledger(deployment, "confirm_orders")
-    stages = [[ledger.flow, _confirmed_orders(deployment)], [_draws(deployment, ledger)]]
-    return deployment.job("confirm_orders", stages, partial(deployment.read, "confirmed_orders"))
+    flows = [_stock(deployment, "confirm_orders", _draws(deployment)), _confirmed_orders(deployment)]
+    return deployment.job("confirm_orders", flows, partial(deployment.read, "confirmed_orders"))
 
 
 def warehouse_inventory(deployment: Deployment) -> Job:
     """Publish the stock after every factory addition, and again with an anomaly score and a demand forecast."""
-    ledger = _ledger(deployment, "warehouse_inventory")
-    stages = [[ledger.flow], [_additions(deployment, ledger), _predictions(deployment, ledger)]]
-    return deployment.job("warehouse_inventory", stages, partial(deployment.read, "inventory_predictions"))
+    flows = [_stock(deployment, "warehouse_inventory", _additions(deployment), _predictions(deployment))]
+    return deployment.job("warehouse_inventory", flows, partial(deployment.read, "inventory_predictions"))
 
 
 def inventory_updates(deployment: Deployment) -> Job:
     """Publish the stock after every addition and every draw, without any scoring."""
-    ledger = _ledger(deployment, "inventory_updates")
-    stages = [[ledger.flow], [_additions(deployment, ledger), _draws(deployment, ledger)]]
-    return deployment.job("inventory_updates", stages, partial(deployment.read, "inventory_updates"))
+    flows = [_stock(deployment, "inventory_updates", _additions(deployment), _draws(deployment))]
+    return deployment.job("inventory_updates", flows, partial(deployment.read, "inventory_updates"))
 
 
 def all_streams(deployment: Deployment) -> Job:
-    """All five publishing flows. The result accounts for every message, as ``account_for_messages`` does."""
-    ledger = _ledger(deployment, "all_streams")
-    stages = [
-        [ledger.flow, _flagged_readings(deployment), _confirmed_orders(deployment)],
-        [_additions(deployment, ledger), _draws(deployment, ledger), _predictions(deployment, ledger)],
+    """Publish flagged readings, confirmed orders, stock after draws and additions, and predictions, all together."""
+    flows = [
+        _stock(deployment, "all_streams", _draws(deployment), _additions(deployment), _predictions(deployment)),
+        _flagged_readings(deployment),
+        _confirmed_orders(deployment),
     ]
-    return deployment.job("all_streams", stages, partial(account_for_messages, deployment))
+    return deployment.job("all_streams", flows, partial(account_for_messages, deployment))
 
 
 def account_for_messages(deployment: Deployment) -> DataFrame:
@@ -103,33 +100,32 @@ def predict_additions(journal: DataFrame, model: Autoencoder, forecaster: Demand
     return scored.withColumn("predicted_demand", forecaster.given_stock("stock"))
 
 
-def _ledger(deployment: Deployment, job: str) -> StreamingLedger:
-    return StreamingLedger(deployment, job, keep=["event_time"])
-
-
 def _flagged_readings(deployment: Deployment) -> Flow:
-    flagged = flag_violations(deployment.stream("sensor_messages"))
-    return deployment.publishing("flagged_sensor_data", flagged, "flagged_sensor_data")
+    return deployment.publishing("flagged_sensor_data", flag_violations(deployment.stream("sensor_messages")))
 
 
 def _confirmed_orders(deployment: Deployment) -> Flow:
     model = load_delivery_model(deployment.tables.model_weights())
     confirmed = confirm_and_score(deployment.stream("order_messages"), deployment.tables.routes(), model)
-    return deployment.publishing("confirmed_orders", confirmed, "confirmed_orders")
+    return deployment.publishing("confirmed_orders", confirmed)
+
+
+def _stock(deployment: Deployment, job: str, *outputs: Subscriber) -> Flow:
+    return StreamingLedger(deployment, job, keep=["event_time"]).flow(*outputs)
 
 
-def _draws(deployment: Deployment, ledger: StreamingLedger) -> Flow:
-    updates = as_inventory_updates(ledger.journal_stream().where(is_draw()))
-    return deployment.publishing("inventory_draws", updates, "inventory_updates")
+def _draws(deployment: Deployment) -> Subscriber:
+    publish = deployment.publisher("inventory_updates", "inventory_draws")
+    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_draw())), draft.version)
 
 
-def _additions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
-    updates = as_inventory_updates(ledger.journal_stream().where(is_addition()))
-    return deployment.publishing("inventory_additions", updates, "inventory_updates")
+def _additions(deployment: Deployment) -> Subscriber:
+    publish = deployment.publisher("inventory_updates", "inventory_additions")
+    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_addition())), draft.version)
 
 
-def _predictions(deployment: Deployment, ledger: StreamingLedger) -> Flow:
+def _predictions(deployment: Deployment) -> Subscriber:
     weights = deployment.tables.model_weights()
     model, forecaster = load_inventory_model(weights), DemandForecaster.load(weights)
-    predicted = predict_additions(ledger.journal_stream(), model, forecaster)
-    return deployment.publishing("inventory_predictions", predicted, "inventory_predictions")
+    publish = deployment.publisher("inventory_predictions", "inventory_predictions")
+    return lambda booked, draft: publish(predict_additions(booked, model, forecaster), draft.version)

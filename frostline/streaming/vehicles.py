@@ -89,7 +89,7 @@ def violation_windows(deployment: Deployment) -> Job:
             F.max("max_temperature").alias("max_temperature"),
         )
 
-    return deployment.job("violation_windows", [[upsert_flow("windows", parts, store, _WINDOW_PARTS)]], windows)
+    return deployment.job("violation_windows", [upsert_flow("windows", parts, store, _WINDOW_PARTS)], windows)
 
 
 def violation_alerts(deployment: Deployment) -> Job:
@@ -101,7 +101,7 @@ def violation_alerts(deployment: Deployment) -> Job:
     store = deployment.store("violation_alerts")
     readings = _flagged_stream(deployment).select("vehicle_id", "received_at", "message_id", "ts", "violation_flag")
     flow = OrderedStream(readings, store, _raise_alerts, deployment.patience).flow("alerts")
-    return deployment.job("violation_alerts", [[flow]], partial(store.read_all, _ALERTS))
+    return deployment.job("violation_alerts", [flow], partial(store.read_all, _ALERTS))
 
 
 def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Job:
@@ -116,7 +116,7 @@ def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Jo
 
     signs = deployment.stream("sensor_messages", "vehicle_id").select("vehicle_id", "received_at")
     flow = OrderedStream(signs, store, step, deployment.patience, end=until).flow("silences")
-    return deployment.job("silent_vehicles", [[flow]], partial(store.current, _SILENCES))
+    return deployment.job("silent_vehicles", [flow], partial(store.current, _SILENCES))
 
 
 def vehicle_states(deployment: Deployment) -> Job:
@@ -131,7 +131,7 @@ def vehicle_states(deployment: Deployment) -> Job:
             draft.upsert(_VEHICLES, _newest(arrived.unionByName(store.current(_VEHICLES, among=arrived))))
 
     flow = store_flow("states", _as_states(_flagged_stream(deployment), live=True), store, merge)
-    return deployment.job("vehicle_states", [[flow]], lambda: store.current(_VEHICLES).drop("live"))
+    return deployment.job("vehicle_states", [flow], lambda: store.current(_VEHICLES).drop("live"))
 
 
 def _flagged_stream(deployment: Deployment) -> DataFrame:
@@ -151,8 +151,7 @@ def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     )
     with cached(counted):
         changes = counted.where("violation_flag <> coalesce(was_violating, false)")
-        status = status_of("violation_flag").alias("status")
-        draft.write(_ALERTS, changes.select("message_id", "vehicle_id", "ts", status))
+        draft.write(_ALERTS, changes.withColumn("status", status_of("violation_flag")))
         last_flag = F.max_by("violation_flag", "ts").alias("violation_flag")
         draft.upsert(_LAST_FLAGS, counted.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), last_flag))
 

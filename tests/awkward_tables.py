@@ -122,6 +122,7 @@ def _payload(random: Random, fields: dict) -> str | None:
         json.dumps({**fields, name: random.choice(MISTYPED)}, separators=(",", ":")),
         json.dumps({**fields, name: random.choice(MISTYPED)}, separators=(",", ":"))[:-1],
         json.dumps({"né.e": None, "debug": {"quantity": [1, {"speed": 2}]}, **fields}),
+        '{"note": "a raw\tcontrol character", "quantity": 5}',
         json.dumps(dict(reversed(fields.items())), indent=2),
     ]
     return random.choice(faults) if random.random() < 0.3 else whole

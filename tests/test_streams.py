@@ -128,7 +128,7 @@ def test_a_failing_flow_is_reported_and_stops_the_others(broker):
     job = supply_chain.sensor_violations(broker.deployment)
     failing = Flow("failing", broker.deployment.stream("sensor_messages").writeStream.foreachBatch(fail))
     with pytest.raises(StreamingQueryException, match="the sink is gone"):
-        replace(job, stages=[*job.stages, [failing]]).run()
+        replace(job, flows=[*job.flows, failing]).run()
     assert broker.deployment.spark.streams.active == []
 
 
