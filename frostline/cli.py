@@ -7,13 +7,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from frostline.jobs.catalog import JOBS
+from frostline.jobs.dashboard import PANELS, Dashboard
+from frostline.jobs.serving import serving_folder
 from frostline.operators.panels import for_display
 from frostline.plans.catalog import QUERIES
 from frostline.session import build_session
-from frostline.streaming.catalog import JOBS
-from frostline.streaming.dashboard import PANELS, Dashboard
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.serving import serving_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -2,7 +2,18 @@
 
 from collections.abc import Callable
 
-from frostline.streaming import archives, ledger, model_refresh, orders, predictions, serving, supply_chain, vehicles
+from frostline.jobs import (
+    archives,
+    fleet,
+    model_refresh,
+    order_totals,
+    predictions,
+    resends,
+    serving,
+    silences,
+    stock,
+    supply_chain,
+)
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
 
@@ -15,17 +26,17 @@ JOBS: dict[str, Callable[[Deployment], Job]] = {
         supply_chain.warehouse_inventory,
         supply_chain.inventory_updates,
         serving.serving_tables,
-        ledger.event_time_stock,
-        ledger.inventory_levels,
+        stock.event_time_stock,
+        stock.inventory_levels,
         predictions.fitted_predictions,
         model_refresh.model_refresh,
-        orders.order_tiles,
-        orders.daily_demand,
-        orders.drop_resent_orders,
-        vehicles.violation_windows,
-        vehicles.violation_alerts,
-        vehicles.silent_vehicles,
-        vehicles.vehicle_states,
+        order_totals.order_tiles,
+        order_totals.daily_demand,
+        resends.drop_resent_orders,
+        fleet.violation_windows,
+        fleet.violation_alerts,
+        fleet.vehicle_states,
+        silences.silent_vehicles,
         archives.flagged_archive,
         archives.confirmed_archive,
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from frostline.functions.limits import GREEN, RED
 from frostline.functions.times import parse_time
+from frostline.jobs.serving import register_serving_views
 from frostline.operators import panels
 from frostline.operators.unions import union_all
 from frostline.session import run_concurrently
 from frostline.sources.store import Store, Table
-from frostline.streaming.serving import register_serving_views
 
 _TILES = ("total_orders", "early_orders", "ongoing_orders", "inventory_anomalies")
 _CHARTS = {
@@ -39,6 +39,8 @@ class Dashboard:
         spark = self._store.spark
         register_serving_views(spark, serving_folder)
         orders = spark.table("confirmed_orders").withColumn("estimated_ts", parse_time("estimated_delivery"))
+        # Estimates sort like the times they name, and Parquet can skip old orders by the text.
+        due_later = orders.where(F.col("estimated_delivery") > as_of.isoformat(" ", "seconds"))
         levels = spark.table("inventory_updates").withColumnRenamed("quantity", "stock")
         predictions = spark.table("inventory_predictions")
         answers = {
@@ -48,7 +50,7 @@ class Dashboard:
             "units_by_vaccine": panels.units_by_vaccine(orders),
             "total_orders": panels.total_orders(orders),
             "early_orders": panels.early_orders(orders),
-            "ongoing_orders": panels.ongoing_orders(orders, as_of),
+            "ongoing_orders": panels.ongoing_orders(due_later, as_of),
             "inventory_anomalies": panels.inventory_anomalies(predictions),
         }
         with self._store.commit() as draft:

@@ -1,33 +1,22 @@
-"""Jobs that watch the fleet through the sensor topic."""
+"""Jobs that watch the fleet's cold-chain status through the sensor topic."""
 
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.arrival import ALLOWED_LATENESS, arrived_late
 from frostline.functions.limits import MEASURES, status_of
-from frostline.functions.times import (
-    add_seconds,
-    floor_time,
-    interval_text,
-    moment,
-    seconds_between,
-    to_instant,
-    to_wall_time,
-)
+from frostline.functions.times import add_seconds, interval_text, seconds_between, to_instant, to_wall_time
 from frostline.operators.sensors import attributable, flag_violations
-from frostline.operators.stock import ALLOWED_LATENESS, arrived_late
 from frostline.operators.timeline import Timeline
-from frostline.sources.storage import cached
+from frostline.sources.storage import materialize
 from frostline.sources.store import Draft, KeyedTable, Table
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job, store_flow, upsert_flow
 from frostline.streaming.ordered import OrderedStream
 
-# A vehicle that sends nothing for longer than this is silent.
-MAX_QUIET = timedelta(seconds=60)
-
 _WINDOW_PARTS = KeyedTable(
     "windows",
     """vehicle_id STRING, window_start TIMESTAMP_NTZ, clock_lead BIGINT, readings BIGINT, violations BIGINT,
@@ -37,13 +26,6 @@ _WINDOW_PARTS = KeyedTable(
 )
 _ALERTS = Table("alerts", "message_id BIGINT, vehicle_id STRING, ts TIMESTAMP_NTZ, status STRING")
 _LAST_FLAGS = KeyedTable("last_flags", "vehicle_id STRING, ts TIMESTAMP_NTZ, violation_flag BOOLEAN", ("vehicle_id",))
-_SILENCES = KeyedTable(
-    "silences",
-    "vehicle_id STRING, silent_since TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ",
-    ("vehicle_id", "silent_since"),
-    rewrite_every=None,
-)
-_LAST_SIGNS = KeyedTable("last_signs", "vehicle_id STRING, last_sign TIMESTAMP_NTZ, reported BOOLEAN", ("vehicle_id",))
 _VEHICLES = KeyedTable(
     "vehicles",
     """vehicle_id STRING, ts TIMESTAMP_NTZ, live BOOLEAN, message_id BIGINT, temperature DOUBLE, humidity DOUBLE,
@@ -104,21 +86,6 @@ def violation_alerts(deployment: Deployment) -> Job:
     return deployment.job("violation_alerts", [flow], partial(store.read_all, _ALERTS))
 
 
-def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Job:
-    """Record a silence as soon as the topic has moved on without the vehicle, and close it on its return.
-
-    With ``until``, silence is judged up to that time and no further, wherever the topic ends.
-    """
-    store = deployment.store("silent_vehicles")
-
-    def step(signs: DataFrame, draft: Draft, now: datetime) -> None:
-        _track_silences(signs, draft, min(now, until or now))
-
-    signs = deployment.stream("sensor_messages", "vehicle_id").select("vehicle_id", "received_at")
-    flow = OrderedStream(signs, store, step, deployment.patience, end=until).flow("silences")
-    return deployment.job("silent_vehicles", [flow], partial(store.current, _SILENCES))
-
-
 def vehicle_states(deployment: Deployment) -> Job:
     """Keep a table of each vehicle's newest reading and status. Its first version comes from the archive."""
     store = deployment.store("vehicle_states")
@@ -127,8 +94,8 @@ def vehicle_states(deployment: Deployment) -> Job:
             draft.upsert(_VEHICLES, _newest(_as_states(flag_violations(deployment.tables.readings()), live=False)))
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        with cached(_newest(batch)) as arrived:
-            draft.upsert(_VEHICLES, _newest(arrived.unionByName(store.current(_VEHICLES, among=arrived))))
+        arrived = materialize(_newest(batch))
+        draft.upsert(_VEHICLES, _newest(arrived.unionByName(store.current(_VEHICLES, among=arrived))))
 
     flow = store_flow("states", _as_states(_flagged_stream(deployment), live=True), store, merge)
     return deployment.job("vehicle_states", [flow], lambda: store.current(_VEHICLES).drop("live"))
@@ -142,39 +109,18 @@ def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     readings = attributable(readings)
     # A vehicle's stored last reading has no arrival time, which puts it first.
     known = readings.unionByName(draft.store.current(_LAST_FLAGS, among=readings), allowMissingColumns=True)
-    counted = (
+    counted = materialize(
         Timeline.of(known, ["vehicle_id"], ["received_at", "message_id"])
         .previous_max(newest_ts=F.col("ts"))
         .where(F.expr("newest_ts IS NULL OR ts > newest_ts"))
         .previous(was_violating=F.col("violation_flag"))
         .rows.where("received_at IS NOT NULL")
+        .drop("received_at", "newest_ts")
     )
-    with cached(counted):
-        changes = counted.where("violation_flag <> coalesce(was_violating, false)")
-        draft.write(_ALERTS, changes.withColumn("status", status_of("violation_flag")))
-        last_flag = F.max_by("violation_flag", "ts").alias("violation_flag")
-        draft.upsert(_LAST_FLAGS, counted.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), last_flag))
-
-
-def _track_silences(signs: DataFrame, draft: Draft, now: datetime) -> None:
-    # No silence fits inside a span as long as the limit, so only each span's first and last sign matter.
-    spans = (
-        signs.where("vehicle_id IS NOT NULL")
-        .groupBy("vehicle_id", floor_time("received_at", MAX_QUIET.seconds).alias("span"))
-        .agg(F.min("received_at").alias("first_sign"), F.max("received_at").alias("last_sign"))
-        .unionByName(draft.store.current(_LAST_SIGNS), allowMissingColumns=True)
-    )
-    in_order = Window.partitionBy("vehicle_id").orderBy("last_sign")
-    changed = (
-        spans.withColumn("resumed_at", F.lead(F.coalesce("first_sign", "last_sign")).over(in_order))
-        .withColumn("silent", F.coalesce("resumed_at", moment(now)) - F.col("last_sign") > MAX_QUIET)
-        .where("resumed_at IS NOT NULL OR silent IS DISTINCT FROM reported")
-    )
-    with cached(changed):
-        silences = changed.where("silent").selectExpr("vehicle_id", "last_sign AS silent_since", "resumed_at")
-        last_signs = changed.where("resumed_at IS NULL").selectExpr("vehicle_id", "last_sign", "silent AS reported")
-        draft.upsert(_SILENCES, silences)
-        draft.upsert(_LAST_SIGNS, last_signs)
+    changes = counted.where("violation_flag <> coalesce(was_violating, false)")
+    draft.write(_ALERTS, changes.withColumn("status", status_of("violation_flag")))
+    last_flag = F.max_by("violation_flag", "ts").alias("violation_flag")
+    draft.upsert(_LAST_FLAGS, counted.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), last_flag))
 
 
 def _as_states(flagged: DataFrame, live: bool) -> DataFrame:

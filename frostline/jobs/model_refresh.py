@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.jobs.supply_chain import confirm_and_score, predict_additions
 from frostline.models.delivery import DELIVERY_MODEL
 from frostline.models.forecaster import DEMAND_MODEL
 from frostline.models.inventory import INVENTORY_MODEL
@@ -16,7 +17,6 @@ from frostline.sources.store import Draft
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job
 from frostline.streaming.ledger import StreamingLedger, Subscriber
-from frostline.streaming.supply_chain import confirm_and_score, predict_additions
 
 _VERSION_FIELD = {"model_version": "INT"}
 

@@ -11,7 +11,7 @@ from frostline.operators.demand import demand_windows, latest_windows
 from frostline.operators.ledger import run_ledger
 from frostline.operators.movements import archived_movements, is_addition
 from frostline.operators.stock import daily_stock
-from frostline.sources.storage import SharedPath, atomic_folder, cached
+from frostline.sources.storage import SharedPath, atomic_folder, materialize, scratch_scope
 from frostline.sources.store import Draft, Table
 from frostline.sources.tables import Tables
 from frostline.streaming.deployment import Deployment
@@ -30,7 +30,7 @@ def fitted_predictions(deployment: Deployment) -> Job:
     """
     spark, folder = deployment.spark, f"{deployment.results}/fitted_predictions"
     if not SharedPath(spark, f"{folder}/fit").exists():
-        with atomic_folder(spark, f"{folder}/fit") as unfinished:
+        with scratch_scope(), atomic_folder(spark, f"{folder}/fit") as unfinished:
             _fit(deployment.tables, unfinished)
 
     usual = UsualLevels.load(spark, f"{folder}/fit/levels")
@@ -46,9 +46,9 @@ def fitted_predictions(deployment: Deployment) -> Job:
 
 
 def _fit(tables: Tables, folder: str) -> None:
-    ledger = run_ledger(archived_movements(tables)).drop("message_id", "slot")
-    with cached(ledger), cached(daily_stock(ledger)) as daily:
-        UsualLevels.fit(ledger.where(is_addition()), f"{folder}/levels")
-        regression = fit_regression(demand_windows(daily))
-        save_weights(tables.spark, f"{folder}/weights", {REGRESSION_MODEL: regression.tensors()})
-        latest_windows(daily).write.parquet(f"{folder}/windows")
+    ledger = materialize(run_ledger(archived_movements(tables)).drop("message_id", "slot", "applied"))
+    daily = materialize(daily_stock(ledger))
+    UsualLevels.fit(ledger.where(is_addition()), f"{folder}/levels")
+    regression = fit_regression(demand_windows(daily))
+    save_weights(tables.spark, f"{folder}/weights", {REGRESSION_MODEL: regression.tensors()})
+    latest_windows(daily).write.parquet(f"{folder}/windows")

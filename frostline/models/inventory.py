@@ -25,7 +25,7 @@ def inventory_examples(additions: DataFrame) -> DataFrame:
     return distinct_examples(additions, _INPUTS)
 
 
-def train_inventory_model(additions: DataFrame, usual_share: float = 0.9) -> Autoencoder | None:
+def train_inventory_model(additions: DataFrame, usual_share: float = 0.99) -> Autoencoder | None:
     """Train a new autoencoder for single levels; ``None`` without additions.
 
     With one input the network can learn to copy any level it has seen. So it is scaled to, and trained on,

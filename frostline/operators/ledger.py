@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.operators.hot_keys import split_hot_keys
-from frostline.operators.ledger_blocks import CHANGE, EVENTS, GUARDED, block_openings
-from frostline.operators.movements import bookable, is_draw
+from frostline.operators.ledger_blocks import CHANGE, EVENTS, GUARDED, block_openings, with_effects
+from frostline.operators.movements import bookable
 
 # The two orders in which movements are booked: as they happened, and as they reached the broker.
 EVENT_ORDER = ("ts", "kind", "quantity", "message_id", "slot")
@@ -42,13 +42,7 @@ def run_ledger(
         balances: The ``seq`` and ``stock`` at which some ledgers stand, as from ``closing_balances``.
     """
     columns = list(dict.fromkeys([*keys, *order, "kind", "quantity", *keep]))
-    quantity = F.col("quantity").cast("long")
-    entries = bookable(movements, order[0]).select(
-        *columns,
-        F.when(is_draw(), -quantity).otherwise(quantity).alias(CHANGE),
-        is_draw().alias(GUARDED),
-        F.lit(1).cast("long").alias(EVENTS),
-    )
+    entries = bookable(movements, order[0]).selectExpr(*columns, "bigint(NULL) AS seq", "bigint(NULL) AS stock")
     if balances is not None:
         entries = _bring_forward(entries, balances)
     blocks = split_hot_keys(entries, keys, order, census=movements)
@@ -60,6 +54,7 @@ def run_ledger(
     return (
         entries.repartition(*blocks.group)
         .sortWithinPartitions(*blocks.group, *order)
+        .transform(with_effects)
         .select(*columns, book(CHANGE, GUARDED, EVENTS, *blocks.group).alias("booking"))
         .where("kind IS NOT NULL")
         .select(*columns, "booking.*")
@@ -73,8 +68,7 @@ def closing_balances(ledger: DataFrame) -> DataFrame:
 
 def _bring_forward(entries: DataFrame, balances: DataFrame) -> DataFrame:
     """Add each balance as one entry that stands for all earlier ones. Having no time, it sorts first."""
-    openings = balances.withColumnsRenamed({"stock": CHANGE, "seq": EVENTS}).withColumn(GUARDED, F.lit(False))
-    return entries.unionByName(openings, allowMissingColumns=True)
+    return entries.unionByName(balances, allowMissingColumns=True)
 
 
 def _book(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

@@ -21,12 +21,24 @@ from pyspark.sql import functions as F
 
 from frostline.functions.columns import total
 from frostline.operators.hot_keys import BLOCK, Blocks
+from frostline.operators.movements import is_draw, signed_quantity
 from frostline.sources.storage import materialize
 
 # Columns of a ledger entry: its signed units, whether an empty warehouse skips it, and how many events it is.
 CHANGE, GUARDED, EVENTS = "_change", "_guarded", "_events"
 
 
+def with_effects(entries: DataFrame) -> DataFrame:
+    """Add those columns to entries: movements, and balances brought forward, which have a ``seq`` and a ``stock``."""
+    return entries.withColumns(
+        {
+            CHANGE: F.coalesce("stock", signed_quantity()),
+            GUARDED: F.isnull("stock") & is_draw(),
+            EVENTS: F.coalesce("seq", F.lit(1)),
+        }
+    )
+
+
 def block_openings(blocks: Blocks) -> DataFrame:
     """The ``seq`` and ``stock`` that each block of the hot keys starts from."""
     keys = list(blocks.keys)
@@ -75,7 +87,8 @@ def _plain_openings(blocks: Blocks) -> DataFrame:
     }
     earlier = _earlier_blocks(blocks.keys)
     return (
-        blocks.hot_rows.groupBy(*blocks.group)
+        with_effects(blocks.hot_rows)
+        .groupBy(*blocks.group)
         .agg(total(-change, change < 0).alias("outflow"), *(column.alias(name) for name, column in sums.items()))
         .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
     )
@@ -99,7 +112,8 @@ def _possible_skips(blocks: Blocks, plain: DataFrame) -> DataFrame:
     may_run_empty = plain.where("plain_stock + fewest_skipped <= outflow")
     skipped = F.col("opening") - F.col("plain_stock")
     return (
-        blocks.hot_rows.select(*group, *order, CHANGE, GUARDED)
+        with_effects(blocks.hot_rows)
+        .select(*group, *order, CHANGE, GUARDED)
         .join(F.broadcast(may_run_empty), group, "left_semi")
         .groupBy(*group)
         .applyInArrow(list_skips, f"{plain.select(*group).schema.toDDL()}, opening BIGINT, units BIGINT")

@@ -26,6 +26,12 @@ def is_draw() -> Column:
     return F.col("kind") == DRAW
 
 
+def signed_quantity() -> Column:
+    """What a movement does to the stock if it applies."""
+    quantity = F.col("quantity").cast("long")
+    return F.when(is_draw(), -quantity).otherwise(quantity)
+
+
 def factory_slots(updates: DataFrame) -> DataFrame:
     """Two rows per factory update, with ``slot``, ``warehouse_id``, ``vaccine_id``, ``quantity``, ``batch_id``."""
     slots = [(f"vaccine_id_{slot}", f"quantity_id_{slot}", f"batch_id_{slot}") for slot in FACTORY_SLOTS]

@@ -32,7 +32,7 @@ def confirm(orders: DataFrame, routes: DataFrame) -> DataFrame:
 
 def longest_travel(routes: DataFrame) -> timedelta:
     """No order is on the road for longer than this."""
-    return timedelta(hours=routes.agg(F.max("travel_hours")).first()[0] or 0)
+    return timedelta(hours=routes.agg(F.expr("greatest(max(travel_hours), 0)")).first()[0])
 
 
 def with_slack(confirmed: DataFrame) -> DataFrame:

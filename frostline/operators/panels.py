@@ -41,7 +41,7 @@ def recent(rows: DataFrame, as_of: datetime, window: timedelta) -> DataFrame:
     The bound is repeated on the columns by which storage can skip data: the partition column of the serving
     tables and the time text of the archives. Valid texts sort like the times they name, and a ``T`` after a space.
     """
-    since = as_of - window
+    since = as_of - min(window, as_of - datetime.min)
     if "event_date" in rows.columns:
         rows = rows.where(F.col("event_date") >= since.date())
     elif "event_time" in rows.columns:
@@ -59,7 +59,7 @@ def for_display(panel: DataFrame) -> DataFrame:
 def vehicle_status(flagged: DataFrame, as_of: datetime, window: timedelta = VEHICLE_WINDOW) -> DataFrame:
     """The newest readings in time order, each red or green."""
     status = status_of("violation_flag").alias("violation_status")
-    return recent(flagged, as_of, window).select("ts", "vehicle_id", *MEASURES, status).orderBy("ts")
+    return recent(flagged, as_of, window).orderBy("ts", "message_id").select("ts", "vehicle_id", *MEASURES, status)
 
 
 def inventory_levels(levels: DataFrame, as_of: datetime, window: timedelta = INVENTORY_WINDOW) -> DataFrame:

@@ -5,20 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.functions.arrival import ALLOWED_LATENESS, arrived_late
 from frostline.functions.columns import total
 from frostline.functions.times import date_of
 from frostline.operators.ledger import run_ledger
-from frostline.operators.movements import is_draw
+from frostline.operators.movements import is_draw, signed_quantity
 from frostline.operators.timeline import Timeline
 from frostline.sources.storage import materialize
 
-# How long after its own time an event may arrive and still be taken by the event-time streams.
-ALLOWED_LATENESS = timedelta(seconds=600)
-
-
-def arrived_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
-    return F.col("received_at") - F.col("ts") > lateness
-
 
 def latest_stock(ledger: DataFrame) -> DataFrame:
     """Each warehouse's level after its last event, with that event's time."""
@@ -62,7 +56,7 @@ def stockout_periods(ledger: DataFrame) -> DataFrame:
 
     A ledger row tells the level before it as well, so only the rows in or just after a stockout are sorted.
     """
-    change = F.when(~F.col("applied"), 0).when(is_draw(), -F.col("quantity").cast("long")).otherwise(F.col("quantity"))
+    change = F.when(F.col("applied"), signed_quantity()).otherwise(0)
     is_out = F.col("stock") <= 0
     was_out = (F.col("seq") > 1) & (F.col("stock") - change <= 0)
     relevant = ledger.select("warehouse_id", "seq", "ts", "kind", "stock", "applied", was_out.alias("was_out"))

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.jobs import serving, supply_chain
+from frostline.jobs.dashboard import Dashboard
 from frostline.plans.messages import READING_COLUMNS
 from frostline.plans.moments import TOPICS_END
 from frostline.plans.orders import ORDER_COLUMNS
 from frostline.sources.formats import INCOMING_FORMATS
 from frostline.sources.tables import Tables
-from frostline.streaming import serving, supply_chain
-from frostline.streaming.dashboard import Dashboard
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.replay import Replay
 

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.arrival import ALLOWED_LATENESS
 from frostline.functions.geo import location_map
 from frostline.functions.times import parse_time
 from frostline.operators import audit, estimates
 from frostline.operators.panels import INVENTORY_WINDOW, VEHICLE_WINDOW
 from frostline.operators.quarantine import Quarantine, screen
 from frostline.operators.sensors import flag_violations
-from frostline.operators.stock import ALLOWED_LATENESS
 from frostline.operators.unions import union_all
 from frostline.session import run_concurrently
 from frostline.sources.codec import decode_json, encode_json

@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.limits import MEASURES
+from frostline.jobs import archives, fleet, order_totals, resends, silences, stock
+from frostline.jobs.model_refresh import model_refresh
+from frostline.jobs.predictions import fitted_predictions
 from frostline.operators.movements import stock_movements
 from frostline.plans.jobs import STOCK_TOPICS
 from frostline.plans.moments import TOPICS_END
@@ -13,9 +16,6 @@ from frostline.plans.stock import LEDGER_COLUMNS
 from frostline.sources.codec import with_time
 from frostline.sources.formats import FACTORY_UPDATE, HOSPITAL_ORDER
 from frostline.sources.tables import Tables
-from frostline.streaming import archives, ledger, orders, vehicles
-from frostline.streaming.model_refresh import model_refresh
-from frostline.streaming.predictions import fitted_predictions
 from frostline.streaming.replay import Replay
 
 
@@ -40,14 +40,14 @@ def stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         with_time(replay.stream("factory_updates"), FACTORY_UPDATE),
         with_time(replay.stream("hospital_orders"), HOSPITAL_ORDER),
     )
-    journal = replay.run(ledger.event_time_stock(replay.deployment, movements))
+    journal = replay.run(stock.event_time_stock(replay.deployment, movements))
     return journal.select("warehouse_id", "seq", *LEDGER_COLUMNS)
 
 
 def inventory_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's peak and closing stock in every twenty-second window."""
     replay = Replay(Tables(spark, data_dir), STOCK_TOPICS)
-    return replay.run(ledger.inventory_levels(replay.deployment))
+    return replay.run(stock.inventory_levels(replay.deployment))
 
 
 def inventory_predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,40 +65,40 @@ def model_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_tiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order tiles' totals per vaccine, kept current as orders arrive."""
     replay = Replay(Tables(spark, data_dir), ["order_messages"], in_order=False)
-    return replay.run(orders.order_tiles(replay.deployment))
+    return replay.run(order_totals.order_tiles(replay.deployment))
 
 
 def daily_demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's daily demand with the topic's new and late orders merged in."""
     replay = Replay(Tables(spark, data_dir), ["order_messages"], in_order=False)
-    return replay.run(orders.daily_demand(replay.deployment))
+    return replay.run(order_totals.daily_demand(replay.deployment))
 
 
 def resent_orders_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order messages that are not resends of an earlier one."""
     replay = Replay(Tables(spark, data_dir), ["order_messages"])
-    return replay.run(orders.drop_resent_orders(replay.deployment))
+    return replay.run(resends.drop_resent_orders(replay.deployment))
 
 
 def violation_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's violations and temperature range over a sliding minute."""
     replay = Replay(Tables(spark, data_dir), ["sensor_messages"])
-    return replay.run(vehicles.violation_windows(replay.deployment))
+    return replay.run(fleet.violation_windows(replay.deployment))
 
 
 def violation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with which a vehicle turned red, or green again."""
     replay = Replay(Tables(spark, data_dir), ["sensor_messages"])
-    return replay.run(vehicles.violation_alerts(replay.deployment))
+    return replay.run(fleet.violation_alerts(replay.deployment))
 
 
 def silent_vehicles_stream(spark: SparkSession, data_dir: str, as_of: datetime = TOPICS_END) -> DataFrame:
     """The times at which a vehicle sent nothing for over a minute, watched until ``as_of``."""
     replay = Replay(Tables(spark, data_dir), ["sensor_messages"])
-    return replay.run(vehicles.silent_vehicles(replay.deployment, until=as_of))
+    return replay.run(silences.silent_vehicles(replay.deployment, until=as_of))
 
 
 def vehicle_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's newest reading and status, from the archive and then the topic."""
     replay = Replay(Tables(spark, data_dir), ["sensor_messages"], in_order=False)
-    return replay.run(vehicles.vehicle_states(replay.deployment))
+    return replay.run(fleet.vehicle_states(replay.deployment))

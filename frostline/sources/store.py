@@ -20,6 +20,7 @@ from frostline.sources.storage import SharedPath, atomic_folder
 
 _VERSION = "_version"
 _NOTES = "_notes.json"
+_MAX_LISTED_CLUSTERS = 100
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,20 @@ class Table:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Every version of its store upserts into it.
+    """A table with one row per key. Every version of its store upserts into it and holds the rows it changed.
 
-    A version holds only the rows it changed. Every ``rewrite_every`` versions hold the whole table instead,
-    which bounds what a reader has to merge; ``None`` suits results that grow forever and are seldom read.
+    Attributes:
+        rewrite_every: How often a version holds the whole table instead, which bounds what a reader has to merge.
+            ``None`` suits results that grow forever and are seldom read.
+        cluster_by: A key column with few values, such as a date. Files are sorted by it, so that looking keys up
+            skips most of the table.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     rewrite_every: int | None = 16
+    cluster_by: str | None = None
 
     def last_rewrite(self, version: int) -> int:
         """The newest version up to the given one that holds the whole table."""
@@ -99,7 +104,7 @@ class Store:
         versions = range(table.last_rewrite(version), version + 1)
         rows = self._read(table.name, f"{table.schema}, {_VERSION} BIGINT", versions)
         if among is not None:
-            rows = _match_keys(rows, among, table.key, "left_semi")
+            rows = _match_keys(_skip_clusters(rows, among, table.cluster_by), among, table.key, "left_semi")
         if len(versions) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
@@ -129,8 +134,7 @@ class Draft:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write the table's columns of some rows."""
-        rows = rows.select(*StructType.fromDDL(table.schema).names)
-        rows.write.parquet(f"{self.folder}/{table.name}", partitionBy=list(table.partition_by) or None)
+        _columns_of(table, rows).write.partitionBy(*table.partition_by).parquet(f"{self.folder}/{table.name}")
 
     def read(self, table: Table) -> DataFrame:
         """Rows already written to this draft; valid only until the commit."""
@@ -138,11 +142,26 @@ class Draft:
 
     def upsert(self, table: KeyedTable, changes: DataFrame) -> None:
         """Replace the rows of known keys and insert the others. ``changes`` has at most one row per key."""
+        changes = _columns_of(table, changes)
         if self.version > 1 and table.last_rewrite(self.version) == self.version:
             changes = changes.unionByName(_match_keys(self.store.current(table), changes, table.key, "left_anti"))
+        if table.cluster_by:
+            changes = changes.sortWithinPartitions(table.cluster_by)
         changes.withColumn(_VERSION, F.lit(self.version).cast("long")).write.parquet(f"{self.folder}/{table.name}")
 
 
+def _columns_of(table: Table | KeyedTable, rows: DataFrame) -> DataFrame:
+    return rows.select(*StructType.fromDDL(table.schema).names)
+
+
+def _skip_clusters(rows: DataFrame, others: DataFrame, name: str | None) -> DataFrame:
+    """If ``others`` has few values in a column, filter on them in a way that reaches the Parquet reader."""
+    if name is None:
+        return rows
+    values = [value for (value,) in others.select(name).distinct().take(_MAX_LISTED_CLUSTERS + 1)]
+    return rows.where(F.col(name).isin(values) | F.isnull(name)) if len(values) <= _MAX_LISTED_CLUSTERS else rows
+
+
 def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
     """Semi- or anti-join on a key in which null is a value like any other."""
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key)).distinct()

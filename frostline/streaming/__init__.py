@@ -1 +1 @@
-"""Structured Streaming flows and the jobs made of them."""
+"""What the jobs are built from: flows, ordered streams, the streaming ledger, deployments and replays."""

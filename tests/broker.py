@@ -45,8 +45,8 @@ class Broker:
 
     def _send(self, topic: str, second: float, sent: float | None, fields: Mapping) -> None:
         time = at(second if sent is None else sent).isoformat(INCOMING_FORMATS[topic].time_separator)
-        message_id = next(self._ids)
-        row = {"message_id": message_id, "payload": json.dumps({**fields, "timestamp": time}), "received_at": at(second)}
+        message_id, payload = next(self._ids), json.dumps({**fields, "timestamp": time})
+        row = {"message_id": message_id, "payload": payload, "received_at": at(second)}
         hidden = self.folder / topic / "_arriving"
         pq.write_table(arrow_table(topic, [row]), hidden)
         hidden.rename(hidden.with_name(f"{message_id}.parquet"))

@@ -3,8 +3,8 @@
 import pytest
 
 from frostline import cli
+from frostline.jobs.catalog import JOBS
 from frostline.plans.catalog import QUERIES
-from frostline.streaming.catalog import JOBS
 from tests.support import tuples
 
 
@@ -20,8 +20,9 @@ def test_every_query_and_job_is_listed_with_what_it_does(capsys):
 
 
 def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
-    cli.main(["query", "units_by_vaccine", "--tables", awkward_dir, "--output", str(tmp_path / "units")])
-    assert tuples(spark.read.parquet(str(tmp_path / "units"))) == tuples(QUERIES["units_by_vaccine"](spark, awkward_dir))
+    output = str(tmp_path / "units")
+    cli.main(["query", "units_by_vaccine", "--tables", awkward_dir, "--output", output])
+    assert tuples(spark.read.parquet(output)) == tuples(QUERIES["units_by_vaccine"](spark, awkward_dir))
 
 
 def test_messages_reach_the_dashboard(broker, capsys):

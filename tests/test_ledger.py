@@ -50,7 +50,8 @@ def test_a_draw_is_skipped_only_at_exactly_zero(spark):
 
 def test_balances_carry_over_from_one_arrow_batch_to_the_next(spark):
     random = Random(1)
-    movements = [row for key in range(40) for row in history(key, random.choices([10, -5, -5], k=random.randint(1, 20)))]
+    changes = [random.choices([10, -5, -5], k=random.randint(1, 20)) for _ in range(40)]
+    movements = [row for warehouse, own in enumerate(changes) for row in history(warehouse, own)]
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     assert tuples(run_ledger(session.createDataFrame(movements, SCHEMA)), *BOOKED) == walked(movements)
 

@@ -65,11 +65,9 @@ def ridge_on(windows):
 def last_weeks(data_dir):
     """Each vaccine's last date and its last seven days of inputs."""
     days = frame(data_dir, stock_sql.DAILY_STOCK).sort_values("event_date")
-    return {
-        vaccine: (own.event_date.max(), [[d.demand, d.stock, d.stock / 15, d.order_count] for d in own[-7:].itertuples()])
-        for vaccine, own in days.groupby("vaccine_id")
-        if len(own) >= 7
-    }
+    days["inputs"] = [[day.demand, day.stock, day.stock / 15, day.order_count] for day in days.itertuples()]
+    weeks = {vaccine: own[-7:] for vaccine, own in days.groupby("vaccine_id") if len(own) >= 7}
+    return {vaccine: (week.event_date.max(), week.inputs.tolist()) for vaccine, week in weeks.items()}
 
 
 def test_principal_component_scores(spark, data_dir):
@@ -209,9 +207,11 @@ def test_lstm_gradient_matches_finite_differences():
 def test_autoencoder_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
     values, counts = random.uniform(size=(9, 3)), random.uniform(size=9)
-    model = Autoencoder.projecting("abc", MinMaxScale(np.zeros(3), np.ones(3)), values.mean(0), random.normal(size=(3, 2)))
+    unscaled = MinMaxScale(np.zeros(3), np.ones(3))
+    model = Autoencoder.projecting(["a", "b", "c"], unscaled, values.mean(0), random.normal(size=(3, 2)))
 
     def loss(layers):
-        return counts @ np.abs(np.tanh(values @ layers["w1"] + layers["b1"]) @ layers["w2"] + layers["b2"] - values).sum(1)
+        reconstruction = np.tanh(values @ layers["w1"] + layers["b1"]) @ layers["w2"] + layers["b2"]
+        return counts @ np.abs(reconstruction - values).sum(1)
 
     assert_gradient(loss, model.layers, model.gradient(model.layers, values, counts))

@@ -30,7 +30,12 @@ def test_no_needless_shuffle(spark, sample_dir, name, shuffles):
 
 @pytest.mark.parametrize(
     "name, tables, times",
-    [("violation_causes_daily", 1, 1), ("vehicle_trips", 1, 1), ("anomaly_cutoffs_approx", 2, 1), ("daily_stock", 2, 2)],
+    [
+        ("violation_causes_daily", 1, 1),
+        ("vehicle_trips", 1, 1),
+        ("anomaly_cutoffs_approx", 2, 1),
+        ("daily_stock", 2, 2),
+    ],
 )
 def test_each_table_is_read_once_and_each_time_parsed_once(spark, sample_dir, name, tables, times):
     plan = plan_of(QUERIES[name](spark, sample_dir))

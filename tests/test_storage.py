@@ -98,7 +98,10 @@ def test_identity_travels_in_kafka_headers_or_comes_from_the_place_in_the_log(sp
         """key BINARY, value BINARY, headers ARRAY<STRUCT<key: STRING, value: BINARY>>, partition INT, offset BIGINT,
            timestamp TIMESTAMP""",
     )
-    assert tuples(from_kafka_records(records)) == [(7, None, "{}", arrival, 2), (2**46 + 5, "12", "junk", arrival, None)]
+    assert tuples(from_kafka_records(records)) == [
+        (7, None, "{}", arrival, 2),
+        (2**46 + 5, "12", "junk", arrival, None),
+    ]
 
 
 def test_a_deployment_takes_connections_and_credentials_from_its_configuration(spark, monkeypatch):

@@ -7,10 +7,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from frostline.streaming import ledger, orders, serving, supply_chain, vehicles
-from frostline.streaming.catalog import JOBS
-from frostline.streaming.dashboard import Dashboard
+from frostline.jobs import fleet, order_totals, resends, serving, silences, supply_chain
+from frostline.jobs.catalog import JOBS
+from frostline.jobs.dashboard import Dashboard
+from frostline.jobs.stock import event_time_stock
 from frostline.streaming.flows import Flow
+from frostline.streaming.ledger import EventTimeLedger
 from frostline.streaming.ordered import Patience
 from tests.support import at, tuples
 
@@ -65,34 +67,34 @@ def test_a_batch_delivered_again_after_a_crash_changes_nothing(broker, name):
 def test_the_event_time_ledger_reorders_and_counts_what_is_late(broker):
     broker.order(0, 4)
     broker.delivery(1, 1, sent=3600)
-    assert tuples(caught_up(ledger.event_time_stock, broker.deployment)) == []
+    assert tuples(caught_up(event_time_stock, broker.deployment)) == []
 
     broker.delivery(599, 10, sent=-1)
     broker.delivery(600, 100, sent=-1)
     broker.delivery(700, 2)
     broker.order(700, 3)
-    assert tuples(caught_up(ledger.event_time_stock, broker.deployment), "seq", "stock") == [(1, 10), (2, 6)]
+    assert tuples(caught_up(event_time_stock, broker.deployment), "seq", "stock") == [(1, 10), (2, 6)]
 
-    journal = caught_up(ledger.event_time_stock, broker.deployment, final=True)
+    journal = caught_up(event_time_stock, broker.deployment, final=True)
     assert [stock for _, stock in tuples(journal, "seq", "stock")] == [10, 6, 8, 5, 6]
-    state = ledger.EventTimeLedger(broker.deployment, "event_time_stock")
+    state = EventTimeLedger(broker.deployment, "event_time_stock")
     assert (state.late_count(), tuples(state.late_movements(), "quantity")) == (1, [(100,)])
 
 
 def test_a_silence_is_recorded_before_the_vehicle_returns_and_closed_after(broker):
     broker.reading(0, "quiet")
     broker.reading(61, "other")
-    assert tuples(caught_up(vehicles.silent_vehicles, broker.deployment)) == [("quiet", at(0), None)]
+    assert tuples(caught_up(silences.silent_vehicles, broker.deployment)) == [("quiet", at(0), None)]
 
     broker.reading(90, "quiet")
     broker.reading(91, "other")
-    assert tuples(caught_up(vehicles.silent_vehicles, broker.deployment)) == [("quiet", at(0), at(90))]
+    assert tuples(caught_up(silences.silent_vehicles, broker.deployment)) == [("quiet", at(0), at(90))]
 
 
 def test_a_fast_clock_does_not_make_other_readings_late(broker):
     for second, vehicle, sent in [(0, "fast", 86_400), (1, "fast", 86_401), (2, "true", -598)]:
         broker.reading(second, vehicle, sent=sent)
-        windows = caught_up(vehicles.violation_windows, broker.deployment)
+        windows = caught_up(fleet.violation_windows, broker.deployment)
     assert tuples(windows, "vehicle_id", "window_start", "readings") == [
         ("fast", at(86_370), 2),
         ("fast", at(86_400), 2),
@@ -104,7 +106,7 @@ def test_a_fast_clock_does_not_make_other_readings_late(broker):
 def test_every_resend_keeps_the_window_open_across_restarts(broker):
     for second in (0, 600, 1200, 1801):
         broker.order(second, 5, sent=0)
-        kept = caught_up(orders.drop_resent_orders, broker.deployment, final=second == 1801)
+        kept = caught_up(resends.drop_resent_orders, broker.deployment, final=second == 1801)
     assert tuples(kept, "received_at") == [(at(0),), (at(1801),)]
 
 
@@ -135,9 +137,9 @@ def test_a_failing_flow_is_reported_and_stops_the_others(broker):
 def test_state_without_its_checkpoint_is_refused(broker, tmp_path):
     for second in (0, 1):
         broker.order(second, 5)
-        caught_up(orders.order_tiles, broker.deployment)
+        caught_up(order_totals.order_tiles, broker.deployment)
     with pytest.raises(StreamingQueryException, match="checkpoint"):
-        caught_up(orders.order_tiles, replace(broker.deployment, checkpoints=str(tmp_path / "elsewhere")))
+        caught_up(order_totals.order_tiles, replace(broker.deployment, checkpoints=str(tmp_path / "elsewhere")))
 
 
 def test_serving_tables_land_once_and_a_refresh_replaces_the_panels(broker):
@@ -148,7 +150,8 @@ def test_serving_tables_land_once_and_a_refresh_replaces_the_panels(broker):
     landed = tuples(caught_up(serving.serving_tables, deployment))
     assert landed == [("flagged_sensor_data", at(0).date(), 2, at(1), at(3), 1)]
     assert tuples(caught_up(serving.serving_tables, deployment)) == landed
-    assert tuples(deployment.spark.sql("SELECT vehicle_id FROM flagged_sensor_data WHERE violation_flag")) == [("early",)]
+    flagged = deployment.spark.sql("SELECT vehicle_id FROM flagged_sensor_data WHERE violation_flag")
+    assert tuples(flagged) == [("early",)]
 
     dashboard = Dashboard(deployment.store("dashboard"))
     for now, shown in [(at(8), ["early", "late"]), (at(9), ["late"])]:
