@@ -1,15 +1,16 @@
-"""The ``frostline`` command: run a query, run a streaming job, or refresh the dashboard."""
+"""The ``frostline`` command: run queries and streaming jobs, and look at what they have written."""
 
 import argparse
-from collections.abc import Sequence
-from datetime import UTC, datetime
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from frostline.jobs.catalog import JOBS
 from frostline.jobs.dashboard import PANELS, Dashboard
-from frostline.jobs.serving import serving_folder
+from frostline.jobs.serving import register_serving_views, serving_folder
 from frostline.operators.panels import for_display
 from frostline.plans.catalog import QUERIES
 from frostline.session import build_session
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[reporting], help="run a query over a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
     query.add_argument("--tables", required=True, help="folder with the input tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, such as as_of")
     query.set_defaults(command=_query)
 
     run = commands.add_parser("run", parents=[configured], help="run a streaming job")
@@ -51,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = commands.add_parser("dashboard", parents=[configured], help="refresh and show the dashboard")
     dashboard.add_argument("--as-of", type=_utc_wall_time, help="the moment to show, in ISO form; by default now")
     dashboard.set_defaults(command=_dashboard)
+
+    sql = commands.add_parser("sql", parents=[configured, reporting], help="run Spark SQL over the serving tables")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
     return parser
 
 
@@ -62,7 +68,9 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    _report(QUERIES[options.name](build_session(), options.tables), options.output)
+    query = QUERIES[options.name]
+    parameters = _parameters(query, options.set)
+    _report(query(build_session(), options.tables, **parameters), options.output)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,6 +94,23 @@ def _dashboard(options: argparse.Namespace) -> None:
         for_display(dashboard.panel(name)).show(truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    deployment = _deployment(options)
+    register_serving_views(deployment.spark, serving_folder(deployment))
+    _report(deployment.spark.sql(options.statement), options.output)
+
+
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as arguments for a query, each of the type of its default."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in optional}
+    texts = {name: text for name, _, text in (assignment.partition("=") for assignment in assignments)}
+    if unknown := texts.keys() - kinds.keys():
+        raise SystemExit(f"{query.__name__} takes {list(kinds)}, not {sorted(unknown)}")
+    readers = {datetime: _utc_wall_time, date: date.fromisoformat, int: int}
+    return {name: readers.get(kinds[name], str)(text) for name, text in texts.items()}
+
+
 def _deployment(options: argparse.Namespace) -> Deployment:
     return Deployment.from_toml(build_session(), options.config.read_text())
 

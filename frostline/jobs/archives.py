@@ -13,7 +13,7 @@ from frostline.streaming.flows import Job, table_flow
 def flagged_archive(deployment: Deployment) -> Job:
     """Keep a table of all archived readings with their ``violation_flag``."""
     readings = deployment.tables.read_stream("vehicle_readings")
-    return _appending(deployment, "flagged_archive", flag_violations(readings))
+    return _appending(deployment, "flagged_archive", flag_violations(readings, deployment.limits))
 
 
 def confirmed_archive(deployment: Deployment) -> Job:

@@ -91,7 +91,8 @@ def vehicle_states(deployment: Deployment) -> Job:
     store = deployment.store("vehicle_states")
     if store.version == 0:
         with store.commit() as draft:
-            draft.upsert(_VEHICLES, _newest(_as_states(flag_violations(deployment.tables.readings()), live=False)))
+            archived = flag_violations(deployment.tables.readings(), deployment.limits)
+            draft.upsert(_VEHICLES, _newest(_as_states(archived, live=False)))
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         arrived = materialize(_newest(batch))
@@ -102,25 +103,28 @@ def vehicle_states(deployment: Deployment) -> Job:
 
 
 def _flagged_stream(deployment: Deployment) -> DataFrame:
-    return flag_violations(deployment.stream("sensor_messages", "vehicle_id", *MEASURES, "timestamp"))
+    readings = deployment.stream("sensor_messages", "vehicle_id", *MEASURES, "timestamp")
+    return flag_violations(readings, deployment.limits)
 
 
 def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     readings = attributable(readings)
     # A vehicle's stored last reading has no arrival time, which puts it first.
     known = readings.unionByName(draft.store.current(_LAST_FLAGS, among=readings), allowMissingColumns=True)
-    counted = materialize(
+    is_change = F.expr("violation_flag <> coalesce(was_violating, false)")
+    newest = [F.max("ts").alias("ts"), F.max_by("violation_flag", "ts").alias("violation_flag")]
+    # One row per change, and one per vehicle, without a message id, for the newest of its other readings.
+    notable = materialize(
         Timeline.of(known, ["vehicle_id"], ["received_at", "message_id"])
         .previous_max(newest_ts=F.col("ts"))
         .where(F.expr("newest_ts IS NULL OR ts > newest_ts"))
         .previous(was_violating=F.col("violation_flag"))
         .rows.where("received_at IS NOT NULL")
-        .drop("received_at", "newest_ts")
+        .groupBy("vehicle_id", F.when(is_change, F.col("message_id")).alias("message_id"))
+        .agg(*newest)
     )
-    changes = counted.where("violation_flag <> coalesce(was_violating, false)")
-    draft.write(_ALERTS, changes.withColumn("status", status_of("violation_flag")))
-    last_flag = F.max_by("violation_flag", "ts").alias("violation_flag")
-    draft.upsert(_LAST_FLAGS, counted.groupBy("vehicle_id").agg(F.max("ts").alias("ts"), last_flag))
+    draft.write(_ALERTS, notable.where("message_id IS NOT NULL").withColumn("status", status_of("violation_flag")))
+    draft.upsert(_LAST_FLAGS, notable.groupBy("vehicle_id").agg(*newest))
 
 
 def _as_states(flagged: DataFrame, live: bool) -> DataFrame:

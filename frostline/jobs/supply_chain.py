@@ -101,7 +101,8 @@ def predict_additions(journal: DataFrame, model: Autoencoder, forecaster: Demand
 
 
 def _flagged_readings(deployment: Deployment) -> Flow:
-    return deployment.publishing("flagged_sensor_data", flag_violations(deployment.stream("sensor_messages")))
+    flagged = flag_violations(deployment.stream("sensor_messages"), deployment.limits)
+    return deployment.publishing("flagged_sensor_data", flagged)
 
 
 def _confirmed_orders(deployment: Deployment) -> Flow:

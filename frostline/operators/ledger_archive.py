@@ -23,7 +23,8 @@ class LedgerArchive:
     """The event-time ledger as a table partitioned by date.
 
     Each revision rewrites the dates from its earliest new movement on; earlier dates stay in the revisions
-    that wrote them. Old revisions remain readable, so a correction can be audited.
+    that wrote them, and the note ``owners`` says which revision holds the ledger from which date. Old revisions
+    remain readable, so a correction can be audited.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,6 +57,13 @@ class LedgerArchive:
             draft.notes["received_through"] = received_through.isoformat()
         return draft.version
 
+    def revision_before(self, time: datetime) -> int:
+        """The newest revision that holds only movements received before a time; 0, the empty ledger, if none."""
+        for revision in range(self.store.version, 0, -1):
+            if datetime.fromisoformat(self.store.notes(revision)["received_through"]) < time:
+                return revision
+        return 0
+
     def read(self, revision: int | None = None) -> DataFrame:
         """The ledger as of a revision, by default the newest."""
         owners = sorted(self.store.notes(revision).get("owners", {}).items())

@@ -109,6 +109,7 @@ def _possible_skips(blocks: Blocks, plain: DataFrame) -> DataFrame:
             }
         )
 
+    # ``plain`` has one row per block, so never more than about MAX_BLOCKS.
     may_run_empty = plain.where("plain_stock + fewest_skipped <= outflow")
     skipped = F.col("opening") - F.col("plain_stock")
     return (

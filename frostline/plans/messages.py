@@ -42,10 +42,10 @@ def factory_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.select("message_id", *FACTORY_UPDATE.columns.values(), "ts")
 
 
-def bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort all three topics into good and quarantined messages under ``output``, and return the quarantine."""
+def bad_records(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Sort all three topics into good and quarantined messages under ``keep_in``, and return the quarantine."""
     tables = Tables(spark, data_dir)
-    quarantine = Quarantine(spark, output or scratch_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, keep_in or scratch_folder(spark, "quarantine"))
 
     def sort_out(topic: str) -> None:
         quarantine.write(topic, screen(tables.read(topic), INCOMING_FORMATS[topic]))
@@ -54,11 +54,11 @@ def bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -
     return quarantine.bad_messages()
 
 
-def json_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archived readings as flagged JSON messages under ``output``, and read them as a consumer would."""
+def json_round_trip(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Write the archived readings as flagged JSON messages under ``keep_in``, and read them as a consumer would."""
     flagged = flag_violations(Tables(spark, data_dir).read("vehicle_readings"))
     messages = encode_json(flagged.withColumn("location", location_map()), FLAGGED_READING)
-    path = f"{output or scratch_folder(spark, 'messages')}/flagged_sensor_data"
+    path = f"{keep_in or scratch_folder(spark, 'messages')}/flagged_sensor_data"
     messages.write.parquet(path)
 
     received = spark.read.schema(messages.schema).parquet(path)

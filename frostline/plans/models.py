@@ -1,6 +1,6 @@
 """Queries that fit, train and apply the anomaly and demand models on the archives.
 
-Those that make a model write it to ``<output>/model_weights``, or to scratch space if no output is given, and
+Those that make a model write it to ``<keep_in>/model_weights``, or to scratch space if that is not given, and
 work with it as read back.
 """
 
@@ -35,10 +35,10 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _featured_orders(spark, data_dir).select("message_id", *ORDER_FEATURES)
 
 
-def order_features_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def order_features_scaled(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The features of all complete orders scaled to the range 0 to 1, and the quantity scaled back as a check."""
     orders = complete(order_features(spark, data_dir))
-    weights = _stored(spark, output, {"order_scaling": MinMaxScale.fit(orders, ORDER_FEATURES).tensors()})
+    weights = _stored(spark, keep_in, {"order_scaling": MinMaxScale.fit(orders, ORDER_FEATURES).tensors()})
     scale = MinMaxScale.from_tensors(load_tensors(weights, "order_scaling", MinMaxScale.shapes(len(ORDER_FEATURES))))
     restored = scale.restore_column(ORDER_FEATURES.index("quantity"), F.col("quantity"))
     return scale.scale_columns(orders, ORDER_FEATURES).withColumn("quantity_restored", F.rint(restored).cast("int"))
@@ -73,12 +73,12 @@ def order_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_autoencoder_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, keep_in: str | None = None, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train a delivery autoencoder on the orders before ``holdout``, and reconstruct and score the later ones."""
     orders, is_past = complete(_featured_orders(spark, data_dir)), F.col("ts") < moment(holdout)
     trained = train_delivery_model(orders.where(is_past))
-    model = load_delivery_model(_stored(spark, output, {DELIVERY_MODEL: trained.tensors()} if trained else {}))
+    model = load_delivery_model(_stored(spark, keep_in, {DELIVERY_MODEL: trained.tensors()} if trained else {}))
     return model.reconstruct(orders.where(~is_past & F.lit(trained is not None))).select(
         "message_id",
         *(F.col(f"{name}_scaled").alias(name) for name in ORDER_FEATURES),
@@ -99,13 +99,13 @@ def inventory_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_autoencoder_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, keep_in: str | None = None, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train a replacement for the stored inventory model on levels before ``holdout``, and score the later ones."""
     additions = materialize(_ledger(spark, data_dir).where(is_addition()).select("warehouse_id", "seq", "ts", "stock"))
     is_past = F.col("ts") < moment(holdout)
     trained = train_inventory_model(additions.where(is_past))
-    model = load_inventory_model(_stored(spark, output, {INVENTORY_MODEL: trained.tensors()} if trained else {}))
+    model = load_inventory_model(_stored(spark, keep_in, {INVENTORY_MODEL: trained.tensors()} if trained else {}))
     return model.reconstruct(additions.where(~is_past & F.lit(trained is not None))).select(
         *additions.columns,
         model.scale.restore_column(0, F.col("stock_out")).alias("reconstructed_stock"),
@@ -118,16 +118,16 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_windows(daily_stock(_ledger(spark, data_dir)))
 
 
-def predict_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_demand(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Fit a ridge regression on the daily windows and attach its forecast to every addition."""
-    forecasts = _forecast_additions(_stored_ledger(spark, data_dir), output)
+    forecasts = _forecast_additions(_stored_ledger(spark, data_dir), keep_in)
     return forecasts.select("warehouse_id", "seq", "ts", "stock", "predicted_demand")
 
 
-def inventory_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def inventory_predictions(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Every addition with both the score of ``inventory_anomaly`` and the forecast of ``predict_demand``."""
     ledger = _stored_ledger(spark, data_dir)
-    scored = _usual_levels(ledger.where(is_addition())).score(_forecast_additions(ledger, output))
+    scored = _usual_levels(ledger.where(is_addition())).score(_forecast_additions(ledger, keep_in))
     return scored.select("warehouse_id", "vaccine_id", "seq", "ts", "stock", "anomaly_score", "predicted_demand")
 
 
@@ -151,13 +151,13 @@ def demand_forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_lstm_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, holdout: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, keep_in: str | None = None, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train one LSTM on all vaccines' days before ``holdout``, and forecast the later ones beside a naive rule."""
     windows, is_past = materialize(demand_features(spark, data_dir)), F.col("event_date") < holdout.date()
     can_train = not windows.where(is_past).isEmpty()
     trained = DemandForecaster.untrained().trained_on(demand_examples(windows.where(is_past)))
-    model = DemandForecaster.load(_stored(spark, output, {DEMAND_MODEL: trained.tensors()} if can_train else {}))
+    model = DemandForecaster.load(_stored(spark, keep_in, {DEMAND_MODEL: trained.tensors()} if can_train else {}))
     return windows.where(~is_past & F.lit(can_train)).select(
         "vaccine_id",
         "event_date",
@@ -186,17 +186,17 @@ def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_ledger(spark, data_dir).drop("message_id", "slot", "applied"))
 
 
-def _stored(spark: SparkSession, output: str | None, models: Mapping[str, Tensors]) -> DataFrame:
-    return save_weights(spark, f"{output or scratch_folder(spark, 'model')}/model_weights", models)
+def _stored(spark: SparkSession, keep_in: str | None, models: Mapping[str, Tensors]) -> DataFrame:
+    return save_weights(spark, f"{keep_in or scratch_folder(spark, 'model')}/model_weights", models)
 
 
 def _usual_levels(additions: DataFrame) -> UsualLevels:
     return UsualLevels.fit(additions, f"{scratch_folder(additions.sparkSession, 'model')}/levels")
 
 
-def _forecast_additions(ledger: DataFrame, output: str | None) -> DataFrame:
+def _forecast_additions(ledger: DataFrame, keep_in: str | None) -> DataFrame:
     windows = demand_windows(materialize(daily_stock(ledger)))
     fitted = {demand.REGRESSION_MODEL: demand.fit_regression(windows).tensors()}
-    model = demand.load_regression(_stored(ledger.sparkSession, output, fitted))
+    model = demand.load_regression(_stored(ledger.sparkSession, keep_in, fitted))
     additions = with_vaccine(ledger.where(is_addition())).withColumn("event_date", date_of("ts"))
     return demand.forecast_additions(additions, windows, ["vaccine_id", "event_date"], model)

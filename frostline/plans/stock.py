@@ -92,14 +92,14 @@ def restock_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_ledger_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime = BACKFILL_START
+    spark: SparkSession, data_dir: str, keep_in: str | None = None, start: datetime = BACKFILL_START
 ) -> DataFrame:
     """Store the ledger as it was known at ``start``, bring in all later arrivals, and show what that changed."""
     movements = _movements(spark, data_dir)
-    archive = LedgerArchive(spark, output or scratch_folder(spark, "ledger"))
-    first = archive.extend(movements.where(F.col("received_at") < moment(start)))
+    archive = LedgerArchive(spark, keep_in or scratch_folder(spark, "ledger"))
+    archive.extend(movements.where(F.col("received_at") < moment(start)))
     archive.extend(movements)
-    return daily_revisions(archive.read(), archive.read(first))
+    return daily_revisions(archive.read(), archive.read(archive.revision_before(start)))
 
 
 def stock_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.functions.limits import COLD_CHAIN, Limits
 from frostline.sources.codec import decode_json, encode_json
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
 from frostline.sources.store import Store
@@ -30,6 +31,8 @@ class Deployment:
         topics: By the names of ``INCOMING_FORMATS`` and ``PUBLISHED_FORMATS``, with their connection options.
         checkpoints: The folder for Spark's streaming checkpoints.
         results: The folder for the jobs' state and result tables. It belongs with the checkpoints.
+        patience: How long the flows that depend on order wait for stragglers.
+        limits: The cold-chain limits by which readings are flagged.
     """
 
     tables: Tables
@@ -37,6 +40,7 @@ class Deployment:
     checkpoints: str
     results: str
     patience: Patience = Patience()
+    limits: Limits = COLD_CHAIN
 
     @classmethod
     def from_toml(cls, spark: SparkSession, text: str) -> "Deployment":
@@ -51,6 +55,7 @@ class Deployment:
             config["checkpoints"],
             config["results"],
             Patience(**{name: timedelta(seconds=value) for name, value in config.get("patience", {}).items()}),
+            Limits(**config.get("limits", {})),
         )
 
     @property
@@ -77,9 +82,11 @@ class Deployment:
         return Flow(topic, rows.select(*columns).writeStream.foreachBatch(self.publisher(topic, topic)))
 
     def store(self, name: str) -> Store:
+        """A store among the results."""
         return Store(self.spark, f"{self.results}/{name}")
 
     def job(self, name: str, flows: Sequence[Flow], result: Callable[[], DataFrame]) -> Job:
+        """A job with its own folder among the checkpoints."""
         return Job(f"{self.checkpoints}/{name}", flows, result)
 
 

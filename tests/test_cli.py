@@ -25,6 +25,13 @@ def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     assert tuples(spark.read.parquet(output)) == tuples(QUERIES["units_by_vaccine"](spark, awkward_dir))
 
 
+def test_a_query_takes_parameters(spark, awkward_dir, capsys):
+    cli.main(["query", "ongoing_orders", "--tables", awkward_dir, "--set", "as_of=2030-01-01"])
+    assert "|  0|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="as_of"):
+        cli.main(["query", "ongoing_orders", "--tables", awkward_dir, "--set", "now=2030-01-01"])
+
+
 def test_messages_reach_the_dashboard(broker, capsys):
     broker.reading(0, "van-7", temperature=11)
     broker.delivery(0, 4321)
@@ -34,7 +41,8 @@ def test_messages_reach_the_dashboard(broker, capsys):
     cli.main(["run", "serving_tables", "--once", *config])
     cli.main(["dashboard", "--as-of", "2024-03-12T09:00:05+01:00", *config])
     cli.main(["result", "all_streams", *config])
+    cli.main(["sql", "SELECT 'lowest', min(quantity) FROM inventory_updates", *config])
 
     shown = capsys.readouterr().out.replace(" ", "")
-    for line in ["|van-7|11.0|NULL|NULL|WARNING|", "|1|4321|", "|1|21|", "|inventory_draws|1|1|0|"]:
+    for line in ["|van-7|11.0|NULL|NULL|WARNING|", "|1|4321|", "|1|21|", "|inventory_draws|1|1|0|", "|lowest|4300|"]:
         assert line in shown

@@ -101,6 +101,7 @@ def test_a_backfill_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp
 
     assert tuples(archive.read(), *BOOKED) == walked([*known, late])
     assert tuples(archive.read(first), *BOOKED) == walked(known)
+    assert [archive.revision_before(at(day * DAY)) for day in (3, 9, 10)] == [0, first, second]
     assert len(list(Path(tmp_path).rglob(f"event_date={date(2024, 3, 12)}"))) == 1
 
     files = set(Path(tmp_path).rglob("*"))

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from frostline.functions.limits import Limits
 from frostline.sources.storage import materialize, scratch_folder, scratch_scope
 from frostline.sources.store import KeyedTable, Store, Table
 from frostline.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
@@ -30,6 +31,9 @@ confirmed_orders = { folder = "/data/confirmed", format = "json" }
 
 [patience]
 disorder = 5
+
+[limits]
+min_temperature = -25
 """
 
 
@@ -118,6 +122,7 @@ def test_a_deployment_takes_connections_and_credentials_from_its_configuration(s
     }
     assert deployment.topics["confirmed_orders"] == FolderTopic("/data/confirmed", "json")
     assert deployment.patience.disorder == timedelta(seconds=5)
+    assert deployment.limits == Limits(min_temperature=-25)
     assert "made-up" not in repr(deployment)
 
 
