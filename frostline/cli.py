@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -78,7 +80,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.once or options.final:
         job.catch_up(final=options.final)
     else:
-        job.run(options.interval)
+        job.run(options.interval, _stop_on_signals())
 
 
 def _result(options: argparse.Namespace) -> None:
@@ -111,6 +113,14 @@ def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) ->
     return {name: readers.get(kinds[name], str)(text) for name, text in texts.items()}
 
 
+def _stop_on_signals() -> Event:
+    """An event set by Ctrl-C and by termination. PySpark's own handler would break the call that it interrupts."""
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def _deployment(options: argparse.Namespace) -> Deployment:
     return Deployment.from_toml(build_session(), options.config.read_text())
 
@@ -119,7 +129,7 @@ def _report(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(truncate=40)
 
 
 def _utc_wall_time(text: str) -> datetime:

@@ -9,6 +9,7 @@ from frostline.functions.times import date_of, moment
 from frostline.operators.ledger import BOOKING_SCHEMA, closing_balances, run_ledger
 from frostline.operators.movements import bookable
 from frostline.operators.unions import union_all
+from frostline.sources.storage import scratch_scope
 from frostline.sources.store import Store, Table
 
 _LEDGER = Table(
@@ -17,10 +18,11 @@ _LEDGER = Table(
         {BOOKING_SCHEMA}, event_date DATE""",
     partition_by=("event_date",),
 )
+_DAYS = Table("days", "warehouse_id BIGINT, event_date DATE, event_count BIGINT, seq BIGINT, stock BIGINT")
 
 
 class LedgerArchive:
-    """The event-time ledger as a table partitioned by date.
+    """The event-time ledger as a table partitioned by date, with a summary of each warehouse day beside it.
 
     Each revision rewrites the dates from its earliest new movement on; earlier dates stay in the revisions
     that wrote them, and the note ``owners`` says which revision holds the ledger from which date. Old revisions
@@ -37,21 +39,16 @@ class LedgerArchive:
         complete up to its greatest ``received_at``.
         """
         notes = self.store.notes()
-        new = bookable(movements)
         if notes:
-            new = new.where(F.col("received_at") > moment(datetime.fromisoformat(notes["received_through"])))
-        first_date, received_through = new.agg(date_of(F.min("ts")), F.max("received_at")).first()
+            movements = movements.where(F.col("received_at") > moment(self._received_through()))
+        first_date, received_through = bookable(movements).agg(date_of(F.min("ts")), F.max("received_at")).first()
         if first_date is None:
             return self.store.version
 
-        balances = None
-        if notes:
-            stored, affected = self.read(), F.col("event_date") >= first_date
-            new = new.unionByName(stored.where(affected), allowMissingColumns=True)
-            balances = closing_balances(stored.where(~affected))
-        ledger = run_ledger(new, balances=balances).withColumn("event_date", date_of("ts"))
-        with self.store.commit() as draft:
-            draft.write(_LEDGER, ledger.hint("rebalance", "event_date"))
+        with scratch_scope(), self.store.commit() as draft:
+            ledger = self._rebook(movements, first_date) if notes else run_ledger(movements)
+            draft.write(_LEDGER, ledger.withColumn("event_date", date_of("ts")).hint("rebalance", "event_date"))
+            draft.write(_DAYS, _sum_up_days(draft.read(_LEDGER)))
             still_valid = {day: owner for day, owner in notes.get("owners", {}).items() if day < str(first_date)}
             draft.notes["owners"] = {**still_valid, str(first_date): draft.version}
             draft.notes["received_through"] = received_through.isoformat()
@@ -59,32 +56,47 @@ class LedgerArchive:
 
     def revision_before(self, time: datetime) -> int:
         """The newest revision that holds only movements received before a time; 0, the empty ledger, if none."""
-        for revision in range(self.store.version, 0, -1):
-            if datetime.fromisoformat(self.store.notes(revision)["received_through"]) < time:
-                return revision
-        return 0
+        newest_first = range(self.store.version, 0, -1)
+        return next((revision for revision in newest_first if self._received_through(revision) < time), 0)
 
     def read(self, revision: int | None = None) -> DataFrame:
         """The ledger as of a revision, by default the newest."""
+        return self._assemble(_LEDGER, revision)
+
+    def days(self, revision: int | None = None) -> DataFrame:
+        """The ``event_count`` and the closing ``seq`` and ``stock`` of each warehouse day as of a revision."""
+        return self._assemble(_DAYS, revision)
+
+    def _rebook(self, new: DataFrame, first_date: date) -> DataFrame:
+        """The ledger from a date on, with new movements among the stored ones. No earlier movement is read."""
+        affected = F.col("event_date") >= first_date
+        movements = new.unionByName(self.read().where(affected), allowMissingColumns=True)
+        return run_ledger(movements, balances=closing_balances(self.days().where(~affected)))
+
+    def _received_through(self, revision: int | None = None) -> datetime:
+        return datetime.fromisoformat(self.store.notes(revision)["received_through"])
+
+    def _assemble(self, table: Table, revision: int | None) -> DataFrame:
         owners = sorted(self.store.notes(revision).get("owners", {}).items())
         ends = [date.fromisoformat(day) for day, _ in owners[1:]]
-        parts = [self.store.read(_LEDGER, owner) for _, owner in owners]
+        parts = [self.store.read(table, owner) for _, owner in owners]
         bounded = [part.where(F.col("event_date") < end) for part, end in zip(parts, ends)]
-        return union_all([*bounded, parts[-1]]) if parts else self.store.read(_LEDGER, 0)
+        return union_all([*bounded, parts[-1]]) if parts else self.store.read(table, 0)
 
 
-def daily_revisions(ledger: DataFrame, earlier_ledger: DataFrame) -> DataFrame:
-    """Each warehouse day of a ledger beside the same day in an earlier one: ``new``, ``unchanged`` or ``revised``."""
-
-    def days(rows: DataFrame, prefix: str) -> DataFrame:
-        return rows.groupBy("warehouse_id", "event_date").agg(
-            F.count("*").alias(f"{prefix}event_count"), F.max_by("stock", "seq").alias(f"{prefix}stock")
-        )
-
+def daily_revisions(days: DataFrame, earlier_days: DataFrame) -> DataFrame:
+    """Each warehouse day beside the same day in an earlier revision: ``new``, ``unchanged`` or ``revised``."""
+    key = ["warehouse_id", "event_date"]
+    old = earlier_days.selectExpr(*key, "event_count AS old_event_count", "stock AS old_stock")
     status = (
         F.when(F.isnull("old_event_count"), "new")
         .when(F.expr("event_count = old_event_count AND stock = old_stock"), "unchanged")
         .otherwise("revised")
     )
-    both = days(ledger, "").join(days(earlier_ledger, "old_"), ["warehouse_id", "event_date"], "left")
-    return both.withColumn("status", status)
+    return days.drop("seq").join(old, key, "left").withColumn("status", status)
+
+
+def _sum_up_days(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("warehouse_id", "event_date").agg(
+        F.count("*").alias("event_count"), F.max("seq").alias("seq"), F.max_by("stock", "seq").alias("stock")
+    )

@@ -99,7 +99,7 @@ def stock_ledger_backfill(
     archive = LedgerArchive(spark, keep_in or scratch_folder(spark, "ledger"))
     archive.extend(movements.where(F.col("received_at") < moment(start)))
     archive.extend(movements)
-    return daily_revisions(archive.read(), archive.read(archive.revision_before(start)))
+    return daily_revisions(archive.days(), archive.days(archive.revision_before(start)))
 
 
 def stock_late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

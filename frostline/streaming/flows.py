@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,16 +41,10 @@ class Job:
     flows: Sequence[Flow]
     result: Callable[[], DataFrame]
 
-    def run(self, interval: str = "0 seconds") -> None:
-        """Run all flows until one fails or the caller is interrupted."""
-        with self.running(interval) as queries:
-            await_all(queries)
-
-    @contextmanager
-    def running(self, interval: str = "0 seconds") -> Iterator[list[StreamingQuery]]:
-        """Keep all flows running in the background for the length of a block."""
+    def run(self, interval: str = "0 seconds", stop: Event | None = None) -> None:
+        """Run all flows until one fails or ``stop`` is set."""
         with self._started(self.flows, processingTime=interval) as queries:
-            yield queries
+            await_all(queries, stop)
 
     def catch_up(self, final: bool = False) -> None:
         """Process what has arrived and stop. With ``final``, no more is expected, so nothing is held back."""
@@ -71,12 +66,12 @@ class Job:
             yield queries
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, and raise as soon as any has failed.
+def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until all queries have ended or ``stop`` is set, and raise as soon as any has failed.
 
     ``awaitAnyTermination`` would also react to queries of the session that belong to someone else.
     """
-    while queries:
+    while queries and not (stop and stop.is_set()):
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 

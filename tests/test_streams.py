@@ -1,8 +1,10 @@
 """What the streaming jobs do between their first message and their last: waiting, crashing, failing, resuming."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -111,15 +113,21 @@ def test_every_resend_keeps_the_window_open_across_restarts(broker):
 
 
 def test_a_running_job_publishes_without_being_stopped(broker):
-    job = supply_chain.inventory_updates(broker.deployment)
-    with job.running("200 milliseconds"):
-        for second in (0, 1):
-            broker.delivery(second, 10)
-            broker.order(second, 3)
-        deadline = time.monotonic() + 120
-        while job.result().count() < 2 and time.monotonic() < deadline:
-            time.sleep(0.5)
-        assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7)]
+    job, stop = supply_chain.inventory_updates(broker.deployment), Event()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, "200 milliseconds", stop)
+        try:
+            for second in (0, 1):
+                broker.delivery(second, 10)
+                broker.order(second, 3)
+            deadline = time.monotonic() + 120
+            while job.result().count() < 2 and time.monotonic() < deadline:
+                time.sleep(0.5)
+            assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7)]
+        finally:
+            stop.set()
+        running.result()
+    assert published_stock(broker.deployment, final=True) == {1: 10, 2: 7, 3: 17, 4: 14}
 
 
 def test_a_failing_flow_is_reported_and_stops_the_others(broker):
