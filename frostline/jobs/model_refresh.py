@@ -14,8 +14,9 @@ from frostline.models.registry import ModelRegistry
 from frostline.models.retraining import Retraining
 from frostline.operators.movements import ORDER_SLOT
 from frostline.sources.store import Draft
+from frostline.sources.topics import BatchId
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Flow, Job
+from frostline.streaming.flows import Flow, Job, batch_flow, output_id
 from frostline.streaming.ledger import StreamingLedger, Subscriber
 
 _VERSION_FIELD = {"model_version": "INT"}
@@ -54,12 +55,12 @@ def _retraining_flow(retraining: Retraining, ledger: StreamingLedger) -> Flow:
 def _scored_orders(deployment: Deployment, registry: ModelRegistry) -> Flow:
     publish = deployment.publisher("confirmed_orders", "refreshed_orders", **_VERSION_FIELD)
 
-    def score(orders: DataFrame, batch_id: int) -> None:
+    def score(orders: DataFrame, batch_id: BatchId) -> None:
         version, models = registry.newest()
         scored = confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL])
         publish(scored.withColumn("model_version", F.lit(version)), batch_id)
 
-    return Flow("refreshed_orders", deployment.stream("order_messages").writeStream.foreachBatch(score))
+    return batch_flow("refreshed_orders", deployment.stream("order_messages"), score)
 
 
 def _scored_additions(deployment: Deployment, registry: ModelRegistry) -> Subscriber:
@@ -68,7 +69,7 @@ def _scored_additions(deployment: Deployment, registry: ModelRegistry) -> Subscr
     def score(booked: DataFrame, draft: Draft) -> None:
         version, models = registry.newest()
         scored = predict_additions(booked, models[INVENTORY_MODEL], models[DEMAND_MODEL])
-        publish(scored.withColumn("model_version", F.lit(version)), draft.version)
+        publish(scored.withColumn("model_version", F.lit(version)), output_id(draft))
 
     return score
 

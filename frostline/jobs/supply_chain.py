@@ -18,7 +18,7 @@ from frostline.operators.orders import confirm, with_features
 from frostline.operators.sensors import flag_violations
 from frostline.operators.unions import union_all
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Flow, Job
+from frostline.streaming.flows import Flow, Job, output_id
 from frostline.streaming.ledger import StreamingLedger, Subscriber
 
 # Each publishing flow with the topic it comes from, the topic it writes to, and which rows there are its own.
@@ -117,16 +117,16 @@ def _stock(deployment: Deployment, job: str, *outputs: Subscriber) -> Flow:
 
 def _draws(deployment: Deployment) -> Subscriber:
     publish = deployment.publisher("inventory_updates", "inventory_draws")
-    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_draw())), draft.version)
+    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_draw())), output_id(draft))
 
 
 def _additions(deployment: Deployment) -> Subscriber:
     publish = deployment.publisher("inventory_updates", "inventory_additions")
-    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_addition())), draft.version)
+    return lambda booked, draft: publish(as_inventory_updates(booked.where(is_addition())), output_id(draft))
 
 
 def _predictions(deployment: Deployment) -> Subscriber:
     weights = deployment.tables.model_weights()
     model, forecaster = load_inventory_model(weights), DemandForecaster.load(weights)
     publish = deployment.publisher("inventory_predictions", "inventory_predictions")
-    return lambda booked, draft: publish(predict_additions(booked, model, forecaster), draft.version)
+    return lambda booked, draft: publish(predict_additions(booked, model, forecaster), output_id(draft))

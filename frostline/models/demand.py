@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.models.forecaster import DemandForecaster
@@ -41,10 +41,31 @@ def forecast_additions(additions: DataFrame, windows: DataFrame, on: Sequence[st
 
 
 def forecast_ahead(latest: DataFrame, forecaster: DemandForecaster, days: int = 7) -> DataFrame:
-    """One row per window of ``latest_windows`` and ``horizon`` from 1 to ``days``."""
+    """One row per window of ``latest_windows`` and ``horizon`` from 1 to ``days``, with the last known ``stock``."""
     forecasts = F.posexplode(forecaster.next_days(days)).alias("index", "predicted_demand")
-    return latest.select("vaccine_id", "event_date", forecasts).selectExpr(
-        "vaccine_id", "index + 1 AS horizon", "date_add(event_date, index + 1) AS forecast_date", "predicted_demand"
+    return latest.select("vaccine_id", "event_date", "inventory_1", forecasts).selectExpr(
+        "vaccine_id",
+        "inventory_1 AS stock",
+        "index + 1 AS horizon",
+        "date_add(event_date, index + 1) AS forecast_date",
+        "predicted_demand",
+    )
+
+
+def shortfalls(forecasts: DataFrame) -> DataFrame:
+    """Per vaccine of ``forecast_ahead``: when demand would outrun the stock without a restock, and by how much.
+
+    A negative forecast counts as no demand. ``runs_out_on`` is null if the stock lasts.
+    """
+    so_far = F.sum(F.greatest("predicted_demand", F.lit(0.0))).over(Window.partitionBy("vaccine_id").orderBy("horizon"))
+    return (
+        forecasts.withColumn("needed", so_far)
+        .groupBy("vaccine_id", "stock")
+        .agg(
+            F.max("needed").alias("expected_demand"),
+            F.min(F.when(F.col("needed") > F.col("stock"), F.col("forecast_date"))).alias("runs_out_on"),
+        )
+        .withColumn("shortfall", F.expr("greatest(expected_demand - stock, 0)"))
     )
 
 

@@ -117,3 +117,24 @@ def trace_batches(ledger: DataFrame) -> DataFrame:
         )
         .where("draw_seq IS NOT NULL AND units > 0")
     )
+
+
+def batch_whereabouts(slots: DataFrame, traced: DataFrame) -> DataFrame:
+    """Per factory, batch number and vaccine: the units supplied, how many went to how many hospitals, and the rest.
+
+    ``traced`` comes from ``trace_batches``. Batch counters restart, and deliveries that share a number cannot be
+    told apart by their label, so they are recalled together.
+    """
+    batch = ["factory_id", "batch_id", F.col("warehouse_id").alias("vaccine_id")]
+    supplied = bookable(slots).where("quantity > 0").select(*batch, "quantity")
+    delivered = traced.where("addition_seq IS NOT NULL").select(*batch, "hospital_id", "units")
+    return (
+        supplied.unionByName(delivered, allowMissingColumns=True)
+        .groupBy("factory_id", "batch_id", "vaccine_id")
+        .agg(
+            total("quantity").alias("supplied_units"),
+            total("units").alias("delivered_units"),
+            (total("quantity") - total("units")).alias("remaining_units"),
+            F.count_distinct("hospital_id").alias("hospitals"),
+        )
+    )

@@ -89,7 +89,7 @@ def delivery_autoencoder_training(
 
 def inventory_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock after each addition, scored by its distance from the warehouse's usual level."""
-    additions = materialize(_ledger(spark, data_dir).where(is_addition()).select("warehouse_id", "seq", "stock"))
+    additions = materialize(_additions(spark, data_dir).drop("ts"))
     return _usual_levels(additions).score(additions)
 
 
@@ -98,11 +98,18 @@ def inventory_anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.inventory_anomalies(inventory_anomaly(spark, data_dir))
 
 
+def inventory_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived addition with the score and the forecast that the stored models give a live one."""
+    weights = Tables(spark, data_dir).model_weights()
+    scored = load_inventory_model(weights).score(_additions(spark, data_dir), "anomaly_score")
+    return scored.withColumn("predicted_demand", DemandForecaster.load(weights).given_stock("stock"))
+
+
 def inventory_autoencoder_training(
     spark: SparkSession, data_dir: str, keep_in: str | None = None, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Train a replacement for the stored inventory model on levels before ``holdout``, and score the later ones."""
-    additions = materialize(_ledger(spark, data_dir).where(is_addition()).select("warehouse_id", "seq", "ts", "stock"))
+    additions = materialize(_additions(spark, data_dir))
     is_past = F.col("ts") < moment(holdout)
     trained = train_inventory_model(additions.where(is_past))
     model = load_inventory_model(_stored(spark, keep_in, {INVENTORY_MODEL: trained.tensors()} if trained else {}))
@@ -146,8 +153,12 @@ def predicted_demand_by_vaccine(spark: SparkSession, data_dir: str, as_of: datet
 
 def demand_forecast_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vaccine's demand seven days ahead, by feeding the stored model its own forecasts."""
-    forecaster = DemandForecaster.load(Tables(spark, data_dir).model_weights())
-    return demand.forecast_ahead(latest_windows(daily_stock(_ledger(spark, data_dir))), forecaster)
+    return _week_ahead(spark, data_dir).drop("stock")
+
+
+def stockout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the coming week's forecast demand would empty each warehouse, and the units that factories must make up."""
+    return demand.shortfalls(_week_ahead(spark, data_dir))
 
 
 def demand_lstm_training(
@@ -182,10 +193,19 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ledger(archived_movements(Tables(spark, data_dir)))
 
 
+def _additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ledger(spark, data_dir).where(is_addition()).select("warehouse_id", "seq", "ts", "stock")
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_ledger(spark, data_dir).drop("message_id", "slot", "applied"))
 
 
+def _week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecaster = DemandForecaster.load(Tables(spark, data_dir).model_weights())
+    return demand.forecast_ahead(latest_windows(daily_stock(_ledger(spark, data_dir))), forecaster)
+
+
 def _stored(spark: SparkSession, keep_in: str | None, models: Mapping[str, Tensors]) -> DataFrame:
     return save_weights(spark, f"{keep_in or scratch_folder(spark, 'model')}/model_weights", models)
 

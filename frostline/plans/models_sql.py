@@ -57,6 +57,14 @@ FROM ledger WHERE kind = 0"""
 
 INVENTORY_ANOMALY_COUNT = f"SELECT count(*) AS n FROM ({INVENTORY_ANOMALY}) WHERE anomaly_score >= 0.5"
 
+INVENTORY_RESCORE = f"""
+WITH RECURSIVE {LEDGER},
+additions AS (SELECT * FROM ledger WHERE kind = 0),
+{autoencoder_of("scores", "inventory", "additions", ["stock"], 4)},
+{stock_forecasts_of("additions")}
+SELECT warehouse_id, seq, ts, stock, score AS anomaly_score, forecast AS predicted_demand
+FROM additions JOIN scores USING (stock) JOIN stock_forecasts ON id = stock"""
+
 DEMAND_FEATURES = f"""
 WITH RECURSIVE {DAILY}
 SELECT vaccine_id, event_date, demand, {_LAGGED_DAYS}

@@ -81,6 +81,11 @@ def batch_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.trace_batches(run_ledger(_movements(spark, data_dir), keep=supply.TRACE_COLUMNS))
 
 
+def batch_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What recalling each factory batch would take: the hospitals it reached and the units still in the warehouse."""
+    return supply.batch_whereabouts(_slots(spark, data_dir), batch_trace(spark, data_dir))
+
+
 def factory_batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jumps in the factories' batch counters that betray lost messages and restarts."""
     return supply.batch_counter_findings(_slots(spark, data_dir))

@@ -83,6 +83,18 @@ FROM (SELECT * FROM single_units WHERE kind = 1) d
     LEFT JOIN (SELECT * FROM single_units WHERE kind = 0) a USING (warehouse_id, unit_no)
 GROUP BY ALL"""
 
+BATCH_RECALL = f"""
+WITH {MOVEMENTS},
+supplied AS (
+    SELECT factory_id, batch_id, vaccine_id, sum(quantity)::BIGINT AS supplied_units
+    FROM movements WHERE kind = 0 AND quantity > 0 GROUP BY ALL)
+SELECT s.*, coalesce(sum(units), 0)::BIGINT AS delivered_units, supplied_units - delivered_units AS remaining_units,
+    count(DISTINCT hospital_id) AS hospitals
+FROM supplied s LEFT JOIN (SELECT * FROM ({BATCH_TRACE}) WHERE addition_seq IS NOT NULL) t
+    ON t.warehouse_id = s.vaccine_id AND t.factory_id IS NOT DISTINCT FROM s.factory_id
+        AND t.batch_id IS NOT DISTINCT FROM s.batch_id
+GROUP BY s.factory_id, s.batch_id, s.vaccine_id, s.supplied_units"""
+
 FACTORY_BATCH_GAPS = f"""
 WITH {MOVEMENTS},
 pairs AS (

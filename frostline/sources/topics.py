@@ -6,7 +6,7 @@ the messages that Frostline publishes for the two halves of one factory update,
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,16 @@ TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, slot INT"
 _OFFSET_BITS = 46
 
 
+class BatchId(NamedTuple):
+    """Names a micro-batch. ``stream`` is the id that Spark keeps in a checkpoint, so a new checkpoint has another."""
+
+    stream: str
+    number: int
+
+
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
 
@@ -31,7 +40,7 @@ class Topic(Protocol):
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before its first message is published."""
 
-    def publish(self, messages: DataFrame, flow: str, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, flow: str, batch_id: BatchId) -> None:
         """Append one micro-batch of a flow."""
 
 
@@ -39,7 +48,7 @@ class Topic(Protocol):
 class FolderTopic:
     """Files of messages anywhere below a folder.
 
-    A micro-batch is published as a subfolder named after its flow and number. It appears whole and only once,
+    A micro-batch is published as a subfolder named after its flow and id. It appears whole and only once,
     and unlike with Spark's file sink several flows can share the topic.
 
     Attributes:
@@ -60,14 +69,11 @@ class FolderTopic:
     def create(self, spark: SparkSession) -> None:
         SharedPath(spark, self.path).make_folder()
 
-    def publish(self, messages: DataFrame, flow: str, batch_id: int) -> None:
-        spark = messages.sparkSession
-        folder, next_folder = (f"{self.path}/{flow}-{number:010d}" for number in (batch_id, batch_id + 1))
+    def publish(self, messages: DataFrame, flow: str, batch_id: BatchId) -> None:
+        spark, folder = messages.sparkSession, f"{self.path}/{flow}-{batch_id.stream}-{batch_id.number:010d}"
         if not SharedPath(spark, folder).exists():
             with atomic_folder(spark, folder) as draft:
                 messages.write.save(draft, self.format)
-        elif SharedPath(spark, next_folder).exists():
-            raise RuntimeError(f"{self.path} is ahead of the checkpoint of flow {flow}; were they separated?")
 
 
 @dataclass(frozen=True)
@@ -101,7 +107,7 @@ class KafkaTopic:
     def create(self, spark: SparkSession) -> None:
         """Topics are created by whoever runs the brokers."""
 
-    def publish(self, messages: DataFrame, flow: str, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, flow: str, batch_id: BatchId) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
 
 

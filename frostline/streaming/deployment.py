@@ -15,8 +15,8 @@ from frostline.sources.codec import decode_json, encode_json
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
 from frostline.sources.store import Store
 from frostline.sources.tables import Tables
-from frostline.sources.topics import FolderTopic, KafkaTopic, Topic
-from frostline.streaming.flows import Flow, Job
+from frostline.sources.topics import BatchId, FolderTopic, KafkaTopic, Topic
+from frostline.streaming.flows import Flow, Job, batch_flow
 from frostline.streaming.ordered import Patience
 
 _FORMATS = {**INCOMING_FORMATS, **PUBLISHED_FORMATS}
@@ -70,8 +70,8 @@ class Deployment:
         """The messages published to a topic so far, as typed columns."""
         return decode_json(self.topics[topic].read(self.spark), PUBLISHED_FORMATS[topic].published_with(**more_fields))
 
-    def publisher(self, topic: str, flow: str, **more_fields: str) -> Callable[[DataFrame, int], None]:
-        """A function that appends the numbered batches of one flow to a topic as JSON."""
+    def publisher(self, topic: str, flow: str, **more_fields: str) -> Callable[[DataFrame, BatchId], None]:
+        """A function that appends the micro-batches of one flow to a topic as JSON."""
         output, message_format = self.topics[topic], PUBLISHED_FORMATS[topic].published_with(**more_fields)
         output.create(self.spark)
         return lambda rows, batch_id: output.publish(encode_json(rows, message_format), flow, batch_id)
@@ -79,7 +79,7 @@ class Deployment:
     def publishing(self, topic: str, rows: DataFrame) -> Flow:
         """The flow, named after the topic, that appends a stream's rows to it as JSON."""
         columns = ["message_id", *PUBLISHED_FORMATS[topic].columns.values()]
-        return Flow(topic, rows.select(*columns).writeStream.foreachBatch(self.publisher(topic, topic)))
+        return batch_flow(topic, rows.select(*columns), self.publisher(topic, topic))
 
     def store(self, name: str) -> Store:
         """A store among the results."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frostline.sources.storage import scratch_scope
 from frostline.sources.store import Draft, KeyedTable, Store
+from frostline.sources.topics import BatchId
 
 _POLL_SECONDS = 0.05
 
@@ -80,15 +81,24 @@ def table_flow(name: str, rows: DataFrame, path: str, partition_by: Sequence[str
     return Flow(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
 
 
+def batch_flow(name: str, rows: DataFrame, handle: Callable[[DataFrame, BatchId], None], mode: str = "append") -> Flow:
+    """Hand each micro-batch to a function. After a stop, the last one may come again under the same id."""
+
+    def identify(batch: DataFrame, number: int) -> None:
+        handle(batch, BatchId(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+    return Flow(name, rows.writeStream.outputMode(mode).foreachBatch(identify))
+
+
 def store_flow(
     name: str, rows: DataFrame, store: Store, step: Callable[[DataFrame, Draft], None], mode: str = "append"
 ) -> Flow:
     """Turn each micro-batch into one version of a store. A batch that comes again after a stop is passed over."""
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
-        committed = store.notes().get("batch_id", -1)
-        if batch_id < committed:
-            raise RuntimeError(f"{store.path} is ahead of the checkpoint of flow {name}; were they separated?")
+    def commit_once(batch: DataFrame, batch_id: BatchId) -> None:
+        committed = BatchId(*store.notes().get("batch_id", (batch_id.stream, -1)))
+        if batch_id.stream != committed.stream or batch_id.number - committed.number not in (0, 1):
+            raise RuntimeError(f"{store.path} does not match the checkpoint of flow {name}; were they separated?")
         if batch_id == committed:
             # Spark only commits the state of an aggregation if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -97,7 +107,12 @@ def store_flow(
             draft.notes["batch_id"] = batch_id
             step(batch, draft)
 
-    return Flow(name, rows.writeStream.outputMode(mode).foreachBatch(commit_once))
+    return batch_flow(name, rows, commit_once, mode)
+
+
+def output_id(draft: Draft) -> BatchId:
+    """The id under which to publish what goes with one version of a ``store_flow``."""
+    return BatchId(*draft.notes["batch_id"])._replace(number=draft.version)
 
 
 def upsert_flow(name: str, aggregates: DataFrame, store: Store, table: KeyedTable) -> Flow:

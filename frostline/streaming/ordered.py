@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.times import moment
-from frostline.sources.storage import cached
+from frostline.sources.storage import cached, scratch_scope
 from frostline.sources.store import Draft, Store, Table
 from frostline.streaming.flows import Flow, store_flow
 
@@ -84,7 +84,7 @@ class OrderedStream:
 
     def _finish(self) -> None:
         if self.store.notes().get("waiting"):
-            with self.store.commit() as draft:
+            with scratch_scope(), self.store.commit() as draft:
                 self._release(self._waiting_rows(), draft, final=True)
 
     def _release(self, rows: DataFrame, draft: Draft, final: bool) -> None:

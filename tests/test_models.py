@@ -90,6 +90,17 @@ def test_forecasts_for_the_week_ahead(spark, data_dir):
     assert tuples(models.demand_forecast_week(spark, data_dir)) == expected
 
 
+def test_forecast_stockouts(spark, data_dir):
+    forecasts, expected = tuples(models.demand_forecast_week(spark, data_dir)), []
+    for vaccine, (_, window) in last_weeks(data_dir).items():
+        stock, needed, runs_out_on = window[-1][1], 0, None
+        for _, _, day, demand in (row for row in forecasts if row[0] == vaccine):
+            needed += max(demand, 0)
+            runs_out_on = runs_out_on or (day if needed > stock else None)
+        expected.append((vaccine, stock, pytest.approx(needed), runs_out_on, pytest.approx(max(needed - stock, 0))))
+    assert tuples(models.stockout_forecast(spark, data_dir)) == expected
+
+
 def test_backtest(spark, data_dir):
     windows, stored, expected = frame(data_dir, models_sql.DEMAND_FEATURES), stored_forecaster(data_dir), []
     for start in (date(2024, 2, 19), date(2024, 2, 26), date(2024, 3, 4)):

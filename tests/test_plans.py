@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.plans.catalog import QUERIES
-from tests.support import plan_of, session_with
+from tests.support import arrow_table, at, plan_of, session_with, write_tables
 
 
 def operators(plan):
@@ -60,3 +62,24 @@ def test_tables_that_grow_are_not_broadcast_once_they_are_large(spark, sample_di
 @pytest.mark.parametrize("name", ["worst_vehicles_weekly", "top_hospitals_by_vaccine"])
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["confirm_orders", "confirm_orders_stream"])
+def test_a_busy_route_is_split_when_the_routes_are_too_large_to_broadcast(spark, tmp_path, name):
+    orders = [
+        {"message_id": number, "vaccine_id": 1, "hospital_id": number if number % 3 else 0, "received_at": at(0)}
+        for number in range(120_000)
+    ]
+    data_dir = write_tables(tmp_path, routes=[{"warehouse_id": 1, "hospital_id": 0, "travel_hours": 2}])
+    pq.write_table(arrow_table("hospital_orders", orders), tmp_path / "hospital_orders.parquet", row_group_size=5000)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.files.maxPartitionBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    busy = QUERIES[name](session_with(spark, settings), data_dir).withColumn("task", F.spark_partition_id()).toPandas()
+    rows_per_task = busy[busy.travel_hours == 2].task.value_counts()
+    assert rows_per_task.sum() == 40_000
+    assert rows_per_task.max() <= 10_000

@@ -9,7 +9,7 @@ import pytest
 from frostline.functions.limits import Limits
 from frostline.sources.storage import materialize, scratch_folder, scratch_scope
 from frostline.sources.store import KeyedTable, Store, Table
-from frostline.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from frostline.sources.topics import BatchId, FolderTopic, from_kafka_records, to_kafka_records
 from frostline.streaming.deployment import Deployment
 from tests.support import session_with, tuples
 
@@ -84,11 +84,11 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark, tmp_pa
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_folder_topic_takes_each_batch_of_each_flow_once(spark, tmp_path, file_format):
     topic = FolderTopic(str(tmp_path), file_format)
-    for number, (flow, batch_id) in enumerate([("a", 0), ("a", 0), ("b", 0), ("a", 1)]):
+    first, second, started_over = BatchId("old", 0), BatchId("old", 1), BatchId("new", 0)
+    batches = [("a", first), ("a", first), ("b", first), ("a", second), ("a", started_over)]
+    for number, (flow, batch_id) in enumerate(batches):
         topic.publish(spark.sql(f"SELECT {number}L AS message_id, '{{}}' AS payload"), flow, batch_id)
-    assert tuples(topic.read(spark), "message_id", "payload") == [(0, "{}"), (2, "{}"), (3, "{}")]
-    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
-        topic.publish(topic.read(spark), "a", 0)
+    assert tuples(topic.read(spark), "message_id", "payload") == [(0, "{}"), (2, "{}"), (3, "{}"), (4, "{}")]
 
 
 def test_identity_travels_in_kafka_headers_or_comes_from_the_place_in_the_log(spark):

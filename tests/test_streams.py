@@ -142,12 +142,13 @@ def test_a_failing_flow_is_reported_and_stops_the_others(broker):
     assert broker.deployment.spark.streams.active == []
 
 
-def test_state_without_its_checkpoint_is_refused(broker, tmp_path):
-    for second in (0, 1):
-        broker.order(second, 5)
-        caught_up(order_totals.order_tiles, broker.deployment)
-    with pytest.raises(StreamingQueryException, match="checkpoint"):
-        caught_up(order_totals.order_tiles, replace(broker.deployment, checkpoints=str(tmp_path / "elsewhere")))
+@pytest.mark.parametrize("lost", ["checkpoints", "results"])
+def test_state_and_checkpoint_are_refused_without_each_other(broker, tmp_path, lost):
+    broker.order(0, 5)
+    caught_up(order_totals.order_tiles, broker.deployment)
+    broker.order(1, 5)
+    with pytest.raises(StreamingQueryException, match="does not match the checkpoint"):
+        caught_up(order_totals.order_tiles, replace(broker.deployment, **{lost: str(tmp_path / "elsewhere")}))
 
 
 def test_serving_tables_land_once_and_a_refresh_replaces_the_panels(broker):
