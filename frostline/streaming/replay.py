@@ -18,6 +18,8 @@ from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
 from frostline.streaming.ordered import Patience
 
+_MIN_FILE_BYTES = 1 << 20
+
 
 class Replay:
     """Presents some tables as streams, with outputs and checkpoints in a new scratch folder.
@@ -33,8 +35,8 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
 
         batch_bytes = micro_batch_bytes(spark)
-        stored_bytes = sum(SharedPath(spark, tables.path(name)).size() for name in names)
-        self._slices = max(min_slices, math.ceil(stored_bytes / batch_bytes) if in_order else 1)
+        self._bytes = {name: SharedPath(spark, tables.path(name)).size() for name in names}
+        self._slices = max(min_slices, math.ceil(sum(self._bytes.values()) / batch_bytes) if in_order else 1)
         if self._slices > 1:
             self._inputs = {name: FolderTopic(f"{self._folder}/topics/{name}") for name in names}
             slicer = self._slicer()
@@ -76,9 +78,18 @@ class Replay:
         return Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="second", outputCol="slice")
 
     def _cut(self, name: str, slicer: Bucketizer) -> None:
-        rows = slicer.transform(self._with_second(name)).withColumn("slice", F.col("slice").cast("int")).drop("second")
-        rows.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self._folder}/slices/{name}")
-        self._inputs[name].create(self._tables.spark)
+        """Write each slice of a table as up to one file per core, so that every micro-batch uses the whole cluster."""
+        spark = self._tables.spark
+        files = min(spark.sparkContext.defaultParallelism, 1 + self._bytes[name] // (self._slices * _MIN_FILE_BYTES))
+        (
+            slicer.transform(self._with_second(name))
+            .withColumn("slice", F.col("slice").cast("int"))
+            .withColumn("file", F.col("slice") * files + F.pmod(F.hash(F.monotonically_increasing_id()), files))
+            .repartitionById(self._slices * files, "file")
+            .drop("second", "file")
+            .write.parquet(f"{self._folder}/slices/{name}", partitionBy="slice")
+        )
+        self._inputs[name].create(spark)
 
     def _deliver(self, number: int) -> None:
         for name, topic in self._inputs.items():
