@@ -28,6 +28,14 @@ def demand_examples(windows: DataFrame) -> DataFrame:
     return distinct_examples(windows, _EXAMPLE_COLUMNS)
 
 
+def train_demand_model(windows: DataFrame) -> "DemandForecaster | None":
+    """Train a new model on ``demand_windows``; ``None`` without any. Their mean is its ``recent`` window."""
+    mean_window = windows.selectExpr(*(f"avg({name})" for name in OLDEST_FIRST)).first()
+    if mean_window[0] is None:
+        return None
+    return DemandForecaster.untrained(np.reshape(list(mean_window), _WINDOW_SHAPE)).trained_on(demand_examples(windows))
+
+
 @dataclass(frozen=True)
 class DemandForecaster:
     """An LSTM with its scaling.
@@ -54,10 +62,10 @@ class DemandForecaster:
         return cls(layers, MinMaxScale.from_tensors(tensors), tensors["recent"], bool(tensors["relative"].item()))
 
     @classmethod
-    def untrained(cls) -> "DemandForecaster":
+    def untrained(cls, recent: np.ndarray) -> "DemandForecaster":
         """A relative model that starts out by forecasting about the window's mean demand."""
         unit_scale = MinMaxScale(np.zeros(len(DAY_INPUTS)), np.ones(len(DAY_INPUTS)))
-        return cls(lstm.initial_layers(len(DAY_INPUTS), UNITS, 1.0), unit_scale, np.zeros(_WINDOW_SHAPE), True)
+        return cls(lstm.initial_layers(len(DAY_INPUTS), UNITS, 1.0), unit_scale, recent, relative=True)
 
     def tensors(self) -> Tensors:
         return {**self.layers, **self.scale.tensors(), "recent": self.recent, "relative": np.array(self.relative)}
@@ -99,8 +107,8 @@ class DemandForecaster:
 
     def given_stock(self, stock: ColumnOrName) -> Column:
         """The forecast for the model's own recent window if its last day had closed at ``stock``."""
-        if self.relative:
-            raise ValueError("a relative demand model needs each vaccine's own window")
+        # A relative model's scaling changes nothing, so its recent window is still in units.
+        run = self._forecast if self.relative else self._run
 
         @F.arrow_udf("double")
         def forecast(stocks: pa.Array) -> pa.Array:
@@ -110,7 +118,7 @@ class DemandForecaster:
             last_day[:, replaced] = np.column_stack([levels, levels / STOCK_PER_DELIVERY_TIME])
             windows = np.tile(self.recent, (len(levels), 1, 1))
             windows[:, -1, replaced] = self.scale.scale(last_day)[:, replaced]
-            return pa.array(self._run(windows)[positions], from_pandas=True)
+            return pa.array(run(windows)[positions], from_pandas=True)
 
         return forecast(stock)
 

@@ -58,7 +58,7 @@ class Retraining:
     Attributes:
         tables: The stored models, the routes and the archives.
         every: The least time between two versions, on the clock of the data.
-        held_out: How many of the newest whole days judge the models and are not trained on.
+        held_out: How many of the newest whole days are kept out of training to test the models on.
         memory: How far back live data is read, so that retraining does not get slower as a job gets older.
     """
 

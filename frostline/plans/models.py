@@ -14,7 +14,7 @@ from frostline.functions.times import date_of, moment
 from frostline.models import demand
 from frostline.models.components import PrincipalComponents
 from frostline.models.delivery import DELIVERY_MODEL, delivery_examples, load_delivery_model, train_delivery_model
-from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster, demand_examples
+from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster, train_demand_model
 from frostline.models.inventory import INVENTORY_MODEL, UsualLevels, load_inventory_model, train_inventory_model
 from frostline.models.scaling import MinMaxScale
 from frostline.models.weights import Tensors, load_tensors, save_weights
@@ -166,10 +166,9 @@ def demand_lstm_training(
 ) -> DataFrame:
     """Train one LSTM on all vaccines' days before ``holdout``, and forecast the later ones beside a naive rule."""
     windows, is_past = materialize(demand_features(spark, data_dir)), F.col("event_date") < holdout.date()
-    can_train = not windows.where(is_past).isEmpty()
-    trained = DemandForecaster.untrained().trained_on(demand_examples(windows.where(is_past)))
-    model = DemandForecaster.load(_stored(spark, keep_in, {DEMAND_MODEL: trained.tensors()} if can_train else {}))
-    return windows.where(~is_past & F.lit(can_train)).select(
+    trained = train_demand_model(windows.where(is_past))
+    model = DemandForecaster.load(_stored(spark, keep_in, {DEMAND_MODEL: trained.tensors()} if trained else {}))
+    return windows.where(~is_past & F.lit(trained is not None)).select(
         "vaccine_id",
         "event_date",
         "demand",

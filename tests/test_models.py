@@ -9,6 +9,7 @@ import pytest
 
 from frostline.models import lstm
 from frostline.models.autoencoder import Autoencoder
+from frostline.models.forecaster import DemandForecaster
 from frostline.models.inventory import load_inventory_model
 from frostline.models.retraining import Trial
 from frostline.models.scaling import MinMaxScale
@@ -172,8 +173,8 @@ def test_a_trained_inventory_model_copies_usual_levels_and_flags_extreme_ones(sp
     assert all(score >= 0.5 for (score,) in tuples(model.score(extreme, "score"), "score"))
 
 
-def test_a_trained_lstm_beats_the_previous_day(spark, large_sample_dir):
-    forecasts = models.demand_lstm_training(spark, large_sample_dir).toArrow()
+def test_a_trained_lstm_beats_the_previous_day_and_can_serve_the_live_job(spark, large_sample_dir, tmp_path):
+    forecasts = models.demand_lstm_training(spark, large_sample_dir, str(tmp_path)).toArrow()
     held_out = f"""SELECT vaccine_id, event_date, demand, demand_1 AS baseline
                    FROM ({models_sql.DEMAND_FEATURES}) WHERE event_date >= '2024-03-04'"""
     assert_same_rows(forecasts.drop_columns("predicted_demand"), run_sql(large_sample_dir, held_out))
@@ -181,6 +182,10 @@ def test_a_trained_lstm_beats_the_previous_day(spark, large_sample_dir):
     assert np.isfinite(rows.predicted_demand).all()
     assert (rows.predicted_demand - rows.demand).abs().mean() < 0.9 * (rows.baseline - rows.demand).abs().mean()
 
+    model = DemandForecaster.load(read_weights(spark, str(tmp_path / "model_weights")))
+    live = spark.range(500, 501).select(model.given_stock("id"))
+    assert tuples(live) == [(pytest.approx(rows.demand.mean(), rel=0.5),)]
+
 
 def test_refreshed_models_take_over_and_every_message_is_scored_once(spark, sample_dir):
     scores = streams.model_refresh_stream(spark, sample_dir).toArrow()
