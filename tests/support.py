@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import math
 from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
@@ -42,6 +43,15 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def copy_in_parts(data_dir: str, folder: Path, parts: int) -> str:
+    """Copy a folder of input tables, making each a directory of several files."""
+    for name in SCHEMAS:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        rows = math.ceil(table.num_rows / parts)
+        pq.write_to_dataset(table, folder / f"{name}.parquet", max_rows_per_file=rows, row_group_size=rows)
+    return str(folder)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ import pytest
 from frostline.plans import jobs, streams
 from frostline.plans.catalog import QUERIES
 from frostline.session import HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE
-from tests.support import assert_same_rows, run_sql, session_with
+from tests.support import assert_same_rows, copy_in_parts, run_sql, session_with
 
 
 def statement_of(name):
@@ -31,6 +31,8 @@ ORDER_DEPENDENT = [
     "inventory_updates_job",
     "violation_alerts_stream",
 ]
+# Less than the awkward sensor topic or order topic takes, so that every job needs several micro-batches.
+BATCH_BYTES = 18_000
 CONDITIONS = {
     "sample": STATED,
     "awkward": STATED,
@@ -41,8 +43,10 @@ CONDITIONS = {
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {**dict.fromkeys(CONDITIONS, awkward_dir), "sample": sample_dir, "empty": empty_dir}
+def folders(sample_dir, awkward_dir, empty_dir, tmp_path_factory):
+    """Jobs that do not care about order take a table file by file, so it needs several to give several batches."""
+    in_parts = copy_in_parts(awkward_dir, tmp_path_factory.mktemp("parts"), 3)
+    return {**dict.fromkeys(CONDITIONS, awkward_dir), "sample": sample_dir, "empty": empty_dir, "restarts": in_parts}
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +54,7 @@ def results(request, spark, folders):
     """Runs the selected cases a few at a time, since a small query mostly waits for one core to plan it."""
     settings = {
         "hot_keys": {HOT_KEY_ROWS.key: 40},
-        "restarts": {REPLAY_BYTES_PER_CORE.key: 20_000 // spark.sparkContext.defaultParallelism},
+        "restarts": {REPLAY_BYTES_PER_CORE.key: BATCH_BYTES // spark.sparkContext.defaultParallelism},
     }
 
     def run(condition, name):

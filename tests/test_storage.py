@@ -1,5 +1,6 @@
 """Stores, scratch space, topics and their configuration."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -71,6 +72,16 @@ def test_upserts_survive_rewrites_and_treat_null_as_a_key(spark, tmp_path):
         assert sorted(tuples(store.current(table)), key=str) == sorted(expected.items(), key=str)
 
 
+def test_a_keyed_table_needs_no_version_before_its_last_rewrite(spark, tmp_path):
+    table = KeyedTable("numbers", NUMBERS.schema, ("id",), rewrite_every=2)
+    for number in range(5):
+        with Store(spark, str(tmp_path)).commit() as draft:
+            draft.upsert(table, spark.range(number, number + 1))
+        for expired in sorted(tmp_path.glob("v*"))[: -table.rewrite_every]:
+            shutil.rmtree(expired)
+    assert tuples(Store(spark, str(tmp_path)).current(table)) == [(number,) for number in range(5)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark, tmp_path):
     session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
