@@ -20,6 +20,7 @@ from frostline.streaming.deployment import Deployment
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one on the command line."""
     options = _parser().parse_args(arguments)
     options.command(options)
 

@@ -62,16 +62,8 @@ def violation_windows(deployment: Deployment) -> Job:
         .withColumn("window_start", add_seconds(to_wall_time("window.start"), F.col("clock_lead")))
         .drop("window")
     )
-
-    def windows() -> DataFrame:
-        return store.current(_WINDOW_PARTS).groupBy("vehicle_id", "window_start").agg(
-            F.sum("readings").alias("readings"),
-            F.sum("violations").alias("violations"),
-            F.min("min_temperature").alias("min_temperature"),
-            F.max("max_temperature").alias("max_temperature"),
-        )
-
-    return deployment.job("violation_windows", [upsert_flow("windows", parts, store, _WINDOW_PARTS)], windows)
+    flow = upsert_flow("windows", parts, store, _WINDOW_PARTS)
+    return deployment.job("violation_windows", [flow], lambda: _whole_windows(store.current(_WINDOW_PARTS)))
 
 
 def violation_alerts(deployment: Deployment) -> Job:
@@ -107,6 +99,15 @@ def _flagged_stream(deployment: Deployment) -> DataFrame:
     return flag_violations(readings, deployment.limits)
 
 
+def _whole_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("vehicle_id", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("violations").alias("violations"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+    )
+
+
 def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     readings = attributable(readings)
     # A vehicle's stored last reading has no arrival time, which puts it first.

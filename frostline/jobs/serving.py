@@ -13,6 +13,7 @@ from frostline.streaming.flows import Job, table_flow
 
 
 def serving_folder(deployment: Deployment) -> str:
+    """Where a deployment's serving tables lie."""
     return f"{deployment.results}/serving"
 
 

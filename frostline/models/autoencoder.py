@@ -41,6 +41,7 @@ class Autoencoder:
         return cls(tuple(inputs), scale, layers)
 
     def tensors(self) -> Tensors:
+        """The matrices to store; ``load`` reads them back."""
         return {**self.layers, **self.scale.tensors()}
 
     def trained_on(self, examples: DataFrame, schedule: Schedule = SCHEDULE) -> "Autoencoder":

@@ -13,6 +13,7 @@ MAX_UNITS = 3
 
 
 def load_delivery_model(weights: DataFrame) -> Autoencoder:
+    """The delivery model of a ``model_weights`` table."""
     return Autoencoder.load(weights, DELIVERY_MODEL, ORDER_FEATURES, MAX_UNITS)
 
 

@@ -22,6 +22,7 @@ def fit_regression(windows: DataFrame) -> Ridge:
 
 
 def load_regression(weights: DataFrame) -> Ridge:
+    """A stored result of ``fit_regression``."""
     return Ridge.load(weights, REGRESSION_MODEL, WINDOW_INPUTS)
 
 

@@ -55,6 +55,7 @@ class DemandForecaster:
 
     @classmethod
     def load(cls, weights: DataFrame, model_name: str = DEMAND_MODEL) -> "DemandForecaster":
+        """Read a model from a ``model_weights`` table."""
         shapes = lstm.layer_shapes(len(DAY_INPUTS), UNITS)
         extras = {**MinMaxScale.shapes(len(DAY_INPUTS)), "recent": _WINDOW_SHAPE, "relative": (1, 1)}
         tensors = load_tensors(weights, model_name, {**shapes, **extras})
@@ -68,6 +69,7 @@ class DemandForecaster:
         return cls(lstm.initial_layers(len(DAY_INPUTS), UNITS, 1.0), unit_scale, recent, relative=True)
 
     def tensors(self) -> Tensors:
+        """The matrices to store; ``load`` reads them back."""
         return {**self.layers, **self.scale.tensors(), "recent": self.recent, "relative": np.array(self.relative)}
 
     def trained_on(self, examples: DataFrame, schedule: Schedule = SCHEDULE) -> "DemandForecaster":

@@ -18,10 +18,12 @@ _LEVELS_SCHEMA = "warehouse_id BIGINT, mean_stock DOUBLE, lowest BIGINT, highest
 
 
 def load_inventory_model(weights: DataFrame) -> Autoencoder:
+    """The inventory model of a ``model_weights`` table."""
     return Autoencoder.load(weights, INVENTORY_MODEL, _INPUTS, UNITS)
 
 
 def inventory_examples(additions: DataFrame) -> DataFrame:
+    """The levels after additions in the form that ``Autoencoder.trained_on`` takes."""
     return distinct_examples(additions, _INPUTS)
 
 
@@ -58,6 +60,7 @@ class UsualLevels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UsualLevels":
+        """Read a fitted table. The means stay in it, since there is one per warehouse."""
         levels = spark.read.schema(_LEVELS_SCHEMA).parquet(path)
         span = levels.agg(F.max("highest") - F.min("lowest")).first()[0]
         return cls(levels.select("warehouse_id", "mean_stock"), span or 0)

@@ -16,6 +16,7 @@ _WEIGHTS = Table("model_weights", WEIGHTS_SCHEMA)
 
 
 def load_models(weights: DataFrame) -> Models:
+    """All three models of a ``model_weights`` table, by name."""
     return {
         DELIVERY_MODEL: load_delivery_model(weights),
         INVENTORY_MODEL: load_inventory_model(weights),
@@ -38,5 +39,6 @@ class ModelRegistry:
         return self._loaded
 
     def save(self, models: Models, draft: Draft) -> None:
+        """Write models into the version being drafted."""
         tensors = {name: model.tensors() for name, model in models.items()}
         draft.write(_WEIGHTS, weights_table(self.store.spark, tensors))

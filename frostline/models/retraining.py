@@ -34,6 +34,7 @@ class Trial:
 
     @classmethod
     def run(cls, current: Model, training: DataFrame, held_out: DataFrame) -> "Trial":
+        """Train a candidate and measure both models, unless there is nothing to measure them on."""
         current_error = _mean_error(current, held_out)
         if current_error is None:
             return cls(current, current, None, None)
@@ -83,6 +84,7 @@ class Retraining:
             self.registry.save(models, draft)
 
     def is_due(self, now: datetime) -> bool:
+        """Whether the data has moved on far enough since the last version; a repeated batch finds it has not."""
         last = self.registry.store.notes().get("trained_at")
         return last is None or now - datetime.fromisoformat(last) >= self.every
 

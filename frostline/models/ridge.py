@@ -83,6 +83,7 @@ class Ridge:
         return dict(zip(self.inputs, (self.coefficients * _reciprocal(self.deviation)).tolist()))
 
     def prediction(self) -> Column:
+        """The fitted value of a row that has the inputs as columns."""
         slopes = list(self.slopes.values())
         return weighted_sum(self.inputs, slopes, self.intercept - self.mean @ slopes)
 

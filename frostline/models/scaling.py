@@ -45,6 +45,7 @@ class MinMaxScale:
         return (value - float(self.low[index])) / float(self.span[index])
 
     def restore_column(self, index: int, scaled: Column) -> Column:
+        """Undo ``scale_column``."""
         return scaled * float(self.span[index]) + float(self.low[index])
 
     def scale_columns(self, rows: DataFrame, inputs: Sequence[str], suffix: str = "") -> DataFrame:

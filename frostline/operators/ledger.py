@@ -81,14 +81,21 @@ def _book(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
 
         after = np.fromiter(_levels(stock, starts.tolist(), changes.tolist(), guarded.tolist()), np.int64)
         before = np.where(starts, 0, np.append(stock, after[:-1]))
-        counted = seq + events.cumsum()
-        seqs = counted - np.maximum.accumulate(np.where(starts, counted - events, 0))
+        applied = ~guarded | (before != 0)
+        seqs = _event_numbers(seq, starts, events)
 
         last_group, seq, stock = groups[:, -1].tolist(), int(seqs[-1]), int(after[-1])
-        yield pa.StructArray.from_arrays([seqs, after, ~guarded | (before != 0)], ["seq", "stock", "applied"])
+        yield pa.StructArray.from_arrays([seqs, after, applied], ["seq", "stock", "applied"])
+
+
+def _event_numbers(seq: int, starts: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The running count of events, going on from ``seq`` and back to 0 before each start."""
+    counted = seq + events.cumsum()
+    return counted - np.maximum.accumulate(np.where(starts, counted - events, 0))
 
 
 def _levels(stock: int, starts: list[bool], changes: list[int], guarded: list[bool]) -> Iterator[int]:
+    """The stock after each entry: the one step that depends on the step before."""
     for start, change, is_guarded in zip(starts, changes, guarded):
         if start:
             stock = 0

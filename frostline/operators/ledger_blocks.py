@@ -10,7 +10,10 @@ aggregation, so all that is missing is the number of units skipped before each b
 3. What really happened is the chain that starts with nothing skipped. Pointer doubling follows it in a number
    of joins that is logarithmic in its length.
 
-No task sees more than one block of movements, or more than one row per block.
+Take the blocks (-5, +5) and (-5, -3), which by the plain sum both open at 0. Opened at 0, the first skips 5 units, so
+the second really opens at 5. It has listed that opening as one from which it skips 3, which makes 8 in all.
+
+No task sees more than one block of movements at a time, or more than one row per block.
 """
 
 from collections.abc import Sequence
@@ -29,7 +32,7 @@ CHANGE, GUARDED, EVENTS = "_change", "_guarded", "_events"
 
 
 def with_effects(entries: DataFrame) -> DataFrame:
-    """Add those columns to entries: movements, and balances brought forward, which have a ``seq`` and a ``stock``."""
+    """Add ``CHANGE``, ``GUARDED`` and ``EVENTS``. An entry that has a ``stock`` is a balance, not a movement."""
     return entries.withColumns(
         {
             CHANGE: F.coalesce("stock", signed_quantity()),

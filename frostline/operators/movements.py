@@ -62,6 +62,7 @@ def bookable(movements: DataFrame, clock: str = "ts") -> DataFrame:
 
 
 def archived_movements(tables: Tables) -> DataFrame:
+    """The ``stock_movements`` of the two archives."""
     return stock_movements(tables.factory_updates(), tables.orders())
 
 

@@ -83,26 +83,32 @@ def predicted_demand(predictions: DataFrame, as_of: datetime, window: timedelta
 
 
 def inventory_anomalies(predictions: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """The number of stock levels that score at least ``threshold``."""
     return _tile(predictions.where(F.col("anomaly_score") >= threshold))
 
 
 def units_by_vaccine(orders: DataFrame) -> DataFrame:
+    """The units ordered of each vaccine, in order of vaccine; orders without one come first."""
     return orders.groupBy("vaccine_id").agg(F.sum("quantity").alias("total_units")).orderBy("vaccine_id")
 
 
 def total_orders(orders: DataFrame) -> DataFrame:
+    """The number of orders."""
     return _tile(orders)
 
 
 def early_orders(confirmed: DataFrame) -> DataFrame:
+    """The number of orders estimated to arrive more than ``EARLY_SLACK_SECONDS`` before they are due."""
     return _tile(with_slack(confirmed).where(is_early()))
 
 
 def late_orders(confirmed: DataFrame) -> DataFrame:
+    """The number of orders estimated to arrive after they are due."""
     return _tile(with_slack(confirmed).where(is_late()))
 
 
 def ongoing_orders(confirmed: DataFrame, as_of: datetime) -> DataFrame:
+    """The number of orders whose estimated delivery is still to come."""
     return _tile(confirmed.where(F.col("estimated_ts") > moment(as_of)))
 
 

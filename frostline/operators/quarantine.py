@@ -33,6 +33,7 @@ class Quarantine:
     folder: str
 
     def write(self, topic: str, screened: DataFrame) -> None:
+        """Store one topic's messages as they come from ``screen``."""
         verdict = F.when(F.isnull("reason"), "good").otherwise("bad")
         screened.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{self.folder}/topic={topic}")
 

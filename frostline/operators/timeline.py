@@ -59,6 +59,7 @@ class Timeline:
         return self.blocks.rows.drop(BLOCK)
 
     def where(self, condition: Column) -> "Timeline":
+        """Keep some rows; later calls see only those."""
         return self._with_rows(self.blocks.rows.where(condition))
 
     def running_sum(self, **values: Column) -> "Timeline":

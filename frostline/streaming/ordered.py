@@ -71,6 +71,7 @@ class OrderedStream:
     end: datetime | None = None
 
     def flow(self, name: str) -> Flow:
+        """The flow that runs the step and commits its tables together with the rows still waiting."""
         return replace(store_flow(name, self.rows, self.store, self._advance), finish=self._finish)
 
     def _advance(self, batch: DataFrame, draft: Draft) -> None:

@@ -45,11 +45,8 @@ class Replay:
             options = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
             self._inputs = {name: FolderTopic(tables.path(name), options=options) for name in names}
 
-        topics = {name: topic for name, topic in self._inputs.items() if name in INCOMING_FORMATS}
-        topics |= {name: FolderTopic(f"{self._folder}/topics/{name}") for name in PUBLISHED_FORMATS}
         self._delivered = 0
-        patience = Patience(is_last_batch=lambda: in_order and self._delivered == self._slices)
-        self.deployment = Deployment(tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results", patience)
+        self.deployment = self._deploy(Patience(is_last_batch=lambda: in_order and self._delivered == self._slices))
 
     def stream(self, name: str) -> DataFrame:
         """One of the tables as a stream with its own columns."""
@@ -67,6 +64,11 @@ class Replay:
         self.feed(job)
         return job.result()
 
+    def _deploy(self, patience: Patience) -> Deployment:
+        topics = {name: topic for name, topic in self._inputs.items() if name in INCOMING_FORMATS}
+        topics |= {name: FolderTopic(f"{self._folder}/topics/{name}") for name in PUBLISHED_FORMATS}
+        return Deployment(self._tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results", patience)
+
     def _with_second(self, name: str) -> DataFrame:
         return self._tables.read(name).withColumn("second", seconds_between(moment(EPOCH), "received_at"))
 
