@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from threading import Event
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from frostline.jobs import fleet, order_totals, resends, serving, silences, supply_chain
 from frostline.jobs.catalog import JOBS
 from frostline.jobs.dashboard import Dashboard
+from frostline.jobs.model_refresh import model_refresh
 from frostline.jobs.stock import event_time_stock
 from frostline.streaming.flows import Flow
 from frostline.streaming.ledger import EventTimeLedger
@@ -26,6 +28,25 @@ def caught_up(build, deployment, final=False):
     return job.result()
 
 
+@contextmanager
+def running(job):
+    stop = Event()
+    with ThreadPoolExecutor() as pool:
+        outcome = pool.submit(job.run, "200 milliseconds", stop)
+        try:
+            yield
+        finally:
+            stop.set()
+            outcome.result()
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.5)
+
+
 def published_stock(deployment, final=False):
     return dict(tuples(caught_up(supply_chain.inventory_updates, deployment, final), "message_id", "quantity"))
 
@@ -113,23 +134,34 @@ def test_every_resend_keeps_the_window_open_across_restarts(broker):
 
 
 def test_a_running_job_publishes_without_being_stopped(broker):
-    job, stop = supply_chain.inventory_updates(broker.deployment), Event()
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(job.run, "200 milliseconds", stop)
-        try:
-            for second in (0, 1):
-                broker.delivery(second, 10)
-                broker.order(second, 3)
-            deadline = time.monotonic() + 120
-            while job.result().count() < 2 and time.monotonic() < deadline:
-                time.sleep(0.5)
-            assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7)]
-        finally:
-            stop.set()
-        running.result()
+    job = supply_chain.inventory_updates(broker.deployment)
+    with running(job):
+        for second in (0, 1):
+            broker.delivery(second, 10)
+            broker.order(second, 3)
+        wait_until(lambda: job.result().count() >= 2)
+        assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7)]
     assert published_stock(broker.deployment, final=True) == {1: 10, 2: 7, 3: 17, 4: 14}
 
 
+def test_retrained_models_are_swapped_into_a_running_job(broker):
+    job, models = model_refresh(broker.deployment), broker.deployment.store("model_refresh/models")
+
+    def order_versions():
+        return tuples(job.result().where("model_name = 'delivery'"), "message_id", "model_version")
+
+    with running(job):
+        broker.order(0, 3)
+        wait_until(order_versions)
+        broker.delivery(1, 10)
+        broker.order(1, 3)
+        wait_until(lambda: models.version == 2)
+        broker.order(2, 3)
+        wait_until(lambda: len(order_versions()) == 3)
+    before, _, after = order_versions()
+    assert (before, after) == ((1, 1), (4, 2))
+
+
 def test_a_failing_flow_is_reported_and_stops_the_others(broker):
     def fail(batch, batch_id):
         raise OSError("the sink is gone")
