@@ -20,6 +20,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
