@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.expressions import unused_name, whole_text
@@ -53,7 +53,7 @@ class CompressionClassifier:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def measure(self, docs: DataFrame) -> DataFrame:
-        """Add, per byte of text, ``margin``: what the good dictionary saves, and ``ratio``: the mean compressed size."""
+        """Add ``margin``, what the good dictionary saves, and ``ratio``, the mean compressed size, per byte."""
         text, name = whole_text().cast("binary"), unused_name(docs, "sizes")
         compress = array_function(docs.sparkSession, self._sizer, "array<bigint>")
         good, bad = (F.col(name)[side] / F.greatest(F.length(text), F.lit(1)) for side in (0, 1))

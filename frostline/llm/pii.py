@@ -51,7 +51,8 @@ class PersonalDataFinder:
             )
 
         scored = F.transform(F.sort_array(self._candidates), judged)
-        return let(F.filter(scored, lambda span: span["certain"] | (span["probability"] >= self._threshold)), _outermost)
+        likely = F.filter(scored, lambda span: span["certain"] | (span["probability"] >= self._threshold))
+        return let(likely, _outermost)
 
 
 def _outermost(spans: Column) -> Column:

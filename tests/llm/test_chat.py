@@ -28,7 +28,7 @@ RECORDS = [
     ),
     ({"instruction": "Add", "input": "1 1", "output": 2}, [("user", "Add\n\n1 1"), ("assistant", "2")]),
     ({"instruction": "Hi", "context": "", "response": "Hello"}, EXCHANGE),
-    ({"prompt": "Hi", "completion": "Hello", "system": "Greet", "meta": {"a": [[1]]}}, [("system", "Greet"), *EXCHANGE]),
+    ({"prompt": "Hi", "completion": "Hello", "system": "Greet", "m": {"a": [[1]]}}, [("system", "Greet"), *EXCHANGE]),
     ({"question": "Hi", "answer": None}, [("user", "Hi"), ("assistant", "")]),
     ({"prompt": "x", "completion": "y", "messages": [{"role": "user", "content": "Hi"}]}, EXCHANGE[:1]),
     ({"log": {"lines": [{"who": "bot", "said": "Hello"}]}}, None),
@@ -51,7 +51,7 @@ def hostile_conversations():
     def text():
         return "".join(rng.choices(bits, k=rng.randrange(9)))
 
-    short = [[(rng.choice(["user", "assistant", text()]), text()) for _ in range(rng.randint(1, 6))] for _ in range(300)]
+    short = [[(rng.choice(["user", "assistant", text()]), text()) for _ in range(size)] for size in [1, 2, 6] * 100]
     return [*short, [("assistant", text()) for _ in range(3000)], [("assistant", "é\\😀" * 200_000)] * 2]
 
 
@@ -75,16 +75,17 @@ def test_the_fingerprint_depends_on_paths_alone(spark):
 
 
 def test_turn_rows_are_ordered_with_defined_ties_and_nulls(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), (None, 0, "x", "y")]
+    rows = [(1, None, "user", "0"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), (None, 0, "x", "y")]
     turns = table(spark, "conversations", [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows * 2])
     collected = by_id(collect_turns(turns.withColumn("turns", F.lit(1))), "conv_id")
-    assert pairs(collected[1]["turns"])[::2] == [("", ""), ("user", "a"), ("user", "b"), ("user", "last")]
+    assert pairs(collected[1]["turns"])[::2] == [("", ""), ("user", "a"), ("user", "b"), ("user", "0")]
     assert pairs(collected[None]["turns"]) == [("x", "y")] * 2
 
 
 def test_the_rendered_text_and_its_mask(spark):
     turns = [("user", "a\\b"), ("assistant", "</turn>é"), (None, None)]
-    rows = spark.createDataFrame([(0, turns), (1, []), (2, None)], "parts int, turns array<struct<role string, text string>>")
+    schema = "parts int, turns array<struct<role string, text string>>"
+    rows = spark.createDataFrame([(0, turns), (1, []), (2, None)], schema)
     assert tuples(ChatTemplate().render(rows.withColumn("formatted", F.lit(1))), "parts", "formatted", "loss_mask") == [
         (0, "<turn>user\na\\0b</turn>\n<turn>assistant\n\\2é</turn>\n<turn>\n</turn>\n", [(39, 42)]),
         (1, "", []),

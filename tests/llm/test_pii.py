@@ -59,8 +59,9 @@ def plain_spans(text):
 
 def hostile_texts():
     rng = random.Random(2)
-    bits = ["a@b.c", "_", "@", ".", "-", " ", "+", "+1 ", "(", "0", "25", "256", "1.2.3.", "😀", "\n", "4111111111111111"]
-    scrambled = ["".join(rng.choices([*bits, "55555", "0000000"], k=rng.randrange(25))) for _ in range(3000)]
+    bits = ["a@b.c", "_", "@", ".", "-", " ", "+", "+1 ", "(", "0", "25", "256", "1.2.3.", "😀", "\n"]
+    bits += ["4111111111111111", "55555", "0000000"]
+    scrambled = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(3000)]
     long = ["1 " * 100_000, "a@" + "b." * 50_000, "+1" + " " * 50_000, "é a@b.c 1.2.3.4 " * 3000, "0" * 40 + "7.1.1.1"]
     return [*scrambled, *long, *REDACTIONS]
 

@@ -82,7 +82,8 @@ def test_long_chains_and_stars_are_connected_across_tasks(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b c d"), (3, "A  b\nc D"), (3, "A  b\nc D"), (None, "a b c d"), (3, "x y"), (None, "z"), (8, None), (9, "")]
+    rows = [(5, "a b c d"), (3, "A  b\nc D"), (3, "A  b\nc D"), (None, "a b c d")]
+    rows += [(3, "x y"), (None, "z"), (8, None), (9, "")]
     docs = table(spark, "documents", [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
     docs = docs.withColumns({name: F.create_map(F.lit("a"), F.lit(1)) for name in ("key", "place", "root", "a.b")})
     kept = SimHash().deduplicate(docs)

@@ -99,8 +99,8 @@ def test_repeated_rows_null_ids_and_the_revisit_threshold(spark, tmp_path):
     pages = table(spark, "pages", [{"page_id": page_id, "html": html} for page_id, html in rows])
     pages = pages.withColumns({name: F.lit(0) for name in ("payload", "content", "original")})
     write_warc(pages, str(tmp_path / "out"), min_revisit_bytes=3, framing=Framing(segment_bytes=150))
-    records = read_warc(spark, str(tmp_path / "out")).withColumn("original", F.lit(5))
-    assert tuples(resolve_revisits(records, "payload"), "page_id", "record_type", "refers_to", "payload", "original") == [
+    records = resolve_revisits(read_warc(spark, str(tmp_path / "out")).withColumn("original", F.lit(5)), "payload")
+    assert tuples(records, "page_id", "record_type", "refers_to", "payload", "original") == [
         (None, "revisit", 1, b"long" * 50, 5),
         *[(1, "response", None, b"long" * 50, 5)] * 2,
         (2, "response", None, b"ab", 5),
