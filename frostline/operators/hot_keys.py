@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.session import HOT_KEY_ROWS
-from frostline.sources.storage import estimated_bytes, materialize
+from frostline.sources.storage import materialize
 
 BLOCK = "_block"
 
@@ -26,9 +26,6 @@ MAX_BLOCKS = 1 << 18
 _MIN_BLOCKS = 8
 _SAMPLES_PER_BLOCK = 16
 
-# A stored row takes a dozen bytes or more, and a key holds up to a third of the rows.
-_TABLE_BYTES_PER_HOT_ROW = 32
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -50,7 +47,11 @@ class Blocks:
 
 
 def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    census: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> Blocks:
     """Number the blocks of every key that would overfill a shuffle partition on its own.
 
@@ -62,10 +63,11 @@ def split_hot_keys(
         order: Rows that tie in it must be interchangeable. Ties are broken at random, so that even a flood of
             exact copies is spread out.
         census: Rows with about the same keys that are cheaper to count, such as ``rows`` before a costly filter.
+        most_rows: At most how many rows a key has, if the caller has counted. Too few for a hot key spare the census.
     """
     whole = Blocks(rows.withColumn(BLOCK, F.lit(0)), tuple(keys), tuple(order), has_hot_keys=False)
     threshold = HOT_KEY_ROWS.of(rows.sparkSession)
-    if estimated_bytes(rows) <= threshold * _TABLE_BYTES_PER_HOT_ROW:
+    if most_rows is not None and most_rows <= threshold:
         return whole
     sizes = _hot_key_sizes(rows if census is None else census.dropna(subset=list(keys)), keys, threshold)
     if not sizes:

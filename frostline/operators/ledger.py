@@ -2,8 +2,8 @@
 
 Stock starts at 0. Additions always apply. A draw is skipped if the stock is exactly 0 and applies in full
 otherwise, even if that overdraws the warehouse. Because of the skips the level is not a running sum, and no
-window function gives it: Spark sorts the movements and a short loop walks them in Arrow batches. A busy
-warehouse is cut into blocks that are walked in parallel, each from its exact opening stock.
+window function gives it. Spark sorts the movements, and numpy sums them in Arrow batches from one stockout to the
+next. A busy warehouse is cut into blocks that are walked in parallel, each from its exact opening stock.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,6 +31,7 @@ def run_ledger(
     keep: Sequence[str] = (),
     keys: Sequence[str] = ("warehouse_id",),
     balances: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Book movements, adding ``seq`` (from 1 per ledger), ``stock`` (the level after) and ``applied``.
 
@@ -40,12 +41,13 @@ def run_ledger(
         keep: Columns to pass through besides the keys, the order, ``kind`` and ``quantity``.
         keys: The integer or boolean columns that identify one ledger.
         balances: The ``seq`` and ``stock`` at which some ledgers stand, as from ``closing_balances``.
+        most_rows: At most how many movements there are, if that is known.
     """
     columns = list(dict.fromkeys([*keys, *order, "kind", "quantity", *keep]))
     entries = bookable(movements, order[0]).selectExpr(*columns, "bigint(NULL) AS seq", "bigint(NULL) AS stock")
     if balances is not None:
         entries = _bring_forward(entries, balances)
-    blocks = split_hot_keys(entries, keys, order, census=movements)
+    blocks = split_hot_keys(entries, keys, order, movements, most_rows)
     entries = _bring_forward(blocks.rows, block_openings(blocks)) if blocks.has_hot_keys else blocks.rows
 
     # A row's result depends on the rows before it. Saying so keeps Catalyst from dropping the sort or moving
@@ -79,26 +81,31 @@ def _book(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         groups = np.stack(group)
         starts = np.append(groups[:, 0].tolist() != last_group, (groups[:, 1:] != groups[:, :-1]).any(axis=0))
 
-        after = np.fromiter(_levels(stock, starts.tolist(), changes.tolist(), guarded.tolist()), np.int64)
-        before = np.where(starts, 0, np.append(stock, after[:-1]))
-        applied = ~guarded | (before != 0)
-        seqs = _event_numbers(seq, starts, events)
+        applied = _applied(stock, starts, changes, guarded)
+        after, seqs = _running_sums(stock, starts, changes * applied), _running_sums(seq, starts, events)
 
         last_group, seq, stock = groups[:, -1].tolist(), int(seqs[-1]), int(after[-1])
         yield pa.StructArray.from_arrays([seqs, after, applied], ["seq", "stock", "applied"])
 
 
-def _event_numbers(seq: int, starts: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """The running count of events, going on from ``seq`` and back to 0 before each start."""
-    counted = seq + events.cumsum()
-    return counted - np.maximum.accumulate(np.where(starts, counted - events, 0))
-
-
-def _levels(stock: int, starts: list[bool], changes: list[int], guarded: list[bool]) -> Iterator[int]:
-    """The stock after each entry: the one step that depends on the step before."""
-    for start, change, is_guarded in zip(starts, changes, guarded):
-        if start:
-            stock = 0
-        if stock != 0 or not is_guarded:
-            stock += change
-        yield stock
+def _running_sums(opening: int, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The running sum, going on from ``opening`` and back to 0 before each start."""
+    sums = values.cumsum()
+    return sums - np.append(-opening, (sums - values)[starts])[starts.cumsum()]
+
+
+def _applied(opening: int, starts: np.ndarray, changes: np.ndarray, guarded: np.ndarray) -> np.ndarray:
+    """Which entries apply. Between stockouts the stock is a plain sum, so Python only steps from one to the next."""
+    plain = _running_sums(opening, starts, changes) - changes
+    group, applied = starts.cumsum(), np.ones(len(changes), bool)
+    group_ends, run_ends = (np.append(np.flatnonzero(ends), len(changes)) for ends in (starts, starts | ~guarded))
+    from_empty = np.flatnonzero(guarded & (plain == 0))
+    for at in from_empty[np.unique(group[from_empty], return_index=True)[1]]:
+        end = group_ends[group[at]]
+        while at < end:
+            # The warehouse stays empty through the whole run of draws, and is empty again at the same plain sum.
+            resume = run_ends[run_ends.searchsorted(at, "right")]
+            applied[at:resume] = False
+            again = np.flatnonzero(guarded[resume:end] & (plain[resume:end] == plain[resume - 1] + changes[resume - 1]))
+            at = resume + again[0] if len(again) else end
+    return applied

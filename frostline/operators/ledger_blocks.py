@@ -18,8 +18,9 @@ No task sees more than one block of movements at a time, or more than one row pe
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import total
@@ -55,20 +56,26 @@ def block_openings(blocks: Blocks) -> DataFrame:
     )
 
 
-def skips_by_opening(changes: Sequence[int], guarded: Sequence[bool]) -> dict[int, int]:
-    """For each opening stock from which a run of entries skips a draw, all the units that it then skips.
+def skips_by_opening(changes: np.ndarray, guarded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The opening stocks from which a run of entries skips a draw, and all the units that it then skips.
 
-    The run is read backwards. Once a draw is skipped, the stock is where it would also be from an opening
-    higher by that draw, and what follows from there is already known.
+    Once a draw is skipped, the stock is where it would also be from an opening higher by that draw, so the next one
+    to be skipped is the first later draw that finds that opening used up. Pointer doubling adds up these chains.
     """
-    skips: dict[int, int] = {}
-    empty_after = -sum(changes)
-    for change, is_guarded in zip(reversed(changes), reversed(guarded)):
-        empty_before = empty_after + change
-        if is_guarded:
-            skips[empty_before] = skips.get(empty_after, 0) - change
-        empty_after = empty_before
-    return skips
+    empty_after = -changes.cumsum()[guarded]
+    empty_before = empty_after + changes[guarded]
+    openings, first_draws, ranks = np.unique(empty_before, return_index=True, return_inverse=True)
+
+    end, draws = len(ranks), np.arange(len(ranks))
+    by_opening = np.argsort(ranks, kind="stable")
+    places = (ranks * end + draws)[by_opening].searchsorted(openings.searchsorted(empty_after) * end + draws, "right")
+    found = by_opening[np.minimum(places, end - 1)]
+    following = np.append(np.where((found > draws) & (empty_before[found] == empty_after), found, end), end)
+
+    units = np.append(-changes[guarded], 0)
+    while (following < end).any():
+        units, following = units + units[following], following[following]
+    return openings, units[first_draws]
 
 
 def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
@@ -103,14 +110,9 @@ def _possible_skips(blocks: Blocks, plain: DataFrame) -> DataFrame:
 
     def list_skips(entries: pa.Table) -> pa.Table:
         entries = entries.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        skips = skips_by_opening(entries[CHANGE].to_numpy().tolist(), entries[GUARDED].to_numpy().tolist())
-        return pa.table(
-            {
-                **{name: pa.repeat(entries[name][0], len(skips)) for name in group},
-                "opening": pa.array(list(skips), pa.int64()),
-                "units": pa.array(list(skips.values()), pa.int64()),
-            }
-        )
+        openings, units = skips_by_opening(entries[CHANGE].to_numpy(), entries[GUARDED].to_numpy())
+        own = {name: pa.repeat(entries[name][0], len(units)) for name in group}
+        return pa.table({**own, "opening": openings, "units": units})
 
     # ``plain`` has one row per block, so never more than about MAX_BLOCKS.
     may_run_empty = plain.where("plain_stock + fewest_skipped <= outflow")
@@ -142,12 +144,14 @@ def _link_states(skips: DataFrame, starts: DataFrame, keys: list[str]) -> DataFr
 
 def _follow(links: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
     """All states on the chains from ``starts``. Each pass doubles both the known part and the links' reach."""
-    reached = starts
+    # A state that has been reached is kept as a link from nowhere, so that one join does both.
+    links = links.unionByName(starts.withColumnRenamed("state", "next_state"), allowMissingColumns=True)
+    is_reached, reached = F.isnull("state"), None
     while True:
-        links = materialize(links)
-        further = materialize(reached.join(links, [*keys, "state"]).select(*keys, F.col("next_state").alias("state")))
-        if further.isEmpty():
-            return reached
-        reached = reached.unionByName(further)
+        progress = Observation()
+        links = materialize(links.observe(progress, F.count_if(is_reached).alias("reached")))
+        if progress.get.get("reached") == reached:
+            return links.where(is_reached).select(*keys, F.col("next_state").alias("state"))
+        reached = progress.get["reached"]
         first, second = links.withColumnRenamed("next_state", "via"), links.withColumnRenamed("state", "via")
-        links = first.join(second, [*keys, "via"]).drop("via")
+        links = first.join(second, [*keys, "via"]).drop("via").unionByName(links.where(is_reached))

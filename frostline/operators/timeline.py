@@ -49,10 +49,15 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        census: DataFrame | None = None,
+        most_rows: int | None = None,
     ) -> "Timeline":
         """Takes the arguments of ``split_hot_keys``."""
-        return cls(split_hot_keys(rows, keys, order, census))
+        return cls(split_hot_keys(rows, keys, order, census, most_rows))
 
     @property
     def rows(self) -> DataFrame:

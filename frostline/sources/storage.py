@@ -93,11 +93,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, the figure it also chooses broadcast joins by. It costs no Spark job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; what is lost is computed again."""

@@ -42,6 +42,11 @@ def test_blocks_grow_rather_than_outnumber_their_bound(skewed, monkeypatch):
     assert 1 < blocks.hot_rows.select(BLOCK).distinct().count() <= 10
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(skewed, tmp_path):
+    skewed.withColumns({"key": F.lit(0), "position": F.lit(0)}).coalesce(1).write.parquet(str(tmp_path / "tiny"))
+    assert split_hot_keys(skewed.sparkSession.read.parquet(str(tmp_path / "tiny")), ["key"], ["position"]).has_hot_keys
+
+
 def test_even_keys_stay_whole(skewed):
     assert not split_hot_keys(skewed.where("key > 0"), ["key"], ["position"]).has_hot_keys
 
