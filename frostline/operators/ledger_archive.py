@@ -12,12 +12,9 @@ from frostline.operators.unions import union_all
 from frostline.sources.storage import scratch_scope
 from frostline.sources.store import Store, Table
 
-_LEDGER = Table(
-    "ledger",
-    f"""warehouse_id BIGINT, ts TIMESTAMP_NTZ, kind INT, quantity INT, message_id BIGINT, slot INT,
-        {BOOKING_SCHEMA}, event_date DATE""",
-    partition_by=("event_date",),
-)
+_MOVEMENT = "warehouse_id BIGINT, ts TIMESTAMP_NTZ, kind INT, quantity INT, message_id BIGINT, slot INT"
+_LEDGER = Table("ledger", f"{_MOVEMENT}, {BOOKING_SCHEMA}, event_date DATE", partition_by=("event_date",))
+_LAST_ARRIVALS = Table("last_arrivals", f"{_MOVEMENT}, received_at TIMESTAMP_NTZ")
 _DAYS = Table("days", "warehouse_id BIGINT, event_date DATE, event_count BIGINT, seq BIGINT, stock BIGINT")
 
 
@@ -33,15 +30,18 @@ class LedgerArchive:
         self.store = Store(spark, path)
 
     def extend(self, movements: DataFrame) -> int:
-        """Take in the movements received after all those already stored, and return the revision number.
+        """Take in the movements that are not stored yet, and return the revision number.
 
-        ``movements`` may include what was taken in before, so running again changes nothing. It must be
-        complete up to its greatest ``received_at``.
+        ``movements`` must hold all that was received from the last stored time of arrival on, that time included,
+        and may hold older ones. More can land at the same time, even exact repeats, so those are counted off against
+        the stored ones. Running again changes nothing.
         """
-        notes = self.store.notes()
+        notes, known = self.store.notes(), self.store.read(_LAST_ARRIVALS)
+        movements = bookable(movements).select(*known.columns)
         if notes:
-            movements = movements.where(F.col("received_at") > moment(self._received_through()))
-        first_date, received_through = bookable(movements).agg(date_of(F.min("ts")), F.max("received_at")).first()
+            arrival, last = F.col("received_at"), moment(self._received_through())
+            movements = movements.where(arrival > last).union(movements.where(arrival == last).exceptAll(known))
+        first_date, received_through = movements.agg(date_of(F.min("ts")), F.max("received_at")).first()
         if first_date is None:
             return self.store.version
 
@@ -49,6 +49,7 @@ class LedgerArchive:
             ledger = self._rebook(movements, first_date) if notes else run_ledger(movements)
             draft.write(_LEDGER, ledger.withColumn("event_date", date_of("ts")).hint("rebalance", "event_date"))
             draft.write(_DAYS, _sum_up_days(draft.read(_LEDGER)))
+            draft.write(_LAST_ARRIVALS, known.union(movements).where(F.col("received_at") == moment(received_through)))
             still_valid = {day: owner for day, owner in notes.get("owners", {}).items() if day < str(first_date)}
             draft.notes["owners"] = {**still_valid, str(first_date): draft.version}
             draft.notes["received_through"] = received_through.isoformat()

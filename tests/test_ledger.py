@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,8 +89,9 @@ def test_listed_skips_give_the_closing_stock_from_any_opening(entries, opening):
     stock = opening
     for change, guarded in entries:
         stock += 0 if guarded and stock == 0 else change
-    changes, guards = [change for change, _ in entries], [guarded for _, guarded in entries]
-    assert opening + sum(changes) + skips_by_opening(changes, guards).get(opening, 0) == stock
+    changes, guards = np.array(entries, dtype=int).reshape(-1, 2).T
+    skips = dict(zip(*skips_by_opening(changes, guards == 1)))
+    assert opening + changes.sum() + skips.get(opening, 0) == stock
 
 
 def test_a_backfill_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp_path):
@@ -107,3 +109,13 @@ def test_a_backfill_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp
     files = set(Path(tmp_path).rglob("*"))
     assert archive.extend(spark.createDataFrame([*known, late], SCHEMA)) == second
     assert set(Path(tmp_path).rglob("*")) == files
+
+
+def test_a_backfill_takes_tied_arrivals_and_exact_repeats_that_land_later(spark, tmp_path):
+    first = (1, at(0), ADDITION, 8, 1, 1, at(5))
+    arrivals = [first, (1, at(1), DRAW, 3, 2, 0, at(5)), first, (1, at(2), DRAW, 1, 3, 0, at(6))]
+    archive = LedgerArchive(spark, str(tmp_path))
+    for landed in (1, 2, 4):
+        revision = archive.extend(spark.createDataFrame(arrivals[:landed], SCHEMA))
+        assert tuples(archive.read(), *BOOKED) == walked(arrivals[:landed])
+        assert archive.extend(spark.createDataFrame(arrivals[:landed], SCHEMA)) == revision
