@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from frostline.functions.limits import GREEN, MEASURES, RED, status_of
 from frostline.functions.times import moment
 from frostline.operators.orders import is_early, is_late, with_slack
+from frostline.sources.formats import SENSOR_READING
 
 # How far back the three live panels look.
 VEHICLE_WINDOW = timedelta(seconds=7)
@@ -35,17 +36,17 @@ DISPLAY_NAMES = {
 DISPLAY_STATUS = {RED: "WARNING", GREEN: "NORMAL"}
 
 
-def recent(rows: DataFrame, as_of: datetime, window: timedelta) -> DataFrame:
+def recent(rows: DataFrame, as_of: datetime, window: timedelta, time_separator: str = " ") -> DataFrame:
     """The rows whose ``ts`` is at most ``window`` before ``as_of``. Clocks run ahead, so there is no upper bound.
 
     The bound is repeated on the columns by which storage can skip data: the partition column of the serving
-    tables and the time text of the archives. Valid texts sort like the times they name, and a ``T`` after a space.
+    tables and the time text of the archives. Valid texts with one separator sort like the times they name.
     """
     since = as_of - min(window, as_of - datetime.min)
     if "event_date" in rows.columns:
         rows = rows.where(F.col("event_date") >= since.date())
     elif "event_time" in rows.columns:
-        rows = rows.where(F.col("event_time") >= since.isoformat(" ", "seconds"))
+        rows = rows.where(F.col("event_time") >= since.isoformat(time_separator, "seconds"))
     return rows.where(F.col("ts") >= moment(since))
 
 
@@ -59,7 +60,8 @@ def for_display(panel: DataFrame) -> DataFrame:
 def vehicle_status(flagged: DataFrame, as_of: datetime, window: timedelta = VEHICLE_WINDOW) -> DataFrame:
     """The newest readings in time order, each red or green."""
     status = status_of("violation_flag").alias("violation_status")
-    return recent(flagged, as_of, window).orderBy("ts", "message_id").select("ts", "vehicle_id", *MEASURES, status)
+    newest = recent(flagged, as_of, window, SENSOR_READING.time_separator)
+    return newest.orderBy("ts", "message_id").select("ts", "vehicle_id", *MEASURES, status)
 
 
 def inventory_levels(levels: DataFrame, as_of: datetime, window: timedelta = INVENTORY_WINDOW) -> DataFrame:

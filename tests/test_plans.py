@@ -44,9 +44,11 @@ def test_each_table_is_read_once_and_each_time_parsed_once(spark, sample_dir, na
     assert (operators(plan).count("Scan"), plan.count("RLIKE")) == (tables, times)
 
 
-@pytest.mark.parametrize("name", ["vehicle_status", "ongoing_orders"])
-def test_a_trailing_window_reaches_the_scan(spark, sample_dir, name):
-    assert "GreaterThanOrEqual(event_time,2024-03-10 " in plan_of(QUERIES[name](spark, sample_dir))
+@pytest.mark.parametrize(
+    "name, bound", [("vehicle_status", "2024-03-10T23:59:53"), ("ongoing_orders", "2024-03-10 14:00:00")]
+)
+def test_a_trailing_window_reaches_the_scan(spark, sample_dir, name, bound):
+    assert f"GreaterThanOrEqual(event_time,{bound})" in plan_of(QUERIES[name](spark, sample_dir))
 
 
 def test_only_the_needed_columns_are_read(spark, sample_dir):

@@ -84,3 +84,14 @@ def test_a_batch_counter_that_jumps_or_falls_is_reported(spark, data_dir):
 def test_a_restock_at_the_time_of_an_order_is_the_last_one_and_not_the_next(spark, data_dir):
     waits = tuples(stock.restock_wait(spark, data_dir), "ts", "last_restock_at", "wait_seconds", "next_units")
     assert waits == [(at(0), at(0), 30, 4), (at(20), at(0), 10, 4), (at(40), at(30), 2 * DAY - 40, 1)]
+
+
+def test_the_vehicle_and_units_panels_come_in_order(spark, tmp_path):
+    shuffled = [3, 6, 1, 7, 5, 2, 4]
+    data_dir = write_tables(
+        tmp_path,
+        vehicle_readings=archive("T", *((second, {"vehicle_id": str(9 - second)}) for second in shuffled)),
+        hospital_orders=archive(" ", *((0, {"vaccine_id": vaccine, "quantity": 1}) for vaccine in [*shuffled, None])),
+    )
+    assert [row.vehicle_id for row in sensors.vehicle_status(spark, data_dir, at(7)).collect()] == list("8765432")
+    assert [row.vaccine_id for row in orders.units_by_vaccine(spark, data_dir).collect()] == [None, *sorted(shuffled)]
