@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from frostline.sources.codec import expand_fields, parse_payloads
 from frostline.sources.formats import MessageFormat
+from frostline.sources.storage import SharedPath
 
 
-def screen(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Decode messages and give the bad ones a ``reason``; only those keep their ``payload``.
+def with_reason(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Add what ``parse_payloads`` does, and give the bad messages a ``reason``.
 
     The reason is ``empty``, ``malformed`` (not a JSON object) or ``mistyped``. Missing and unknown fields and
     invalid times do not make a message bad.
     """
-    payload = F.col("payload").cast("string")
-    unreadable = F.when(payload.rlike(r"[^ \t\r\n]"), "malformed").otherwise("empty")
+    unreadable = F.when(F.col("payload").cast("string").rlike(r"[^ \t\r\n]"), "malformed").otherwise("empty")
     reason = F.when(F.isnull("fields"), unreadable).when(F.isnotnull("texts"), "mistyped")
-    judged = parse_payloads(messages, message_format).withColumn("reason", reason)
-    return expand_fields(judged, message_format).withColumn("payload", F.when(F.isnotnull("reason"), payload))
+    return parse_payloads(messages, message_format).withColumn("reason", reason)
+
+
+def screen(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Decode messages and give the bad ones a ``reason``; only those keep their ``payload``."""
+    kept_payload = F.when(F.isnotnull("reason"), F.col("payload").cast("string"))
+    return expand_fields(with_reason(messages, message_format), message_format).withColumn("payload", kept_payload)
 
 
 @dataclass(frozen=True)
@@ -33,9 +38,12 @@ class Quarantine:
     folder: str
 
     def write(self, topic: str, screened: DataFrame) -> None:
-        """Store one topic's messages as they come from ``screen``."""
+        """Add one topic's messages as they come from ``screen``, leaving out those stored by earlier runs."""
+        path = f"{self.folder}/topic={topic}"
+        if SharedPath(self.spark, path).exists():
+            screened = screened.join(self.spark.read.schema("message_id BIGINT").parquet(path), "message_id", "anti")
         verdict = F.when(F.isnull("reason"), "good").otherwise("bad")
-        screened.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{self.folder}/topic={topic}")
+        screened.withColumn("verdict", verdict).write.parquet(path, mode="append", partitionBy="verdict")
 
     def bad_messages(self) -> DataFrame:
         """The quarantine table: the bad messages of all topics."""

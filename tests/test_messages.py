@@ -88,10 +88,11 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     assert tuples(rows) == [(datetime(2024, 3, 10, 2, 30),)]
 
 
-def test_every_message_is_either_good_or_quarantined(spark, awkward_dir, tmp_path):
+def test_every_message_is_either_good_or_quarantined_once(spark, awkward_dir, tmp_path):
     received = Tables(spark, awkward_dir).read("order_messages")
     quarantine = Quarantine(spark, str(tmp_path))
-    quarantine.write("order_messages", screen(received, HOSPITAL_ORDER))
+    for so_far in (received.where("message_id < 100"), received, received):
+        quarantine.write("order_messages", screen(so_far, HOSPITAL_ORDER))
 
     good, bad = quarantine.good_messages("order_messages"), quarantine.bad_messages()
     assert sorted(tuples(good, "message_id") + tuples(bad, "message_id")) == tuples(received, "message_id")
