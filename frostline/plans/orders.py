@@ -1,10 +1,11 @@
-"""Queries on the archive of hospital orders."""
+"""Queries on the archive of hospital orders and their shipments."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import estimates, orders, panels
+from frostline.operators import estimates, orders, panels, shipments
+from frostline.operators.sensors import flag_violations
 from frostline.plans.moments import ARCHIVE_END
 from frostline.sources.tables import Tables
 
@@ -70,6 +71,20 @@ def ordering_hospitals_rolling_approx(spark: SparkSession, data_dir: str) -> Dat
     return estimates.rolling_hospitals(Tables(spark, data_dir).orders())
 
 
+def cargo_exposure(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_END) -> DataFrame:
+    """Every shipment with the violation episodes that it was on board for, to say which deliveries may be spoiled."""
+    tables = Tables(spark, data_dir)
+    cargo = shipments.with_orders(tables.read("shipments"), tables.read("hospital_orders"))
+    exposure = shipments.cargo_exposure(cargo, flag_violations(tables.readings()), as_of)
+    return exposure.drop("loaded_at", "delivered_at")
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery estimates against actual deliveries, per warehouse and week."""
+    tables = Tables(spark, data_dir)
+    return shipments.delivery_outcomes(tables.orders(), tables.read("shipments"), tables.routes())
+
+
 def _confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return orders.confirm(tables.orders(), tables.routes())

@@ -1,6 +1,7 @@
 """What the queries on hospital orders return, in DuckDB SQL."""
 
-from frostline.plans.common_sql import CONFIRMED
+from frostline.plans.common_sql import CONFIRMED, READINGS, valid_time
+from frostline.plans.sensors_sql import VIOLATION_EPISODES
 
 CONFIRM_ORDERS = f"""
 WITH {CONFIRMED}
@@ -51,3 +52,39 @@ WITH pairs AS (
 SELECT vaccine_id, (row_number() OVER (PARTITION BY vaccine_id ORDER BY units DESC, hospital_id))::INTEGER AS place,
     hospital_id, units, units / nullif(sum(units) OVER (PARTITION BY vaccine_id), 0) AS unit_share
 FROM pairs QUALIFY place <= 5"""
+
+CARGO_EXPOSURE = f"""
+WITH {READINGS},
+rides AS (
+    SELECT shipment_id, vehicle_id, date_trunc('second', loaded_at) AS boarded,
+        date_trunc('second', coalesce(delivered_at, TIMESTAMP '2024-03-11')) AS alighted
+    FROM shipments WHERE boarded <= alighted),
+watched AS (
+    SELECT shipment_id, count(*) AS readings FROM rides JOIN histories USING (vehicle_id)
+    WHERE ts BETWEEN boarded AND alighted GROUP BY ALL),
+exposed AS (
+    SELECT shipment_id, count(*) AS episodes, min(greatest(started_at, boarded)) AS first_exposed_at,
+        sum(date_diff('second', greatest(started_at, boarded), least(ended_at, alighted)))::BIGINT AS seconds
+    FROM rides JOIN ({VIOLATION_EPISODES}) USING (vehicle_id)
+    WHERE started_at <= alighted AND ended_at >= boarded GROUP BY ALL)
+SELECT shipment_id, order_message_id, vehicle_id, hospital_id, vaccine_id, quantity,
+    coalesce(w.readings, 0) AS readings, coalesce(e.episodes, 0) AS episodes, coalesce(e.seconds, 0) AS exposed_seconds,
+    first_exposed_at, if(e.episodes > 0, 'exposed', if(w.readings > 0, 'clear', 'unmonitored')) AS status
+FROM shipments LEFT JOIN (SELECT DISTINCT * FROM hospital_orders) ON message_id = order_message_id
+    LEFT JOIN watched w USING (shipment_id) LEFT JOIN exposed e USING (shipment_id)"""
+
+DELIVERY_OUTCOMES = f"""
+WITH {CONFIRMED},
+outcomes AS (
+    SELECT message_id, vaccine_id, ts, estimated_ts, {valid_time("expected_delivery")} AS due,
+        count(shipment_id) AS shipped, count(delivered_at) AS arrived,
+        if(count(delivered_at) = count(shipment_id), date_trunc('second', max(delivered_at)), NULL) AS delivery
+    FROM (SELECT DISTINCT * FROM confirmed WHERE estimated_ts IS NOT NULL)
+        LEFT JOIN shipments ON order_message_id = message_id
+    GROUP BY ALL)
+SELECT vaccine_id AS warehouse_id, date_trunc('week', ts)::DATE AS week_start,
+    count(*) FILTER (shipped = 0) AS unshipped, count(*) FILTER (arrived < shipped) AS under_way,
+    count(delivery) AS delivered, count(*) FILTER (delivery > due) AS late,
+    count(*) FILTER (delivery > due AND estimated_ts <= due) AS late_unforeseen, avg(miss) AS mean_error_seconds,
+    (list(miss ORDER BY miss) FILTER (miss IS NOT NULL))[(9 * count(miss) + 9) // 10] AS p90_error_seconds
+FROM (SELECT *, date_diff('second', estimated_ts, delivery) AS miss FROM outcomes) GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables: captured topics, archives of earlier messages, routes and model weights."""
+"""A folder of Parquet tables: captured topics, archives of earlier messages, shipments, routes and model weights."""
 
 from dataclasses import dataclass
 
@@ -21,6 +21,9 @@ SCHEMAS = {
     "factory_updates": """
         message_id BIGINT, factory_id BIGINT, vaccine_id_1 BIGINT, quantity_id_1 INT, batch_id_1 BIGINT,
         vaccine_id_2 BIGINT, quantity_id_2 INT, batch_id_2 BIGINT, event_time STRING, received_at TIMESTAMP_NTZ""",
+    "shipments": """
+        shipment_id BIGINT, order_message_id BIGINT, vehicle_id STRING, loaded_at TIMESTAMP_NTZ,
+        delivered_at TIMESTAMP_NTZ""",
     "routes": "warehouse_id BIGINT, hospital_id BIGINT, travel_hours INT",
     "model_weights": "model_name STRING, tensor STRING, row_no INT, col_no INT, weight DOUBLE",
 }

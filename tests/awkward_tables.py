@@ -51,7 +51,7 @@ MODEL_RANGES = {
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
-    return {
+    tables = {
         "vehicle_readings": _archive(random, _reading, "T", 700),
         "hospital_orders": _archive(random, _order, " ", 700),
         "factory_updates": _archive(random, _update, " ", 300),
@@ -65,6 +65,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "model_weights": _weights(random),
     }
+    return tables | {"shipments": _shipments(random, tables["hospital_orders"], tables["vehicle_readings"])}
+
+
+def _shipments(random: Random, orders: list[dict], readings: list[dict]) -> list[dict]:
+    """Scans fall on or beside the times of a vehicle's readings, or hours after an order; some are out of order."""
+    rows = []
+    for number in range(900):
+        order, reading = random.choice(orders), random.choice(readings)
+        loaded_at = random.choice([order, reading])["received_at"] - timedelta(seconds=random.choice(DELAYS))
+        fields = {
+            "order_message_id": random.choice([order["message_id"]] * 20 + [-99]),
+            "vehicle_id": reading.get("vehicle_id"),
+            "loaded_at": loaded_at,
+            "delivered_at": loaded_at + timedelta(seconds=random.choice([*GAPS, *DELAYS, 48 * 3600])),
+        }
+        rows.append({"shipment_id": number} | {name: value for name, value in fields.items() if random.random() > 0.05})
+    return rows
 
 
 def _events(random: Random, make: Callable, separator: str, count: int, period: tuple) -> list[tuple[dict, datetime]]:
