@@ -10,12 +10,14 @@ from threading import Event
 
 from pyspark.sql import DataFrame
 
+from frostline.functions.times import utc_now
 from frostline.jobs.catalog import JOBS
 from frostline.jobs.dashboard import PANELS, Dashboard
 from frostline.jobs.serving import register_serving_views, serving_folder
 from frostline.operators.panels import for_display
 from frostline.plans.catalog import QUERIES
 from frostline.session import build_session
+from frostline.sources.formats import PUBLISHED_FORMATS
 from frostline.streaming.deployment import Deployment
 
 
@@ -53,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("name", choices=JOBS, metavar="JOB")
     result.set_defaults(command=_result)
 
+    tail = commands.add_parser("tail", parents=[configured, reporting], help="read what was lately published")
+    tail.add_argument("topic", choices=PUBLISHED_FORMATS)
+    tail.add_argument("--since", type=date.fromisoformat, help="the first day to read; by default today")
+    tail.set_defaults(command=_tail)
+
     dashboard = commands.add_parser("dashboard", parents=[configured], help="refresh and show the dashboard")
     dashboard.add_argument("--as-of", type=_utc_wall_time, help="the moment to show, in ISO form; by default now")
     dashboard.set_defaults(command=_dashboard)
@@ -88,10 +95,14 @@ def _result(options: argparse.Namespace) -> None:
     _report(JOBS[options.name](_deployment(options)).result(), options.output)
 
 
+def _tail(options: argparse.Namespace) -> None:
+    _report(_deployment(options).read(options.topic, options.since or utc_now().date()), options.output)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     deployment = _deployment(options)
     dashboard = Dashboard(deployment.store("dashboard"))
-    dashboard.refresh(serving_folder(deployment), options.as_of or datetime.now(UTC).replace(tzinfo=None))
+    dashboard.refresh(serving_folder(deployment), options.as_of or utc_now())
     for name in PANELS:
         print(name)
         for_display(dashboard.panel(name)).show(truncate=False)

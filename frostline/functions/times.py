@@ -4,7 +4,7 @@ Every time in Frostline is a ``TIMESTAMP_NTZ`` in UTC. The helpers avoid the Spa
 the session's time zone, so results do not change with it or with daylight saving.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ EPOCH = datetime(1970, 1, 1)
 HOUR = 3600
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A wall-time literal."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")

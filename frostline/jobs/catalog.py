@@ -5,6 +5,7 @@ from collections.abc import Callable
 from frostline.jobs import (
     archives,
     fleet,
+    intake,
     model_refresh,
     order_totals,
     predictions,
@@ -25,6 +26,9 @@ JOBS: dict[str, Callable[[Deployment], Job]] = {
         supply_chain.confirm_orders,
         supply_chain.warehouse_inventory,
         supply_chain.inventory_updates,
+        supply_chain.live_stock,
+        supply_chain.orders_and_stock,
+        intake.screened_intake,
         serving.serving_tables,
         stock.event_time_stock,
         stock.inventory_levels,

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.columns import total
 from frostline.functions.limits import GREEN, RED
 from frostline.functions.times import parse_time
 from frostline.jobs.serving import register_serving_views
 from frostline.operators import panels
+from frostline.operators.orders import totals_by_vaccine
 from frostline.operators.unions import union_all
 from frostline.session import run_concurrently
 from frostline.sources.store import Store, Table
@@ -27,6 +29,8 @@ _SCHEMAS = {
 }
 PANELS = {name: Table(name, schema) for name, schema in _SCHEMAS.items()}
 
+_ORDER_TOTALS = Table("order_totals", "vaccine_id INT, total_orders BIGINT, total_units BIGINT, early_orders BIGINT")
+
 
 class Dashboard:
     """The stored panels. A refresh replaces all of them at once, so they always show the same moment."""
@@ -47,15 +51,18 @@ class Dashboard:
             "vehicle_status": panels.vehicle_status(spark.table("flagged_sensor_data"), as_of),
             "inventory_levels": panels.inventory_levels(levels, as_of),
             "predicted_demand": panels.predicted_demand(predictions, as_of),
-            "units_by_vaccine": panels.units_by_vaccine(orders),
-            "total_orders": panels.total_orders(orders),
-            "early_orders": panels.early_orders(orders),
             "ongoing_orders": panels.ongoing_orders(due_later, as_of),
             "inventory_anomalies": panels.inventory_anomalies(predictions),
         }
+        scans = {_ORDER_TOTALS: totals_by_vaccine(orders), **{PANELS[name]: rows for name, rows in answers.items()}}
         with self._store.commit() as draft:
             draft.notes["as_of"] = as_of.isoformat()
-            run_concurrently(spark, lambda name: draft.write(PANELS[name], answers[name]), PANELS)
+            run_concurrently(spark, lambda table: draft.write(table, scans[table]), scans)
+            # The three panels over all orders ever placed come from that one pass.
+            totals = draft.read(_ORDER_TOTALS).coalesce(1)
+            tiles = {name: totals.agg(total(name).alias("n")) for name in ("total_orders", "early_orders")}
+            derived = {"units_by_vaccine": totals, **tiles}
+            run_concurrently(spark, lambda name: draft.write(PANELS[name], derived[name]), derived)
 
     def panel(self, name: str) -> DataFrame:
         """One panel's rows from the last refresh."""

@@ -15,7 +15,7 @@ from frostline.sources.storage import materialize
 from frostline.sources.store import Draft, KeyedTable, Table
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job, store_flow, upsert_flow
-from frostline.streaming.ordered import OrderedStream
+from frostline.streaming.ordered import OrderedStream, rows_in_step
 
 _WINDOW_PARTS = KeyedTable(
     "windows",
@@ -116,7 +116,7 @@ def _raise_alerts(readings: DataFrame, draft: Draft, now: datetime) -> None:
     newest = [F.max("ts").alias("ts"), F.max_by("violation_flag", "ts").alias("violation_flag")]
     # One row per change, and one per vehicle, without a message id, for the newest of its other readings.
     notable = materialize(
-        Timeline.of(known, ["vehicle_id"], ["received_at", "message_id"])
+        Timeline.of(known, ["vehicle_id"], ["received_at", "message_id"], most_rows=rows_in_step(draft))
         .previous_max(newest_ts=F.col("ts"))
         .where(F.expr("newest_ts IS NULL OR ts > newest_ts"))
         .previous(was_violating=F.col("violation_flag"))

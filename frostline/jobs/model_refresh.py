@@ -1,82 +1,72 @@
-"""Scoring flows whose models are retrained as data arrives and swapped in between two micro-batches."""
+"""Scoring whose models are retrained as data arrives and take over at fixed times of arrival."""
 
-from datetime import timedelta
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.jobs.supply_chain import confirm_and_score, predict_additions
+from frostline.functions.times import date_of
+from frostline.jobs.supply_chain import VERSION_FIELD, confirm_and_score, predict_additions
 from frostline.models.delivery import DELIVERY_MODEL
 from frostline.models.forecaster import DEMAND_MODEL
 from frostline.models.inventory import INVENTORY_MODEL
 from frostline.models.registry import ModelRegistry
 from frostline.models.retraining import Retraining
-from frostline.operators.movements import ORDER_SLOT
+from frostline.models.rollout import LOADERS
+from frostline.operators.movements import ORDER_SLOT, is_draw, with_vaccine
+from frostline.session import run_concurrently
 from frostline.sources.store import Draft
-from frostline.sources.topics import BatchId
 from frostline.streaming.deployment import Deployment
-from frostline.streaming.flows import Flow, Job, batch_flow, output_id
-from frostline.streaming.ledger import StreamingLedger, Subscriber
+from frostline.streaming.flows import Job, output_id
+from frostline.streaming.ledger import StreamingLedger
 
-_VERSION_FIELD = {"model_version": "INT"}
+# Periods are counted from a Monday, so that those of seven days are calendar weeks.
+_FIRST_MONDAY = date(1970, 1, 5)
 
 
-def model_refresh(deployment: Deployment, every: timedelta = timedelta(days=1)) -> Job:
+def model_refresh(deployment: Deployment, every_days: int = 1) -> Job:
     """Publish confirmed orders and inventory predictions, each with the ``model_version`` that scored it.
 
-    Version 1 is the stored models. They are retrained whenever the ledger has moved on by ``every``, in a flow of
-    its own, so that scoring does not wait for training. The result has one row per message and model.
+    Version 1 is the deployment's models. The first message of each later period of ``every_days`` has them retrained
+    on everything received before that period, and waits until that is done. A message is scored by the version of
+    its own period, so neither batch sizes nor the size of the cluster change a score. The result has one row per
+    message and model.
     """
     registry = ModelRegistry(deployment.store("model_refresh/models"))
-    retraining = Retraining(registry, deployment.tables, every)
-    retraining.begin()
-    ledger = StreamingLedger(deployment, "model_refresh", keep=["event_time", "ts", "hospital_id"])
-    flows = [
-        _retraining_flow(retraining, ledger),
-        ledger.flow(_scored_additions(deployment, registry)),
-        _scored_orders(deployment, registry),
-    ]
-    return deployment.job("model_refresh", flows, partial(_published_scores, deployment))
-
-
-def _retraining_flow(retraining: Retraining, ledger: StreamingLedger) -> Flow:
-    """When catching up, what earlier runs booked is learned from before anything new is scored."""
-
-    def retrain(booked: DataFrame, batch_id: int) -> None:
-        now = booked.agg(F.max("received_at")).first()[0]
-        if now is not None and retraining.is_due(now):
-            retraining.run(ledger.journal(), now)
-
-    arrivals = ledger.journal_stream().select("received_at")
-    return Flow("retraining", arrivals.writeStream.foreachBatch(retrain), goes_first=True)
-
-
-def _scored_orders(deployment: Deployment, registry: ModelRegistry) -> Flow:
-    publish = deployment.publisher("confirmed_orders", "refreshed_orders", **_VERSION_FIELD)
-
-    def score(orders: DataFrame, batch_id: BatchId) -> None:
-        version, models = registry.newest()
-        scored = confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL])
-        publish(scored.withColumn("model_version", F.lit(version)), batch_id)
-
-    return batch_flow("refreshed_orders", deployment.stream("order_messages"), score)
-
-
-def _scored_additions(deployment: Deployment, registry: ModelRegistry) -> Subscriber:
-    publish = deployment.publisher("inventory_predictions", "refreshed_predictions", **_VERSION_FIELD)
-
-    def score(booked: DataFrame, draft: Draft) -> None:
-        version, models = registry.newest()
-        scored = predict_additions(booked, models[INVENTORY_MODEL], models[DEMAND_MODEL])
-        publish(scored.withColumn("model_version", F.lit(version)), output_id(draft))
-
-    return score
+    retraining = Retraining(registry, deployment.tables)
+    retraining.begin(lambda: {name: deployment.rollout(name).stages[0].model for name in LOADERS})
+    ledger = StreamingLedger(deployment, "model_refresh", keep=["event_time", "ts", "hospital_id", "expected_delivery"])
+    publishers = {
+        topic: deployment.publisher(topic, "refreshed", **VERSION_FIELD)
+        for topic in ("confirmed_orders", "inventory_predictions")
+    }
+
+    def step(movements: DataFrame, draft: Draft, now: datetime) -> None:
+        booked, starts = ledger.book(movements, draft), _period_starts(movements, every_days)
+        for start in starts:
+            if str(start) > draft.notes.setdefault("first_period", str(start)):
+                retraining.run(start, draft.version, partial(ledger.journal_after, draft))
+        models = registry.rollouts(min(starts, default=now))
+        orders = with_vaccine(movements.where(is_draw())).drop("slot")
+        outputs = {
+            "confirmed_orders": confirm_and_score(orders, deployment.tables.routes(), models[DELIVERY_MODEL]),
+            "inventory_predictions": predict_additions(booked, models[INVENTORY_MODEL], models[DEMAND_MODEL]),
+        }
+        run_concurrently(deployment.spark, lambda topic: publishers[topic](outputs[topic], output_id(draft)), outputs)
+
+    return deployment.job("model_refresh", [ledger.flow_with(step)], partial(_published_scores, deployment))
+
+
+def _period_starts(movements: DataFrame, days: int) -> list[datetime]:
+    day = date_of("received_at")
+    start = F.date_sub(day, F.pmod(F.datediff(day, F.lit(_FIRST_MONDAY)), days))
+    return sorted(datetime.combine(first, time.min) for (first,) in movements.select(start).distinct().collect())
 
 
 def _published_scores(deployment: Deployment) -> DataFrame:
     def scores(topic: str, models: dict[str, str]) -> DataFrame:
-        messages = deployment.read(topic, **_VERSION_FIELD).withColumnsRenamed(models)
+        messages = deployment.read(topic, **VERSION_FIELD).withColumnsRenamed(models)
         identity = ["message_id", F.coalesce("slot", F.lit(ORDER_SLOT)).alias("slot"), "model_version"]
         return messages.unpivot(identity, list(models.values()), "model_name", "score")
 

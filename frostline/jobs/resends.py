@@ -1,5 +1,6 @@
 """The job that clears the order topic of resends."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,7 +13,7 @@ from frostline.sources.store import Draft, Table
 from frostline.sources.tables import MESSAGE_SCHEMA
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
-from frostline.streaming.ordered import OrderedStream
+from frostline.streaming.ordered import OrderedStream, rows_in_step
 
 # A payload that comes again within this time of its last arrival is a resend.
 RESEND_WINDOW = timedelta(seconds=600)
@@ -22,7 +23,7 @@ _RECENT_PAYLOADS = Table("recent_payloads", "digest BINARY, received_at TIMESTAM
 
 
 def drop_resent_orders(deployment: Deployment) -> Job:
-    """Append the order messages that are not resends, unchanged, so that no order draws stock twice.
+    """Append the order messages that are not resends, unchanged. ``screened_intake`` keeps them from the ledger.
 
     Every repeat keeps the window open, so a sender that retries for an hour still gets one order through.
     ``dropDuplicatesWithinWatermark`` would let one through whenever its state happened to expire.
@@ -33,19 +34,28 @@ def drop_resent_orders(deployment: Deployment) -> Job:
     return deployment.job("drop_resent_orders", [flow], partial(store.read_all, _KEPT))
 
 
-def _keep_originals(messages: DataFrame, draft: Draft, now: datetime) -> None:
-    """Payloads are remembered by their SHA-256 digest, and only for as long as they can still cause a resend."""
+def mark_resends(messages: DataFrame, draft: Draft, now: datetime, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``resent`` to the messages of an ``OrderedStep``, comparing those that agree in the columns ``within``.
+
+    Payloads are remembered by their SHA-256 digest, and only for as long as they can still cause a resend.
+    """
     arrivals = (
         messages.where("payload IS NOT NULL")
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        .withColumn("digest", F.unhex(F.sha2(F.concat_ws("\n", *within, "payload"), 256)))
         .unionByName(draft.store.read(_RECENT_PAYLOADS), allowMissingColumns=True)
     )
-    is_original = F.isnull("previous_arrival") | (F.col("received_at") - F.col("previous_arrival") > RESEND_WINDOW)
-    originals = (
-        Timeline.of(arrivals, ["digest"], ["received_at", "message_id"])
-        .previous(previous_arrival=F.col("received_at"))
-        .rows.where(F.isnotnull("message_id") & is_original)
-    )
-    draft.write(_KEPT, originals.select(*messages.columns).union(messages.where("payload IS NULL")))
     recent = arrivals.where(moment(now) - F.col("received_at") <= RESEND_WINDOW)
     draft.write(_RECENT_PAYLOADS, recent.groupBy("digest").agg(F.max("received_at").alias("received_at")))
+
+    is_resend = F.isnotnull("previous_arrival") & (F.col("received_at") - F.col("previous_arrival") <= RESEND_WINDOW)
+    return (
+        Timeline.of(arrivals, ["digest"], ["received_at", "message_id"], most_rows=rows_in_step(draft))
+        .previous(previous_arrival=F.col("received_at"))
+        .rows.where("message_id IS NOT NULL")
+        .select(*messages.columns, is_resend.alias("resent"))
+        .union(messages.where("payload IS NULL").withColumn("resent", F.lit(False)))
+    )
+
+
+def _keep_originals(messages: DataFrame, draft: Draft, now: datetime) -> None:
+    draft.write(_KEPT, mark_resends(messages, draft, now).where("NOT resent"))

@@ -23,7 +23,7 @@ def serving_tables(deployment: Deployment) -> Job:
     flows = []
     for name in PUBLISHED_FORMATS:
         deployment.topics[name].create(deployment.spark)
-        rows = deployment.stream(name).withColumn("event_date", date_of("ts")).select(*_columns(name))
+        rows = _by_date(deployment, name).select(*_columns(name))
         flows.append(table_flow(name, rows, f"{folder}/{name}", partition_by=["event_date"]))
 
     def result() -> DataFrame:
@@ -33,11 +33,16 @@ def serving_tables(deployment: Deployment) -> Job:
     return deployment.job("serving_tables", flows, result)
 
 
+def serving_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables as it stands now."""
+    schema = ", ".join(f"{column} {kind}" for column, kind in _columns(name).items())
+    return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+
 def register_serving_views(spark: SparkSession, folder: str) -> None:
     """Make the tables, as they stand now, readable by name in SQL."""
     for name in PUBLISHED_FORMATS:
-        schema = ", ".join(f"{column} {kind}" for column, kind in _columns(name).items())
-        spark.read.schema(schema).parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+        serving_table(spark, folder, name).createOrReplaceTempView(name)
 
 
 def control_totals(spark: SparkSession) -> DataFrame:
@@ -56,6 +61,16 @@ def control_totals(spark: SparkSession) -> DataFrame:
     return union_all(map(totals, PUBLISHED_FORMATS))
 
 
+def _by_date(deployment: Deployment, topic: str) -> DataFrame:
+    """A topic dealt out so that a date of stragglers gets one file per batch, and a busy date many tasks."""
+    rows = deployment.stream(topic).withColumn("event_date", date_of("ts"))
+    if deployment.topics[topic].exactly_once:
+        return rows.hint("rebalance", "event_date")
+    # Dropping redeliveries takes state, and Spark does not split large partitions of a stream that has any.
+    is_straggler = F.col("event_date") != date_of("received_at")
+    return rows.repartition("event_date", F.when(is_straggler, 0).otherwise(F.col("message_id")))
+
+
 def _columns(table: str) -> dict[str, str]:
     message_format = PUBLISHED_FORMATS[table]
     columns = {"message_id": "BIGINT"}

@@ -28,6 +28,7 @@ _LAST_SIGNS = KeyedTable("last_signs", "vehicle_id STRING, last_sign TIMESTAMP_N
 def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Job:
     """Record a silence as soon as the topic has moved on without the vehicle, and close it on its return.
 
+    A live job also reports a fleet that has gone dark altogether, by the clock.
     With ``until``, silence is judged up to that time and no further, wherever the topic ends.
     """
     store = deployment.store("silent_vehicles")
@@ -36,7 +37,7 @@ def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Jo
         _track_silences(signs, draft, min(now, until or now))
 
     signs = deployment.stream("sensor_messages", "vehicle_id").select("vehicle_id", "received_at")
-    flow = OrderedStream(signs, store, step, deployment.patience, end=until).flow("silences")
+    flow = OrderedStream(signs, store, step, deployment.patience, end=until, alarm=MAX_QUIET).flow("silences")
     return deployment.job("silent_vehicles", [flow], partial(store.current, _SILENCES))
 
 

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.models.autoencoder import Autoencoder
-from frostline.models.delivery import load_delivery_model
-from frostline.models.forecaster import DemandForecaster
-from frostline.models.inventory import load_inventory_model
+from frostline.models.delivery import DELIVERY_MODEL
+from frostline.models.forecaster import DEMAND_MODEL
+from frostline.models.inventory import INVENTORY_MODEL
+from frostline.models.rollout import Rollout
 from frostline.operators.movements import ORDER_SLOT, is_addition, is_draw
 from frostline.operators.orders import confirm, with_features
 from frostline.operators.sensors import flag_violations
@@ -21,6 +21,9 @@ from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow, Job, output_id
 from frostline.streaming.ledger import StreamingLedger, Subscriber
 
+# The version of the anomaly model that scored a message. It is left out for a model without one.
+VERSION_FIELD = {"model_version": "INT"}
+
 # Each publishing flow with the topic it comes from, the topic it writes to, and which rows there are its own.
 _FLOW_ROUTES = {
     "flagged_sensor_data": ("sensor_messages", "flagged_sensor_data", "true"),
@@ -55,22 +58,42 @@ def inventory_updates(deployment: Deployment) -> Job:
     return deployment.job("inventory_updates", flows, partial(deployment.read, "inventory_updates"))
 
 
+def live_stock(deployment: Deployment) -> Job:
+    """Publish all that the stock and forecast panels show: the stock after every movement, and the predictions."""
+    flows = [_stock(deployment, "live_stock", *stock_outputs(deployment))]
+    return deployment.job("live_stock", flows, partial(deployment.read, "inventory_predictions"))
+
+
 def all_streams(deployment: Deployment) -> Job:
     """Publish flagged readings, confirmed orders, stock after draws and additions, and predictions, all together."""
     flows = [
-        _stock(deployment, "all_streams", _draws(deployment), _additions(deployment), _predictions(deployment)),
+        _stock(deployment, "all_streams", *stock_outputs(deployment)),
         _flagged_readings(deployment),
         _confirmed_orders(deployment),
     ]
     return deployment.job("all_streams", flows, partial(account_for_messages, deployment))
 
 
+def orders_and_stock(deployment: Deployment) -> Job:
+    """Run ``confirm_orders`` and ``warehouse_inventory`` on one ledger. The result has each score with its version."""
+    flows = [_stock(deployment, "orders_and_stock", *stock_outputs(deployment)), _confirmed_orders(deployment)]
+
+    def scores() -> DataFrame:
+        orders = deployment.read("confirmed_orders", **VERSION_FIELD).selectExpr(
+            "message_id", f"{ORDER_SLOT} AS slot", "model_version", "delivery_anomaly AS anomaly_score"
+        )
+        additions = deployment.read("inventory_predictions", **VERSION_FIELD)
+        return union_all([orders, additions.selectExpr(*orders.columns, "quantity AS stock", "predicted_demand")])
+
+    return deployment.job("orders_and_stock", flows, scores)
+
+
 def account_for_messages(deployment: Deployment) -> DataFrame:
     """Per flow: the messages of its source, the rows in its written output, and the messages that gave none."""
     spark = deployment.spark
     parts = [spark.range(1, numPartitions=1).select(F.explode(F.lit(list(_FLOW_ROUTES))).alias("flow"))]
     for flow, (source, output, own_rows) in _FLOW_ROUTES.items():
-        received, written = (deployment.topics[name].read(spark) for name in (source, output))
+        received, written = deployment.messages(source), deployment.messages(output)
         parts.append(received.selectExpr(f"'{flow}' AS flow", "true AS received"))
         parts.append(written.where(own_rows).selectExpr(f"'{flow}' AS flow", "message_id AS written"))
     return (
@@ -84,9 +107,10 @@ def account_for_messages(deployment: Deployment) -> DataFrame:
     )
 
 
-def confirm_and_score(orders: DataFrame, routes: DataFrame, model: Autoencoder) -> DataFrame:
-    """Orders as they are published: with ``estimated_delivery`` and ``delivery_anomaly``."""
-    return model.score(with_features(confirm(orders, routes)), "delivery_anomaly")
+def confirm_and_score(orders: DataFrame, routes: DataFrame, model: Rollout) -> DataFrame:
+    """Orders as they are published: with ``estimated_delivery``, ``delivery_anomaly`` and ``model_version``."""
+    scored = model.score(with_features(confirm(orders, routes)), "delivery_anomaly")
+    return scored.withColumn("model_version", model.version())
 
 
 def as_inventory_updates(journal: DataFrame) -> DataFrame:
@@ -94,10 +118,15 @@ def as_inventory_updates(journal: DataFrame) -> DataFrame:
     return journal.withColumn("quantity", F.col("stock"))
 
 
-def predict_additions(journal: DataFrame, model: Autoencoder, forecaster: DemandForecaster) -> DataFrame:
+def predict_additions(journal: DataFrame, model: Rollout, forecaster: Rollout) -> DataFrame:
     """The additions of a ledger as inventory updates with ``anomaly_score`` and ``predicted_demand``."""
     scored = model.score(as_inventory_updates(journal.where(is_addition())), "anomaly_score")
-    return scored.withColumn("predicted_demand", forecaster.given_stock("stock"))
+    return scored.withColumns({"predicted_demand": forecaster.given_stock("stock"), "model_version": model.version()})
+
+
+def stock_outputs(deployment: Deployment) -> list[Subscriber]:
+    """Publishers of all that a ledger has to say: the stock after draws and additions, and the predictions."""
+    return [_draws(deployment), _additions(deployment), _predictions(deployment)]
 
 
 def _flagged_readings(deployment: Deployment) -> Flow:
@@ -106,9 +135,9 @@ def _flagged_readings(deployment: Deployment) -> Flow:
 
 
 def _confirmed_orders(deployment: Deployment) -> Flow:
-    model = load_delivery_model(deployment.tables.model_weights())
+    model = deployment.rollout(DELIVERY_MODEL)
     confirmed = confirm_and_score(deployment.stream("order_messages"), deployment.tables.routes(), model)
-    return deployment.publishing("confirmed_orders", confirmed)
+    return deployment.publishing("confirmed_orders", confirmed, **VERSION_FIELD)
 
 
 def _stock(deployment: Deployment, job: str, *outputs: Subscriber) -> Flow:
@@ -126,7 +155,6 @@ def _additions(deployment: Deployment) -> Subscriber:
 
 
 def _predictions(deployment: Deployment) -> Subscriber:
-    weights = deployment.tables.model_weights()
-    model, forecaster = load_inventory_model(weights), DemandForecaster.load(weights)
-    publish = deployment.publisher("inventory_predictions", "inventory_predictions")
+    model, forecaster = deployment.rollout(INVENTORY_MODEL), deployment.rollout(DEMAND_MODEL)
+    publish = deployment.publisher("inventory_predictions", "inventory_predictions", **VERSION_FIELD)
     return lambda booked, draft: publish(predict_additions(booked, model, forecaster), output_id(draft))

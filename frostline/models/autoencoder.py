@@ -12,7 +12,7 @@ from frostline.models.scaling import MinMaxScale
 from frostline.models.training import Schedule, train
 from frostline.models.weights import Tensors, load_tensors
 
-SCHEDULE = Schedule(epochs=2, min_steps=400, learning_rate=0.005)
+SCHEDULE = Schedule(steps=15, first_step=0.002)
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,11 @@ class Autoencoder:
         """The model after training on ``distinct_examples`` of its unscaled inputs; the scaling stays."""
         return replace(self, layers=train(examples, self.inputs, self.layers, self.gradient, schedule))
 
+    def rescaled_to(self, rows: DataFrame) -> "Autoencoder":
+        """The same network, scaled to the range of each input in some rows; unchanged without any."""
+        *bounds, count = rows.agg(*map(F.min, self.inputs), *map(F.max, self.inputs), F.count("*")).first()
+        return replace(self, scale=MinMaxScale(*np.array(bounds, dtype=float).reshape(2, -1))) if count else self
+
     def reconstruct(self, rows: DataFrame) -> DataFrame:
         """Add ``<input>_scaled`` and its reconstruction ``<input>_out`` for every input."""
         w1, b1, w2, b2 = (self.layers[name] for name in ("w1", "b1", "w2", "b2"))

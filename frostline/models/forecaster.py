@@ -16,24 +16,24 @@ from frostline.operators.demand import DAY_INPUTS, OLDEST_FIRST, STOCK_PER_DELIV
 
 DEMAND_MODEL = "demand"
 UNITS = 8
-SCHEDULE = Schedule(epochs=3, min_steps=150, learning_rate=0.02)
+SCHEDULE = Schedule(steps=30, first_step=0.05)
 
 _EXAMPLE_COLUMNS = (*OLDEST_FIRST, "demand")
 _WINDOW_SHAPE = (WINDOW_DAYS, len(DAY_INPUTS))
 _DEMAND, _STOCK, _DELIVERY_TIME, _ORDERS = range(len(DAY_INPUTS))
 
 
-def demand_examples(windows: DataFrame) -> DataFrame:
-    """``demand_windows`` in the form that ``DemandForecaster.trained_on`` takes."""
-    return distinct_examples(windows, _EXAMPLE_COLUMNS)
+def demand_examples(windows: DataFrame, *keep: str) -> DataFrame:
+    """``demand_windows`` in the form that ``DemandForecaster.trained_on`` takes, with any columns to ``keep``."""
+    return distinct_examples(windows, [*keep, *_EXAMPLE_COLUMNS])
 
 
-def train_demand_model(windows: DataFrame) -> "DemandForecaster | None":
-    """Train a new model on ``demand_windows``; ``None`` without any. Their mean is its ``recent`` window."""
-    mean_window = windows.selectExpr(*(f"avg({name})" for name in OLDEST_FIRST)).first()
+def train_demand_model(examples: DataFrame) -> "DemandForecaster | None":
+    """Train a new model on ``demand_examples``; ``None`` without any. Their mean is its ``recent`` window."""
+    mean_window = examples.selectExpr(*(f"sum(double({name}) * count) / sum(count)" for name in OLDEST_FIRST)).first()
     if mean_window[0] is None:
         return None
-    return DemandForecaster.untrained(np.reshape(list(mean_window), _WINDOW_SHAPE)).trained_on(demand_examples(windows))
+    return DemandForecaster.untrained(np.reshape(list(mean_window), _WINDOW_SHAPE)).trained_on(examples)
 
 
 @dataclass(frozen=True)

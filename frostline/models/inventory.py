@@ -27,19 +27,26 @@ def inventory_examples(additions: DataFrame) -> DataFrame:
     return distinct_examples(additions, _INPUTS)
 
 
-def train_inventory_model(additions: DataFrame, usual_share: float = 0.99) -> Autoencoder | None:
-    """Train a new autoencoder for single levels; ``None`` without additions.
+def train_inventory_model(examples: DataFrame, usual_share: float = 0.99) -> Autoencoder | None:
+    """Train a new autoencoder for single levels on all ``inventory_examples``; ``None`` without any.
 
-    With one input the network can learn to copy any level it has seen. So it is scaled to, and trained on,
-    the central ``usual_share`` of the levels; outside of those it saturates and the score grows.
+    It is scaled to the central ``usual_share`` of the levels. Far outside of those it saturates and the score grows.
     """
     tail = (1 - usual_share) / 2
-    bounds = additions.agg(F.percentile_approx("stock", [tail, 1 - tail])).first()[0]
+    # To three digits, levels take so few values that exact percentiles need little memory.
+    rounded = F.format_string("%.2e", F.col("stock").cast("double")).cast("double")
+    bounds = examples.agg(F.percentile(rounded, [tail, 1 - tail], F.col("count"))).first()[0]
     if bounds is None:
         return None
-    scale = MinMaxScale(*np.array(bounds, dtype=float).reshape(2, 1))
+    scale = MinMaxScale(*np.array(bounds).reshape(2, 1))
     start = Autoencoder.projecting(_INPUTS, scale, np.array([0.5]), np.linspace(0.75, 1.5, UNITS)[None])
-    return start.trained_on(inventory_examples(additions.where(F.col("stock").between(*bounds))))
+    return start.trained_on(examples)
+
+
+def with_stock_error(model: Autoencoder, levels: DataFrame) -> DataFrame:
+    """Add ``error``: by how many units the model misses each ``stock``, whatever its scaling."""
+    error = F.abs(model.scale.restore_column(0, F.col("stock_out")) - F.col("stock"))
+    return model.reconstruct(levels).select(*levels.columns, error.alias("error"))
 
 
 @dataclass(frozen=True)

@@ -1,44 +1,46 @@
-"""Numbered versions of the three scoring models."""
+"""Numbered versions of the three scoring models, each with the time of arrival from which it applies."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from frostline.models.autoencoder import Autoencoder
-from frostline.models.delivery import DELIVERY_MODEL, load_delivery_model
-from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster
-from frostline.models.inventory import INVENTORY_MODEL, load_inventory_model
+from frostline.models.rollout import LOADERS, Model, Rollout, Stage
 from frostline.models.weights import WEIGHTS_SCHEMA, weights_table
 from frostline.sources.store import Draft, Store, Table
 
-Model = Autoencoder | DemandForecaster
 Models = dict[str, Model]
 
 _WEIGHTS = Table("model_weights", WEIGHTS_SCHEMA)
 
 
-def load_models(weights: DataFrame) -> Models:
-    """All three models of a ``model_weights`` table, by name."""
-    return {
-        DELIVERY_MODEL: load_delivery_model(weights),
-        INVENTORY_MODEL: load_inventory_model(weights),
-        DEMAND_MODEL: DemandForecaster.load(weights),
-    }
-
-
 class ModelRegistry:
     """A store in which every version is a complete ``model_weights`` table."""
 
     def __init__(self, store: Store):
         self.store = store
-        self._loaded: tuple[int, Models] = (0, {})
-
-    def newest(self) -> tuple[int, Models]:
-        """The newest version's number and models. Weights are only read when there is a new version."""
-        version = self.store.version
-        if version != self._loaded[0]:
-            self._loaded = version, load_models(self.store.read(_WEIGHTS, version))
-        return self._loaded
-
-    def save(self, models: Models, draft: Draft) -> None:
+        self._loaded: dict[int, Models] = {}
+
+    def models(self, version: int) -> Models:
+        """The models of a version. Its weights are read once."""
+        if version not in self._loaded:
+            weights = self.store.read(_WEIGHTS, version)
+            self._loaded[version] = {name: load(weights) for name, load in LOADERS.items()}
+        return self._loaded[version]
+
+    def since(self, version: int) -> datetime:
+        return datetime.fromisoformat(self.store.notes(version)["since"])
+
+    def rollouts(self, start: datetime) -> dict[str, Rollout]:
+        """Per model, the versions that apply to the messages received from a time on."""
+        first = newest = self.store.version
+        while self.since(first) > start:
+            first -= 1
+        times = {version: self.since(version) for version in range(first, newest + 1)}
+        return {
+            name: Rollout([Stage(since, version, self.models(version)[name]) for version, since in times.items()])
+            for name in LOADERS
+        }
+
+    def save(self, models: Models, since: datetime, draft: Draft) -> None:
         """Write models into the version being drafted."""
         tensors = {name: model.tensors() for name, model in models.items()}
         draft.write(_WEIGHTS, weights_table(self.store.spark, tensors))
+        draft.notes["since"] = since.isoformat()

@@ -1,31 +1,42 @@
-"""Train the scoring models further on live data, only ever replacing a model by one that does better."""
+"""Retrain the scoring models on live data, only ever replacing a model by one that does better."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.times import moment
-from frostline.models.delivery import DELIVERY_MODEL, delivery_examples
-from frostline.models.forecaster import DEMAND_MODEL, demand_examples
-from frostline.models.inventory import INVENTORY_MODEL, inventory_examples
-from frostline.models.registry import Model, ModelRegistry, Models, load_models
+from frostline.functions.times import date_of, moment
+from frostline.models.delivery import DELIVERY_MODEL
+from frostline.models.forecaster import DEMAND_MODEL, demand_examples, train_demand_model
+from frostline.models.inventory import INVENTORY_MODEL, train_inventory_model, with_stock_error
+from frostline.models.registry import ModelRegistry, Models
+from frostline.models.rollout import Model
+from frostline.models.training import distinct_examples
 from frostline.operators.demand import demand_windows
 from frostline.operators.ledger import run_ledger
 from frostline.operators.movements import archived_movements, is_addition, is_draw, with_vaccine
-from frostline.operators.orders import confirm, with_features
-from frostline.operators.stock import daily_stock
+from frostline.operators.orders import ORDER_FEATURES, complete, confirm, with_features
+from frostline.operators.stock import active_days, fill_calendar
 from frostline.session import run_concurrently
 from frostline.sources.storage import cached, materialize, scratch_scope
-from frostline.sources.store import Table
+from frostline.sources.store import Draft, Table
 from frostline.sources.tables import Tables
 
+# What each version adds to the history that the models learn from.
+_ORDERS = Table("orders", f"day DATE, {', '.join(f'{name} INT' for name in ORDER_FEATURES)}, count BIGINT")
+_LEVELS = Table("levels", "day DATE, stock BIGINT, count BIGINT")
+_DAYS = Table("days", "vaccine_id BIGINT, day DATE, seq BIGINT, stock BIGINT, demand BIGINT, order_count BIGINT")
+
+# Stock and demand outgrow any stored scaling, so these two are trained from the start, with a scaling of their own.
+_TRAINED_ANEW = {INVENTORY_MODEL: train_inventory_model, DEMAND_MODEL: train_demand_model}
+
 
 @dataclass(frozen=True)
 class Trial:
-    """A model in use against the same model trained further, with their mean absolute errors on held-out data."""
+    """A model in use against a newly trained one, with their mean absolute errors on the same held-out data."""
 
     current: Model
     candidate: Model
@@ -33,13 +44,13 @@ class Trial:
     candidate_error: float | None
 
     @classmethod
-    def run(cls, current: Model, training: DataFrame, held_out: DataFrame) -> "Trial":
+    def run(cls, current: Model, train: Callable[[], Model | None], error: Callable[[Model], float | None]) -> "Trial":
         """Train a candidate and measure both models, unless there is nothing to measure them on."""
-        current_error = _mean_error(current, held_out)
+        current_error = error(current)
         if current_error is None:
             return cls(current, current, None, None)
-        candidate = current.trained_on(training)
-        return cls(current, candidate, current_error, _mean_error(candidate, held_out))
+        candidate = train() or current
+        return cls(current, candidate, current_error, error(candidate))
 
     @property
     def winner(self) -> Model:
@@ -54,78 +65,90 @@ class Trial:
 
 @dataclass(frozen=True)
 class Retraining:
-    """Adds versions to a registry. The notes of each say when it was made and how the trials went.
+    """Adds versions to a registry, each trained on the archive and on every live movement before its time.
+
+    A movement is read once and boiled down to counted examples, which later versions add up. The notes of a version
+    give each model's ``errors`` and how many ``examples`` it was trained and tested on.
 
     Attributes:
-        tables: The stored models, the routes and the archives.
-        every: The least time between two versions, on the clock of the data.
+        tables: The routes and the archives.
         held_out: How many of the newest whole days are kept out of training to test the models on.
-        memory: How far back live data is read, so that retraining does not get slower as a job gets older.
     """
 
     registry: ModelRegistry
     tables: Tables
-    every: timedelta
     held_out: timedelta = timedelta(days=2)
-    memory: timedelta = timedelta(days=56)
 
-    def begin(self) -> None:
-        """Write version 1 unless it exists: the stored models, and the archive boiled down to examples."""
+    def begin(self, models: Callable[[], Models]) -> None:
+        """Write version 1 unless it exists: the given models, and the archive boiled down to examples."""
+        if self.registry.store.version == 0:
+            with scratch_scope(), self.registry.store.commit() as draft:
+                ledger = run_ledger(archived_movements(self.tables), keep=["hospital_id"])
+                self._boil_down(materialize(ledger.drop("message_id", "slot", "applied")), "ts", draft)
+                self.registry.save(models(), datetime.min, draft)
+
+    def run(self, midnight: datetime, journal_version: int, journal_after: Callable[[int], DataFrame]) -> None:
+        """Add the version that applies from a midnight on, unless it exists.
+
+        Args:
+            journal_version: A version of the live ledger that has booked everything received before ``midnight``.
+            journal_after: Gives the movements booked after one version up to that one, with ``ts`` and ``hospital_id``.
+        """
         store = self.registry.store
-        if store.version > 0:
+        if self.registry.since(store.version) >= midnight:
             return
-        models = load_models(self.tables.model_weights())
+        current = self.registry.models(store.version)
         with scratch_scope(), store.commit() as draft:
-            ledger = run_ledger(archived_movements(self.tables), keep=["hospital_id"])
-            ledger = materialize(ledger.drop("message_id", "slot", "applied"))
-            examples = self._examples(models, ledger, "ts", lambda clock: F.lit(True))
-            schemas = draft.notes["examples"] = {name: rows.schema.toDDL() for name, rows in examples.items()}
-            run_concurrently(store.spark, lambda name: draft.write(Table(name, schemas[name]), examples[name]), models)
-            self.registry.save(models, draft)
-
-    def is_due(self, now: datetime) -> bool:
-        """Whether the data has moved on far enough since the last version; a repeated batch finds it has not."""
-        last = self.registry.store.notes().get("trained_at")
-        return last is None or now - datetime.fromisoformat(last) >= self.every
-
-    def run(self, journal: DataFrame, now: datetime) -> None:
-        """Add a version, given the live ledger in order of arrival with each movement's ``ts`` and ``hospital_id``."""
-        store = self.registry.store
-        _, models = self.registry.newest()
-        schemas = store.notes()["examples"]
-
-        # Only whole days count: the demand of the day under way is not known yet.
-        today = datetime.combine(now.date(), time.min)
-        arrival, split = F.col("received_at"), moment(today - self.held_out)
-        journal = journal.where((arrival >= moment(today - self.memory)) & (arrival < moment(today)))
-        training = self._examples(models, journal, "received_at", lambda clock: clock < split)
-        held_out = self._examples(models, journal, "received_at", lambda clock: clock >= split)
-
-        def try_out(name: str) -> Trial:
-            archived = store.read(Table(name, schemas[name]), version=1)
-            with cached(held_out[name]) as unseen:
-                return Trial.run(models[name], training[name].unionByName(archived), unseen)
-
-        trials = dict(zip(models, run_concurrently(store.spark, try_out, models)))
-        with store.commit() as draft:
-            self.registry.save({name: trial.winner for name, trial in trials.items()}, draft)
-            draft.notes["trained_at"] = now.isoformat()
-            draft.notes["errors"] = {name: trial.errors for name, trial in trials.items()}
-
-    def _examples(
-        self, models: Models, ledger: DataFrame, clock: str, wanted: Callable[[Column], Column]
-    ) -> dict[str, DataFrame]:
-        """Each model's examples from the wanted times. Levels outside the inventory model's range stay anomalies."""
-        movements = with_vaccine(ledger.where(wanted(F.col(clock))))
-        orders = with_features(confirm(movements.where(is_draw()), self.tables.routes()))
-        is_usual = models[INVENTORY_MODEL].scale.scale_column(0, F.col("stock")).between(0, 1)
-        windows = demand_windows(daily_stock(ledger, clock))
-        return {
-            DELIVERY_MODEL: delivery_examples(orders),
-            INVENTORY_MODEL: inventory_examples(movements.where(is_addition() & is_usual)),
-            DEMAND_MODEL: demand_examples(windows.where(wanted(F.col("event_date").cast("timestamp_ntz")))),
+            new = journal_after(draft.notes.get("journal_version", 0))
+            ahead, is_past = Table("ahead", new.schema.toDDL()), F.col("received_at") < moment(midnight)
+            unlearned = store.read(ahead).unionByName(new)
+            draft.write(ahead, unlearned.where(~is_past))
+            self._boil_down(unlearned.where(is_past), "received_at", draft)
+
+            draft.notes.update(journal_version=journal_version, errors={}, examples={})
+            winners = run_concurrently(store.spark, partial(self._try_out, current, midnight, draft), current)
+            self.registry.save(dict(zip(current, winners)), midnight, draft)
+
+    def _boil_down(self, ledger: DataFrame, clock: str, draft: Draft) -> None:
+        movements = with_vaccine(ledger).withColumn("day", date_of(clock))
+        orders = complete(with_features(confirm(movements.where(is_draw()), self.tables.routes())))
+        tables = {
+            _ORDERS: distinct_examples(orders, ["day", *ORDER_FEATURES]),
+            _LEVELS: distinct_examples(movements.where(is_addition()), ["day", "stock"]),
+            _DAYS: active_days(ledger, clock).withColumn("vaccine_id", F.col("vaccine_id").cast("long")),
         }
-
-
-def _mean_error(model: Model, examples: DataFrame) -> float | None:
-    return model.score(examples, "error").agg(F.expr("sum(error * count) / sum(count)")).first()[0]
+        run_concurrently(self.tables.spark, lambda table: draft.write(table, tables[table]), tables)
+
+    def _try_out(self, current: Models, midnight: datetime, draft: Draft, name: str) -> Model:
+        archived, live = self._examples(name, draft)
+        is_held_out = F.col("day") >= (midnight - self.held_out).date()
+        earlier = archived.unionByName(live.where(~is_held_out), allowMissingColumns=True).drop("day")
+        training = materialize(earlier.groupBy(*earlier.drop("count").columns).agg(F.sum("count").alias("count")))
+
+        def mean_error(model: Model) -> float | None:
+            # The inventory model is scaled anew each time, so its errors only compare in units of stock.
+            errors = with_stock_error(model, unseen) if name == INVENTORY_MODEL else model.score(unseen, "error")
+            return errors.agg(F.expr("sum(error * count) / sum(count)")).first()[0]
+
+        with cached(live.where(is_held_out)) as unseen:
+            train = _TRAINED_ANEW.get(name, current[name].trained_on)
+            trial = Trial.run(current[name], partial(train, training), mean_error)
+            draft.notes["examples"][name] = {"training": _total(training), "held_out": _total(unseen)}
+        draft.notes["errors"][name] = trial.errors
+        return trial.winner
+
+    def _examples(self, name: str, draft: Draft) -> tuple[DataFrame, DataFrame]:
+        """One model's examples from the archive, and those from live data with their ``day`` of arrival."""
+        table = {DELIVERY_MODEL: _ORDERS, INVENTORY_MODEL: _LEVELS, DEMAND_MODEL: _DAYS}[name]
+        archived, live = draft.store.read(table, 1), draft.store.read_all(table, after=1).union(draft.read(table))
+        if name != DEMAND_MODEL:
+            return archived, live
+        # A straggler may add to a day that an earlier version has already summed up.
+        sums = [F.sum(column).alias(column) for column in ("demand", "order_count")]
+        days = live.groupBy("vaccine_id", "day").agg(F.max_by("stock", "seq").alias("stock"), *sums)
+        windows = demand_windows(fill_calendar(days)).withColumnRenamed("event_date", "day")
+        return demand_examples(demand_windows(fill_calendar(archived))), demand_examples(windows, "day")
+
+
+def _total(examples: DataFrame) -> int:
+    return examples.agg(F.sum("count")).first()[0] or 0

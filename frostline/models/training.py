@@ -1,11 +1,10 @@
-"""Train a small network on any number of examples, by local descent and averaging.
+"""Train a small network on any number of examples, with the gradient that Spark sums over all of them.
 
-The examples are dealt into shards of bounded size. In each epoch every shard starts from the same weights and
-runs Adam (Kingma and Ba, 2015) over its own examples, and Spark averages the results (McMahan et al., 2017).
-An epoch is one Spark job however many steps it takes, and only weights ever leave the executors.
+A step is one Spark job, so there must be few. Resilient backpropagation (Igel and Hüsken, 2000) needs few: every
+weight has a step size of its own, which grows while its gradient keeps its sign. As only signs are used, the order
+in which partitions are added up does not show in the result. Only gradients ever leave the executors.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from frostline.models.weights import Tensors
 from frostline.sources.storage import cached
@@ -21,19 +19,15 @@ from frostline.sources.storage import cached
 # Given weights, a matrix of examples and how often each occurs: the gradient of their summed loss.
 Gradient = Callable[[Tensors, np.ndarray, np.ndarray], Tensors]
 
-_MAX_SHARD_EXAMPLES = 200_000
-_MIN_SHARD_EXAMPLES = 1_000
-_USUAL_SHARDS = 8
+_GROWTH, _DECAY = 1.2, 0.5
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. A small shard is passed over repeatedly to reach ``min_steps`` an epoch."""
+    """How many steps to take, and how far the first one moves each weight."""
 
-    epochs: int = 3
-    min_steps: int = 150
-    batch_size: int = 128
-    learning_rate: float = 0.01
+    steps: int
+    first_step: float
 
 
 def distinct_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,54 +39,29 @@ def train(
     examples: DataFrame, columns: Sequence[str], weights: Tensors, gradient: Gradient, schedule: Schedule
 ) -> Tensors:
     """Improve weights on ``distinct_examples``. The same examples give the same result; none change nothing."""
-    with cached(examples):
-        size = examples.count()
-        if size == 0:
-            return weights
-        with cached(_dealt(examples, columns, size)) as shards:
-            for epoch in range(schedule.epochs):
-                descend = partial(_descend, weights, gradient, schedule, epoch)
-                average = (
-                    shards.mapInArrow(descend, "cell BIGINT, weight DOUBLE, examples DOUBLE")
-                    .groupBy("cell")
-                    .agg(F.expr("sum(weight * examples) / sum(examples)"))
-                )
-                weights = _unflatten(np.array([weight for _, weight in sorted(average.collect())]), weights)
-    return weights
-
-
-def _dealt(examples: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
-    """One partition per shard. Hashing and sorting make a recomputed shard the same as the one that was lost."""
-    shards = max(math.ceil(size / _MAX_SHARD_EXAMPLES), min(_USUAL_SHARDS, size // _MIN_SHARD_EXAMPLES))
-    dealt = examples.repartition(shards, *columns).sortWithinPartitions(*columns, "count")
-    return dealt.selectExpr(*(f"double(`{name}`)" for name in (*columns, "count")))
-
-
-def _descend(
-    weights: Tensors, gradient: Gradient, schedule: Schedule, epoch: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One epoch of one shard. The learning rate falls linearly to 0 over all epochs."""
-    parts = [batch.to_tensor().to_numpy() for batch in batches]
-    if not parts:
-        return
-    shard = np.concatenate(parts)
-    values, counts = shard[:, :-1], shard[:, -1]
-    shares = counts / counts.mean() / schedule.batch_size
-
-    steps = max(schedule.min_steps, math.ceil(len(shard) / schedule.batch_size))
-    random = np.random.default_rng(epoch)
-    passes = [random.permutation(len(shard)) for _ in range(max(1, steps * schedule.batch_size // len(shard)))]
-
     point = _flatten(weights, weights)
-    momentum, energy = np.zeros_like(point), np.zeros_like(point)
-    for step, rows in enumerate(np.array_split(np.concatenate(passes), steps), start=1):
-        slope = _flatten(gradient(_unflatten(point, weights), values[rows], shares[rows]), weights)
-        momentum += 0.1 * (slope - momentum)
-        energy += 0.001 * (slope**2 - energy)
-        rate = schedule.learning_rate * (1 - (epoch + step / steps) / schedule.epochs)
-        point -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-    seen = np.full(point.size, counts.sum())
-    yield pa.record_batch({"cell": np.arange(point.size), "weight": point, "examples": seen})
+    sizes, last_signs = np.full_like(point, schedule.first_step), np.zeros_like(point)
+    with cached(examples.selectExpr(*(f"double(`{name}`)" for name in (*columns, "count")))) as matrix:
+        for _ in range(schedule.steps):
+            at_point = partial(_slopes, gradient, _unflatten(point, weights))
+            slopes = matrix.mapInArrow(at_point, "cell BIGINT, slope DOUBLE")
+            signs = np.zeros_like(point)
+            for cell, slope in slopes.groupBy("cell").sum("slope").collect():
+                signs[cell] = np.sign(slope)
+            overshot = signs * last_signs < 0
+            sizes *= np.select([overshot, signs * last_signs > 0], [_DECAY, _GROWTH], 1)
+            last_signs = np.where(overshot, 0, signs)
+            point = point - last_signs * sizes
+    return _unflatten(point, weights)
+
+
+def _slopes(gradient: Gradient, weights: Tensors, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The gradient of one partition, with one batch in memory at a time."""
+    total = np.zeros_like(_flatten(weights, weights))
+    for batch in batches:
+        rows = batch.to_tensor().to_numpy()
+        total += _flatten(gradient(weights, rows[:, :-1], rows[:, -1]), weights)
+    yield pa.record_batch({"cell": np.arange(total.size), "slope": total})
 
 
 def _flatten(tensors: Tensors, like: Tensors) -> np.ndarray:

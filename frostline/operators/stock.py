@@ -24,14 +24,24 @@ def daily_stock(ledger: DataFrame, clock: str = "ts") -> DataFrame:
 
     Demand is what was ordered, whether or not the warehouse could serve it.
     """
-    active_days = ledger.groupBy(F.col("warehouse_id").alias("vaccine_id"), date_of(clock).alias("day")).agg(
+    return fill_calendar(active_days(ledger, clock))
+
+
+def active_days(ledger: DataFrame, clock: str = "ts") -> DataFrame:
+    """Per vaccine and ``day`` with any event: the closing ``seq`` and ``stock``, ``demand`` and ``order_count``."""
+    return ledger.groupBy(F.col("warehouse_id").alias("vaccine_id"), date_of(clock).alias("day")).agg(
+        F.max("seq").alias("seq"),
         F.max_by("stock", "seq").alias("stock"),
         total("quantity", is_draw()).alias("demand"),
         F.count_if(is_draw()).alias("order_count"),
     )
+
+
+def fill_calendar(days: DataFrame) -> DataFrame:
+    """``active_days`` with the days between them, on which the stock holds and nothing is ordered."""
     eve_of_next = F.date_sub(F.lead("day").over(Window.partitionBy("vaccine_id").orderBy("day")), 1)
     return (
-        active_days.withColumn("holds_through", F.coalesce(eve_of_next, "day"))
+        days.withColumn("holds_through", F.coalesce(eve_of_next, "day"))
         .withColumn("event_date", F.explode(F.sequence("day", "holds_through")))
         .selectExpr(
             "vaccine_id",

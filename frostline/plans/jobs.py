@@ -1,16 +1,32 @@
 """The core streaming jobs, replayed over the captured topics. Each returns its written output, read back."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from frostline.functions.times import moment
 from frostline.jobs import serving, supply_chain
 from frostline.jobs.dashboard import Dashboard
+from frostline.jobs.intake import screened_intake
+from frostline.models.delivery import DELIVERY_MODEL
+from frostline.models.inventory import INVENTORY_MODEL
+from frostline.models.rollout import LOADERS, Model, Release
+from frostline.models.weights import save_weights
+from frostline.operators.compaction import LandedTable
+from frostline.operators.ledger import run_ledger
+from frostline.operators.movements import archived_movements, is_addition
+from frostline.operators.orders import complete, confirm, with_features
+from frostline.operators.unions import union_all
 from frostline.plans.messages import READING_COLUMNS
-from frostline.plans.moments import TOPICS_END
+from frostline.plans.moments import BACKFILL_START, DELIVERY_ROLLOUT, INVENTORY_ROLLOUT, TOPICS_END
 from frostline.plans.orders import ORDER_COLUMNS
+from frostline.session import run_concurrently
 from frostline.sources.formats import INCOMING_FORMATS
-from frostline.sources.tables import Tables
+from frostline.sources.storage import scratch_folder
+from frostline.sources.tables import SCHEMAS, Tables
+from frostline.sources.topics import IDENTITY
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.replay import Replay
 
@@ -68,6 +84,79 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime =
     return dashboard.summary()
 
 
+def prompt_publication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock level and forecast in the serving tables, the last ones released by the clock alone."""
+    replay = Replay(Tables(spark, data_dir), STOCK_TOPICS)
+    replay.feed_live(supply_chain.live_stock(replay.deployment))
+    serving.serving_tables(replay.deployment).catch_up()
+    levels, forecasts = (
+        serving.serving_table(spark, serving.serving_folder(replay.deployment), name)
+        for name in ("inventory_updates", "inventory_predictions")
+    )
+    forecasts = forecasts.select(*IDENTITY, "anomaly_score", "predicted_demand")
+    return levels.select(*_UPDATE_COLUMNS).join(forecasts, IDENTITY, "left")
+
+
+def screened_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad messages, drop resends and run the core jobs on the rest; list what became of each message."""
+    replay = Replay(Tables(spark, data_dir), list(INCOMING_FORMATS))
+    return replay.run(screened_intake(replay.deployment))
+
+
+def model_rollout_job(
+    spark: SparkSession,
+    data_dir: str,
+    keep_in: str | None = None,
+    delivery_from: datetime = DELIVERY_ROLLOUT,
+    inventory_from: datetime = INVENTORY_ROLLOUT,
+) -> DataFrame:
+    """Rescale the two anomaly models to the archive, and roll them into the live jobs one after the other."""
+    tables, folder = Tables(spark, data_dir), keep_in or scratch_folder(spark, "models")
+    refits = {
+        DELIVERY_MODEL: (complete(with_features(confirm(tables.orders(), tables.routes()))), delivery_from),
+        INVENTORY_MODEL: (run_ledger(archived_movements(tables)).where(is_addition()), inventory_from),
+    }
+
+    def release(name: str, version: int, model: Model, since: datetime = datetime.min) -> Release:
+        path = f"{folder}/{name}/v{version}"
+        save_weights(spark, path, {name: model.tensors()})
+        return Release(path, version, since)
+
+    def releases(name: str) -> list[Release]:
+        stored = LOADERS[name](tables.model_weights())
+        if name not in refits:
+            return [release(name, 1, stored)]
+        history, since = refits[name]
+        return [release(name, 1, stored), release(name, 2, stored.rescaled_to(history), since)]
+
+    models = dict(zip(LOADERS, run_concurrently(spark, releases, LOADERS)))
+    replay = Replay(tables, STOCK_TOPICS)
+    return replay.run(supply_chain.orders_and_stock(replace(replay.deployment, models=models)))
+
+
+def archive_compaction_job(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None, start: datetime = BACKFILL_START
+) -> DataFrame:
+    """Land and compact the archives as they stood at ``start``, then the rest, and show what became of each date."""
+    tables, folder = Tables(spark, data_dir), keep_in or scratch_folder(spark, "archives")
+    archives = {
+        "vehicle_readings": tables.readings(),
+        "hospital_orders": tables.orders(),
+        "factory_updates": tables.factory_updates(),
+    }
+    is_early = F.col("received_at") < moment(start)
+    status = "CASE landings WHEN array('first') THEN 'untouched' WHEN array('second') THEN 'new' ELSE 'rewritten' END"
+
+    def keep(name: str) -> DataFrame:
+        table = LandedTable(spark, f"{folder}/{name}", SCHEMAS[name])
+        for landing, is_in in (("first", is_early), ("second", ~is_early)):
+            table.land(archives[name].where(is_in), landing)
+            table.compact()
+        return table.dates().selectExpr(f"'{name}' AS table_name", "* EXCEPT (landings)", f"{status} AS status")
+
+    return union_all(run_concurrently(spark, keep, archives))
+
+
 def _published(spark: SparkSession, data_dir: str) -> Deployment:
     replay = Replay(Tables(spark, data_dir), list(INCOMING_FORMATS))
     replay.feed(supply_chain.all_streams(replay.deployment))

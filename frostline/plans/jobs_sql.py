@@ -1,13 +1,17 @@
 """What the core streaming jobs have written once their input has ended, in DuckDB SQL."""
 
 from frostline.plans.common_sql import (
+    CONFIRMED,
+    LEDGER,
     LIVE_LEDGER,
     LIVE_MOVEMENTS,
     LIVE_ORDERS,
     LIVE_READINGS,
     autoencoder_of,
     stock_forecasts_of,
+    valid_time,
 )
+from frostline.plans.messages_sql import BAD_RECORDS
 from frostline.plans.models_sql import FEATURES
 
 _PREDICTIONS = f"""{LIVE_LEDGER},
@@ -73,3 +77,66 @@ UNION ALL SELECT 'total_orders', 'all', count(*) FROM live_orders
 UNION ALL SELECT 'early_orders', 'all', count(*) FROM live_confirmed WHERE slack > 158400
 UNION ALL SELECT 'ongoing_orders', 'all', count(*) FROM live_confirmed WHERE estimated_ts > TIMESTAMP '2024-04-01'
 UNION ALL SELECT 'inventory_anomalies', 'all', count(*) FROM predictions WHERE score >= 0.5"""
+
+PROMPT_PUBLICATION_JOB = f"""
+SELECT levels.*, anomaly_score, predicted_demand
+FROM ({INVENTORY_UPDATES_JOB}) levels LEFT JOIN ({WAREHOUSE_INVENTORY_JOB}) USING (message_id, slot)"""
+
+_TOPICS = ("sensor_messages", "order_messages", "factory_messages")
+
+# Subqueries named like the topics stand in for them, so the jobs' statements see the accepted messages only.
+SCREENED_INTAKE_JOB = f"""
+WITH arrivals AS ({" UNION ALL ".join(f"SELECT '{topic}' AS topic, * FROM {topic}" for topic in _TOPICS)}),
+judged AS MATERIALIZED (
+    SELECT a.*, coalesce(reason, if(a.payload IS NOT NULL AND received_at <= INTERVAL 600 SECOND + lag(received_at)
+        OVER (PARTITION BY topic, a.payload ORDER BY received_at, message_id), 'resent', 'accepted')) AS outcome
+    FROM arrivals a LEFT JOIN ({BAD_RECORDS}) USING (topic, message_id))
+SELECT * FROM (
+    WITH {", ".join(f"{topic} AS (FROM judged WHERE topic = '{topic}' AND outcome = 'accepted')" for topic in _TOPICS)}
+    SELECT topic, j.message_id, outcome, violation_flag, estimated_delivery,
+        if(topic = 'order_messages', after_draw, NULL) AS stock_after_draw,
+        if(topic = 'factory_messages', after_1, NULL) AS stock_after_1,
+        if(topic = 'factory_messages', after_2, NULL) AS stock_after_2
+    FROM judged j
+    LEFT JOIN ({SENSOR_VIOLATIONS_JOB}) r ON topic = 'sensor_messages' AND r.message_id = j.message_id
+    LEFT JOIN ({CONFIRM_ORDERS_JOB}) o ON topic = 'order_messages' AND o.message_id = j.message_id
+    LEFT JOIN (
+        SELECT message_id, max(quantity) FILTER (slot = 0) AS after_draw, max(quantity) FILTER (slot = 1) AS after_1,
+            max(quantity) FILTER (slot = 2) AS after_2
+        FROM ({INVENTORY_UPDATES_JOB}) GROUP BY message_id) s ON s.message_id = j.message_id)"""
+
+
+def _scores_by(version: int, weights: str, comparison: str) -> str:
+    return f"""(
+    WITH model_weights AS (FROM {weights})
+    SELECT message_id, 0 AS slot, {version} AS model_version, delivery_anomaly AS anomaly_score,
+        NULL::BIGINT AS stock, NULL::DOUBLE AS predicted_demand
+    FROM ({CONFIRM_ORDERS_JOB}) JOIN order_messages USING (message_id) WHERE received_at {comparison} '2024-03-18'
+    UNION ALL SELECT message_id, slot, {version}, anomaly_score, quantity, predicted_demand
+    FROM ({WAREHOUSE_INVENTORY_JOB}) JOIN factory_messages USING (message_id)
+    WHERE received_at {comparison} '2024-03-25')"""
+
+
+MODEL_ROLLOUT_JOB = f"""
+WITH stored AS MATERIALIZED (FROM model_weights),
+history AS (
+    (WITH {CONFIRMED} SELECT 'delivery' AS model_name, unnest(range(4)) AS col_no, unnest([{", ".join(FEATURES)}]) AS x
+     FROM confirmed WHERE complete)
+    UNION ALL (WITH RECURSIVE {LEDGER} SELECT 'inventory', 0, stock FROM ledger WHERE kind = 0)),
+ranges AS (
+    SELECT model_name, unnest(['low', 'high']) AS tensor, 0 AS row_no, col_no, unnest([min(x), max(x)]) AS weight
+    FROM history GROUP BY model_name, col_no),
+rescaled AS MATERIALIZED (FROM ranges UNION ALL FROM stored ANTI JOIN ranges USING (model_name, tensor))
+FROM {_scores_by(1, "stored", "<")} UNION ALL FROM {_scores_by(2, "rescaled", ">=")}"""
+
+ARCHIVE_COMPACTION_JOB = f"""
+WITH landed AS (
+    SELECT 'vehicle_readings' AS table_name, message_id, {valid_time("event_time", "T")} AS ts, received_at
+        FROM vehicle_readings
+    UNION ALL SELECT 'hospital_orders', message_id, {valid_time("event_time")}, received_at FROM hospital_orders
+    UNION ALL SELECT 'factory_updates', message_id, {valid_time("event_time")}, received_at FROM factory_updates)
+SELECT table_name, ts::DATE AS event_date, count(DISTINCT message_id) AS row_count,
+    max(received_at) AS last_received_at, count(*) - count(DISTINCT message_id) AS copies_removed,
+    CASE WHEN max(received_at) < '2024-03-04 12:00:00' THEN 'untouched'
+         WHEN min(received_at) >= '2024-03-04 12:00:00' THEN 'new' ELSE 'rewritten' END AS status
+FROM landed GROUP BY ALL"""

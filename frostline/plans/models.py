@@ -14,8 +14,14 @@ from frostline.functions.times import date_of, moment
 from frostline.models import demand
 from frostline.models.components import PrincipalComponents
 from frostline.models.delivery import DELIVERY_MODEL, delivery_examples, load_delivery_model, train_delivery_model
-from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster, train_demand_model
-from frostline.models.inventory import INVENTORY_MODEL, UsualLevels, load_inventory_model, train_inventory_model
+from frostline.models.forecaster import DEMAND_MODEL, DemandForecaster, demand_examples, train_demand_model
+from frostline.models.inventory import (
+    INVENTORY_MODEL,
+    UsualLevels,
+    inventory_examples,
+    load_inventory_model,
+    train_inventory_model,
+)
 from frostline.models.scaling import MinMaxScale
 from frostline.models.weights import Tensors, load_tensors, save_weights
 from frostline.operators import estimates, panels
@@ -111,7 +117,7 @@ def inventory_autoencoder_training(
     """Train a replacement for the stored inventory model on levels before ``holdout``, and score the later ones."""
     additions = materialize(_additions(spark, data_dir))
     is_past = F.col("ts") < moment(holdout)
-    trained = train_inventory_model(additions.where(is_past))
+    trained = train_inventory_model(inventory_examples(additions.where(is_past)))
     model = load_inventory_model(_stored(spark, keep_in, {INVENTORY_MODEL: trained.tensors()} if trained else {}))
     return model.reconstruct(additions.where(~is_past & F.lit(trained is not None))).select(
         *additions.columns,
@@ -166,7 +172,7 @@ def demand_lstm_training(
 ) -> DataFrame:
     """Train one LSTM on all vaccines' days before ``holdout``, and forecast the later ones beside a naive rule."""
     windows, is_past = materialize(demand_features(spark, data_dir)), F.col("event_date") < holdout.date()
-    trained = train_demand_model(windows.where(is_past))
+    trained = train_demand_model(demand_examples(windows.where(is_past)))
     model = DemandForecaster.load(_stored(spark, keep_in, {DEMAND_MODEL: trained.tensors()} if trained else {}))
     return windows.where(~is_past & F.lit(trained is not None)).select(
         "vaccine_id",

@@ -9,8 +9,12 @@ TOPICS_END = datetime(2024, 4, 1)
 # The archive's last week is held out from training.
 HOLDOUT_START = datetime(2024, 3, 4)
 
-# The stored ledger is first written from what had been received before this.
+# The stored ledger and the compacted archives are first written from what had been received before this.
 BACKFILL_START = datetime(2024, 3, 4, 12)
 
 # The first of the weeks on which demand forecasts are tested.
 BACKTEST_START = date(2024, 2, 19)
+
+# From when the rescaled delivery and inventory models score the live messages.
+DELIVERY_ROLLOUT = datetime(2024, 3, 18)
+INVENTORY_ROLLOUT = datetime(2024, 3, 25)

@@ -56,10 +56,10 @@ def inventory_predictions_stream(spark: SparkSession, data_dir: str) -> DataFram
     return replay.run(fitted_predictions(replay.deployment))
 
 
-def model_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live score with the model version behind it, the models being retrained along the way."""
-    replay = Replay(Tables(spark, data_dir), STOCK_TOPICS, min_slices=2)
-    return replay.run(model_refresh(replay.deployment))
+def model_refresh_stream(spark: SparkSession, data_dir: str, every_days: int = 7) -> DataFrame:
+    """Every live score with the model version behind it, the models being retrained every so many days."""
+    replay = Replay(Tables(spark, data_dir), STOCK_TOPICS)
+    return replay.run(model_refresh(replay.deployment, every_days))
 
 
 def order_tiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:

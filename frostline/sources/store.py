@@ -7,7 +7,7 @@ is never disturbed by a writer. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +20,9 @@ from frostline.sources.storage import SharedPath, atomic_folder
 
 _VERSION = "_version"
 _NOTES = "_notes.json"
+
+# The note that gives, per table, the versions which a reader of its current rows needs.
+_HELD_BY = "held_by"
 _MAX_LISTED_CLUSTERS = 100
 
 
@@ -34,7 +37,7 @@ class Table:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Every version of its store upserts into it and holds the rows it changed.
+    """A table with one row per key. A version that upserts into it holds the rows that it changed.
 
     Attributes:
         rewrite_every: How often a version holds the whole table instead, which bounds what a reader has to merge.
@@ -49,10 +52,6 @@ class KeyedTable:
     rewrite_every: int | None = 16
     cluster_by: str | None = None
 
-    def last_rewrite(self, version: int) -> int:
-        """The newest version up to the given one that holds the whole table."""
-        return version - (version - 1) % self.rewrite_every if self.rewrite_every and version else 1
-
 
 class Store:
     """A folder of versions, each with rows for some tables and a few notes in JSON."""
@@ -86,26 +85,27 @@ class Store:
             SharedPath(self.spark, f"{folder}/{_NOTES}").write_text(json.dumps(draft.notes))
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The rows that one version wrote, by default the newest."""
-        version = self.version if version is None else version
-        return self._read(table.name, table.schema, range(max(version, 1), version + 1))
-
-    def read_all(self, table: Table) -> DataFrame:
-        """The rows of all versions: the table seen as one that is only appended to."""
-        return self._read(table.name, table.schema, range(1, self.version + 1))
+        """The rows last written to a table, as of a version, by default the newest."""
+        return self._read(table.name, table.schema, map(self._folder, self._held_by(table, version)))
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The rows of all present and future versions, as a stream."""
-        return self.spark.readStream.schema(table.schema).parquet(f"{self.path}/v*/{table.name}")
+    def read_all(self, table: Table, after: int = 0) -> DataFrame:
+        """The table seen as one that is only appended to. With ``after``, earlier versions are not even listed."""
+        if not after:
+            return self._read(table.name, table.schema, [f"{self.path}/v*"] if self._held_by(table) else [])
+        folders = map(self._folder, range(after + 1, self.version + 1))
+        written = [folder for folder in folders if SharedPath(self.spark, f"{folder}/{table.name}").exists()]
+        return self._read(table.name, table.schema, written)
 
     def current(self, table: KeyedTable, among: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, or of just the keys that occur in ``among``."""
-        version = self.version
-        versions = range(table.last_rewrite(version), version + 1)
-        rows = self._read(table.name, f"{table.schema}, {_VERSION} BIGINT", versions)
+        versions, schema = self._held_by(table), f"{table.schema}, {_VERSION} BIGINT"
+        if table.rewrite_every:
+            rows = self._read(table.name, schema, map(self._folder, versions))
+        else:
+            rows = self.read_all(Table(table.name, schema))
         if among is not None:
             rows = _match_keys(_skip_clusters(rows, among, table.cluster_by), among, table.key, "left_semi")
-        if len(versions) > 1:
+        if len(versions) > 1 or not table.rewrite_every:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
         return rows.drop(_VERSION)
@@ -117,10 +117,13 @@ class Store:
         name = SharedPath(self.spark, f"{self.path}/v[0-9]*").last_match()
         return int(name.removeprefix("v")) if name else 0
 
-    def _read(self, name: str, schema: str, versions: range) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder(version)}/{name}" for version in versions))
+    def _held_by(self, table: Table | KeyedTable, version: int | None = None) -> list[int]:
+        return self.notes(version).get(_HELD_BY, {}).get(table.name, [])
+
+    def _read(self, name: str, schema: str, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{folder}/{name}" for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -135,6 +138,7 @@ class Draft:
     def write(self, table: Table, rows: DataFrame) -> None:
         """Write the table's columns of some rows."""
         _columns_of(table, rows).write.partitionBy(*table.partition_by).parquet(f"{self.folder}/{table.name}")
+        self._held_by[table.name] = [self.version]
 
     def read(self, table: Table) -> DataFrame:
         """Rows already written to this draft; valid only until the commit."""
@@ -143,11 +147,18 @@ class Draft:
     def upsert(self, table: KeyedTable, changes: DataFrame) -> None:
         """Replace the rows of known keys and insert the others. ``changes`` has at most one row per key."""
         changes = _columns_of(table, changes)
-        if self.version > 1 and table.last_rewrite(self.version) == self.version:
+        earlier = self._held_by.get(table.name, []) if table.rewrite_every else []
+        if len(earlier) == table.rewrite_every:
             changes = changes.unionByName(_match_keys(self.store.current(table), changes, table.key, "left_anti"))
+            earlier = []
         if table.cluster_by:
             changes = changes.sortWithinPartitions(table.cluster_by)
         changes.withColumn(_VERSION, F.lit(self.version).cast("long")).write.parquet(f"{self.folder}/{table.name}")
+        self._held_by[table.name] = [*earlier, self.version]
+
+    @property
+    def _held_by(self) -> dict[str, list[int]]:
+        return self.notes.setdefault(_HELD_BY, {})
 
 
 def _columns_of(table: Table | KeyedTable, rows: DataFrame) -> DataFrame:

@@ -6,17 +6,21 @@ the messages that Frostline publishes for the two halves of one factory update,
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from datetime import UTC, date, datetime, time, timedelta
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.times import to_wall_time
+from frostline.functions.times import to_wall_time, utc_now
 from frostline.sources.storage import SharedPath, atomic_folder
 from frostline.sources.tables import MESSAGE_SCHEMA
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, slot INT"
 
+# What a message that is delivered twice has in common with its copy. A resend has an id of its own.
+IDENTITY = ["message_id", "slot"]
+
 # A Kafka record's message id holds its offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 46
 
@@ -27,13 +31,21 @@ class BatchId(NamedTuple):
     stream: str
     number: int
 
+    def name_in(self, flow: str) -> str:
+        return f"{flow}-{self.stream}-{self.number:010d}"
+
 
 class Topic(Protocol):
-    """What the jobs need of a topic."""
+    """What the jobs need of a topic. Unless it is ``exactly_once``, publishing a batch again repeats its messages."""
+
+    exactly_once: ClassVar[bool]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
 
+    def read_since(self, spark: SparkSession, first_day: date) -> DataFrame:
+        """The messages published from a day on, without looking at earlier ones."""
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream."""
 
@@ -48,8 +60,8 @@ class Topic(Protocol):
 class FolderTopic:
     """Files of messages anywhere below a folder.
 
-    A micro-batch is published as a subfolder named after its flow and id. It appears whole and only once,
-    and unlike with Spark's file sink several flows can share the topic.
+    A micro-batch is published under the day's date, as a folder named after its flow and id. It appears whole and
+    only once, and unlike with Spark's file sink several flows can share the topic.
 
     Attributes:
         format: Any file format with named columns, such as ``parquet``, ``orc`` or ``json``.
@@ -59,9 +71,15 @@ class FolderTopic:
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    exactly_once: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.format, TOPIC_SCHEMA, recursiveFileLookup=True, **self.options)
+        return self._load(spark, [self.path])
+
+    def read_since(self, spark: SparkSession, first_day: date) -> DataFrame:
+        days = (first_day + timedelta(days=later) for later in range((utc_now().date() - first_day).days + 1))
+        folders = (f"{self.path}/{day}" for day in days)
+        return self._load(spark, [folder for folder in folders if SharedPath(spark, folder).exists()])
 
     def read_stream(self, spark: SparkSession, schema: str = TOPIC_SCHEMA) -> DataFrame:
         return spark.readStream.load(self.path, self.format, schema, recursiveFileLookup=True, **self.options)
@@ -70,11 +88,14 @@ class FolderTopic:
         SharedPath(spark, self.path).make_folder()
 
     def publish(self, messages: DataFrame, flow: str, batch_id: BatchId) -> None:
-        spark, folder = messages.sparkSession, f"{self.path}/{flow}-{batch_id.stream}-{batch_id.number:010d}"
-        if not SharedPath(spark, folder).exists():
-            with atomic_folder(spark, folder) as draft:
+        spark, name = messages.sparkSession, batch_id.name_in(flow)
+        if not SharedPath(spark, f"{self.path}/*/{name}").last_match():
+            with atomic_folder(spark, f"{self.path}/{utc_now().date()}/{name}") as draft:
                 messages.write.save(draft, self.format)
 
+    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.load(folders, self.format, TOPIC_SCHEMA, recursiveFileLookup=True, **self.options)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -89,6 +110,7 @@ class KafkaTopic:
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    exactly_once: ClassVar[bool] = False
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -101,6 +123,11 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options).load())
 
+    def read_since(self, spark: SparkSession, first_day: date) -> DataFrame:
+        start = int(datetime.combine(first_day, time.min, UTC).timestamp() * 1000)
+        options = {**self.options, "startingTimestamp": str(start), "startingOffsetsByTimestampStrategy": "latest"}
+        return KafkaTopic(self.name, options).read(spark)
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options).load())
 

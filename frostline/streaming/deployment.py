@@ -4,24 +4,37 @@ import os
 import re
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, field
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.functions.limits import COLD_CHAIN, Limits
+from frostline.functions.times import interval_text
+from frostline.models.rollout import LOADERS, Release, Rollout, Stage
+from frostline.models.weights import read_weights
 from frostline.sources.codec import decode_json, encode_json
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
+from frostline.sources.storage import SharedPath
 from frostline.sources.store import Store
 from frostline.sources.tables import Tables
-from frostline.sources.topics import BatchId, FolderTopic, KafkaTopic, Topic
+from frostline.sources.topics import IDENTITY, BatchId, FolderTopic, KafkaTopic, Topic
 from frostline.streaming.flows import Flow, Job, batch_flow
 from frostline.streaming.ordered import Patience
 
 _FORMATS = {**INCOMING_FORMATS, **PUBLISHED_FORMATS}
 
 
+@dataclass(frozen=True)
+class Screens:
+    """What ``screened_intake`` keeps away from the core jobs."""
+
+    bad_messages: bool = True
+    resends: bool = True
+
+
 @dataclass(frozen=True)
 class Deployment:
     """The sources, sinks and folders of the streaming jobs. A job touches only those that it needs.
@@ -33,6 +46,8 @@ class Deployment:
         results: The folder for the jobs' state and result tables. It belongs with the checkpoints.
         patience: How long the flows that depend on order wait for stragglers.
         limits: The cold-chain limits by which readings are flagged.
+        models: The releases of each model that has a location of its own. The others come from ``tables``.
+        screens: Which screens ``screened_intake`` applies.
     """
 
     tables: Tables
@@ -41,6 +56,8 @@ class Deployment:
     results: str
     patience: Patience = Patience()
     limits: Limits = COLD_CHAIN
+    models: Mapping[str, Sequence[Release]] = field(default_factory=dict)
+    screens: Screens = Screens()
 
     @classmethod
     def from_toml(cls, spark: SparkSession, text: str) -> "Deployment":
@@ -49,6 +66,8 @@ class Deployment:
         connection = {name: _fill_in(str(value)) for name, value in config.get("kafka", {}).items()}
         if unknown := config["topics"].keys() - _FORMATS.keys():
             raise ValueError(f"unknown topics {sorted(unknown)}; the topics are {sorted(_FORMATS)}")
+        if unknown := config.get("models", {}).keys() - LOADERS.keys():
+            raise ValueError(f"unknown models {sorted(unknown)}; the models are {sorted(LOADERS)}")
         return cls(
             Tables(spark, config["tables"]),
             {name: _topic(entry, connection) for name, entry in config["topics"].items()},
@@ -56,6 +75,8 @@ class Deployment:
             config["results"],
             Patience(**{name: timedelta(seconds=value) for name, value in config.get("patience", {}).items()}),
             Limits(**config.get("limits", {})),
+            {name: _releases(entry) for name, entry in config.get("models", {}).items()},
+            Screens(**config.get("screens", {})),
         )
 
     @property
@@ -63,23 +84,64 @@ class Deployment:
         return self.tables.spark
 
     def stream(self, topic: str, *fields: str) -> DataFrame:
-        """A topic as a stream of typed columns: all its fields, or just the named ones."""
-        return decode_json(self.topics[topic].read_stream(self.spark), _FORMATS[topic].only(*fields))
-
-    def read(self, topic: str, **more_fields: str) -> DataFrame:
-        """The messages published to a topic so far, as typed columns."""
-        return decode_json(self.topics[topic].read(self.spark), PUBLISHED_FORMATS[topic].published_with(**more_fields))
+        """A topic as a stream of typed columns: all its fields, or just the named ones. Redeliveries are dropped."""
+        messages = self.topics[topic].read_stream(self.spark)
+        if self._may_repeat(topic):
+            # Identities expire by the time of reading. By their time of arrival, a backlog could count as late.
+            messages = (
+                messages.withColumn("read_at", F.current_timestamp())
+                .withWatermark("read_at", interval_text(self.patience.redelivery))
+                .dropDuplicatesWithinWatermark(IDENTITY)
+                .drop("read_at")
+            )
+        return decode_json(messages, _FORMATS[topic].only(*fields))
+
+    def messages(self, topic: str, since: date | None = None) -> DataFrame:
+        """The raw messages of a topic so far, or those published from a day on. Redeliveries are dropped."""
+        source = self.topics[topic]
+        messages = source.read_since(self.spark, since) if since else source.read(self.spark)
+        return messages.dropDuplicates(IDENTITY) if self._may_repeat(topic) else messages
+
+    def read(self, topic: str, since: date | None = None, **more_fields: str) -> DataFrame:
+        """The ``messages`` of a published topic as typed columns."""
+        return decode_json(self.messages(topic, since), PUBLISHED_FORMATS[topic].published_with(**more_fields))
 
     def publisher(self, topic: str, flow: str, **more_fields: str) -> Callable[[DataFrame, BatchId], None]:
-        """A function that appends the micro-batches of one flow to a topic as JSON."""
+        """A function that appends the micro-batches of one flow to a topic as JSON.
+
+        A topic that cannot recognise a batch gets a receipt for each among the results. Then only a crash during the
+        write itself, or a retried task, repeats messages.
+        """
         output, message_format = self.topics[topic], PUBLISHED_FORMATS[topic].published_with(**more_fields)
         output.create(self.spark)
-        return lambda rows, batch_id: output.publish(encode_json(rows, message_format), flow, batch_id)
 
-    def publishing(self, topic: str, rows: DataFrame) -> Flow:
+        def publish(rows: DataFrame, batch_id: BatchId) -> None:
+            output.publish(encode_json(rows, message_format), flow, batch_id)
+
+        def publish_with_receipt(rows: DataFrame, batch_id: BatchId) -> None:
+            receipt = SharedPath(self.spark, f"{self.results}/receipts/{topic}/{batch_id.name_in(flow)}")
+            if not receipt.exists():
+                publish(rows, batch_id)
+                receipt.write_text("")
+
+        return publish if output.exactly_once else publish_with_receipt
+
+    def publishing(self, topic: str, rows: DataFrame, **more_fields: str) -> Flow:
         """The flow, named after the topic, that appends a stream's rows to it as JSON."""
-        columns = ["message_id", *PUBLISHED_FORMATS[topic].columns.values()]
-        return batch_flow(topic, rows.select(*columns), self.publisher(topic, topic))
+        columns = ["message_id", *PUBLISHED_FORMATS[topic].columns.values(), *more_fields]
+        return batch_flow(topic, rows.select(*columns), self.publisher(topic, topic, **more_fields))
+
+    def rollout(self, model: str) -> Rollout:
+        """The versions of one scoring model, loaded from their locations."""
+        if model not in self.models:
+            return Rollout([Stage(Release.since, None, LOADERS[model](self.tables.model_weights()))])
+        stages = []
+        for release in sorted(self.models[model], key=lambda release: release.since):
+            weights = read_weights(self.spark, release.path)
+            if not weights.isEmpty() and weights.where(F.col("model_name") == model).isEmpty():
+                raise ValueError(f"{release.path} holds other models than {model}")
+            stages.append(Stage(release.since, release.version, LOADERS[model](weights)))
+        return Rollout(stages)
 
     def store(self, name: str) -> Store:
         """A store among the results."""
@@ -89,6 +151,13 @@ class Deployment:
         """A job with its own folder among the checkpoints."""
         return Job(f"{self.checkpoints}/{name}", flows, result)
 
+    def _may_repeat(self, topic: str) -> bool:
+        return topic in PUBLISHED_FORMATS and not self.topics[topic].exactly_once
+
+
+def _releases(entry: str | Sequence[Mapping[str, Any]]) -> list[Release]:
+    return [Release(entry)] if isinstance(entry, str) else [Release(**release) for release in entry]
+
 
 def _topic(entry: Mapping[str, Any], connection: Mapping[str, str]) -> Topic:
     options = {name: _fill_in(str(value)) for name, value in entry.get("options", {}).items()}

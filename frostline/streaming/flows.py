@@ -1,17 +1,24 @@
 """Flows, which are streaming queries waiting to be started, and jobs, which run several of them as one."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from frostline.functions.times import utc_now
 from frostline.sources.storage import scratch_scope
 from frostline.sources.store import Draft, KeyedTable, Store
 from frostline.sources.topics import BatchId
 
+# Tells the time in which messages are stamped with their ``received_at``.
+Clock = Callable[[], datetime]
+
 _POLL_SECONDS = 0.05
 
 
@@ -21,13 +28,15 @@ class Flow:
 
     Attributes:
         finish: Lets out what the flow holds back, once its input has ended.
-        goes_first: Whether the job's other flows wait for this one when they are catching up.
+        keep_time: Runs beside a live query until that ends, and lets rows out as the clock passes them.
+        held_back: The number of rows that wait for their turn.
     """
 
     name: str
     writer: DataStreamWriter
     finish: Callable[[], None] = lambda: None
-    goes_first: bool = False
+    keep_time: Callable[[StreamingQuery, Clock], None] = lambda query, clock: None
+    held_back: Callable[[], int] = lambda: 0
 
 
 @dataclass(frozen=True)
@@ -42,37 +51,48 @@ class Job:
     flows: Sequence[Flow]
     result: Callable[[], DataFrame]
 
-    def run(self, interval: str = "0 seconds", stop: Event | None = None) -> None:
-        """Run all flows until one fails or ``stop`` is set."""
-        with self._started(self.flows, processingTime=interval) as queries:
-            await_all(queries, stop)
+    def run(self, interval: str = "0 seconds", stop: Event | None = None, clock: Clock = utc_now) -> None:
+        """Run all flows live until one fails or ``stop`` is set."""
+        self.run_until((stop or Event()).is_set, interval, clock)
+
+    def run_until(self, is_done: Callable[[], bool], interval: str = "0 seconds", clock: Clock = utc_now) -> None:
+        """Run all flows live: a topic that has nothing to read counts as complete up to the time on the clock."""
+        with ThreadPoolExecutor(len(self.flows)) as pool, self.started(processingTime=interval) as queries:
+            timers = [pool.submit(flow.keep_time, query, clock) for flow, query in zip(self.flows, queries)]
+            await_all(queries, lambda: is_done() or any(timer.done() and timer.exception() for timer in timers))
+        for timer in timers:
+            timer.result()
 
     def catch_up(self, final: bool = False) -> None:
         """Process what has arrived and stop. With ``final``, no more is expected, so nothing is held back."""
-        for first in (True, False):
-            with self._started([flow for flow in self.flows if flow.goes_first == first], availableNow=True) as queries:
-                await_all(queries)
+        with self.started(availableNow=True) as queries:
+            await_all(queries)
         if final:
             for flow in self.flows:
                 flow.finish()
 
+    def held_back(self) -> int:
+        """The number of rows that have been read and still wait for their turn."""
+        return sum(flow.held_back() for flow in self.flows)
+
     @contextmanager
-    def _started(self, flows: Sequence[Flow], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+    def started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+        """The flows as running queries, which are stopped when the block ends."""
         with ExitStack() as stack:
             queries = []
-            for flow in flows:
+            for flow in self.flows:
                 writer = flow.writer.option("checkpointLocation", f"{self.checkpoints}/{flow.name}")
                 queries.append(writer.trigger(**trigger).start())
                 stack.callback(queries[-1].stop)
             yield queries
 
 
-def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
-    """Wait until all queries have ended or ``stop`` is set, and raise as soon as any has failed.
+def await_all(queries: Sequence[StreamingQuery], is_done: Callable[[], bool] = lambda: False) -> None:
+    """Wait until all queries have ended or the caller is done, and raise as soon as any has failed.
 
     ``awaitAnyTermination`` would also react to queries of the session that belong to someone else.
     """
-    while queries and not (stop and stop.is_set()):
+    while queries and not is_done():
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 
@@ -94,20 +114,21 @@ def store_flow(
     name: str, rows: DataFrame, store: Store, step: Callable[[DataFrame, Draft], None], mode: str = "append"
 ) -> Flow:
     """Turn each micro-batch into one version of a store. A batch that comes again after a stop is passed over."""
-
-    def commit_once(batch: DataFrame, batch_id: BatchId) -> None:
-        committed = BatchId(*store.notes().get("batch_id", (batch_id.stream, -1)))
-        if batch_id.stream != committed.stream or batch_id.number - committed.number not in (0, 1):
-            raise RuntimeError(f"{store.path} does not match the checkpoint of flow {name}; were they separated?")
-        if batch_id == committed:
-            # Spark only commits the state of an aggregation if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(), store.commit() as draft:
-            draft.notes["batch_id"] = batch_id
-            step(batch, draft)
-
-    return batch_flow(name, rows, commit_once, mode)
+    return batch_flow(name, rows, partial(commit_batch, store, step), mode)
+
+
+def commit_batch(store: Store, step: Callable[[DataFrame, Draft], None], batch: DataFrame, batch_id: BatchId) -> None:
+    """Let ``step`` fill the next version of a store from a micro-batch, unless the store has taken it already."""
+    committed = BatchId(*store.notes().get("batch_id", (batch_id.stream, -1)))
+    if batch_id.stream != committed.stream or batch_id.number - committed.number not in (0, 1):
+        raise RuntimeError(f"{store.path} does not match the checkpoint of its flow; were they separated?")
+    if batch_id == committed:
+        # Spark only commits the state of an aggregation if the batch is computed.
+        batch.write.format("noop").mode("append").save()
+        return
+    with scratch_scope(), store.commit() as draft:
+        draft.notes["batch_id"] = batch_id
+        step(batch, draft)
 
 
 def output_id(draft: Draft) -> BatchId:

@@ -1,18 +1,19 @@
 """The stock ledger over the factory and order streams."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from frostline.functions.arrival import ALLOWED_LATENESS, arrived_late
 from frostline.operators.ledger import ARRIVAL_ORDER, BOOKING_SCHEMA, EVENT_ORDER, closing_balances, run_ledger
-from frostline.operators.movements import bookable, stock_movements, with_vaccine
+from frostline.operators.movements import ADDITION, DRAW, FACTORY_SLOTS, bookable, stock_movements, with_vaccine
 from frostline.session import run_concurrently
 from frostline.sources.store import Draft, KeyedTable, Table
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Flow
-from frostline.streaming.ordered import OrderedStream
+from frostline.streaming.ordered import OrderedStep, OrderedStream, rows_in_step
 
 # Takes the movements that one micro-batch has booked and the version that will commit them. After a crash it is
 # given the same rows and version number again.
@@ -50,34 +51,42 @@ class StreamingLedger:
 
     def flow(self, *subscribers: Subscriber) -> Flow:
         """The flow that keeps the ledger and hands what it books to all subscribers at once."""
+        return self.flow_with(lambda movements, draft, now: self.book(movements, draft, *subscribers))
 
-        def step(movements: DataFrame, draft: Draft, now: datetime) -> None:
-            self._book(movements, draft)
-            booked = with_vaccine(draft.read(self._journal))
-            run_concurrently(self.store.spark, lambda take: take(booked, draft), [self._carry_forward, *subscribers])
-
+    def flow_with(self, step: OrderedStep) -> Flow:
+        """The flow that hands the movements, incomplete ones included, to a step that calls ``book`` itself."""
         return OrderedStream(
             self._movements,
             self.store,
             step,
             self._patience,
             topic="kind",
-            topics=2,
+            topics=[str(ADDITION), str(DRAW)],
             clock=self.order[0],
             lateness=self.lateness,
         ).flow("ledger")
 
+    def book(self, movements: DataFrame, draft: Draft, *subscribers: Subscriber) -> DataFrame:
+        """Book the movements of one ``OrderedStep`` on this ledger's store, and return them as booked."""
+        self._book(movements, draft)
+        booked = with_vaccine(draft.read(self._journal))
+        run_concurrently(self.store.spark, lambda take: take(booked, draft), [self._carry_forward, *subscribers])
+        return booked
+
     def journal(self) -> DataFrame:
         """All movements booked so far."""
         return with_vaccine(self.store.read_all(self._journal))
 
-    def journal_stream(self) -> DataFrame:
-        """The journal as a stream, for work that is too slow to be done by a subscriber."""
-        return with_vaccine(self.store.read_stream(self._journal))
+    def journal_after(self, draft: Draft, version: int) -> DataFrame:
+        """The movements booked after a version, including those that have just been booked into a draft."""
+        drafted = draft.read(self._journal).where(F.lit(draft.version > version))
+        return self.store.read_all(self._journal, after=version).union(drafted)
 
     def _book(self, movements: DataFrame, draft: Draft) -> None:
         balances = self.store.current(self._balances, among=movements)
-        draft.write(self._journal, run_ledger(movements, self.order, keep=self._keep, balances=balances))
+        most = len(FACTORY_SLOTS) * rows_in_step(draft)
+        booked = run_ledger(movements, self.order, keep=self._keep, balances=balances, most_rows=most)
+        draft.write(self._journal, booked)
 
     def _carry_forward(self, booked: DataFrame, draft: Draft) -> None:
         draft.upsert(self._balances, closing_balances(booked))

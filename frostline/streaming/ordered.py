@@ -3,23 +3,33 @@
 Spark's keyed state operators hand all rows of a key to one task and keep what has to wait in one state value.
 A national warehouse or a shared vehicle id would throttle the whole stream that way. So these flows keep their
 state in the tables of a store and process each micro-batch with the batch operators, which split hot keys.
+
+A row's turn comes when every topic is complete past it. A topic shows that by a later message or, in a live job, by
+having nothing more to read at a later time on the clock.
 """
 
-from collections.abc import Callable, Collection
+import time
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from threading import Lock
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.times import moment
 from frostline.sources.storage import cached, scratch_scope
 from frostline.sources.store import Draft, Store, Table
-from frostline.streaming.flows import Flow, store_flow
+from frostline.sources.topics import BatchId
+from frostline.streaming.flows import Clock, Flow, batch_flow, commit_batch
 
 # Takes the rows that are due, the version being written, and the time before which nothing more will come.
 OrderedStep = Callable[[DataFrame, Draft, datetime], None]
 
+_TICK_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class Patience:
@@ -28,36 +38,41 @@ class Patience:
     A row that turns up after its turn is never dropped; it is processed at once, out of order.
 
     Attributes:
-        disorder: How far out of ``received_at`` order a topic may deliver, as one with many partitions does.
-        max_topic_lag: How far a quiet topic may fall behind the others before they stop waiting for it.
-            Without a limit the result is exact, but a silent topic holds up the flow.
-        is_last_batch: Whether the input ends with the micro-batch under way, so that there is nothing left to
-            wait for. Only a replay can know that.
+        disorder: How far out of ``received_at`` order a topic may deliver, as one with many partitions does, and
+            how long after its ``received_at`` a message may take to become readable.
+        max_topic_lag: How far a topic may fall behind the others before they stop waiting for it. Without a limit
+            the result is exact.
+        redelivery: How long the serving tables remember a message from a topic that may deliver it again.
     """
 
     disorder: timedelta = timedelta(0)
     max_topic_lag: timedelta | None = None
-    is_last_batch: Callable[[], bool] = lambda: False
+    redelivery: timedelta = timedelta(days=1)
 
     def complete_before(self, newest: Collection[datetime], topics: int) -> datetime | None:
-        """The arrival time before which all messages are in, given the newest of each topic heard from."""
+        """The arrival time before which all messages are in, given how far each topic heard from has come."""
         bounds = [min(newest)] if len(newest) == topics else []
         if newest and self.max_topic_lag is not None:
             bounds.append(max(newest) - self.max_topic_lag)
         return max(bounds) - self.disorder if bounds else None
 
 
-@dataclass(frozen=True)
+@dataclass
 class OrderedStream:
     """Passes rows to ``step`` in batches that follow one another on their clock, however they were delivered.
 
+    The notes of the store say how far each topic is ``complete``, and how many rows are ``waiting`` with what
+    ``earliest`` clock. Whatever a wall clock contributes is committed there before it releases a row, so after a
+    crash the step is given the same rows again.
+
     Attributes:
         rows: A stream with the column ``received_at``.
         topic: For a union of several topics, the column that tells them apart.
-        topics: The number of those topics.
+        topics: The values of that column, as text.
         clock: The column to order by. Rows in which it is null are ignored.
         lateness: How far a row's clock may lie before its ``received_at``.
         end: The time at which a finished stream is taken to stand; by default that of its newest message.
+        alarm: How long after the newest message the step is run once more, even without rows.
     """
 
     rows: DataFrame
@@ -65,45 +80,131 @@ class OrderedStream:
     step: OrderedStep
     patience: Patience
     topic: str | None = None
-    topics: int = 1
+    topics: Collection[str] = ("all",)
     clock: str = "received_at"
     lateness: timedelta = timedelta(0)
     end: datetime | None = None
+    alarm: timedelta | None = None
+
+    def __post_init__(self):
+        self._waiting = Table("waiting", self.rows.schema.toDDL())
+        self._turn = Lock()
+        self._wall_clock: Clock | None = None
+        self._last_batch_ended: datetime | None = None
 
     def flow(self, name: str) -> Flow:
         """The flow that runs the step and commits its tables together with the rows still waiting."""
-        return replace(store_flow(name, self.rows, self.store, self._advance), finish=self._finish)
+        flow = batch_flow(name, self.rows, self._take)
+        return replace(flow, finish=self._finish, keep_time=self._keep_time, held_back=self._held_back)
+
+    def _take(self, batch: DataFrame, batch_id: BatchId) -> None:
+        with self._turn:
+            self._settle()
+            commit_batch(self.store, self._advance, batch, batch_id)
+            if self._last_batch_ended:
+                # Spark looked for this batch after the last one ended, so topics missing from it were drained then.
+                self._pass_time(set(self.topics) - set(self.store.notes()["heard"]), self._last_batch_ended)
+            self._last_batch_ended = self._wall_clock and self._wall_clock()
+
+    def _keep_time(self, query: StreamingQuery, wall_clock: Clock) -> None:
+        self._wall_clock = wall_clock
+        try:
+            while query.isActive:
+                asked_at = wall_clock()
+                # The first call may be answered by a look at the topics that had begun before the clock was read.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                with self._turn:
+                    if query.isActive:
+                        self._pass_time(self.topics, asked_at)
+                time.sleep(_TICK_SECONDS)
+        finally:
+            self._wall_clock = self._last_batch_ended = None
+
+    def _finish(self) -> None:
+        self._settle()
+        if self.store.notes().get("input") == "open":
+            self._resolve({"input": "ending"})
+
+    def _held_back(self) -> int:
+        return self.store.notes().get("waiting", 0)
 
     def _advance(self, batch: DataFrame, draft: Draft) -> None:
+        notes = draft.notes
         with cached(batch):
-            newest = draft.notes.setdefault("newest", {})
             topic = F.col(self.topic).cast("string") if self.topic else F.lit("all")
-            for name, received_at in batch.groupBy(topic).agg(F.max("received_at")).collect():
-                newest[name] = max(newest.get(name, ""), received_at.isoformat())
+            arrivals = batch.groupBy(topic).agg(F.max("received_at"), F.min(self.clock), F.count("*")).collect()
+            notes |= {"input": "open", "heard": [name for name, *_ in arrivals]}
+            for name, newest, earliest, count in arrivals:
+                notes["complete"] = _advanced(notes, [name], newest)
+                notes["earliest"] = min(filter(None, [notes.get("earliest"), earliest and str(earliest)]), default=None)
+                notes["waiting"] = notes.get("waiting", 0) + count
+                if self.alarm:
+                    notes["alarm"] = max(notes.get("alarm") or "", str(newest + self.alarm))
             # With the stored rows first, the step runs in the store's session and reuses its Python workers.
-            self._release(self._waiting_rows().unionByName(batch), draft, final=self.patience.is_last_batch())
-
-    def _finish(self) -> None:
-        if self.store.notes().get("waiting"):
+            self._release(self._waiting_rows().unionByName(batch), draft)
+
+    def _pass_time(self, drained: Iterable[str], until: datetime) -> None:
+        """Take note that some topics have no more messages before a time, if that makes anything due."""
+        self._settle()
+        notes = self.store.notes()
+        change = {"complete": _advanced(notes, drained, until)}
+        if self._is_due(notes | change):
+            self._resolve(change)
+
+    def _resolve(self, change: dict[str, Any]) -> None:
+        with self.store.commit() as draft:
+            draft.notes.update(change)
+        self._settle()
+
+    def _settle(self) -> None:
+        """Release what the committed notes make due, which a crash may have left undone."""
+        if self._is_due(self.store.notes()):
             with scratch_scope(), self.store.commit() as draft:
-                self._release(self._waiting_rows(), draft, final=True)
-
-    def _release(self, rows: DataFrame, draft: Draft, final: bool) -> None:
-        """Run the step on the rows whose turn has come, and store the others."""
-        newest = [datetime.fromisoformat(time) for time in draft.notes["newest"].values()]
-        draft.notes["waiting"] = not final
-        if final:
-            self.step(rows, draft, self.end or max(newest, default=datetime.min))
+                self._release(self._waiting_rows(), draft)
+
+    def _release(self, rows: DataFrame, draft: Draft) -> None:
+        """Run the step on the rows whose turn has come, if there are any, and store the others."""
+        notes = draft.notes
+        if notes["input"] == "ending":
+            self.step(rows, draft, self.end or max(_times_complete(notes), default=datetime.min))
+            notes |= {"input": "ended", "waiting": 0, "earliest": None, "alarm": None}
             return
-        complete = self.patience.complete_before(newest, self.topics)
-        now = complete - self.lateness if complete else datetime.min
+        now, left = self._now(notes), Observation()
         is_due = F.col(self.clock) < moment(now)
-        draft.write(self._waiting, rows.where(~is_due))
-        self.step(rows.where(is_due), draft, now)
-
-    @property
-    def _waiting(self) -> Table:
-        return Table("waiting", self.rows.schema.toDDL())
+        if self._is_due(notes):
+            self.step(rows.where(is_due), draft, now)
+        summary = F.count("*").alias("waiting"), F.min(self.clock).cast("string").alias("earliest")
+        draft.write(self._waiting, rows.where(~is_due).observe(left, *summary))
+        notes |= {"waiting": 0, "earliest": None} | left.get
+        if _is_before(notes.get("alarm"), now):
+            notes["alarm"] = None
+
+    def _is_due(self, notes: dict[str, Any]) -> bool:
+        wake_ups = notes.get("earliest"), notes.get("alarm")
+        return notes.get("input") == "ending" or any(_is_before(wake_up, self._now(notes)) for wake_up in wake_ups)
+
+    def _now(self, notes: dict[str, Any]) -> datetime:
+        complete = self.patience.complete_before(_times_complete(notes), len(self.topics))
+        return complete - self.lateness if complete else datetime.min
 
     def _waiting_rows(self) -> DataFrame:
-        return self.store.read(self._waiting, self.store.version if self.store.notes().get("waiting") else 0)
+        return self.store.read(self._waiting, self.store.version if self._held_back() else 0)
+
+
+def rows_in_step(draft: Draft) -> int:
+    """At most how many rows an ``OrderedStep`` has been given. It is known without a Spark job."""
+    return draft.notes.get("waiting", 0)
+
+
+def _advanced(notes: dict[str, Any], topics: Iterable[str], until: datetime) -> dict[str, str]:
+    complete = notes.get("complete", {})
+    return complete | {name: max(complete.get(name, ""), str(until)) for name in topics}
+
+
+def _times_complete(notes: dict[str, Any]) -> list[datetime]:
+    return [datetime.fromisoformat(text) for text in notes.get("complete", {}).values()]
+
+
+def _is_before(text: str | None, now: datetime) -> bool:
+    return text is not None and datetime.fromisoformat(text) < now

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.times import EPOCH, moment, seconds_between
+from frostline.functions.times import EPOCH, moment, seconds_between, utc_now
 from frostline.operators.unions import union_all
 from frostline.session import micro_batch_bytes, run_concurrently
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
@@ -16,7 +16,6 @@ from frostline.sources.tables import SCHEMAS, Tables
 from frostline.sources.topics import FolderTopic
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
-from frostline.streaming.ordered import Patience
 
 _MIN_FILE_BYTES = 1 << 20
 
@@ -26,7 +25,7 @@ class Replay:
 
     Micro-batches are sized to the cluster. Tables are streamed from where they lie if the job does not care
     about order or one micro-batch holds them. Otherwise they are copied once into slices of ``received_at``,
-    and the job is run after the delivery of each slice, stopping in between. No row is added or changed.
+    which are delivered one by one to the running job; it is restarted for the last. No row is added or changed.
     """
 
     def __init__(self, tables: Tables, names: Sequence[str] = (), *, in_order: bool = True, min_slices: int = 1):
@@ -45,8 +44,7 @@ class Replay:
             options = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
             self._inputs = {name: FolderTopic(tables.path(name), options=options) for name in names}
 
-        self._delivered = 0
-        self.deployment = self._deploy(Patience(is_last_batch=lambda: in_order and self._delivered == self._slices))
+        self.deployment = self._deploy()
 
     def stream(self, name: str) -> DataFrame:
         """One of the tables as a stream with its own columns."""
@@ -54,20 +52,26 @@ class Replay:
 
     def feed(self, job: Job) -> None:
         """Deliver everything to a job and let it finish."""
-        while self._delivered < self._slices:
-            self._deliver(self._delivered)
-            self._delivered += 1
-            job.catch_up(final=self._delivered == self._slices)
+        self._deliver_all(job)
+        job.catch_up(final=True)
+
+    def feed_live(self, job: Job) -> None:
+        """Deliver everything without saying that it is all. A clock that goes on from there lets the last rows out."""
+        self._deliver_all(job)
+        job.catch_up()
+        arrivals = union_all(self._tables.read(name).select("received_at") for name in self._names)
+        behind = utc_now() - (arrivals.agg(F.max("received_at")).first()[0] or EPOCH)
+        job.run_until(lambda: not job.held_back(), clock=lambda: utc_now() - behind)
 
     def run(self, job: Job) -> DataFrame:
         """Feed a job and return its result."""
         self.feed(job)
         return job.result()
 
-    def _deploy(self, patience: Patience) -> Deployment:
+    def _deploy(self) -> Deployment:
         topics = {name: topic for name, topic in self._inputs.items() if name in INCOMING_FORMATS}
         topics |= {name: FolderTopic(f"{self._folder}/topics/{name}") for name in PUBLISHED_FORMATS}
-        return Deployment(self._tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results", patience)
+        return Deployment(self._tables, topics, f"{self._folder}/checkpoints", f"{self._folder}/results")
 
     def _with_second(self, name: str) -> DataFrame:
         return self._tables.read(name).withColumn("second", seconds_between(moment(EPOCH), "received_at"))
@@ -93,6 +97,17 @@ class Replay:
         )
         self._inputs[name].create(spark)
 
+    def _deliver_all(self, job: Job) -> None:
+        """Let one run of the job work through all slices but the last, and then deliver that."""
+        *earlier, last = range(self._slices)
+        if earlier:
+            with job.started(processingTime="0 seconds") as queries:
+                for number in earlier:
+                    self._deliver(number)
+                    for query in queries:
+                        query.processAllAvailable()
+        self._deliver(last)
+
     def _deliver(self, number: int) -> None:
         for name, topic in self._inputs.items():
             waiting = SharedPath(self._tables.spark, f"{self._folder}/slices/{name}/slice={number}")

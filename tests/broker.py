@@ -1,16 +1,38 @@
 """A deployment on folder topics into which a test sends messages by hand."""
 
 import json
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from frostline.functions.times import moment, utc_now
 from frostline.sources.formats import INCOMING_FORMATS, PUBLISHED_FORMATS
+from frostline.sources.topics import BatchId, FolderTopic
 from frostline.streaming.deployment import Deployment
-from tests.support import arrow_table, at
+from frostline.streaming.flows import Clock, Job
+from tests.support import START, arrow_table, at
+
+
+@dataclass(frozen=True)
+class AppendOnlyTopic(FolderTopic):
+    """Stands in for Kafka: it appends whatever it is given. Each of the ``faults`` is raised once, after a write."""
+
+    faults: list[Exception] = field(default_factory=list)
+    exactly_once = False
+
+    def publish(self, messages: DataFrame, flow: str, batch_id: BatchId) -> None:
+        stamped = messages.withColumn("received_at", moment(utc_now()))
+        super().publish(stamped, f"{flow}-{time.time_ns()}", batch_id)
+        if self.faults:
+            raise self.faults.pop()
 
 
 class Broker:
@@ -27,6 +49,9 @@ class Broker:
         for name in INCOMING_FORMATS:
             (folder / name).mkdir()
 
+    def now(self) -> float:
+        return (utc_now() - START).total_seconds()
+
     def reading(self, second: float, vehicle: str, temperature: float = 5, sent: float | None = None) -> None:
         self._send("sensor_messages", second, sent, {"vehicle_id": vehicle, "temperature": temperature})
 
@@ -36,6 +61,17 @@ class Broker:
     def delivery(self, second: float, quantity: int, sent: float | None = None) -> None:
         self._send("factory_messages", second, sent, {"vaccine_id_1": 1, "quantity_id_1": quantity})
 
+    def raw(self, topic: str, second: float, payload: str) -> None:
+        message_id = next(self._ids)
+        row = {"message_id": message_id, "payload": payload, "received_at": at(second)}
+        hidden = self.folder / topic / "_arriving"
+        pq.write_table(arrow_table(topic, [row]), hidden)
+        hidden.rename(hidden.with_name(f"{message_id}.parquet"))
+
+    def configured(self, *lines: str) -> Deployment:
+        """The deployment with further lines in its configuration."""
+        return Deployment.from_toml(self.deployment.spark, "\n".join([self.configuration.read_text(), *lines]))
+
     def lose_last_commits(self) -> None:
         """Leave the checkpoints as a crash does that comes after a batch was written but before it was recorded."""
         for commits in (self.folder / "checkpoints").glob("*/*/commits"):
@@ -44,9 +80,32 @@ class Broker:
             (commits / f".{last}.crc").unlink(missing_ok=True)
 
     def _send(self, topic: str, second: float, sent: float | None, fields: Mapping) -> None:
-        time = at(second if sent is None else sent).isoformat(INCOMING_FORMATS[topic].time_separator)
-        message_id, payload = next(self._ids), json.dumps({**fields, "timestamp": time})
-        row = {"message_id": message_id, "payload": payload, "received_at": at(second)}
-        hidden = self.folder / topic / "_arriving"
-        pq.write_table(arrow_table(topic, [row]), hidden)
-        hidden.rename(hidden.with_name(f"{message_id}.parquet"))
+        stamp = at(second if sent is None else sent).isoformat(INCOMING_FORMATS[topic].time_separator)
+        self.raw(topic, second, json.dumps({**fields, "timestamp": stamp}))
+
+
+def caught_up(build: Callable[[Deployment], Job], deployment: Deployment, final: bool = False) -> DataFrame:
+    """Start a job anew, as after a restart, and read its result once it has processed what has arrived."""
+    job = build(deployment)
+    job.catch_up(final)
+    return job.result()
+
+
+@contextmanager
+def running(job: Job, clock: Clock = utc_now) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Run a job live. Yields a function that waits for a condition, and gives up if the job fails first."""
+    stop = Event()
+
+    def wait_until(condition: Callable[[], object]) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not outcome.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        outcome = pool.submit(job.run, "100 milliseconds", stop, clock)
+        try:
+            yield wait_until
+        finally:
+            stop.set()
+            outcome.result()

@@ -41,8 +41,10 @@ def test_messages_reach_the_dashboard(broker, capsys):
     cli.main(["run", "serving_tables", "--once", *config])
     cli.main(["dashboard", "--as-of", "2024-03-12T09:00:05+01:00", *config])
     cli.main(["result", "all_streams", *config])
+    cli.main(["tail", "inventory_updates", *config])
     cli.main(["sql", "SELECT 'lowest', min(quantity) FROM inventory_updates", *config])
 
     shown = capsys.readouterr().out.replace(" ", "")
     for line in ["|van-7|11.0|NULL|NULL|WARNING|", "|1|4321|", "|1|21|", "|inventory_draws|1|1|0|", "|lowest|4300|"]:
         assert line in shown
+    assert "|1|1|4300|" in shown

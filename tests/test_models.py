@@ -7,18 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from frostline.models import lstm
+from frostline.models import autoencoder, forecaster, lstm
 from frostline.models.autoencoder import Autoencoder
 from frostline.models.forecaster import DemandForecaster
 from frostline.models.inventory import load_inventory_model
-from frostline.models.retraining import Trial
 from frostline.models.scaling import MinMaxScale
+from frostline.models.training import Schedule
 from frostline.models.weights import read_weights
 from frostline.operators.demand import OLDEST_FIRST
 from frostline.operators.orders import ORDER_FEATURES
 from frostline.plans import models, models_sql, stock_sql, streams
 from frostline.plans.common_sql import CONFIRMED, LEDGER, LIVE_LEDGER
-from tests.support import assert_same_rows, run_sql, tuples
+from frostline.session import REPLAY_BYTES_PER_CORE
+from tests.support import assert_same_rows, run_sql, session_with, tuples
 
 FEATURES, INPUTS = list(ORDER_FEATURES), list(OLDEST_FIRST)
 
@@ -28,6 +29,25 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def without_training(monkeypatch):
+    """Runs a query whose models keep their starting weights. Gives its rows and the number of examples offered."""
+
+    def run(query, *arguments):
+        offered = []
+
+        def keep_weights(examples, columns, weights, *_):
+            offered.append(examples.groupBy().sum("count").first()[0])
+            return weights
+
+        with monkeypatch.context() as patch:
+            for module in (autoencoder, forecaster):
+                patch.setattr(module, "train", keep_weights)
+            return query(*arguments).toPandas(), sum(offered)
+
+    return run
+
+
 def frame(data_dir, statement):
     return run_sql(data_dir, statement).to_pandas()
 
@@ -145,14 +165,15 @@ def test_live_additions_are_scored_by_models_fitted_on_the_archive(spark, data_d
     regression = ridge_on(frame(data_dir, models_sql.DEMAND_FEATURES))
     forecasts = regression(live.assign(inventory_1=live.stock, delivery_time_1=live.stock / 15))
 
-    scored = streams.inventory_predictions_stream(spark, data_dir).orderBy("message_id", "slot").toPandas()
+    restarting = session_with(spark, {REPLAY_BYTES_PER_CORE.key: 60_000 // spark.sparkContext.defaultParallelism})
+    scored = streams.inventory_predictions_stream(restarting, data_dir).orderBy("message_id", "slot").toPandas()
     identity = ["message_id", "slot", "vaccine_id", "stock"]
     np.testing.assert_array_equal(scored[identity], live[identity])
     np.testing.assert_allclose(scored.anomaly_score, (live.stock - usual).abs() / np.ptp(levels.stock))
     np.testing.assert_allclose(scored.predicted_demand, forecasts, rtol=1e-6)
 
 
-def test_a_trained_delivery_model_halves_the_error_of_the_mean(spark, sample_dir):
+def test_a_trained_delivery_model_halves_the_error_of_the_mean(spark, sample_dir, without_training):
     orders = frame(sample_dir, f"WITH {CONFIRMED} FROM confirmed WHERE complete ORDER BY message_id")
     past, later = orders[orders.ts < "2024-03-04"][FEATURES], orders[orders.ts >= "2024-03-04"][FEATURES]
     span = past.max() - past.min()
@@ -163,45 +184,49 @@ def test_a_trained_delivery_model_halves_the_error_of_the_mean(spark, sample_dir
     np.testing.assert_allclose(scored.delivery_anomaly, np.abs(errors).mean(axis=1))
     assert scored.delivery_anomaly.mean() <= ((later - past.mean()) / span).abs().mean(axis=None) / 2
 
+    untrained, examples = without_training(models.delivery_autoencoder_training, spark, sample_dir)
+    assert examples == len(past)
+    assert scored.delivery_anomaly.mean() < 0.9 * untrained.delivery_anomaly.mean()
 
-def test_a_trained_inventory_model_copies_usual_levels_and_flags_extreme_ones(spark, sample_dir, tmp_path):
+
+def test_an_inventory_model_learns_from_all_levels_and_flags_extremes(spark, sample_dir, tmp_path, without_training):
     scored = models.inventory_autoencoder_training(spark, sample_dir, str(tmp_path)).toPandas()
     assert scored.anomaly_score.median() < 0.05
 
+    untrained, examples = without_training(models.inventory_autoencoder_training, spark, sample_dir)
+    past = frame(sample_dir, f"WITH RECURSIVE {LEDGER} FROM ledger WHERE kind = 0 AND ts < '2024-03-04'")
+    assert examples == len(past)
+    assert scored.anomaly_score.mean() < untrained.anomaly_score.mean()
+    assert scored.anomaly_score.median() < 0.5 * untrained.anomaly_score.median()
+
     model = load_inventory_model(read_weights(spark, str(tmp_path / "model_weights")))
     extreme = spark.createDataFrame([(-(10**7),), (10**7,)], "stock BIGINT")
     assert all(score >= 0.5 for (score,) in tuples(model.score(extreme, "score"), "score"))
 
 
-def test_a_trained_lstm_beats_the_previous_day_and_can_serve_the_live_job(spark, large_sample_dir, tmp_path):
+def test_a_trained_lstm_beats_the_previous_day_and_can_serve_live(spark, large_sample_dir, tmp_path, without_training):
     forecasts = models.demand_lstm_training(spark, large_sample_dir, str(tmp_path)).toArrow()
     held_out = f"""SELECT vaccine_id, event_date, demand, demand_1 AS baseline
                    FROM ({models_sql.DEMAND_FEATURES}) WHERE event_date >= '2024-03-04'"""
     assert_same_rows(forecasts.drop_columns("predicted_demand"), run_sql(large_sample_dir, held_out))
     rows = forecasts.to_pandas()
     assert np.isfinite(rows.predicted_demand).all()
-    assert (rows.predicted_demand - rows.demand).abs().mean() < 0.9 * (rows.baseline - rows.demand).abs().mean()
+    error = (rows.predicted_demand - rows.demand).abs().mean()
+    assert error < 0.8 * (rows.baseline - rows.demand).abs().mean()
+    untrained, _ = without_training(models.demand_lstm_training, spark, large_sample_dir)
+    assert error < 0.95 * (untrained.predicted_demand - untrained.demand).abs().mean()
 
     model = DemandForecaster.load(read_weights(spark, str(tmp_path / "model_weights")))
     live = spark.range(500, 501).select(model.given_stock("id"))
     assert tuples(live) == [(pytest.approx(rows.demand.mean(), rel=0.5),)]
 
 
-def test_refreshed_models_take_over_and_every_message_is_scored_once(spark, sample_dir):
-    scores = streams.model_refresh_stream(spark, sample_dir).toArrow()
-    expected = f"""WITH RECURSIVE {LIVE_LEDGER}
-        SELECT message_id, 0 AS slot, 'delivery' AS model_name, complete AS scored FROM live_confirmed
-        UNION ALL SELECT message_id, slot, unnest(['inventory', 'demand']), true FROM live_ledger WHERE kind = 0"""
-    scored = scores.select(["message_id", "slot", "model_name"]).append_column("scored", scores["score"].is_valid())
-    assert_same_rows(scored, run_sql(sample_dir, expected))
-
-    errors = scores.to_pandas().groupby(["model_name", "model_version"]).score.median()
-    assert errors["delivery", 2] < errors["delivery", 1]
-
-
-@pytest.mark.parametrize("errors, winner", [((2.0, 1.0), "new"), ((1.0, 1.0), "old"), ((None, None), "old")])
-def test_a_model_is_only_replaced_by_a_better_one(errors, winner):
-    assert Trial("old", "new", *errors).winner == winner
+def test_training_gives_the_same_weights_however_the_examples_are_spread(spark):
+    start = Autoencoder.projecting(["id"], MinMaxScale(np.zeros(1), np.full(1, 9000)), [0.5], np.array([[0.7, 1.5]]))
+    examples = spark.range(9000).selectExpr("id", "1 + id % 7 AS count")
+    one, many = (start.trained_on(examples.repartition(parts), Schedule(8, 0.01)).layers for parts in (1, 7))
+    np.testing.assert_equal(one, many)
+    assert (one["w1"] != start.layers["w1"]).all()
 
 
 def assert_gradient(loss, layers, gradient):

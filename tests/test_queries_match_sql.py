@@ -21,6 +21,7 @@ ORDER_DEPENDENT = [
     "violation_episodes",
     "temperature_exposure",
     "vehicle_trips",
+    "cargo_exposure",
     "stock_additions",
     "stock_guarded",
     "stockout_periods",

@@ -102,6 +102,30 @@ def test_a_folder_topic_takes_each_batch_of_each_flow_once(spark, tmp_path, file
     assert tuples(topic.read(spark), "message_id", "payload") == [(0, "{}"), (2, "{}"), (3, "{}"), (4, "{}")]
 
 
+def test_recent_output_is_read_without_listing_old_batches(spark, tmp_path):
+    topic, today = FolderTopic(str(tmp_path)), datetime.now(UTC).date()
+    messages = spark.range(2).selectExpr("id AS message_id", "'{}' AS payload")
+    assert tuples(topic.read_since(spark, today)) == []
+    topic.publish(messages.where("message_id = 0"), "flow", BatchId("stream", 0))
+    old = next(tmp_path.iterdir()).rename(tmp_path / "2024-01-01")
+    for number in (0, 1):
+        topic.publish(messages.where(f"message_id = {number}"), "flow", BatchId("stream", number))
+    assert tuples(topic.read(spark), "message_id") == [(0,), (1,)]
+    recent = topic.read_since(spark, today)
+    assert tuples(recent, "message_id") == [(1,)]
+    assert not any(old.name in file for file in recent.inputFiles())
+
+
+def test_versions_need_not_hold_every_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(4):
+        with store.commit() as draft:
+            if number % 2 == 0:
+                draft.write(NUMBERS, spark.range(number, number + 1))
+    assert tuples(store.read(NUMBERS)) == tuples(store.read_all(NUMBERS, after=1)) == [(2,)]
+    assert tuples(store.read_all(NUMBERS)) == [(0,), (2,)]
+
+
 def test_identity_travels_in_kafka_headers_or_comes_from_the_place_in_the_log(spark):
     own = to_kafka_records(spark.sql("SELECT 7L AS message_id, 2 AS slot, '{}' AS payload")).first()
     arrival = datetime(2024, 3, 10, 2, 30, 0, 250_000)

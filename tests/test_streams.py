@@ -1,52 +1,24 @@
 """What the streaming jobs do between their first message and their last: waiting, crashing, failing, resuming."""
 
+import json
 import time
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
-from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from frostline.jobs import fleet, order_totals, resends, serving, silences, supply_chain
+from frostline.jobs import fleet, order_totals, resends, silences, supply_chain
 from frostline.jobs.catalog import JOBS
-from frostline.jobs.dashboard import Dashboard
-from frostline.jobs.model_refresh import model_refresh
+from frostline.jobs.intake import QUARANTINE, rejected, screened_intake
 from frostline.jobs.stock import event_time_stock
 from frostline.streaming.flows import Flow
 from frostline.streaming.ledger import EventTimeLedger
 from frostline.streaming.ordered import Patience
+from tests.broker import AppendOnlyTopic, caught_up, running
 from tests.support import at, tuples
 
 
-def caught_up(build, deployment, final=False):
-    """Start a job anew, as after a restart, and read its result once it has processed what has arrived."""
-    job = build(deployment)
-    job.catch_up(final)
-    return job.result()
-
-
-@contextmanager
-def running(job):
-    stop = Event()
-    with ThreadPoolExecutor() as pool:
-        outcome = pool.submit(job.run, "200 milliseconds", stop)
-        try:
-            yield
-        finally:
-            stop.set()
-            outcome.result()
-
-
-def wait_until(condition, seconds=120):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.5)
-
-
 def published_stock(deployment, final=False):
     return dict(tuples(caught_up(supply_chain.inventory_updates, deployment, final), "message_id", "quantity"))
 
@@ -73,7 +45,17 @@ def test_a_silent_topic_is_given_up_on_and_its_stragglers_still_count(broker):
 
 
 @pytest.mark.parametrize(
-    "name", ["all_streams", "order_tiles", "daily_demand", "vehicle_states", "violation_windows", "drop_resent_orders"]
+    "name",
+    [
+        "all_streams",
+        "order_tiles",
+        "daily_demand",
+        "vehicle_states",
+        "violation_windows",
+        "drop_resent_orders",
+        "fitted_predictions",
+        "screened_intake",
+    ],
 )
 def test_a_batch_delivered_again_after_a_crash_changes_nothing(broker, name):
     for second in (0, 100):
@@ -133,33 +115,96 @@ def test_every_resend_keeps_the_window_open_across_restarts(broker):
     assert tuples(kept, "received_at") == [(at(0),), (at(1801),)]
 
 
-def test_a_running_job_publishes_without_being_stopped(broker):
+def test_a_live_job_releases_what_its_clock_has_passed_and_nothing_else(broker):
     job = supply_chain.inventory_updates(broker.deployment)
-    with running(job):
-        for second in (0, 1):
-            broker.delivery(second, 10)
-            broker.order(second, 3)
-        wait_until(lambda: job.result().count() >= 2)
-        assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7)]
-    assert published_stock(broker.deployment, final=True) == {1: 10, 2: 7, 3: 17, 4: 14}
-
-
-def test_retrained_models_are_swapped_into_a_running_job(broker):
-    job, models = model_refresh(broker.deployment), broker.deployment.store("model_refresh/models")
+    for second in (0, 10):
+        broker.delivery(second, 10)
+        broker.order(second, 3)
+    broker.delivery(20, 1)
+    with running(job, clock=lambda: at(15)) as wait_until:
+        wait_until(lambda: job.result().count() >= 4)
+    assert tuples(job.result(), "message_id", "quantity") == [(1, 10), (2, 7), (3, 17), (4, 14)]
+    assert published_stock(broker.deployment, final=True) == {1: 10, 2: 7, 3: 17, 4: 14, 5: 15}
+
+
+def test_a_lone_factory_message_gets_its_forecast_within_five_seconds(broker):
+    job, delays = supply_chain.warehouse_inventory(broker.deployment), []
+    with running(job) as wait_until:
+        for sent in (1, 2, 3):
+            began = time.monotonic()
+            broker.delivery(broker.now(), 10)
+            wait_until(lambda: len(list(broker.folder.glob("inventory_predictions/*/inventory*"))) == sent)
+            delays.append(time.monotonic() - began)
+    assert tuples(job.result().where("predicted_demand IS NOT NULL"), "quantity") == [(10,), (20,), (30,)]
+    assert min(delays) < 5
+
+
+def test_a_fleet_that_goes_dark_is_reported(broker):
+    job, now = silences.silent_vehicles(broker.deployment), [at(30)]
+    broker.reading(0, "first")
+    broker.reading(5, "last")
+    with running(job, clock=lambda: now[0]) as wait_until:
+        wait_until(lambda: broker.deployment.store("silent_vehicles").notes().get("waiting") == 0)
+        assert tuples(job.result()) == []
+        now[0] = at(66)
+        wait_until(lambda: job.result().count() > 0)
+    assert tuples(job.result()) == [("first", at(0), None), ("last", at(5), None)]
+
+
+def test_a_release_by_the_clock_that_crashes_is_repeated_as_it_was(broker):
+    flaky = AppendOnlyTopic(str(broker.folder / "inventory_updates"), faults=[OSError("connection lost")])
+    deployment = replace(broker.deployment, topics={**broker.deployment.topics, "inventory_updates": flaky})
+    broker.delivery(0, 10)
+    with pytest.raises(OSError, match="connection lost"):
+        supply_chain.warehouse_inventory(deployment).run(clock=lambda: at(1))
+    broker.delivery(0, 5)
+    assert tuples(caught_up(supply_chain.warehouse_inventory, deployment), "quantity") == [(10,), (15,)]
+    assert tuples(deployment.read("inventory_updates"), "quantity") == [(10,), (15,)]
+
+
+@pytest.mark.parametrize("name, updates", [("confirm_orders", [(2, 0, 7)]), ("warehouse_inventory", [(1, 1, 10)])])
+def test_each_stock_job_also_publishes_its_own_inventory_updates(broker, name, updates):
+    broker.delivery(0, 10)
+    broker.order(1, 3)
+    caught_up(JOBS[name], broker.deployment, final=True)
+    assert tuples(broker.deployment.read("inventory_updates"), "message_id", "slot", "quantity") == updates
+
+
+def test_consumers_get_the_field_names_that_they_know(broker):
+    broker.reading(0, "7")
+    broker.delivery(0, 10)
+    broker.order(1, 3)
+    caught_up(supply_chain.all_streams, broker.deployment, final=True)
+    stock = ["warehouse_id", "vaccine_id", "quantity", "timestamp"]
+    for topic, names in {
+        "flagged_sensor_data": ["vehicle_id", "temperature", "timestamp", "violation_flag"],
+        "confirmed_orders": ["hospital_id", *stock[1:], "estimated_delivery", "delivery_anomaly"],
+        "inventory_updates": stock,
+        "inventory_predictions": [*stock, "Anomaly_Score", "Predicted_Demand"],
+    }.items():
+        assert list(json.loads(broker.deployment.messages(topic).first().payload)) == names
 
-    def order_versions():
-        return tuples(job.result().where("model_name = 'delivery'"), "message_id", "model_version")
 
-    with running(job):
-        broker.order(0, 3)
-        wait_until(order_versions)
-        broker.delivery(1, 10)
-        broker.order(1, 3)
-        wait_until(lambda: models.version == 2)
-        broker.order(2, 3)
-        wait_until(lambda: len(order_versions()) == 3)
-    before, _, after = order_versions()
-    assert (before, after) == ((1, 1), (4, 2))
+@pytest.mark.parametrize(
+    "setting, outcomes",
+    [
+        ("", [("accepted", 95), ("resent", None), ("mistyped", None)]),
+        ("screens.resends = false", [("accepted", 95), ("accepted", 90), ("mistyped", None)]),
+        ("screens.bad_messages = false", [("accepted", 95), ("resent", None), ("accepted", 94)]),
+    ],
+)
+def test_screens_keep_resends_and_bad_messages_from_the_stock(broker, setting, outcomes):
+    # Made up: an order with a mistyped hospital.
+    bad = '{"hospital_id": "one", "vaccine_id": 1, "quantity": 1}'
+    deployment = broker.configured(setting)
+    broker.delivery(0, 100)
+    broker.order(1, 5)
+    caught_up(screened_intake, deployment, final=True)
+    broker.order(2, 5, sent=1)
+    broker.raw("order_messages", 3, bad)
+    orders = caught_up(screened_intake, deployment, final=True).where("topic = 'order_messages'")
+    assert [row[1:] for row in tuples(orders, "message_id", "outcome", "stock_after_draw")] == outcomes
+    assert tuples(rejected(deployment, QUARANTINE), "payload") == [(bad,)] * deployment.screens.bad_messages
 
 
 def test_a_failing_flow_is_reported_and_stops_the_others(broker):
@@ -181,20 +226,3 @@ def test_state_and_checkpoint_are_refused_without_each_other(broker, tmp_path, l
     broker.order(1, 5)
     with pytest.raises(StreamingQueryException, match="does not match the checkpoint"):
         caught_up(order_totals.order_tiles, replace(broker.deployment, **{lost: str(tmp_path / "elsewhere")}))
-
-
-def test_serving_tables_land_once_and_a_refresh_replaces_the_panels(broker):
-    deployment = broker.deployment
-    broker.reading(0, "late", sent=3)
-    broker.reading(1, "early", temperature=9)
-    caught_up(supply_chain.sensor_violations, deployment)
-    landed = tuples(caught_up(serving.serving_tables, deployment))
-    assert landed == [("flagged_sensor_data", at(0).date(), 2, at(1), at(3), 1)]
-    assert tuples(caught_up(serving.serving_tables, deployment)) == landed
-    flagged = deployment.spark.sql("SELECT vehicle_id FROM flagged_sensor_data WHERE violation_flag")
-    assert tuples(flagged) == [("early",)]
-
-    dashboard = Dashboard(deployment.store("dashboard"))
-    for now, shown in [(at(8), ["early", "late"]), (at(9), ["late"])]:
-        dashboard.refresh(serving.serving_folder(deployment), now)
-        assert [row.vehicle_id for row in dashboard.panel("vehicle_status").collect()] == shown
