@@ -29,8 +29,9 @@ CACHED_PAIRS = 1 << 18
 def encode_texts(docs: DataFrame, vocabulary: RankFile) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text`` without special tokens. Nothing is shuffled.
 
-    A null or empty text gives no ids. Every row is encoded, repeated or not. Other columns pass through, except
-    that one named ``token_ids`` is replaced.
+    A null or empty text gives no ids, and no text is too long. Of merges with the same rank the leftmost wins. Every
+    row is encoded, repeated or not, and an empty table gives no rows. Other columns pass through, except that one
+    named ``token_ids`` is replaced.
     """
     encode = array_function(
         docs.sparkSession, lambda: CachedEncoder(BacktrackingEncoder(vocabulary.ranks()).encode), "array<int>"

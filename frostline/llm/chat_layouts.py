@@ -97,8 +97,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """From the JSON text in ``record``, add its ``fingerprint``, its ``layout`` and ``turns`` of role and text.
 
     A record that is null, is not JSON or fits no layout stays, with a null layout and null turns. A null or missing
-    role or text is empty, and fields that the layout does not name are ignored. Repeated rows stay. Other columns
-    pass through, except that those named like the new ones are replaced.
+    role or text is empty, long texts stay whole, and fields that the layout does not name are ignored. Of layouts
+    that fit equally the first is taken. Repeated rows stay, and an empty table gives no rows. Other columns pass
+    through, except that those named like the new ones are replaced.
     """
     # A stored table, which Spark broadcasts only if it is small: keys that are data give each record its own schema.
     choices = materialize(schema_census(records, layouts).where("layout IS NOT NULL").select("fingerprint", "layout"))
@@ -158,7 +159,8 @@ def collect_turns(rows: DataFrame) -> DataFrame:
     """Gather a table with a row per turn (``conv_id``, ``turn``, ``role``, ``text``) into ``conv_id`` and ``turns``.
 
     Turns without a number come last, and ties go by role and text. A null role or text is empty, repeated rows are
-    repeated turns, and rows without an id form one conversation. Other columns are not read.
+    repeated turns, and rows without an id form one conversation. Other columns are not read. A conversation is one
+    training example and becomes one row, so like any text it has to fit into a task.
     """
     ranked = F.struct(F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("content"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(ranked))["content"].alias("turns"))

@@ -39,8 +39,9 @@ class ChatTemplate:
     def render(self, conversations: DataFrame) -> DataFrame:
         """From ``turns``, add ``formatted`` and ``loss_mask``: the spans of the trained roles' texts in code points.
 
-        Null turns give nulls, and no turns an empty text and mask. A null role or text is empty. Repeated rows stay.
-        Other columns pass through, except that those named like the new ones are replaced.
+        Null turns give nulls, and no turns an empty text and mask. A null role or text is empty, and no text is cut.
+        Repeated rows stay, and an empty table gives no rows. Other columns pass through, except that those named like
+        the new ones are replaced.
         """
 
         def escaped(turn: Column) -> Column:

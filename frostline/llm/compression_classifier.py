@@ -44,8 +44,9 @@ class CompressionClassifier:
     def classify(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add what ``measure`` does, ``score`` (the probability of a good text) and ``predicted`` (1 or 0).
 
-        Only ``text`` is read, all of it. A null or empty text has margin and ratio 0. Repeated rows stay and score
-        alike. Other columns pass through, except that those named like the new ones are replaced.
+        Only ``text`` is read, all of it however long. A null or empty text has margin and ratio 0, and a score that
+        ties with ``threshold`` predicts 1. Repeated rows stay and score alike, and an empty table gives no rows. Other
+        columns pass through, except that those named like the new ones are replaced.
         """
         intercept, per_margin, per_ratio = self.calibration
         log_odds = intercept + per_margin * F.tanh(F.col("margin") / DECISIVE_MARGIN) + per_ratio * F.col("ratio")

@@ -40,10 +40,11 @@ class Mixture:
     def mix(self, docs: DataFrame, tokens: Column | str = "n_tokens") -> DataFrame:
         """One row per use of a document, with ``domain``, ``epoch`` from 0, and ``draw``, its order in the epoch.
 
-        ``docs`` needs ``doc_id``, ``lang`` and ``source``; ``tokens`` gives each document's size. A leaf passes its
-        budget by less than one document. A null language or source counts as the empty name, and a null or negative
-        size as 0. A leaf without tokens is left out. Rows of a leaf with the same id, or none, are taken together.
-        Other columns pass through, except that those named like the new ones are replaced.
+        ``docs`` needs ``doc_id``, ``lang`` and ``source``; ``tokens`` gives each document's size. Documents are never
+        cut, so a leaf passes its budget by less than one of them. A null language or source counts as the empty name,
+        and a null or negative size as 0. A leaf without tokens is left out, and an empty table gives no rows. Rows of
+        a leaf with the same id, or none, tie and are taken together. Other columns pass through, except that those
+        named like the new ones are replaced.
 
         Only sizes are shuffled to find the plan. Each document then works out its own number of copies.
         """

@@ -25,8 +25,8 @@ class PersonalDataFinder:
         """Add ``spans`` of each whole ``text``: ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
         Offsets are in code points with an exclusive end. Spans go by start, then in the order of ``FINDERS``, and may
-        overlap. A null or empty text has none. Repeated rows stay. Other columns pass through, except that one named
-        ``spans`` is replaced. Nothing is shuffled.
+        overlap. A null or empty text has none, and a long one is searched to its end. Repeated rows stay, and an empty
+        table gives no rows. Other columns pass through, except that one named ``spans`` is replaced.
         """
         return docs.withColumn("spans", self._spans())
 

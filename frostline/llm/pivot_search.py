@@ -104,7 +104,8 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048, b
 
     The pivots come from at most ``sample_rows`` rows; they decide the speed of a search, never its result. Rows with
     a null id, vector or component take no part, nor do vectors so long that a product could overflow 64 bits.
-    Shorter vectors count as padded with zeros. Repeated rows are candidates as often as they occur.
+    Shorter vectors count as padded with zeros. Repeated rows are candidates as often as they occur, and an empty
+    table gives an index in which nothing is found.
     """
     vectors = _usable(vectors)
     rows, dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_length())).first()

@@ -95,8 +95,9 @@ class QualityRules:
     def assess(self, docs: DataFrame) -> DataFrame:
         """Add the measures of each whole ``text``, ``base_failed``, ``kept``, and the first rule broken as ``reason``.
 
-        A null or empty text has no words and is rejected. With a null or unknown ``lang`` the script decides. Repeated
-        rows stay. Other columns pass through, except that those named like the new ones are replaced.
+        A null or empty text has no words and is rejected; a long one is measured to its end. A measure on the edge of
+        its band passes. With a null or unknown ``lang`` the script decides. Repeated rows stay, and an empty table
+        gives no rows. Other columns pass through, except that those named like the new ones are replaced.
         """
         name = unused_name(docs, "measures")
         measures = F.col(name)

@@ -53,8 +53,9 @@ class SimHash:
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``, the least id in its group.
 
-        Null and blank texts have fingerprint 0 and link like any other. Repeated rows stay. A null id links too,
-        but names no group; a group without any id has a null ``component_id``. Other columns are not read.
+        Texts of any length are read whole; null and blank ones have fingerprint 0 and link like any other. Repeated
+        rows stay, and an empty table gives no rows. A null id links too, but names no group; a group without any id
+        has a null ``component_id``. Other columns are not read.
         """
         members = self._members(docs, F.col("doc_id"))
         names = materialize(members.groupBy("root").agg(F.min("key").alias("component_id")))
@@ -69,7 +70,7 @@ class SimHash:
         keepers = self._members(docs, key).groupBy("root").agg(F.min("key").alias("key"))
         key_name, place_name = unused_name(docs, "key"), unused_name(docs, "place")
         place = F.row_number().over(Window.partitionBy(key_name).orderBy(place_name))
-        details = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+        details = F.to_json(F.struct("*").dropFields("text"))
         return (
             docs.withColumns({key_name: key, place_name: details})
             .withColumn(place_name, place)

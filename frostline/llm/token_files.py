@@ -38,8 +38,9 @@ def write_token_files(
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write the documents by ascending ``doc_id`` to a new folder.
 
-    A null or empty text is just the end id. Null ids come first. Rows that share an id are all written, in the order
-    of a hash of their texts. Other columns are not read, and an empty table gives an empty manifest.
+    A null or empty text is just the end id, and a long one is never cut. Null ids come first. Rows that share an id
+    are all written, in the order of a hash of their texts. Other columns are not read, and an empty table gives an
+    empty manifest.
 
     Texts are range-partitioned once. Each task encodes and streams its range, and starts a new shard after about
     ``shard_tokens`` tokens. The manifest is written last, so a dataset that has one is complete.

@@ -113,9 +113,10 @@ def write_warc(
     Of the pages that share a payload of at least ``min_revisit_bytes``, that with the least ``page_id`` becomes a
     response and the others revisit it. Records are dated ``captured_at``, by default now.
 
-    A null ``html`` is an empty payload and a null ``url`` is ``about:blank``; what may not stand in a URI is
-    percent-encoded. A null id comes after all others. Exactly repeated rows give repeated records. Other columns are
-    not read. ``_SUCCESS`` appears last, and alone if there are no pages.
+    A null ``html`` is an empty payload, a long one takes more segments, and a null ``url`` is ``about:blank``; what
+    may not stand in a URI is percent-encoded. A null id comes after all others, and equal ids go by ``url``. Exactly
+    repeated rows give repeated records. Other columns are not read. ``_SUCCESS`` appears last, and alone if there are
+    no pages.
     """
     folder = claim_folder(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
