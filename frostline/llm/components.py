@@ -14,9 +14,9 @@ from frostline.sources.storage import materialize
 def connected_components(adjacency: DataFrame) -> DataFrame:
     """From ``node`` and its array of ``neighbours``, give (``node``, ``root``): the least node that it can reach.
 
-    Roots themselves get no row. Each task first reduces its links to a spanning forest. Then, in rounds whose number
+    Roots themselves get no row. Each task first reduces its links to a spanning forest. Then, in passes whose number
     grows with the logarithm of the longest chain, every node takes its least neighbour as parent, links to parents
-    skip to grandparents, and other links move up to the parents of their ends. Each round is written to shared
+    skip to grandparents, and other links move up to the parents of their ends. Each pass is written to shared
     storage, so lineage stays short and a lost executor costs one step.
     """
     links = materialize(adjacency.select("node", "neighbours").mapInArrow(_spanning_forests, "high long, low long"))

@@ -77,7 +77,7 @@ def fit_classifier(
     """Learn from ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad) and the ``text`` of those documents.
 
     At most ``sample_rows`` labelled documents are used, picked by a hash of their ids. Half of them train the
-    dictionaries, for which at most ``training_bytes`` of whole texts per class reach the driver. All others
+    dictionaries, for which at most ``training_bytes`` of whole texts per class are collected. All others
     calibrate the score; copies of a text fall on the same side.
 
     Labels that are null or have no document are ignored. An id that repeats counts once per class, with its least

@@ -22,7 +22,7 @@ LABELERS = (*VOTES_FOR, *VOTES_AGAINST)
 # corpus would let the two classes drift to whatever clusters it has, also where nothing in it is personal.
 PRIOR_SPANS = 30
 PRIOR_SHARE = 0.1
-_MAX_ROUNDS = 500
+_MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def estimate_reliabilities(
         return (hits + strength * prior) / (trials + strength)
 
     model, labels = PRIOR, _soft_labels(PRIOR, votes, certain)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         personal, other = counts * labels, counts * (1 - labels)
         model = Reliabilities(
             smoothed(personal.sum(), counts.sum(), PRIOR.share),

@@ -9,8 +9,8 @@ NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
 
 # Half of the tokens are to come from the open web, and English weighs twice as much as each other language.
 MIXTURE = Mixture(
-    domains={f"src{number}": "reference" if number < 15 else "forums" for number in range(10, 20)},
-    domain_weights={"web": 0.5, "reference": 0.3, "forums": 0.2},
+    domains={f"src{number}": "curated" if number < 15 else "forums" for number in range(10, 20)},
+    domain_weights={"web": 0.5, "curated": 0.3, "forums": 0.2},
     language_weights={"en": 2},
     max_epochs=2,
 )

@@ -29,7 +29,7 @@ _CLASS_OF_BYTE = bytes(_CLASSES.get(byte, _OTHER) for byte in range(256))
 
 
 class Words:
-    """A batch of texts as references to its distinct words. Each word keeps the space before it; no byte is lost."""
+    """A batch of texts as a sequence of its distinct words. Each word keeps the space before it; no byte is lost."""
 
     def __init__(self, texts: pa.Array):
         text_offsets, data = offsets_and_bytes(texts)
