@@ -102,7 +102,7 @@ def _soft_labels(model: Reliabilities, votes: np.ndarray, certain: np.ndarray |
 
 
 def _train_classifier(model: Reliabilities, features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Fit the classifier on the counted rows, and on every combination of votes as the labelers would judge it.
+    """Fit the classifier on the counted rows, and on every combination of votes with the label that it would get.
 
     The added rows cover what the corpus lacks. Traits are centred, so one that all spans share gets no weight.
     """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm import presets
 from frostline.llm.byte_bpe import decode_tokens, encode_texts
-from frostline.llm.chat_layouts import canonical_turns
+from frostline.llm.chat_layouts import canonical_turns, collect_turns
 from frostline.llm.chat_template import ChatTemplate
 from frostline.llm.compression_classifier import fit_classifier
 from frostline.llm.pii import PersonalDataFinder
@@ -19,13 +19,18 @@ from frostline.sources.storage import materialize, scratch_folder
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document with a compression classifier. A fifth of the labels is held out, to judge it by."""
+    """Score every document with a compression classifier. A fifth of the labels is held out for testing it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, sf_dir, "documents")
     classifier = fit_classifier(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     return classifier.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation of the table with a row per turn, as one training text with its loss mask."""
+    return ChatTemplate().render(collect_turns(read_table(spark, sf_dir, "conversations"))).drop("turns")
+
+
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format JSON records (``conv_id``, ``record``), and digest the turns and trained text that the output holds."""
     formatted = F.col("formatted")

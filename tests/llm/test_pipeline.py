@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from frostline.llm import __main__ as command
 from frostline.llm import presets, queries
 from frostline.llm.tables import read_table
 from frostline.sources.storage import materialize
@@ -51,20 +52,13 @@ def test_every_stage_takes_odd_rows_and_leaves_extra_columns_alone(spark, corpus
     assert {tuple(row[name] for name in extra) for row in result.collect()} == {tuple(extra)}
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.quality_scores,
-        queries.bpe_round_trip,
-        queries.nearest_vectors,
-        queries.warc_round_trip,
-        queries.near_duplicate_groups,
-        queries.quality_verdicts,
-        queries.source_mixture,
-        queries.personal_data_spans,
-        queries.token_file_round_trip,
-    ],
-)
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *command.QUERIES.values()])
 def test_empty_tables_give_no_rows(spark, no_corpus_dir, query):
     assert query(spark, no_corpus_dir).collect() == []
+
+
+def test_the_command_line_writes_a_query(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["formatted_conversations", "--tables", sample_dir, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out")).where("startswith(formatted, '<turn>')")
+    assert tuples(written, "conv_id") == sorted(set(tuples(read_table(spark, sample_dir, "conversations"), "conv_id")))
