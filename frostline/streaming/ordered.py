@@ -12,6 +12,8 @@ import time
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
+from operator import call
 from threading import Lock
 from typing import Any
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.times import moment
+from frostline.session import run_concurrently
 from frostline.sources.storage import cached, scratch_scope
 from frostline.sources.store import Draft, Store, Table
 from frostline.sources.topics import BatchId
@@ -172,10 +175,11 @@ class OrderedStream:
             return
         now, left = self._now(notes), Observation()
         is_due = F.col(self.clock) < moment(now)
-        if self._is_due(notes):
-            self.step(rows.where(is_due), draft, now)
         summary = F.count("*").alias("waiting"), F.min(self.clock).cast("string").alias("earliest")
-        draft.write(self._waiting, rows.where(~is_due).observe(left, *summary))
+        work = [partial(draft.write, self._waiting, rows.where(~is_due).observe(left, *summary))]
+        if self._is_due(notes):
+            work.append(partial(self.step, rows.where(is_due), draft, now))
+        run_concurrently(self.store.spark, call, work)
         notes |= {"waiting": 0, "earliest": None} | left.get
         if _is_before(notes.get("alarm"), now):
             notes["alarm"] = None
