@@ -2,7 +2,7 @@
 
 One zstandard dictionary is trained on good text and one on bad text. A text shrinks more with the dictionary that
 it resembles. Its margin is the difference of the two compressed sizes per byte of text, and a logistic curve,
-fitted on texts that neither dictionary has seen, turns the margin into a probability. Two kinds of text have no
+fitted on texts that the dictionaries had not seen, turns the margin into a probability. Two kinds of text have no
 margin: those too short to shrink, and those so repetitive that they need no dictionary. The curve is therefore
 shifted by the mean of the same two sizes, which tells them apart.
 """
@@ -14,10 +14,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from frostline.llm.expressions import unused_name, whole_text
+from frostline.llm.expressions import whole_text
 from frostline.llm.logistic import fit_logistic
 from frostline.llm.workers import array_function
 from frostline.sources.storage import cached
@@ -25,9 +25,10 @@ from frostline.sources.storage import cached
 GOOD, BAD = 1, 0
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+FOLDS = 4
 
 # Texts are compressed block by block. In one piece, a long text would soon be its own dictionary.
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 512
 
 # Margins are squashed at about this size, so that a few extreme ones cannot flatten the curve.
 DECISIVE_MARGIN = 0.05
@@ -55,20 +56,24 @@ class CompressionClassifier:
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """Add ``margin``, what the good dictionary saves, and ``ratio``, the mean compressed size, per byte."""
-        text, name = whole_text().cast("binary"), unused_name(docs, "sizes")
-        compress = array_function(docs.sparkSession, self._sizer, "array<bigint>")
-        good, bad = (F.col(name)[side] / F.greatest(F.length(text), F.lit(1)) for side in (0, 1))
-        sized = docs.withColumn(name, compress(text))
-        return sized.withColumns({"margin": bad - good, "ratio": (good + bad) / 2}).drop(name)
 
-    def _sizer(self) -> Callable[[pa.Array], pa.Array]:
+        def build() -> Callable[[pa.Array], pa.Array]:
+            measure = self.measurer()
+            return lambda texts: pa.array(map(measure, texts.to_pylist()), pa.list_(pa.float64()))
+
+        both = array_function(docs.sparkSession, build, "array<double>")(whole_text().cast("binary"))
+        return docs.withColumn("margin", both).withColumns({"margin": F.col("margin")[0], "ratio": F.col("margin")[1]})
+
+    def measurer(self) -> Callable[[bytes], tuple[float, float]]:
+        """A function from one text to its margin and ratio."""
         compressors = _compressor(self.good), _compressor(self.bad)
 
-        def sizes(text: bytes) -> list[int]:
+        def measure(text: bytes) -> tuple[float, float]:
             blocks = _blocks(text)
-            return [sum(map(len, map(compress, blocks))) for compress in compressors]
+            good, bad = (sum(map(len, map(compress, blocks))) / max(len(text), 1) for compress in compressors)
+            return bad - good, (good + bad) / 2
 
-        return lambda texts: pa.array(map(sizes, texts.to_pylist()), pa.list_(pa.int64()))
+        return measure
 
 
 def fit_classifier(
@@ -76,9 +81,9 @@ def fit_classifier(
 ) -> CompressionClassifier:
     """Learn from ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad) and the ``text`` of those documents.
 
-    At most ``sample_rows`` labelled documents are used, picked by a hash of their ids. Half of them train the
-    dictionaries, for which at most ``training_bytes`` of whole texts per class are collected. All others
-    calibrate the score; copies of a text fall on the same side.
+    At most ``sample_rows`` labelled documents are used, picked by a hash of their ids. Up to ``training_bytes`` of
+    whole texts per class are collected to train the dictionaries. All sampled texts calibrate the score, the
+    collected ones as measured by dictionaries trained without their fold; copies of a text share a fold.
 
     Labels that are null or have no document are ignored. An id that repeats counts once per class, with its least
     text. A class without text gets no dictionary, and without any labels every score is 0.5.
@@ -92,7 +97,7 @@ def fit_classifier(
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     draw = F.xxhash64(F.lit(seed), "text")
-    eligible = (F.pmod(draw, 2) == 0) & (F.octet_length("text") <= training_bytes)
+    eligible = F.octet_length("text") <= training_bytes
     spent = F.sum(F.when(eligible, F.octet_length("text"))).over(Window.partitionBy("quality").orderBy(draw))
     sample = (
         texts.groupBy("doc_id", "quality")
@@ -101,14 +106,20 @@ def fit_classifier(
     )
 
     with cached(sample):
-        training = sorted(set(sample.where("trains").select(draw, "quality", "text").collect()))
-        good, bad = (_train([row.text for row in training if row.quality == label]) for label in (GOOD, BAD))
-        model = CompressionClassifier(good, bad)
+        training = sorted(set(sample.where("trains").select(draw.alias("draw"), "quality", "text").collect()))
+        model = _uncalibrated(training)
         unseen = sample.where(~F.col("trains")).repartition("doc_id")
         measured = sorted(model.measure(unseen).select("margin", "ratio", "quality").collect())
+    for fold in range(FOLDS):
+        measure = _uncalibrated([row for row in training if row.draw % FOLDS != fold]).measurer()
+        measured += [(*measure(row.text.encode()), row.quality) for row in training if row.draw % FOLDS == fold]
     return replace(model, calibration=_calibrate(*np.array(measured, float).reshape(-1, 3).T))
 
 
+def _uncalibrated(rows: Sequence[Row]) -> CompressionClassifier:
+    return CompressionClassifier(*(_train([row.text for row in rows if row.quality == label]) for label in (GOOD, BAD)))
+
+
 def _blocks(text: bytes) -> list[bytes]:
     """The whole text in blocks of equal size, none over ``BLOCK_BYTES``."""
     count = math.ceil(len(text) / BLOCK_BYTES)

@@ -37,7 +37,7 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
     held_out = quality_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id").toPandas()
     recall = (held_out.predicted == held_out.quality).groupby(held_out.quality).mean()
-    assert recall[1] > 0.98 and recall[0] > 0.8
+    assert recall[1] > 0.98 and recall[0] > 0.9
     assert abs(held_out.score.mean() - held_out.quality.mean()) < 0.02
     assert ((held_out.score - held_out.quality) ** 2).mean() < 0.25 * held_out.quality.var()
 
@@ -69,12 +69,12 @@ def test_the_sample_is_bounded(spark, corpus_dir):
     assert 0 < len(model.good) <= 9000 and 0 < len(model.bad) <= 9000
 
 
-@pytest.mark.parametrize("quality, expected", [(None, 0.5), (1, 0.9)])
+@pytest.mark.parametrize("quality, expected", [(None, 0.5), (1, 21 / 22)])
 def test_missing_classes_give_a_flat_score(spark, quality, expected):
     docs = documents(spark, [f"text number {number}" for number in range(20)])
     labels = table(spark, "labels", [{"doc_id": doc_id, "quality": quality} for doc_id in [*range(30), None]])
     scored = tuples(fit_classifier(docs, labels).classify(docs), "score")
-    assert [score for (score,) in scored] == pytest.approx([expected] * 20, abs=0.05)
+    assert [score for (score,) in scored] == pytest.approx([expected] * 20, abs=0.005)
 
 
 def test_logistic_regression_recovers_known_weights():
