@@ -111,7 +111,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     ]
     return (
         records.drop("layout")
-        .withColumn(name, F.try_parse_json("record"))
+        .withColumn(name, _parsed_record())
         .withColumn("fingerprint", F.xxhash64(field_paths(parsed)))
         .join(choices, "fingerprint", "left")
         .withColumn("turns", F.coalesce(*mappings))
@@ -125,7 +125,7 @@ def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
         F.when(F.size(F.array_except(F.lit(list(layout.required)), "paths")) == 0, layout.name) for layout in layouts
     ]
     return (
-        records.groupBy(field_paths(F.try_parse_json("record")).alias("paths"))
+        records.groupBy(field_paths(_parsed_record()).alias("paths"))
         .agg(F.count("*").alias("n_records"))
         .select(F.xxhash64("paths").alias("fingerprint"), "paths", "n_records", F.coalesce(*fitting).alias("layout"))
     )
@@ -166,6 +166,11 @@ def collect_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(ranked))["content"].alias("turns"))
 
 
+def _parsed_record() -> Column:
+    """Null unless the record is JSON. ``try_parse_json`` would also give up on a text of 20 million characters."""
+    return F.from_json("record", "variant", {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"})
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 

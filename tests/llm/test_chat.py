@@ -104,6 +104,12 @@ def test_hostile_and_long_conversations_survive_the_round_trip(spark, template):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(trained), sha256(trained))
 
 
+def test_a_text_of_many_megabytes_stays_whole(spark):
+    record = "to_json(named_struct('prompt', 'Hi', 'completion', repeat('ab', int(11000000 + id)))) AS record"
+    turns = canonical_turns(spark.range(1, numPartitions=1).selectExpr(record))
+    assert tuples(turns.selectExpr("length(turns[1].text)")) == [(22_000_000,)]
+
+
 def test_repeated_rows_and_clashing_columns_stay(spark):
     records = records_of(spark, [json.dumps(RECORDS[0][0])])
     records = records.union(records).withColumns({name: F.lit("mine") for name in ("parsed", "layout", "fingerprint")})
