@@ -16,7 +16,9 @@ from frostline.llm.expressions import lookup, unused_name
 from frostline.sources.storage import materialize
 
 LEVELS = ["domain", "lang", "source"]
-_BUCKET_BITS = 14
+
+# The end of a partial epoch is narrowed down by this many leading bits of the draw, before documents are compared.
+_PREFIX_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -96,15 +98,14 @@ class Mixture:
         return shared
 
     def _last_draws(self, sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-        """Where each partial epoch ends. No leaf is sorted: first the bucket is found, then the document in it."""
+        """Where each partial epoch ends. No leaf is sorted: sums of tokens lead to an ever smaller bucket of draws."""
         partial = budgets.withColumn("wanted", F.col("budget") % F.col("available")).where("wanted > 0")
-        drawn = (
-            sizes.join(partial, LEVELS)
-            .withColumn("last_draw", self._draw(F.col("full_epochs")))
-            .withColumn("bucket", F.shiftright("last_draw", 64 - _BUCKET_BITS))
-        )
-        buckets = materialize(_filling(drawn, "bucket"))
-        return _filling(drawn.drop("wanted").join(buckets, [*LEVELS, "bucket"]), "last_draw").drop("wanted")
+        drawn = candidates = sizes.join(partial, LEVELS).withColumn("last_draw", self._draw(F.col("full_epochs")))
+        for bits in _PREFIX_BITS:
+            bucket = F.shiftright("last_draw", 64 - bits)
+            buckets = materialize(_filling(candidates.withColumn("bucket", bucket), "bucket"))
+            candidates = drawn.drop("wanted").withColumn("bucket", bucket).join(buckets, [*LEVELS, "bucket"])
+        return _filling(candidates, "last_draw").drop("wanted")
 
     def _path(self) -> dict[str, Column]:
         lang, source = (F.coalesce(name, F.lit("")) for name in LEVELS[1:])
