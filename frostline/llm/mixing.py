@@ -25,12 +25,13 @@ _PREFIX_BITS = (8, 16)
 class Mixture:
     """A recipe. Weights are relative among siblings; they default to 1, and 0 leaves a whole branch out.
 
-    A language or source is weighted by its name, or within one branch by its path, such as ``web/en/forum``. Sources
-    that ``domains`` does not list belong to ``default_domain``. The budget is ``total_tokens``, by default as many
-    tokens as the corpus has, and no leaf is read more than ``max_epochs`` times.
+    A language or source is weighted by its name, or within one branch by its path, such as ``web/en/forum``.
+    ``domains`` maps sources to their domains or names a column that holds them; where it gives none, the domain is
+    ``default_domain``. The budget is ``total_tokens``, by default as many tokens as the corpus has, and no leaf is read
+    more than ``max_epochs`` times.
     """
 
-    domains: Mapping[str, str] = field(default_factory=dict)
+    domains: Mapping[str, str] | str = field(default_factory=dict)
     domain_weights: Mapping[str, float] = field(default_factory=dict)
     language_weights: Mapping[str, float] = field(default_factory=dict)
     source_weights: Mapping[str, float] = field(default_factory=dict)
@@ -109,11 +110,8 @@ class Mixture:
 
     def _path(self) -> dict[str, Column]:
         lang, source = (F.coalesce(name, F.lit("")) for name in LEVELS[1:])
-        return {
-            "domain": F.coalesce(lookup(self.domains, source), F.lit(self.default_domain)),
-            "lang": lang,
-            "source": source,
-        }
+        domain = F.col(self.domains) if isinstance(self.domains, str) else lookup(self.domains, source)
+        return {"domain": F.coalesce(domain, F.lit(self.default_domain)), "lang": lang, "source": source}
 
     def _weight(self, depth: int) -> Column:
         weights = (self.domain_weights, self.language_weights, self.source_weights)[depth - 1]

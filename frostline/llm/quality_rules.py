@@ -7,8 +7,8 @@ use the same few tokens over and over. What is normal depends on the language an
 
 import math
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -111,6 +111,22 @@ class QualityRules:
         name = unused_name(docs, "measures")
         return self._measured(docs, name).where(self._reason(F.col(name)).isNull()).drop(name)
 
+    def fitted_to(self, trusted: DataFrame, languages: Sequence[str], tail: float = 0.001) -> "QualityRules":
+        """The rules with bands for some languages that cut off only a ``tail`` of trusted texts at each limit.
+
+        This is for other vocabularies and kinds of text. Measures are rounded outwards to hundredths, so that exact
+        percentiles over all texts need little memory.
+        """
+
+        def upper(measure: str) -> Column:
+            return F.expr(f"percentile_disc({1 - tail}) WITHIN GROUP (ORDER BY ceil(100 * {measure}))") / 100
+
+        limits = -upper("-chars_per_token"), upper("chars_per_token"), upper("fallback_share"), -upper("-token_entropy")
+        measured = self.assess(trusted.where(F.col("lang").isin(*languages))).where("NOT base_failed")
+        rows = measured.groupBy("lang", "script").agg(*limits).collect()
+        bands = {(language, script): Band(*values) for language, script, *values in rows}
+        return replace(self, language_bands={**(self.language_bands or {}), **bands})
+
     def _measured(self, docs: DataFrame, name: str) -> DataFrame:
         returns = from_arrow_type(_MEASURES).simpleString()
         measure = array_function(docs.sparkSession, lambda: Measurer(self.ranks, self.pieces), returns)

@@ -64,6 +64,13 @@ def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_fills_its_budget
     assert tuples(mixture.mix(docs.repartition(5)), "doc_id", "epoch") == sorted(expected)
 
 
+def test_domains_can_come_from_a_column(spark):
+    docs = sized(spark, [(doc_id, "en", "a", 1) for doc_id in range(200)])
+    docs = docs.withColumn("domain", F.when(F.col("doc_id") < 100, "code"))
+    mixed = Mixture(domains="domain", domain_weights={"code": 4}, total_tokens=50).mix(docs)
+    assert tuples(mixed.groupBy("domain").count()) == [("code", 40), ("web", 10)]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     docs = sized(spark, [(1, None, None, 10), (1, None, None, 10), (None, "", "", 10), (3, "en", "a", None)])
     docs = docs.withColumns({name: F.lit("mine") for name in ("domain", "epoch", "leaf", "row", "budget")})

@@ -92,6 +92,12 @@ def test_a_language_band_goes_before_that_of_its_script(spark):
     assert tuples(rules.assess(docs), "lang", "reason") == [(None, None), ("en", None), ("xx", "long_tokens")]
 
 
+def test_bands_can_be_fitted_to_trusted_texts(spark):
+    docs = documents(spark, [ENCODED, ENCODED[:400], ENGLISH]).withColumn("lang", F.lit("base64"))
+    rules = presets.quality_rules().fitted_to(docs.where("doc_id < 2"), ["base64"])
+    assert tuples(rules.assess(docs), "doc_id", "reason") == [(0, None), (1, None), (2, "long_tokens")]
+
+
 def test_filtering_keeps_repeats_and_columns_and_measures_once(spark):
     docs = table(spark, "documents", [{"text": text} for text in (ENGLISH, ENGLISH, None, STAMMER)])
     docs = docs.withColumns({name: F.lit("mine") for name in ("kept", "Measures", "n_words")})
