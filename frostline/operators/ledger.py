@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.hot_keys import split_hot_keys
+from frostline.operators.hot_keys import BLOCK, split_hot_keys
 from frostline.operators.ledger_blocks import CHANGE, EVENTS, GUARDED, block_openings, with_effects
 from frostline.operators.movements import bookable
 
@@ -38,13 +38,15 @@ def run_ledger(
     Args:
         movements: As from ``stock_movements``; those that are not ``bookable`` are left out.
         order: The booking order. It starts with a time column.
-        keep: Columns to pass through besides the keys, the order, ``kind`` and ``quantity``.
+        keep: Columns to pass through besides the keys, the order, ``kind`` and ``quantity``. Name ``BLOCK`` to go on
+            working in the ledger's blocks.
         keys: The integer or boolean columns that identify one ledger.
         balances: The ``seq`` and ``stock`` at which some ledgers stand, as from ``closing_balances``.
         most_rows: At most how many movements there are, if that is known.
     """
     columns = list(dict.fromkeys([*keys, *order, "kind", "quantity", *keep]))
-    entries = bookable(movements, order[0]).selectExpr(*columns, "bigint(NULL) AS seq", "bigint(NULL) AS stock")
+    given = [name for name in columns if name != BLOCK]
+    entries = bookable(movements, order[0]).selectExpr(*given, "bigint(NULL) AS seq", "bigint(NULL) AS stock")
     if balances is not None:
         entries = _bring_forward(entries, balances)
     blocks = split_hot_keys(entries, keys, order, movements, most_rows)

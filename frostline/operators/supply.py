@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.columns import total, where_known
 from frostline.functions.times import seconds_between, week_of
+from frostline.operators.hot_keys import BLOCK, Blocks
 from frostline.operators.movements import bookable, is_addition, is_draw
 from frostline.operators.timeline import Timeline
 from frostline.sources.storage import materialize
@@ -13,7 +14,7 @@ from frostline.sources.storage import materialize
 MAX_BATCH_STEP = 5
 
 # What ``trace_batches`` needs the ledger to keep.
-TRACE_COLUMNS = ("hospital_id", "factory_id", "batch_id")
+TRACE_COLUMNS = ("hospital_id", "factory_id", "batch_id", BLOCK)
 
 
 def cumulative_supply(slots: DataFrame) -> DataFrame:
@@ -94,13 +95,11 @@ def trace_batches(ledger: DataFrame) -> DataFrame:
     moved = materialize(
         ledger.where("applied AND quantity > 0").select("warehouse_id", "seq", "kind", "quantity", *TRACE_COLUMNS)
     )
-    ends = (
-        Timeline.of(moved, ["warehouse_id", "kind"], ["seq"])
-        .running_sum(last_unit=F.col("quantity"))
-        .rows.drop("quantity")
-    )
+    # The ledger's blocks still hold for its own order. Only the order of unit numbers needs hot warehouses cut anew.
+    blocks = Blocks(moved, ("warehouse_id", "kind"), ("seq",), not moved.where(F.col(BLOCK) > 0).isEmpty())
+    ends = Timeline(blocks).running_sum(last_unit=F.col("quantity")).rows.drop("quantity")
     return (
-        Timeline.of(materialize(ends), ["warehouse_id"], ["last_unit", "kind"])
+        Timeline.of(ends, ["warehouse_id"], ["last_unit", "kind"], census=moved)
         .previous(previous_end=F.col("last_unit"))
         .fill_backward(
             draw=F.when(is_draw(), F.struct("seq", "hospital_id")),
