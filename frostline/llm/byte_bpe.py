@@ -7,7 +7,8 @@ the search does not come back to a position, and its time is linear in the lengt
 """
 
 import math
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -33,9 +34,7 @@ def encode_texts(docs: DataFrame, vocabulary: RankFile) -> DataFrame:
     row is encoded, repeated or not, and an empty table gives no rows. Other columns pass through, except that one
     named ``token_ids`` is replaced.
     """
-    encode = array_function(
-        docs.sparkSession, lambda: CachedEncoder(BacktrackingEncoder(vocabulary.ranks()).encode), "array<int>"
-    )
+    encode = array_function(docs.sparkSession, partial(_batch_encoder, vocabulary), "array<int>")
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
@@ -48,6 +47,27 @@ def decode_tokens(rows: DataFrame, vocabulary: RankFile) -> DataFrame:
     return rows.withColumn("decoded", decode(F.coalesce("token_ids", F.array())))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: RankFile) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, for verifying an encoding, with one Python worker per task."""
+
+    def build() -> Callable[[pa.Array], pa.Array]:
+        encode, decode = _batch_encoder(vocabulary), Decoder(vocabulary.ranks())
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
+
+        return both
+
+    both = array_function(docs.sparkSession, build, "struct<token_ids: array<int>, decoded: binary>")
+    columns = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn("token_ids", both(whole_text())).withColumns(columns)
+
+
+def _batch_encoder(vocabulary: RankFile) -> CachedEncoder:
+    return CachedEncoder(BacktrackingEncoder(vocabulary.ranks()).encode)
+
+
 class BacktrackingEncoder:
     """Encodes one text. Bytes are held as Latin-1 characters, since the automaton matches strings."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm import presets
-from frostline.llm.byte_bpe import decode_tokens, encode_texts
+from frostline.llm.byte_bpe import encode_and_decode
 from frostline.llm.chat_layouts import canonical_turns, collect_turns
 from frostline.llm.chat_template import ChatTemplate
 from frostline.llm.compression_classifier import fit_classifier
@@ -55,8 +55,7 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode the ids again, and digest both."""
-    vocabulary = presets.training_vocabulary()
-    rows = decode_tokens(encode_texts(read_table(spark, sf_dir, "documents"), vocabulary), vocabulary)
+    rows = encode_and_decode(read_table(spark, sf_dir, "documents"), presets.training_vocabulary())
     return rows.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
