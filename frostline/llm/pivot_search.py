@@ -110,7 +110,9 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_rows: int = 2048, b
     vectors = _usable(vectors)
     rows, dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_length())).first()
     space = PivotSpace(dimensions or 0, math.sqrt(longest or 1))
-    sample = [row.vector for row in vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).collect()]
+    # Thinned first, or every task would send a full sample of its own.
+    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), max(rows // sample_rows, 1)) == 0)
+    sample = [row.vector for row in thinned.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_rows).collect()]
     space = space.with_pivots(space.matrix(pa.array(sample or [[]], pa.list_(pa.int64()))), pivots)
 
     def distances(batch: pa.ListArray) -> pa.ListArray:
