@@ -18,6 +18,7 @@ from frostline.operators.movements import FACTORY_SLOTS, ORDER_SLOT, stock_movem
 from frostline.operators.quarantine import with_reason
 from frostline.operators.sensors import flag_violations
 from frostline.operators.unions import union_all
+from frostline.session import run_concurrently
 from frostline.sources.codec import decode_json
 from frostline.sources.formats import INCOMING_FORMATS
 from frostline.sources.storage import materialize
@@ -30,9 +31,9 @@ from frostline.streaming.ordered import OrderedStep, OrderedStream
 ACCEPTED, RESENT = "accepted", "resent"
 
 _JOB = "screened_intake"
-_MESSAGE = "topic STRING, message_id BIGINT, received_at TIMESTAMP_NTZ, reason STRING"
-QUARANTINE = Table("quarantine", f"{_MESSAGE}, payload STRING")
-RESENDS = Table("resends", _MESSAGE)
+_MESSAGE = "topic STRING, message_id BIGINT, received_at TIMESTAMP_NTZ"
+QUARANTINE = Table("quarantine", f"{_MESSAGE}, reason STRING, payload STRING")
+OUTCOMES = Table("outcomes", f"{_MESSAGE}, outcome STRING")
 
 
 def screened_intake(deployment: Deployment) -> Job:
@@ -43,8 +44,8 @@ def screened_intake(deployment: Deployment) -> Job:
     return deployment.job(_JOB, [_stock(deployment), _readings(deployment)], partial(_outcomes, deployment))
 
 
-def rejected(deployment: Deployment, table: Table) -> DataFrame:
-    """All rows so far of ``QUARANTINE`` or ``RESENDS``."""
+def recorded(deployment: Deployment, table: Table) -> DataFrame:
+    """All rows so far of ``QUARANTINE``, or of ``OUTCOMES``, which also lists the dropped resends."""
     return union_all(deployment.store(f"{_JOB}/{flow}").read_all(table) for flow in ("ledger", "readings"))
 
 
@@ -86,14 +87,14 @@ def _screened(deployment: Deployment, topics: Sequence[str], store: Store, step:
 
 
 def _sort_out(messages: DataFrame, screens: Screens, draft: Draft, now: datetime) -> DataFrame:
-    """Record the rejected messages and return the others. A bad message stays bad even if it is also a resend."""
+    """Record each outcome and return the accepted messages. A bad message stays bad even if it is also a resend."""
+    marked = messages.withColumn("resent", F.lit(False))
     if screens.resends:
-        reason = F.coalesce("reason", F.when(F.col("resent"), RESENT))
-        messages = materialize(mark_resends(messages, draft, now, within=["topic"]).withColumn("reason", reason))
-        draft.write(RESENDS, messages.where(F.col("reason") == RESENT))
-    if screens.bad_messages:
-        draft.write(QUARANTINE, messages.where(F.col("reason") != RESENT))
-    return messages.where("reason IS NULL")
+        marked = materialize(mark_resends(messages, draft, now, within=["topic"]))
+    judged = marked.withColumn("outcome", F.coalesce("reason", F.when(F.col("resent"), RESENT).otherwise(ACCEPTED)))
+    records = {OUTCOMES: judged, QUARANTINE: judged.where("reason IS NOT NULL")}
+    run_concurrently(draft.store.spark, lambda table: draft.write(table, records[table]), records)
+    return judged.where(F.col("outcome") == ACCEPTED)
 
 
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
@@ -102,7 +103,7 @@ def _decoded(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def _outcomes(deployment: Deployment) -> DataFrame:
-    """One row per message read so far. What was written about it is stacked and grouped, which takes one shuffle."""
+    """One row per screened message. What was written about it is stacked and grouped, which takes one shuffle."""
     stock_after = {"draw": ORDER_SLOT, **{str(slot): slot for slot in FACTORY_SLOTS}}
     values = [
         deployment.read("flagged_sensor_data").selectExpr("'sensor_messages' AS topic", "message_id", "violation_flag"),
@@ -113,13 +114,6 @@ def _outcomes(deployment: Deployment) -> DataFrame:
             *(f"if(slot = {slot}, quantity, NULL) AS stock_after_{name}" for name, slot in stock_after.items()),
         ),
     ]
-    received = [
-        deployment.topics[topic].read(deployment.spark).selectExpr(f"'{topic}' AS topic", "message_id")
-        for topic in INCOMING_FORMATS
-    ]
-    reasons = [rejected(deployment, table).select("topic", "message_id", "reason") for table in (QUARANTINE, RESENDS)]
-    facts = union_all([*reasons, *values, *received])
-    return facts.groupBy("topic", "message_id").agg(
-        F.coalesce(F.max("reason"), F.lit(ACCEPTED)).alias("outcome"),
-        *(F.max(name).alias(name) for name in facts.drop("topic", "message_id", "reason").columns),
-    )
+    facts = union_all([recorded(deployment, OUTCOMES).drop("received_at"), *values])
+    key = ["topic", "message_id"]
+    return facts.groupBy(*key).agg(*(F.max(name).alias(name) for name in facts.drop(*key).columns))

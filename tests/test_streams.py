@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from frostline.jobs import fleet, order_totals, resends, silences, supply_chain
 from frostline.jobs.catalog import JOBS
-from frostline.jobs.intake import QUARANTINE, rejected, screened_intake
+from frostline.jobs.intake import QUARANTINE, recorded, screened_intake
 from frostline.jobs.stock import event_time_stock
 from frostline.streaming.flows import Flow
 from frostline.streaming.ledger import EventTimeLedger
@@ -204,7 +204,7 @@ def test_screens_keep_resends_and_bad_messages_from_the_stock(broker, setting, o
     broker.raw("order_messages", 3, bad)
     orders = caught_up(screened_intake, deployment, final=True).where("topic = 'order_messages'")
     assert [row[1:] for row in tuples(orders, "message_id", "outcome", "stock_after_draw")] == outcomes
-    assert tuples(rejected(deployment, QUARANTINE), "payload") == [(bad,)] * deployment.screens.bad_messages
+    assert tuples(recorded(deployment, QUARANTINE), "payload") == [(bad,)] * deployment.screens.bad_messages
 
 
 def test_a_failing_flow_is_reported_and_stops_the_others(broker):
