@@ -30,8 +30,8 @@ FOLDS = 4
 # Texts are compressed block by block. In one piece, a long text would soon be its own dictionary.
 BLOCK_BYTES = 512
 
-# Margins are squashed at about this size, so that a few extreme ones cannot flatten the curve.
-DECISIVE_MARGIN = 0.05
+# Each measure is squashed at about this size, so that a few extreme texts cannot flatten the curve.
+_SCALES = {"margin": 0.05, "ratio": 0.5}
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,9 @@ class CompressionClassifier:
         ties with ``threshold`` predicts 1. Repeated rows stay and score alike, and an empty table gives no rows. Other
         columns pass through, except that those named like the new ones are replaced.
         """
-        intercept, per_margin, per_ratio = self.calibration
-        log_odds = intercept + per_margin * F.tanh(F.col("margin") / DECISIVE_MARGIN) + per_ratio * F.col("ratio")
+        intercept, *weights = self.calibration
+        squashed = (F.tanh(F.col(name) / scale) for name, scale in _SCALES.items())
+        log_odds = intercept + sum(weight * value for weight, value in zip(weights, squashed))
         scored = self.measure(docs).withColumn("score", 1 / (1 + F.exp(-log_odds)))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -109,11 +110,11 @@ def fit_classifier(
         training = sorted(set(sample.where("trains").select(draw.alias("draw"), "quality", "text").collect()))
         model = _uncalibrated(training)
         unseen = sample.where(~F.col("trains")).repartition("doc_id")
-        measured = sorted(model.measure(unseen).select("margin", "ratio", "quality").collect())
+        measured = sorted(model.measure(unseen).select(*_SCALES, "quality").collect())
     for fold in range(FOLDS):
         measure = _uncalibrated([row for row in training if row.draw % FOLDS != fold]).measurer()
         measured += [(*measure(row.text.encode()), row.quality) for row in training if row.draw % FOLDS == fold]
-    return replace(model, calibration=_calibrate(*np.array(measured, float).reshape(-1, 3).T))
+    return replace(model, calibration=_calibrate(measured))
 
 
 def _uncalibrated(rows: Sequence[Row]) -> CompressionClassifier:
@@ -139,9 +140,10 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(LEVEL, dict_data=content, write_dict_id=False).compress
 
 
-def _calibrate(margins: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+def _calibrate(measured: Sequence[tuple[float, float, int]]) -> tuple[float, ...]:
     """Platt scaling. Its targets stop short of 0 and 1, which keeps the fit finite when the classes separate."""
-    good, bad = labels.sum(), (1 - labels).sum()
+    *measures, labels = np.array(measured, float).reshape(-1, len(_SCALES) + 1).T
+    good, bad, ones = labels.sum(), (1 - labels).sum(), np.ones_like(labels)
     targets = np.where(labels == GOOD, (good + 1) / (good + 2), 1 / (bad + 2))
-    features = np.column_stack([np.ones_like(margins), np.tanh(margins / DECISIVE_MARGIN), ratios])
-    return tuple(fit_logistic(features, targets, np.ones_like(margins), penalty=1e-4).tolist())
+    features = np.column_stack([ones, *(np.tanh(values / scale) for values, scale in zip(measures, _SCALES.values()))])
+    return tuple(fit_logistic(features, targets, ones, penalty=1e-4).tolist())
