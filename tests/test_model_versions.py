@@ -13,7 +13,7 @@ from frostline.plans import models, streams
 from frostline.plans.common_sql import CONFIRMED, LEDGER, LIVE_LEDGER
 from frostline.plans.jobs import STOCK_TOPICS
 from frostline.session import REPLAY_BYTES_PER_CORE, run_concurrently
-from frostline.sources.tables import Tables
+from frostline.sources.tables import SCHEMAS, Tables
 from frostline.streaming.replay import Replay
 from tests.broker import caught_up, running
 from tests.support import assert_same_rows, run_sql, session_with, tuples
@@ -37,14 +37,23 @@ def test_the_location_of_another_model_is_refused(broker, tmp_path):
         broker.configured(f'models.delivery = "{tmp_path}/other"').rollout("delivery")
 
 
-def test_refreshed_scores_do_not_depend_on_the_batch_size_and_every_model_improves(spark, sample_dir):
-    replay = Replay(Tables(spark, sample_dir), STOCK_TOPICS)
+@pytest.fixture
+def stale_dir(sample_dir, awkward_dir, tmp_path):
+    """The sample tables with random models, which leave each of the three something to learn."""
+    for name in SCHEMAS:
+        source = awkward_dir if name == "model_weights" else sample_dir
+        (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_refreshed_scores_do_not_depend_on_the_batch_size_and_every_model_improves(spark, stale_dir):
+    replay = Replay(Tables(spark, stale_dir), STOCK_TOPICS)
 
     def scores_with(batch_bytes):
         if batch_bytes is None:
             return replay.run(model_refresh(replay.deployment, every_days=7)).toArrow()
         settings = {REPLAY_BYTES_PER_CORE.key: batch_bytes // spark.sparkContext.defaultParallelism}
-        return streams.model_refresh_stream(session_with(spark, settings), sample_dir).toArrow()
+        return streams.model_refresh_stream(session_with(spark, settings), stale_dir).toArrow()
 
     scores, *others = run_concurrently(spark, scores_with, [None, 130_000, 50_000])
     for other in others:
@@ -55,7 +64,7 @@ def test_refreshed_scores_do_not_depend_on_the_batch_size_and_every_model_improv
             UNION ALL SELECT message_id, slot, unnest(['inventory', 'demand']), received_at, true
             FROM live_ledger WHERE kind = 0)"""
     identity = scores.select(["message_id", "slot", "model_name", "model_version"])
-    assert_same_rows(identity.append_column("scored", scores["score"].is_valid()), run_sql(sample_dir, expected))
+    assert_same_rows(identity.append_column("scored", scores["score"].is_valid()), run_sql(stale_dir, expected))
 
     trials = [replay.deployment.store("model_refresh/models").notes(version)["errors"] for version in (2, 3)]
     for name in LOADERS:
