@@ -27,6 +27,7 @@ FAMILY_NAMES = """
     Pérez Rodríguez Rossi Sánchez Schmidt Schneider Silva Singh Smith Taylor Wagner Wang Weber Williams Wilson Zhang"""
 STREET_TYPES = "Avenue Ave Boulevard Blvd Close Court Crescent Drive Lane Place Road Rd Square Street Terrace Way"
 MAIL_PROVIDERS = r"(?:aol|gmail|gmx|hotmail|icloud|outlook|proton|yahoo)\W+(?:dot\W+)?\w+"
+CARD_ISSUERS = "3[47] 4 5[1-5] 6011"
 IMPERSONAL_WORDS = """
     the and with from this der und les des los las una apache commons company corporation county foundation general
     institute licen[cs]e limited national new public software states united university version
@@ -34,6 +35,7 @@ IMPERSONAL_WORDS = """
 IMPERSONAL_CUES = r"build checksum commit doi hash invoice isbn issn md5 order revision serial sha-?\d* ticket version"
 IMPERSONAL_FOLLOWERS = "bytes corp eur gmbh inc kg km llc ltd usd"
 
+_CARD_CUES = "amex card carte karte mastercard tarjeta visa"
 _MAIL_CUES = "contact correo courriel e-?mail mail write"
 _PHONE_CUES = "call cell contact fax mobile phone tel telefon telephone teléfono téléphone whatsapp"
 _FILLER = r"(?i)(\w)(?:[ .-]?\1){6}|1234-?56-?789|123-45-6789"
@@ -111,15 +113,7 @@ FINDERS = (
         strict=True,
         certain=True,
     ),
-    Finder(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){12,}+",
-        _is_card,
-        "amex card carte karte mastercard tarjeta visa",
-        starts="3[47] 4 5[1-5] 6011",
-        strict=True,
-        certain=True,
-    ),
+    Finder("card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card, _CARD_CUES, CARD_ISSUERS, strict=True, certain=True),
     Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _PHONE_CUES, starts=r"\+1 \+3[349] \+4[49]", certain=True),
     Finder(
         "email",
@@ -137,6 +131,15 @@ FINDERS = (
         _PHONE_CUES,
         starts=r"\([0-9]{3,5}\) 0[67]\W 01[5-7] 020 030 089",
     ),
+    # A card number next to another number, such as its expiry date, is part of a run that fails the test above.
+    Finder(
+        "card",
+        r"(?<![\w.])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
+        _is_card,
+        _CARD_CUES,
+        starts=CARD_ISSUERS,
+        strict=True,
+    ),
     Finder(
         "national_id",
         r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{8}-?[A-Z]|[A-Z]{2}[0-9]{6}[A-D])(?![\w-])",

@@ -9,6 +9,7 @@ from frostline.llm.pii import PersonalDataFinder
 from frostline.llm.pii_model import LABELERS, PRIOR, estimate_reliabilities
 from frostline.llm.queries import personal_data_spans
 from frostline.llm.tables import read_table
+from tests.llm.plain_pii import PATTERNS, passes, plain_spans
 from tests.llm.support import by_id, documents, numbered, sha256, table, write_corpus
 from tests.support import plan_of, tuples
 
@@ -16,6 +17,7 @@ from tests.support import plan_of, tuples
 REDACTIONS = {
     "😀 Mail jo.doe@mail.example.com or call +1 (202) 555-0143.": "😀 Mail [EMAIL] or call [PHONE].",
     "4111 1111 1111 1111 from 192.0.2.7": "[CARD] from [IP]",
+    "pay by 4012 8801 7355 2061 12/29": "pay by [CARD] 12/29",
     "overlap 192.0.2.7@example.org.": "overlap [EMAIL].",
     "Dear Maria Schmidt, call 202-555-0143 today.": "Dear [NAME], call [PHONE] today.",
     "Our patient lives at 12 Elm Tree Road in town.": "Our patient lives at [ADDRESS] in town.",
@@ -28,33 +30,6 @@ HARMLESS = [
     "Fixed in commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 for build 10.0.19045.3803.",
     "Order 4111 1111 1111 1112 weighs 1 200 000 000 kg; see ISBN 978-3-16-148410-0.",
 ]
-PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
-
-
-def passes(kind, match):
-    digits = [int(digit) for digit in re.findall("[0-9]", match)]
-    if kind == "card":
-        luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-        return 14 <= len(digits) <= 19 and luhn % 10 == 0
-    if kind == "ip":
-        return all(float(part) <= 255 for part in match.split("."))
-    return kind == "email" or 10 <= len(digits) <= 15
-
-
-def plain_spans(text):
-    found = [
-        (match.start(), place, kind, match.end())
-        for place, (kind, pattern) in enumerate(PATTERNS.items())
-        if kind != "email" or "@" in text
-        for match in re.finditer(pattern, text)
-        if passes(kind, match[0])
-    ]
-    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
 def hostile_texts():
@@ -82,10 +57,12 @@ def test_certain_spans_equal_a_plain_search(spark, corpus, tmp_path):
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in PATTERNS)
 
 
-def test_in_sample_prose_only_secrets_are_added(spark, finder, corpus_dir):
-    for row in finder.find(read_table(spark, corpus_dir, "documents")).collect():
-        added = [row.text[span.start : span.end] for span in row.spans if not span.certain]
-        assert added == re.findall(r'(?i)token\S* (?:\| )?=\S* (?:\| )?"([0-9a-f]{40})"', row.text or "")
+def test_in_sample_prose_only_secrets_and_cards_beside_other_numbers_are_added(spark, finder, corpus_dir):
+    for row in finder.find(read_table(spark, corpus_dir, "documents").fillna("")).collect():
+        added = [row.text[span.start : span.end] for span in row.spans if not span.certain and span.kind != "card"]
+        assert added == re.findall(r'(?i)token\S* (?:\| )?=\S* (?:\| )?"([0-9a-f]{40})"', row.text)
+        cards = [row.text[span.start : span.end] for span in row.spans if span.kind == "card"]
+        assert cards == [number for number in re.findall(r"\b[0-9]{16}\b", row.text) if passes("card", number)]
 
 
 def test_redaction_with_a_model_of_this_or_another_corpus(spark, finder):

@@ -9,6 +9,7 @@ from frostline.llm import __main__ as command
 from frostline.llm import presets, queries
 from frostline.llm.tables import read_table
 from frostline.sources.storage import materialize
+from tests.llm.plain_pii import passes
 from tests.llm.support import ODD_TEXTS, by_id, numbered, table
 from tests.support import tuples
 
@@ -27,12 +28,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert distinct == {doc_id: clean[doc_id] for doc_id in groups}
     assert len(distinct) < len(clean) < len(raw)
 
-    personal = re.compile(r'@|\+1 \(|[0-9]{16}|[0-9]+(\.[0-9]+){3}|"[0-9a-f]{40}"')
+    def is_personal(text):
+        cards = (passes("card", number) for number in re.findall(r"\b[0-9]{16}\b", text))
+        return any(cards) or re.search(r'@|\+1 \(|[0-9]+(\.[0-9]+){3}|"[0-9a-f]{40}"', text)
+
     assert redacted.keys() == distinct.keys() and redacted != distinct
     for doc_id, doc in redacted.items():
-        assert not personal.search(doc["text"])
+        assert not is_personal(doc["text"])
         assert doc["n_chars"] == (distinct[doc_id]["n_chars"] and len(doc["text"]))
-        assert doc == distinct[doc_id] or personal.search(distinct[doc_id]["text"])
+        assert doc == distinct[doc_id] or is_personal(distinct[doc_id]["text"])
 
     mixed = steps[4].toArrow().to_pylist()
     uses = Counter(doc["doc_id"] for doc in mixed)
