@@ -66,16 +66,18 @@ class SimHash:
 
         Rows that share an id are told apart by their content, and of exactly repeated rows one stays.
         """
-        key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-        keepers = self._members(docs, key).groupBy("root").agg(F.min("key").alias("key"))
+        key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
+        ranked = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("row"))
+        keepers = self._members(docs, ranked).groupBy("root").agg(F.min("key")["row"].alias("key"))
         key_name, place_name = unused_name(docs, "key"), unused_name(docs, "place")
         place = F.row_number().over(Window.partitionBy(key_name).orderBy(place_name))
         details = F.to_json(F.struct("*").dropFields("text"))
+        # An inner join reuses the window's shuffle. A semi-join would be moved ahead of it and shuffle all texts again.
         return (
             docs.withColumns({key_name: key, place_name: details})
             .withColumn(place_name, place)
             .where(F.col(place_name) == 1)
-            .join(keepers.select(F.col("key").alias(key_name)), key_name, "left_semi")
+            .join(keepers.select(F.col("key").alias(key_name)), key_name)
             .drop(key_name, place_name)
         )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from frostline.llm.components import connected_components
 from frostline.llm.queries import near_duplicate_groups
 from frostline.llm.simhash import SimHash
+from frostline.llm.tables import read_table
 from tests.llm.support import table
-from tests.support import session_with, tuples
+from tests.support import plan_of, session_with, tuples
 
 
 def plain_fingerprint(text):
@@ -91,3 +92,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "z"), (3, "A  b\nc D"), (3, "x y"), (8, None)]
     groups = tuples(SimHash().groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (None, 3), (3, 3), (3, 3), (3, 3), (5, 3), (8, 8), (9, 8)]
+
+
+def test_deduplication_shuffles_the_texts_once(spark, sample_dir):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(SimHash().deduplicate(read_table(session, sample_dir, "documents")))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
