@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Working on text takes many times its size in memory, so Spark's batches are taken a few megabytes at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker:
     """An object, such as a tokenizer with its cache, that each Python worker builds once and keeps between tasks.
@@ -39,7 +41,13 @@ def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBat
 def array_function(
     spark: SparkSession, build: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
 ) -> Callable[[Column], Column]:
-    """A column function that applies what ``build`` returns, once per worker, to slices of a column."""
+    """A column function that applies what ``build`` returns, once per worker, to slices of a column.
+
+    Each batch is held outside the JVM's heap and again in the worker, so a session that has not chosen a batch size
+    is given one of a few slices.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     function = PerWorker(spark, build)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
