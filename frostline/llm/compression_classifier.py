@@ -7,6 +7,7 @@ margin: those too short to shrink, and those so repetitive that they need no dic
 shifted by the mean of the same two sizes, which tells them apart.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
@@ -14,7 +15,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from frostline.llm.expressions import whole_text
@@ -97,26 +98,31 @@ def fit_classifier(
         .limit(sample_rows)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    draw = F.xxhash64(F.lit(seed), "text")
-    eligible = F.octet_length("text") <= training_bytes
-    spent = F.sum(F.when(eligible, F.octet_length("text"))).over(Window.partitionBy("quality").orderBy(draw))
-    sample = (
-        texts.groupBy("doc_id", "quality")
-        .agg(F.min("text").alias("text"))
-        .withColumn("trains", eligible & (spent <= training_bytes))
-    )
-
-    with cached(sample):
-        training = sorted(set(sample.where("trains").select(draw.alias("draw"), "quality", "text").collect()))
+    sample = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    with cached(sample.withColumn("draw", F.xxhash64(F.lit(seed), "text"))) as sample:
+        # One JSON literal, since each value of an ``isin`` is a call into the JVM.
+        draws = F.from_json(F.lit(json.dumps(_draws_within(sample, training_bytes))), "array<bigint>")
+        trains = F.array_contains(draws, F.col("draw"))
+        training = sorted(sample.where(trains).select("draw", "quality", "text").distinct().collect())
         model = _uncalibrated(training)
-        unseen = sample.where(~F.col("trains")).repartition("doc_id")
-        measured = sorted(model.measure(unseen).select(*_SCALES, "quality").collect())
+        measured = sorted(model.measure(sample.where(~trains)).select(*_SCALES, "quality").collect())
     for fold in range(FOLDS):
         measure = _uncalibrated([row for row in training if row.draw % FOLDS != fold]).measurer()
         measured += [(*measure(row.text.encode()), row.quality) for row in training if row.draw % FOLDS == fold]
     return replace(model, calibration=_calibrate(measured))
 
 
+def _draws_within(sample: DataFrame, budget: int) -> list[int]:
+    """The distinct texts, in the order of their hashes, that still fit into the budget of each class they are in."""
+    sizes = sample.groupBy("draw", F.octet_length("text")).agg(F.collect_set("quality"))
+    left, draws = dict.fromkeys((GOOD, BAD), budget), []
+    for draw, size, classes in sorted(sizes.collect()):
+        if all(size <= left[label] for label in classes):
+            left |= {label: left[label] - size for label in classes}
+            draws.append(draw)
+    return draws
+
+
 def _uncalibrated(rows: Sequence[Row]) -> CompressionClassifier:
     return CompressionClassifier(*(_train([row.text for row in rows if row.quality == label]) for label in (GOOD, BAD)))
 
