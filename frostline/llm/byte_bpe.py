@@ -15,12 +15,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.expressions import whole_text
-from frostline.llm.vocabularies import SPLIT_PATTERN, RankFile
+from frostline.llm.vocabularies import RankFile, splitter
 from frostline.llm.word_cache import CachedEncoder
 from frostline.llm.workers import array_function, offsets_and_bytes
 
@@ -75,7 +74,7 @@ class BacktrackingEncoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = splitter()
         self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:

@@ -6,10 +6,12 @@ import os
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -24,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# Unicode keeps all letters and numbers in its first four planes.
+_END_OF_LETTERS = 0x40000
+
 # Byte-level tokenizer files write the bytes that are invisible in Latin-1 as the code points from 256 up.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
@@ -108,16 +113,34 @@ class TokenizerFile(Vocabulary):
     def _splits_by_pattern(self) -> bool:
         """Whether ``SPLIT_PATTERN`` is all that happens to a text before the model sees it."""
         settings = json.loads(self.content)
-        splitter = settings["pre_tokenizer"] or {}
+        first_step = settings["pre_tokenizer"] or {}
         return (
             settings["normalizer"] is None
             and all(token["special"] for token in settings["added_tokens"])
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            and first_step.get("type") == "ByteLevel"
+            and first_step.get("use_regex", True)
+            and not first_step["add_prefix_space"]
         )
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """Cuts a text into the matches of ``SPLIT_PATTERN`` as tiktoken finds them.
+
+    The ``regex`` module may follow a later version of Unicode. To tiktoken the letters and numbers added since are
+    symbols, so a symbol stands in for each of them while the cuts are found.
+    """
+    find, too_new = regex.compile(SPLIT_PATTERN).findall, _unknown_to_tiktoken(r"[\p{L}\p{N}]+")
+    stand_ins = dict.fromkeys(map(ord, too_new), "#")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or too_new.isdisjoint(text):
+            return find(text)
+        cuts = accumulate(map(len, find(text.translate(stand_ins))), initial=0)
+        return [text[start:end] for start, end in pairwise(cuts)]
+
+    return split
+
+
 def token_count(spark: SparkSession, vocabulary: RankFile, text: Column | str = "text") -> Column:
     """The number of tokens in each text; a null text has none."""
 
@@ -126,3 +149,11 @@ def token_count(spark: SparkSession, vocabulary: RankFile, text: Column | str =
         return lambda texts: encode(texts).value_lengths().cast(pa.int64())
 
     return array_function(spark, build, "bigint")(whole_text(text))
+
+
+def _unknown_to_tiktoken(pattern: str) -> set[str]:
+    """The characters that a pattern takes in ``regex`` but not in tiktoken, which encodes only what matches."""
+    characters = "".join(regex.findall(pattern, "".join(map(chr, range(_END_OF_LETTERS)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return set(characters).difference(probe.decode(probe.encode_ordinary(" ".join(characters))))

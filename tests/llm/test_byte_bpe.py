@@ -1,7 +1,9 @@
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +47,13 @@ def test_odd_texts_in_both_vocabularies(encoders):
     assert own(pa.array(ODD_TEXTS[1:])).to_pylist() == [library(text) for text in ODD_TEXTS[1:]]
 
 
+def test_letters_and_numbers_of_any_unicode_version_split_as_in_the_library(encoders):
+    own, library = encoders
+    runs = regex.findall(r"\p{L}+|\p{N}+|\s", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{edge}'s {edge}1 \n\n{edge}'t" for run in runs for edge in (run[0], run[-1])]
+    assert own(pa.array(texts)).to_pylist() == [library(text) for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_order_of_ranks_is_reproduced(seed):
     rng = random.Random(seed)
