@@ -6,11 +6,9 @@ length and then takes the chunked transfer framing off the payload.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -141,7 +139,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     The columns are ``file``, ``record_id``, ``record_type``, ``url``, ``date``, ``content_type``,
     ``refers_to_record``, ``payload_digest``, ``page_id``, ``payload`` and ``error``. A revisit has no payload of its
     own; see ``resolve_revisits``. Nothing is dropped: a record with missing segments, a wrong length, broken framing
-    or a wrong SHA-1 has an ``error`` in place of its payload, and a damaged file ends in a row that says so.
+    or a wrong SHA-1 has an ``error`` in place of its payload. A damaged stretch of a file gives one row that says
+    so, and the records after it are still read.
 
     The files are scanned twice, so that only segments are shuffled and whole records never are.
     """
@@ -231,19 +230,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Stream the stored records of the files named in the column ``path``."""
     for file in (row["path"] for row in _rows(batches)):
         with open_file(file) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if file.endswith(".gz") else io.BufferedReader(raw)
-            try:
-                for headers, block in parse_records(stream):
-                    yield {column: headers.get(header) for column, header in _HEADERS.items()} | {
-                        "file": file,
-                        "page_id": _integer(headers.get("warc-page-id")),
-                        "origin_id": headers.get("warc-segment-origin-id") or headers.get("warc-record-id"),
-                        "number": _integer(headers.get("warc-segment-number")),
-                        "total": _integer(headers.get("warc-segment-total-length")),
-                        "block": block,
-                    }
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-                yield {"file": file, "number": None, "error": f"damaged file: {damage}"}
+            for found in parse_records(io.BufferedReader(raw, SLICE_BYTES), compressed=file.endswith(".gz")):
+                if isinstance(found, Exception):
+                    yield {"file": file, "number": None, "error": f"damaged file: {found}"}
+                else:
+                    yield _described(file, *found)
+
+
+def _described(file: str, headers: dict[str, str], block: bytes) -> dict:
+    return {column: headers.get(header) for column, header in _HEADERS.items()} | {
+        "file": file,
+        "page_id": _integer(headers.get("warc-page-id")),
+        "origin_id": headers.get("warc-segment-origin-id") or headers.get("warc-record-id"),
+        "number": _integer(headers.get("warc-segment-number")),
+        "total": _integer(headers.get("warc-segment-total-length")),
+        "block": block,
+    }
 
 
 def _decoded(record: dict) -> dict:

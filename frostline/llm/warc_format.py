@@ -1,12 +1,22 @@
 """The bytes of WARC 1.1 records and of the HTTP responses in them."""
 
 import gzip
+import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
 _LONGEST_LINE = 1 << 20
+_READ_BYTES = 1 << 14
+
+# A value in Spark cannot be longer.
+_LONGEST_BLOCK = 2**31 - 1
+
+# The bytes with which a record and a gzip member begin.
+_RECORD_MARK, _MEMBER_MARK = b"WARC/", b"\x1f\x8b\x08"
+
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*chunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
@@ -20,26 +30,27 @@ def record_bytes(headers: Mapping[str, object], block: bytes, level: int) -> byt
     return gzip.compress(b"".join([head.encode(), block, CRLF, CRLF]), level, mtime=0)
 
 
-def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, with names in lower case, and the block of each record. Damage raises a ``ValueError``."""
-    while line := stream.readline(_LONGEST_LINE):
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("expected the start of a record")
-        headers, name = {}, None
-        while (field := stream.readline(_LONGEST_LINE).decode(errors="replace")).strip():
-            if field[0] in " \t" and name:
-                headers[name] += f" {field.strip()}"
-            else:
-                name, _, value = field.partition(":")
-                headers[name := name.lower()] = value.strip()
-        if not headers.get("content-length", "").isdecimal():
-            raise ValueError("record without a length")
-        block = stream.read(length := int(headers["content-length"]))
-        if len(block) < length:
-            raise ValueError("record is cut off")
-        yield headers, block
+def parse_records(stored: BinaryIO, compressed: bool = False) -> Iterator[tuple[dict[str, str], bytes] | Exception]:
+    """The headers, with names in lower case, and the block of each record in a file that can seek.
+
+    A damaged stretch yields its first error. Reading goes on at the next record or, if the file is ``compressed``,
+    at the next gzip member.
+    """
+    start, in_damage = 0, False
+    while start is not None:
+        stored.seek(start)
+        stream = io.BufferedReader(_GzipMembers(stored), _READ_BYTES) if compressed else stored
+        try:
+            while line := stream.readline(_LONGEST_LINE):
+                if not line.isspace():
+                    start = stream.raw.member_start if compressed else stream.tell() - len(line)
+                    yield _parse_record(line, stream)
+                    in_damage = False
+            return
+        except (ValueError, zlib.error) as damage:
+            if not in_damage:
+                yield damage
+            start, in_damage = _find(stored, _MEMBER_MARK if compressed else _RECORD_MARK, start + 1), True
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
@@ -65,3 +76,59 @@ def http_payload(message: bytes) -> bytes:
         chunks.append(message[size_line.end() : end])
         position = line_end.end()
     raise ValueError("broken chunked framing")
+
+
+class _GzipMembers(io.RawIOBase):
+    """Decompresses member after member. Unlike ``gzip.GzipFile`` it tells where the present one starts."""
+
+    def __init__(self, stored: BinaryIO):
+        self._stored, self._member = stored, None
+        self.member_start = stored.tell()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._member and not self._member.eof:
+                if not (pending := self._member.unconsumed_tail or self._stored.read(_READ_BYTES)):
+                    raise ValueError("gzip member is cut off")
+            elif pending := (self._member and self._member.unused_data) or self._stored.read(_READ_BYTES):
+                self._member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                self.member_start = self._stored.tell() - len(pending)
+            else:
+                return 0
+            data = self._member.decompress(pending, len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _parse_record(first_line: bytes, stream: BinaryIO) -> tuple[dict[str, str], bytes]:
+    if not first_line.startswith(_RECORD_MARK):
+        raise ValueError("expected the start of a record")
+    headers, name = {}, None
+    while (field := stream.readline(_LONGEST_LINE).decode(errors="replace")).strip():
+        if field[0] in " \t" and name:
+            headers[name] += f" {field.strip()}"
+        else:
+            name, _, value = field.partition(":")
+            headers[name := name.lower()] = value.strip()
+    if not headers.get("content-length", "").isdecimal():
+        raise ValueError("record without a length")
+    if (length := int(headers["content-length"])) > _LONGEST_BLOCK:
+        raise ValueError("record is too long")
+    block = stream.read(length)
+    if len(block) < length or stream.readline(_LONGEST_LINE).strip():
+        raise ValueError("record does not have its stated length")
+    return headers, block
+
+
+def _find(stored: BinaryIO, mark: bytes, position: int) -> int | None:
+    """Where some bytes next occur in a file, from a position on."""
+    stored.seek(position)
+    while len(piece := stored.read(_READ_BYTES)) >= len(mark):
+        if mark in piece:
+            return position + piece.index(mark)
+        position = stored.seek(position + len(piece) - len(mark) + 1)
+    return None

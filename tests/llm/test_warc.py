@@ -94,6 +94,32 @@ def test_damage_is_reported_and_costs_no_earlier_record(spark, tmp_path):
     }
 
 
+def test_reading_goes_on_after_damage(spark, tmp_path):
+    before, middle, after = (record(MESSAGE, Type="response", Record_ID=name) for name in ("before", "middle", "after"))
+    stated = b"Length: %d" % len(MESSAGE)
+    spoiled = [middle.replace(stated, b"Length: %d" % length) for length in (3, len(MESSAGE) + 30, 10**6, 10**15)]
+    spoiled += [b"noise WARC/ noise\n" * 5000, middle[:-30]]
+    member = gzip.compress(middle)
+    members = [*map(gzip.compress, spoiled), member[:40], b"\xff" + member[1:], member[:-8] + bytes(8)]
+    for number, damage in enumerate(spoiled):
+        (tmp_path / f"{number}.warc").write_bytes(before + damage + after)
+    for number, damage in enumerate(members):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(before) + damage + gzip.compress(after))
+
+    rows = tuples(read_warc(spark, str(tmp_path)), "file", "record_id", "payload")
+    expected = [(None, None), ("after", PAYLOAD), ("before", PAYLOAD)]
+    assert [row[1:] for row in rows] == expected * (len(spoiled) + len(members))
+
+
+def test_gzip_members_need_not_follow_the_records(spark, tmp_path):
+    stored = b"".join(record(MESSAGE, Type="response", Page_ID=number) for number in range(500))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(stored))
+    pieces = (stored[start : start + 777] for start in range(0, len(stored), 777))
+    (tmp_path / "pieces.warc.gz").write_bytes(b"".join(map(gzip.compress, pieces)))
+    rows = tuples(read_warc(spark, str(tmp_path)), "page_id", "payload")
+    assert rows == [(number // 2, PAYLOAD) for number in range(1000)]
+
+
 def test_repeated_rows_null_ids_and_the_revisit_threshold(spark, tmp_path):
     rows = [(1, "long" * 50), (1, "long" * 50), (None, "long" * 50), (2, "ab"), (3, "ab")]
     pages = table(spark, "pages", [{"page_id": page_id, "html": html} for page_id, html in rows])
