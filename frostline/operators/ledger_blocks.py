@@ -4,7 +4,8 @@ The true stock is the plain sum of all changes plus the units of the draws skipp
 aggregation, so all that is missing is the number of units skipped before each block:
 
 1. Only a few opening stocks lead a block to an empty warehouse at a draw. Each block lists those, on its own,
-   with the units it would then skip; from any other opening it skips nothing.
+   with the units it would then skip; from any other opening it skips nothing. The most that the earlier blocks
+   list rules nearly all of these openings out.
 2. A *state* is a block with the units skipped by its end. It lasts until the first later block that lists the
    opening stock it implies, and there turns into the next state. That links the states into chains.
 3. What really happened is the chain that starts with nothing skipped. Pointer doubling follows it in a number
@@ -48,7 +49,7 @@ def block_openings(blocks: Blocks) -> DataFrame:
     keys = list(blocks.keys)
     plain = materialize(_plain_openings(blocks))
     starts = plain.select(*keys, _state(F.lit(0), F.lit(0).cast("long")).alias("state")).distinct()
-    links = _link_states(materialize(_possible_skips(blocks, plain)), starts, keys)
+    links = _link_states(within_reach(materialize(_possible_skips(blocks, plain)), keys), starts, keys)
     history = _follow(links, starts, keys).select(*keys, "state.*")
     skipped = F.coalesce(F.last("skipped", ignorenulls=True).over(_earlier_blocks(keys)), F.lit(0))
     return plain.join(history, [*keys, BLOCK], "left").select(
@@ -78,6 +79,19 @@ def skips_by_opening(changes: np.ndarray, guarded: np.ndarray) -> tuple[np.ndarr
     return openings, units[first_draws]
 
 
+def within_reach(skips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose units ``skipped`` can come about, given the fewest and most that each earlier block may skip."""
+    units, earlier = F.col("leads_to.skipped") - F.col("skipped"), _earlier_blocks(keys)
+    own = {"fewest": F.least(F.min(units), F.lit(0)), "most": F.greatest(F.max(units), F.lit(0))}
+    # One row per block, so never more than about MAX_BLOCKS.
+    reach = (
+        skips.groupBy(*keys, BLOCK)
+        .agg(*(column.alias(name) for name, column in own.items()))
+        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in own})
+    )
+    return skips.join(F.broadcast(reach), [*keys, BLOCK]).where("skipped BETWEEN fewest AND most").drop(*own)
+
+
 def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -146,12 +160,13 @@ def _follow(links: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
     """All states on the chains from ``starts``. Each pass doubles both the known part and the links' reach."""
     # A state that has been reached is kept as a link from nowhere, so that one join does both.
     links = links.unionByName(starts.withColumnRenamed("state", "next_state"), allowMissingColumns=True)
-    is_reached, reached = F.isnull("state"), None
+    is_reached, reached, stride = F.isnull("state"), 0, 0.5
     while True:
         progress = Observation()
         links = materialize(links.observe(progress, F.count_if(is_reached).alias("reached")))
-        if progress.get.get("reached") == reached:
+        # A chain that has not ended grows by a whole stride.
+        if progress.get.get("reached", 0) - reached < stride:
             return links.where(is_reached).select(*keys, F.col("next_state").alias("state"))
-        reached = progress.get["reached"]
+        reached, stride = progress.get["reached"], 2 * stride
         first, second = links.withColumnRenamed("next_state", "via"), links.withColumnRenamed("state", "via")
         links = first.join(second, [*keys, "via"]).drop("via").unionByName(links.where(is_reached))

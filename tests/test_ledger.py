@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from frostline.operators.hot_keys import BLOCK
 from frostline.operators.ledger import closing_balances, run_ledger
 from frostline.operators.ledger_archive import LedgerArchive
-from frostline.operators.ledger_blocks import skips_by_opening
+from frostline.operators.ledger_blocks import skips_by_opening, within_reach
 from frostline.operators.movements import ADDITION, DRAW
 from tests.support import at, session_with, tuples
 
@@ -94,6 +95,14 @@ def test_listed_skips_give_the_closing_stock_from_any_opening(entries, opening):
     assert opening + changes.sum() + skips.get(opening, 0) == stock
 
 
+def test_openings_that_earlier_blocks_cannot_lead_to_are_ruled_out(spark):
+    units_by_block = {1: 5, 2: -2, 3: 7}
+    rows = [(1, block, was, (was + units,)) for block, units in units_by_block.items() for was in range(-50, 50)]
+    skips = spark.createDataFrame(rows, f"key INT, {BLOCK} INT, skipped BIGINT, leads_to STRUCT<skipped: BIGINT>")
+    left = within_reach(skips, ["key"]).groupBy(BLOCK).agg(F.min("skipped"), F.max("skipped"))
+    assert tuples(left) == [(1, 0, 0), (2, 0, 5), (3, -2, 5)]
+
+
 def test_a_backfill_corrects_later_days_and_leaves_earlier_ones_alone(spark, tmp_path):
     known = [(1, at(day * DAY), DRAW, 5, day, 0, at(day * DAY)) for day in range(4)]
     late = (1, at(1.5 * DAY), ADDITION, 8, 99, 1, at(9 * DAY))
