@@ -1,14 +1,13 @@
 """The job that reports vehicles which stop sending."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.times import floor_time, moment
 from frostline.sources.storage import materialize
-from frostline.sources.store import Draft, KeyedTable
+from frostline.sources.store import Draft, KeyedTable, Store, Table
 from frostline.streaming.deployment import Deployment
 from frostline.streaming.flows import Job
 from frostline.streaming.ordered import OrderedStream
@@ -16,19 +15,15 @@ from frostline.streaming.ordered import OrderedStream
 # A vehicle that sends nothing for longer than this is silent.
 MAX_QUIET = timedelta(seconds=60)
 
-_SILENCES = KeyedTable(
-    "silences",
-    "vehicle_id STRING, silent_since TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ",
-    ("vehicle_id", "silent_since"),
-    rewrite_every=None,
-)
+_ENDED = Table("ended_silences", "vehicle_id STRING, silent_since TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ")
 _LAST_SIGNS = KeyedTable("last_signs", "vehicle_id STRING, last_sign TIMESTAMP_NTZ, reported BOOLEAN", ("vehicle_id",))
 
 
 def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Job:
     """Record a silence as soon as the topic has moved on without the vehicle, and close it on its return.
 
-    A live job also reports a fleet that has gone dark altogether, by the clock.
+    A live job also reports a fleet that has gone dark altogether, by the clock. A message that turns up after a
+    later one of its vehicle has been processed changes nothing.
     With ``until``, silence is judged up to that time and no further, wherever the topic ends.
     """
     store = deployment.store("silent_vehicles")
@@ -38,7 +33,13 @@ def silent_vehicles(deployment: Deployment, until: datetime | None = None) -> Jo
 
     signs = deployment.stream("sensor_messages", "vehicle_id").select("vehicle_id", "received_at")
     flow = OrderedStream(signs, store, step, deployment.patience, end=until, alarm=MAX_QUIET).flow("silences")
-    return deployment.job("silent_vehicles", [flow], partial(store.current, _SILENCES))
+    return deployment.job("silent_vehicles", [flow], lambda: _silences(store))
+
+
+def _silences(store: Store) -> DataFrame:
+    """An ended silence never changes and an open one is in its vehicle's row, so no history has to be merged."""
+    still_open = store.current(_LAST_SIGNS).where("reported").selectExpr("vehicle_id", "last_sign AS silent_since")
+    return store.read_all(_ENDED).unionByName(still_open, allowMissingColumns=True)
 
 
 def _track_silences(signs: DataFrame, draft: Draft, now: datetime) -> None:
@@ -49,12 +50,15 @@ def _track_silences(signs: DataFrame, draft: Draft, now: datetime) -> None:
         .agg(F.min("received_at").alias("first_sign"), F.max("received_at").alias("last_sign"))
         .unionByName(draft.store.current(_LAST_SIGNS), allowMissingColumns=True)
     )
-    in_order = Window.partitionBy("vehicle_id").orderBy("last_sign")
+    in_order = Window.partitionBy("vehicle_id").orderBy("last_sign", "reported")
+    is_overtaken = F.count("reported").over(in_order) < F.count("reported").over(Window.partitionBy("vehicle_id"))
     changed = materialize(
-        spans.withColumn("resumed_at", F.lead(F.coalesce("first_sign", "last_sign")).over(in_order))
+        spans.withColumn("overtaken", is_overtaken)
+        .where("NOT overtaken")
+        .withColumn("resumed_at", F.lead(F.coalesce("first_sign", "last_sign")).over(in_order))
         .withColumn("silent", F.coalesce("resumed_at", moment(now)) - F.col("last_sign") > MAX_QUIET)
         .where("if(resumed_at IS NULL, silent IS DISTINCT FROM reported, silent)")
         .select("vehicle_id", "last_sign", "resumed_at", "silent")
     )
-    draft.upsert(_SILENCES, changed.where("silent").withColumnRenamed("last_sign", "silent_since"))
+    draft.write(_ENDED, changed.where("resumed_at IS NOT NULL").withColumnRenamed("last_sign", "silent_since"))
     draft.upsert(_LAST_SIGNS, changed.where("resumed_at IS NULL").withColumnRenamed("silent", "reported"))

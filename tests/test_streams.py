@@ -96,6 +96,14 @@ def test_a_silence_is_recorded_before_the_vehicle_returns_and_closed_after(broke
     assert tuples(caught_up(silences.silent_vehicles, broker.deployment)) == [("quiet", at(0), at(90))]
 
 
+def test_a_straggler_opens_no_silence_in_the_past(broker):
+    for second in (0, 50, 100, 101):
+        broker.reading(second, "steady")
+    assert tuples(caught_up(silences.silent_vehicles, broker.deployment)) == []
+    broker.reading(5, "steady")
+    assert tuples(caught_up(silences.silent_vehicles, broker.deployment)) == []
+
+
 def test_a_fast_clock_does_not_make_other_readings_late(broker):
     for second, vehicle, sent in [(0, "fast", 86_400), (1, "fast", 86_401), (2, "true", -598)]:
         broker.reading(second, vehicle, sent=sent)
