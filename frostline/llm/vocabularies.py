@@ -6,6 +6,7 @@ import os
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -26,6 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# tiktoken's matcher runs out of stack in a run of a million blanks, so it only splits texts well below that.
+_SAFE_TO_SPLIT = 500_000
+
 # Unicode keeps all letters and numbers in its first four planes.
 _END_OF_LETTERS = 0x40000
 
@@ -59,7 +63,18 @@ class RankFile(Vocabulary):
         return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
     def encoder(self) -> Callable[[str], Sequence[int]]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks(), special_tokens={})
+        """Encodes a text of any length with tiktoken."""
+        library, own_splitter = cache(self._library), cache(splitter)
+
+        def encode(text: str) -> list[int]:
+            if len(text) <= _SAFE_TO_SPLIT:
+                return library(SPLIT_PATTERN)(text)
+            return [token for piece in own_splitter()(text) for token in library("(?s).+")(piece)]
+
+        return encode
+
+    def _library(self, pattern: str) -> Callable[[str], list[int]]:
+        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks(), special_tokens={})
         return encoding.encode_ordinary
 
 

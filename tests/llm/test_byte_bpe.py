@@ -54,6 +54,12 @@ def test_letters_and_numbers_of_any_unicode_version_split_as_in_the_library(enco
     assert own(pa.array(texts)).to_pylist() == [library(text) for text in texts]
 
 
+def test_a_run_of_a_million_blanks_is_encoded_alike(encoders):
+    own, library = encoders
+    text = "it's far" + "\n" * 1_000_100 + " apart"
+    assert own(pa.array([text])).to_pylist() == [library(text)]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_order_of_ranks_is_reproduced(seed):
     rng = random.Random(seed)
