@@ -190,7 +190,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        F.make_valid_utf8(F.coalesce("url", F.lit("about:blank"))).alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )

@@ -12,7 +12,7 @@ _LONGEST_LINE = 1 << 20
 _READ_BYTES = 1 << 14
 
 # A value in Spark cannot be longer.
-_LONGEST_BLOCK = 2**31 - 1
+_LONGEST_VALUE = 2**31 - 1
 
 # The bytes with which a record and a gzip member begin.
 _RECORD_MARK, _MEMBER_MARK = b"WARC/", b"\x1f\x8b\x08"
@@ -108,7 +108,7 @@ def _parse_record(first_line: bytes, stream: BinaryIO) -> tuple[dict[str, str],
     if not first_line.startswith(_RECORD_MARK):
         raise ValueError("expected the start of a record")
     headers, name = {}, None
-    while (field := stream.readline(_LONGEST_LINE).decode(errors="replace")).strip():
+    while (field := stream.readline(_LONGEST_VALUE).decode(errors="replace")).strip():
         if field[0] in " \t" and name:
             headers[name] += f" {field.strip()}"
         else:
@@ -116,7 +116,7 @@ def _parse_record(first_line: bytes, stream: BinaryIO) -> tuple[dict[str, str],
             headers[name := name.lower()] = value.strip()
     if not headers.get("content-length", "").isdecimal():
         raise ValueError("record without a length")
-    if (length := int(headers["content-length"])) > _LONGEST_BLOCK:
+    if (length := int(headers["content-length"])) > _LONGEST_VALUE:
         raise ValueError("record is too long")
     block = stream.read(length)
     if len(block) < length or stream.readline(_LONGEST_LINE).strip():

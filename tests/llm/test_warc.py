@@ -120,6 +120,13 @@ def test_gzip_members_need_not_follow_the_records(spark, tmp_path):
     assert rows == [(number // 2, PAYLOAD) for number in range(1000)]
 
 
+def test_a_very_long_address_with_stray_bytes_comes_back_whole(spark, tmp_path):
+    pages = spark.sql("SELECT 1 AS page_id, concat(repeat('a', 1100000), string(X'FF')) AS url, 'text' AS html")
+    write_warc(pages, str(tmp_path / "out"))
+    records = read_warc(spark, str(tmp_path / "out"))
+    assert tuples(records, "url", "payload") == [("a" * 1_100_000 + "%EF%BF%BD", b"text")]
+
+
 def test_repeated_rows_null_ids_and_the_revisit_threshold(spark, tmp_path):
     rows = [(1, "long" * 50), (1, "long" * 50), (None, "long" * 50), (2, "ab"), (3, "ab")]
     pages = table(spark, "pages", [{"page_id": page_id, "html": html} for page_id, html in rows])
