@@ -10,9 +10,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.times import EPOCH, moment, seconds_between
 from frostline.operators.hot_keys import BLOCK, split_hot_keys
 from frostline.operators.ledger_blocks import CHANGE, EVENTS, GUARDED, block_openings, with_effects
 from frostline.operators.movements import bookable
@@ -57,7 +58,8 @@ def run_ledger(
     book = F.arrow_udf(_book, BOOKING_SCHEMA).asNondeterministic()
     return (
         entries.repartition(*blocks.group)
-        .sortWithinPartitions(*blocks.group, *order)
+        .withColumn("_prefix", _sort_prefix(blocks.group, order[0]))
+        .sortWithinPartitions("_prefix", *blocks.group, *order)
         .transform(with_effects)
         .select(*columns, book(CHANGE, GUARDED, EVENTS, *blocks.group).alias("booking"))
         .where("kind IS NOT NULL")
@@ -75,6 +77,19 @@ def _bring_forward(entries: DataFrame, balances: DataFrame) -> DataFrame:
     return entries.unionByName(balances, allowMissingColumns=True)
 
 
+def _sort_prefix(group: Sequence[str], clock: str) -> Column:
+    """A group and a second packed into one number, or -1 for a group whose values are too large for that.
+
+    Spark compares the first sort column in memory and fetches whole rows on a tie, so that column should seldom tie.
+    """
+    size = 2 ** (31 // len(group))
+    prefix = F.lit(0)
+    for value in (F.col(name).cast("long") for name in group):
+        prefix = prefix * size + F.when(value.between(0, size - 1), value)
+    second = F.least(F.greatest(seconds_between(moment(EPOCH), clock), F.lit(0)), F.lit(2**32 - 1))
+    return F.coalesce(prefix * 2**32 + second, F.lit(-1))
+
+
 def _book(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Walk one sorted partition, starting afresh at each new group. Only one batch is in memory at a time."""
     last_group, seq, stock = None, 0, 0

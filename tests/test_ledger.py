@@ -58,6 +58,17 @@ def test_balances_carry_over_from_one_arrow_batch_to_the_next(spark):
     assert tuples(run_ledger(session.createDataFrame(movements, SCHEMA)), *BOOKED) == walked(movements)
 
 
+def test_extreme_ids_and_times_are_booked_in_order(spark):
+    random = Random(2)
+    seconds = [-4e9, -3e9, 0, 0.25, 0.5, 4e9, 5e9]
+    movements = [
+        (warehouse, at(second), random.choice([ADDITION, DRAW]), 5, number, 0, at(0))
+        for warehouse in (-(2**63), -1, 0, 1, 2**31 - 1, 2**31, 2**63 - 1)
+        for number, second in enumerate(random.sample(seconds, len(seconds)))
+    ]
+    assert tuples(run_ledger(spark.createDataFrame(movements, SCHEMA)), *BOOKED) == walked(movements)
+
+
 def test_a_later_filter_does_not_change_the_stock(spark):
     ledger = run_ledger(spark.createDataFrame(history(1, [5, -3, 4]), SCHEMA))
     assert tuples(ledger.where(F.col("kind") == ADDITION), "seq", "stock") == [(1, 5), (3, 6)]
