@@ -4,15 +4,15 @@ Screening and processing are one step, committed together. No topic lies between
 its place in the order of arrival.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from frostline.jobs import supply_chain
-from frostline.jobs.resends import mark_resends
+from frostline.jobs.resends import mark_resends, remember_payloads
 from frostline.models.delivery import DELIVERY_MODEL
 from frostline.operators.movements import FACTORY_SLOTS, ORDER_SLOT, stock_movements
 from frostline.operators.quarantine import with_reason
@@ -26,15 +26,19 @@ from frostline.sources.store import Draft, Store, Table
 from frostline.streaming.deployment import Deployment, Screens
 from frostline.streaming.flows import Flow, Job, output_id
 from frostline.streaming.ledger import StreamingLedger
-from frostline.streaming.ordered import OrderedStep, OrderedStream
+from frostline.streaming.ordered import OrderedStream
 
 ACCEPTED, RESENT = "accepted", "resent"
 
 _JOB = "screened_intake"
+_STOCK_TOPICS = ("factory_messages", "order_messages")
 _MESSAGE = "topic STRING, message_id BIGINT, received_at TIMESTAMP_NTZ"
 QUARANTINE = Table("quarantine", f"{_MESSAGE}, reason STRING, payload STRING")
 OUTCOMES = Table("outcomes", f"{_MESSAGE}, outcome STRING")
 
+# Takes the accepted messages of each topic, decoded, and the version being written.
+_ScreenedStep = Callable[[Mapping[str, DataFrame], Draft], None]
+
 
 def screened_intake(deployment: Deployment) -> Job:
     """Quarantine bad messages and drop resends as they arrive, and publish all four topics from the rest.
@@ -52,8 +56,8 @@ def recorded(deployment: Deployment, table: Table) -> DataFrame:
 def _readings(deployment: Deployment) -> Flow:
     publish = deployment.publisher("flagged_sensor_data", "flagged_sensor_data")
 
-    def step(accepted: DataFrame, draft: Draft, now: datetime) -> None:
-        publish(flag_violations(_decoded(accepted, "sensor_messages"), deployment.limits), output_id(draft))
+    def step(accepted: Mapping[str, DataFrame], draft: Draft) -> None:
+        publish(flag_violations(accepted["sensor_messages"], deployment.limits), output_id(draft))
 
     return _screened(deployment, ["sensor_messages"], deployment.store(f"{_JOB}/readings"), step).flow("readings")
 
@@ -63,15 +67,15 @@ def _stock(deployment: Deployment) -> Flow:
     publish = deployment.publisher("confirmed_orders", "confirmed_orders", **supply_chain.VERSION_FIELD)
     model = deployment.rollout(DELIVERY_MODEL)
 
-    def step(accepted: DataFrame, draft: Draft, now: datetime) -> None:
-        orders = _decoded(accepted, "order_messages")
-        ledger.book(stock_movements(_decoded(accepted, "factory_messages"), orders), draft, *outputs)
+    def step(accepted: Mapping[str, DataFrame], draft: Draft) -> None:
+        orders = accepted["order_messages"]
+        ledger.book(stock_movements(accepted["factory_messages"], orders), draft, *outputs)
         publish(supply_chain.confirm_and_score(orders, deployment.tables.routes(), model), output_id(draft))
 
-    return _screened(deployment, ["factory_messages", "order_messages"], ledger.store, step).flow("ledger")
+    return _screened(deployment, _STOCK_TOPICS, ledger.store, step).flow("ledger")
 
 
-def _screened(deployment: Deployment, topics: Sequence[str], store: Store, step: OrderedStep) -> OrderedStream:
+def _screened(deployment: Deployment, topics: Sequence[str], store: Store, step: _ScreenedStep) -> OrderedStream:
     """The topics in order of arrival, with a step that sees the accepted messages only."""
 
     def judged(topic: str) -> DataFrame:
@@ -81,25 +85,49 @@ def _screened(deployment: Deployment, topics: Sequence[str], store: Store, step:
         return messages.selectExpr(f"'{topic}' AS topic", "message_id", "received_at", "string(reason)", "payload")
 
     def screen(messages: DataFrame, draft: Draft, now: datetime) -> None:
-        step(_sort_out(messages, deployment.screens, draft, now), draft, now)
+        step(_sort_out(messages, topics, deployment.screens, draft, now), draft)
 
     return OrderedStream(union_all(map(judged, topics)), store, screen, deployment.patience, "topic", topics)
 
 
-def _sort_out(messages: DataFrame, screens: Screens, draft: Draft, now: datetime) -> DataFrame:
-    """Record each outcome and return the accepted messages. A bad message stays bad even if it is also a resend."""
-    marked = messages.withColumn("resent", F.lit(False))
+def _sort_out(
+    messages: DataFrame, topics: Sequence[str], screens: Screens, draft: Draft, now: datetime
+) -> dict[str, DataFrame]:
+    """Record each outcome and return the accepted messages of each topic, decoded.
+
+    Screening each topic by itself gives it files of its own, which the readers of another topic skip. The ledger and
+    the confirmations pass over the stock topics several times, so those are decoded before they are stored.
+    """
     if screens.resends:
-        marked = materialize(mark_resends(messages, draft, now, within=["topic"]))
-    judged = marked.withColumn("outcome", F.coalesce("reason", F.when(F.col("resent"), RESENT).otherwise(ACCEPTED)))
-    records = {OUTCOMES: judged, QUARANTINE: judged.where("reason IS NOT NULL")}
+        remember_payloads(messages, draft, now, within=["topic"])
+    parts = {topic: _with_outcome(messages.where(F.col("topic") == topic), screens, draft) for topic in topics}
+    parts |= {topic: _decoded(parts[topic], topic) for topic in topics if topic in _STOCK_TOPICS}
+    counts, is_bad = Observation(), ~F.col("outcome").isin(ACCEPTED, RESENT)
+    judged = materialize(union_all(parts.values()).observe(counts, F.count_if(is_bad).alias("bad")))
+
+    records = {OUTCOMES: judged}
+    if counts.get.get("bad"):
+        records[QUARANTINE] = messages.where("reason IS NOT NULL")
     run_concurrently(draft.store.spark, lambda table: draft.write(table, records[table]), records)
-    return judged.where(F.col("outcome") == ACCEPTED)
+
+    def accepted(topic: str) -> DataFrame:
+        own = judged.where((F.col("topic") == topic) & (F.col("outcome") == ACCEPTED)).select(*parts[topic].columns)
+        return (own if topic in _STOCK_TOPICS else _decoded(own, topic)).drop("topic", "outcome")
+
+    return {topic: accepted(topic) for topic in topics}
+
+
+def _with_outcome(messages: DataFrame, screens: Screens, draft: Draft) -> DataFrame:
+    """Replace ``reason`` by ``outcome``. A bad message stays bad even if it is also a resend."""
+    marked = messages.withColumn("resent", F.lit(False))
+    if screens.resends:
+        marked = mark_resends(messages, draft, within=["topic"])
+    outcome = F.coalesce("reason", F.when(F.col("resent"), RESENT).otherwise(ACCEPTED))
+    return marked.withColumn("outcome", outcome).drop("reason", "resent")
 
 
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
-    own = messages.where(F.col("topic") == topic).select("message_id", "received_at", "payload")
-    return decode_json(own, INCOMING_FORMATS[topic])
+    return decode_json(messages, INCOMING_FORMATS[topic])
 
 
 def _outcomes(deployment: Deployment) -> DataFrame:

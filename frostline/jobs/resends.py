@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.times import moment
@@ -20,6 +20,7 @@ RESEND_WINDOW = timedelta(seconds=600)
 
 _KEPT = Table("kept", MESSAGE_SCHEMA)
 _RECENT_PAYLOADS = Table("recent_payloads", "digest BINARY, received_at TIMESTAMP_NTZ")
+_DIGEST_BYTES = 32
 
 
 def drop_resent_orders(deployment: Deployment) -> Job:
@@ -34,28 +35,43 @@ def drop_resent_orders(deployment: Deployment) -> Job:
     return deployment.job("drop_resent_orders", [flow], partial(store.read_all, _KEPT))
 
 
-def mark_resends(messages: DataFrame, draft: Draft, now: datetime, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``resent`` to the messages of an ``OrderedStep``, comparing those that agree in the columns ``within``.
+def mark_resends(messages: DataFrame, draft: Draft, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``resent`` to messages of an ``OrderedStep``, comparing those that agree in the columns ``within``.
 
-    Payloads are remembered by their SHA-256 digest, and only for as long as they can still cause a resend.
+    They are compared with each other and with what earlier steps have passed to ``remember_payloads``.
     """
-    arrivals = (
-        messages.where("payload IS NOT NULL")
-        .withColumn("digest", F.unhex(F.sha2(F.concat_ws("\n", *within, "payload"), 256)))
-        .unionByName(draft.store.read(_RECENT_PAYLOADS), allowMissingColumns=True)
-    )
-    recent = arrivals.where(moment(now) - F.col("received_at") <= RESEND_WINDOW)
-    draft.write(_RECENT_PAYLOADS, recent.groupBy("digest").agg(F.max("received_at").alias("received_at")))
-
-    is_resend = F.isnotnull("previous_arrival") & (F.col("received_at") - F.col("previous_arrival") <= RESEND_WINDOW)
+    arrivals = _arrivals(messages, draft, within)
+    is_repeat = F.isnotnull("previous_arrival") & (F.col("received_at") - F.col("previous_arrival") <= RESEND_WINDOW)
     return (
         Timeline.of(arrivals, ["digest"], ["received_at", "message_id"], most_rows=rows_in_step(draft))
         .previous(previous_arrival=F.col("received_at"))
-        .rows.where("message_id IS NOT NULL")
-        .select(*messages.columns, is_resend.alias("resent"))
-        .union(messages.where("payload IS NULL").withColumn("resent", F.lit(False)))
+        .rows.where(F.isnotnull("message_id") | ~_has_payload())
+        .select(*messages.columns, (_has_payload() & is_repeat).alias("resent"))
     )
 
 
+def remember_payloads(messages: DataFrame, draft: Draft, now: datetime, within: Sequence[str] = ()) -> None:
+    """Keep the SHA-256 digests of all payloads of an ``OrderedStep``, for as long as they can still cause a resend."""
+    recent = _arrivals(messages, draft, within).where(moment(now) - F.col("received_at") <= RESEND_WINDOW)
+    newest = recent.groupBy("digest").agg(F.max("received_at").alias("received_at"))
+    draft.write(_RECENT_PAYLOADS, newest.where(_has_payload()))
+
+
+def _arrivals(messages: DataFrame, draft: Draft, within: Sequence[str]) -> DataFrame:
+    """The messages with their ``digest``, and the remembered digests as rows without a ``message_id``.
+
+    A message without a payload gets its id instead, which is shorter than any digest and spreads such messages out.
+    """
+    digest = F.when(F.isnotnull("payload"), F.unhex(F.sha2(F.concat_ws("\n", *within, "payload"), 256)))
+    stand_in = F.coalesce("message_id", F.lit(0)).cast("string").cast("binary")
+    arrivals = messages.withColumn("digest", F.coalesce(digest, stand_in))
+    return arrivals.unionByName(draft.store.read(_RECENT_PAYLOADS), allowMissingColumns=True)
+
+
+def _has_payload() -> Column:
+    return F.length("digest") == _DIGEST_BYTES
+
+
 def _keep_originals(messages: DataFrame, draft: Draft, now: datetime) -> None:
-    draft.write(_KEPT, mark_resends(messages, draft, now).where("NOT resent"))
+    remember_payloads(messages, draft, now)
+    draft.write(_KEPT, mark_resends(messages, draft).where("NOT resent"))
