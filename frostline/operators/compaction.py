@@ -2,9 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.times import date_of
@@ -33,8 +32,7 @@ class LandedTable:
             return
         with self.store.commit() as draft:
             draft.write(self._rows, messages.withColumn("event_date", date_of("ts")))
-            counts = draft.read(self._rows).groupBy("event_date").agg(F.count("*").alias("row_count"))
-            draft.write(_LANDINGS, counts.withColumn("landing", F.lit(landing)))
+            draft.write(_LANDINGS, draft.row_counts(self._rows).withColumn("landing", F.lit(landing)))
             draft.notes.setdefault("landings", []).append(landing)
             draft.notes.setdefault("pending", []).append(draft.version)
 
@@ -43,36 +41,34 @@ class LandedTable:
         if not self.store.notes().get("pending"):
             return
         with self.store.commit() as draft:
-            counts = union_all(self.store.read(_LANDINGS, version) for version in draft.notes.pop("pending"))
-            touched = [str(day or _NO_DATE) for (day,) in counts.select("event_date").distinct().collect()]
-            unique = self.read().where(_on(touched)).dropDuplicates(["message_id"])
+            pending = draft.notes.pop("pending")
+            touched = {day or _NO_DATE for version in pending for day in self.store.partitions(self._rows, version)}
+            unique = self.read(touched).dropDuplicates(["message_id"])
             # Rebalancing gathers a small date in one task and spreads a large one over as many as it needs.
             draft.write(self._rows, unique.hint("rebalance", "event_date"))
-            draft.notes.setdefault("owners", {}).update(dict.fromkeys(touched, draft.version))
+            draft.notes.setdefault("owners", {}).update(dict.fromkeys(sorted(touched), draft.version))
 
-    def read(self) -> DataFrame:
-        """All rows, those that still wait for compaction included."""
-        notes, owned = self.store.notes(), defaultdict(list)
+    def read(self, among: Collection[str] | None = None) -> DataFrame:
+        """The rows that still wait for compaction, and the compacted ones of all dates or of those in ``among``."""
+        notes, owned = self.store.notes(), defaultdict(set)
         for day, version in notes.get("owners", {}).items():
-            owned[version].append(day)
-        compacted = [self.store.read(self._rows, version).where(_on(days)) for version, days in owned.items()]
+            if among is None or day in among:
+                owned[version].add(None if day == _NO_DATE else day)
+        compacted = [self.store.read_partitions(self._rows, version, days) for version, days in owned.items()]
         pending = [self.store.read(self._rows, version) for version in notes.get("pending", [])]
         return union_all([self.store.read(self._rows, 0), *compacted, *pending])
 
     def dates(self) -> DataFrame:
         """Per date: ``row_count``, ``last_received_at``, ``copies_removed`` and the ``landings`` that brought rows."""
-        landed = self.store.read_all(_LANDINGS).groupBy("event_date")
-        history = landed.agg(F.sum("row_count").alias("landed"), F.collect_set("landing").alias("landings"))
+        stored = self.read().groupBy("event_date").agg(F.count("*").alias("stored"), F.max("received_at").alias("last"))
         return (
-            self.read()
+            union_all([stored, self.store.read_all(_LANDINGS)])
             .groupBy("event_date")
-            .agg(F.count("*").alias("row_count"), F.max("received_at").alias("last_received_at"))
-            .join(history.withColumnRenamed("event_date", "day"), F.expr("event_date <=> day"))
-            .withColumn("copies_removed", F.expr("landed - row_count"))
-            .drop("day", "landed")
+            .agg(
+                F.sum("stored").alias("row_count"),
+                F.max("last").alias("last_received_at"),
+                F.collect_set("landing").alias("landings"),
+                (F.sum("row_count") - F.sum("stored")).alias("copies_removed"),
+            )
+            .where("row_count IS NOT NULL")
         )
-
-
-def _on(days: Collection[str]) -> Column:
-    dates = [date.fromisoformat(day) for day in days if day != _NO_DATE]
-    return F.col("event_date").isin(dates) | (F.isnull("event_date") & F.lit(_NO_DATE in days))

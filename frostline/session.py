@@ -44,6 +44,15 @@ def build_session(name: str = "frostline", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that takes counts from the footers of Parquet files instead of passing over their rows."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    # Only Spark's second Parquet source can do that, and neither setting exists as an option of the reader.
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def micro_batch_bytes(spark: SparkSession) -> int:
     """How much of a stored table one micro-batch takes on this cluster."""
     return REPLAY_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism

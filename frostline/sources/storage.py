@@ -36,6 +36,10 @@ class SharedPath:
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def all_matches(self) -> list[str]:
+        """Taking the path as a glob pattern, all names that it matches."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path) or []]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -7,7 +7,7 @@ is never disturbed by a writer. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frostline.session import footer_session
 from frostline.sources.storage import SharedPath, atomic_folder
 
 _VERSION = "_version"
 _NOTES = "_notes.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_LISTED_CLUSTERS = 100
 
 # The note that gives, per table, the versions which a reader of its current rows needs.
@@ -96,6 +98,19 @@ class Store:
         written = [folder for folder in folders if SharedPath(self.spark, f"{folder}/{table.name}").exists()]
         return self._read(table.name, table.schema, written)
 
+    def partitions(self, table: Table, version: int) -> dict[str | None, str]:
+        """The folders that a version wrote, by the first partition column's value as their names spell it."""
+        folder, prefix = f"{self._folder(version)}/{table.name}", f"{table.partition_by[0]}="
+        values = (name.removeprefix(prefix) for name in SharedPath(self.spark, f"{folder}/{prefix}*").all_matches())
+        return {None if value == _NULL_PARTITION else value: f"{folder}/{prefix}{value}" for value in values}
+
+    def read_partitions(self, table: Table, version: int, values: Collection[str | None]) -> DataFrame:
+        """The rows in some of a version's ``partitions``. The files of the others are not even listed."""
+        if paths := [path for value, path in self.partitions(table, version).items() if value in values]:
+            reader = self.spark.read.schema(table.schema).option("basePath", f"{self._folder(version)}/{table.name}")
+            return reader.parquet(*paths)
+        return self.read(table, 0)
+
     def current(self, table: KeyedTable, among: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, or of just the keys that occur in ``among``."""
         versions, schema = self._held_by(table), f"{table.schema}, {_VERSION} BIGINT"
@@ -144,6 +159,11 @@ class Draft:
         """Rows already written to this draft; valid only until the commit."""
         return self.store.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
 
+    def row_counts(self, table: Table) -> DataFrame:
+        """The ``row_count`` of each partition written to this draft, from its footers; valid only until the commit."""
+        rows = footer_session(self.store.spark).read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
+        return rows.groupBy(*table.partition_by).agg(F.count("*").alias("row_count"))
+
     def upsert(self, table: KeyedTable, changes: DataFrame) -> None:
         """Replace the rows of known keys and insert the others. ``changes`` has at most one row per key."""
         changes = _columns_of(table, changes)

@@ -1,10 +1,13 @@
 """Compaction removes copies and small files, touches nothing else, and can be interrupted."""
 
+from datetime import date, datetime
+
 import pytest
 
 from frostline.operators.compaction import LandedTable
 from frostline.sources.storage import SharedPath
-from tests.support import at, tuples
+from frostline.sources.store import Draft
+from tests.support import at, plan_of, session_with, tuples
 
 SCHEMA = "message_id BIGINT, received_at TIMESTAMP_NTZ"
 DAY = 86_400
@@ -45,3 +48,48 @@ def test_only_dates_with_new_rows_are_rewritten_and_a_crash_loses_nothing(spark,
     files = set(tmp_path.rglob("*"))
     table.compact()
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_landings_are_counted_from_footers_and_other_dates_are_not_listed(spark, tmp_path, monkeypatch):
+    plans, files, write = {}, {}, Draft.write
+
+    def record(draft, table, rows):
+        plans[table.name], files[table.name] = plan_of(rows), rows.inputFiles()
+        write(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "write", record)
+    # Smaller than a file, whose footer must still count only once.
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
+    table = LandedTable(session, str(tmp_path), SCHEMA)
+    for landing, days in {"first": [(number, number % 2) for number in range(6000)], "second": [(1, 1)]}.items():
+        table.land(messages(session, days).coalesce(1), landing)
+        table.compact()
+
+    assert tuples(table.dates(), "row_count", "copies_removed") == [(3000, 0), (3000, 1)]
+    assert "PushedAggregation: [COUNT(*)]" in plans["landings"]
+    assert {path.split("/")[-2] for path in files["rows"]} == {f"event_date={at(DAY).date()}"}
+    assert session.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_empty_landings_and_null_or_reused_ids_leave_one_row_per_id(spark, tmp_path):
+    table = LandedTable(spark, str(tmp_path), SCHEMA)
+    table.land(messages(spark, []), "empty")
+    table.compact()
+    assert tuples(table.dates()) == []
+
+    table.land(messages(spark, [(None, None), (1, 0), (1, 1)]), "first")
+    table.land(messages(spark, [(None, None), (None, None)]), "second")
+    table.compact()
+    assert tuples(table.read(), "message_id") == [(None,), (1,)]
+    dates = table.dates().selectExpr("event_date IS NULL", "row_count", "copies_removed", "sort_array(landings)")
+    assert tuples(dates) == [(False, 1, 0, ["first"]), (True, 1, 2, ["first", "second"])]
+
+
+def test_dates_of_any_year_are_compacted(spark, tmp_path):
+    rows = [(1, None, datetime(999, 1, 2)), (2, at(0), datetime(9999, 12, 30))]
+    table = LandedTable(spark, str(tmp_path), SCHEMA)
+    for landing in ("first", "second"):
+        table.land(spark.createDataFrame(rows, f"{SCHEMA}, ts TIMESTAMP_NTZ"), landing)
+        table.compact()
+    dates = tuples(table.dates(), "event_date", "last_received_at", "copies_removed")
+    assert dates == [(date(999, 1, 2), None, 1), (date(9999, 12, 30), at(0), 1)]
