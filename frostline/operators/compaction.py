@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.times import date_of
@@ -43,7 +43,7 @@ class LandedTable:
         with self.store.commit() as draft:
             pending = draft.notes.pop("pending")
             touched = {day or _NO_DATE for version in pending for day in self.store.partitions(self._rows, version)}
-            unique = self.read(touched).dropDuplicates(["message_id"])
+            unique = _without_copies(self.read(touched))
             # Rebalancing gathers a small date in one task and spreads a large one over as many as it needs.
             draft.write(self._rows, unique.hint("rebalance", "event_date"))
             draft.notes.setdefault("owners", {}).update(dict.fromkeys(sorted(touched), draft.version))
@@ -72,3 +72,12 @@ class LandedTable:
             )
             .where("row_count IS NOT NULL")
         )
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``message_id``. Spark drops the copies within a task before the shuffle.
+
+    ``dropDuplicates`` does the same more slowly: it aggregates every column and shuffles a flag with each.
+    """
+    copies = Window.partitionBy("message_id").orderBy("message_id")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -1,5 +1,6 @@
 """Compaction removes copies and small files, touches nothing else, and can be interrupted."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -50,7 +51,9 @@ def test_only_dates_with_new_rows_are_rewritten_and_a_crash_loses_nothing(spark,
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_landings_are_counted_from_footers_and_other_dates_are_not_listed(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def written(monkeypatch):
+    """The plan and the input files of the last write to each table of a store."""
     plans, files, write = {}, {}, Draft.write
 
     def record(draft, table, rows):
@@ -58,6 +61,21 @@ def test_landings_are_counted_from_footers_and_other_dates_are_not_listed(spark,
         write(draft, table, rows)
 
     monkeypatch.setattr(Draft, "write", record)
+    return plans, files
+
+
+def test_copies_are_dropped_before_the_shuffle_without_aggregating_columns(spark, tmp_path, written):
+    plans, _ = written
+    table = LandedTable(spark, str(tmp_path), SCHEMA)
+    table.land(messages(spark, [(1, 0)] * 500 + [(2, 0)]), "first")
+    table.compact()
+    assert tuples(table.dates(), "row_count", "copies_removed") == [(2, 499)]
+    assert re.search(r"row_number\(\), 1, Partial", plans["rows"])
+    assert "Aggregate" not in plans["rows"]
+
+
+def test_landings_are_counted_from_footers_and_other_dates_are_not_listed(spark, tmp_path, written):
+    plans, files = written
     # Smaller than a file, whose footer must still count only once.
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
     table = LandedTable(session, str(tmp_path), SCHEMA)
