batch_trace: reuse the ledger's cut of warehouses for the matching

Symptom: Cost per row jumped once a warehouse was large enough to be cut into blocks: ten times the rows took 24 times the rows read and 11.6 times the CPU.
Evidence: On 13.9 M input rows the matching counted, sampled, stored and summed up the hot warehouses again after the ledger had cut them, and shuffled all other warehouses twice.
Fix: Warehouses that the ledger left whole are shuffled once. Hot ones are cut where the ledger's blocks end, which no piece crosses. Timeline.fill_backward looks ahead instead of sorting in reverse, so the merged stage holds no more sorts than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 432 s, shuffle 0.83 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1989 -> 1599 s, shuffle 5.03 -> 3.97 GB, spill 0.26 -> 0.00 GB, read 5.73 -> 4.15 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 680 -> 563 s, shuffle 0.84 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.65 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -1,13 +1,16 @@
 """The supply side: what factories delivered, when, and where their batches went."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import total, where_known
 from frostline.functions.times import seconds_between, week_of
 from frostline.operators.hot_keys import BLOCK, Blocks
-from frostline.operators.movements import bookable, is_addition, is_draw
+from frostline.operators.movements import ADDITION, DRAW, bookable, is_addition, is_draw
 from frostline.operators.timeline import Timeline
+from frostline.session import HOT_KEY_ROWS
 from frostline.sources.storage import materialize
 
 # The most by which a factory's batch counter rises from one message to the next.
@@ -95,11 +98,60 @@ def trace_batches(ledger: DataFrame) -> DataFrame:
     moved = materialize(
         ledger.where("applied AND quantity > 0").select("warehouse_id", "seq", "kind", "quantity", *TRACE_COLUMNS)
     )
-    # The ledger's blocks still hold for its own order. Only the order of unit numbers needs hot warehouses cut anew.
-    blocks = Blocks(moved, ("warehouse_id", "kind"), ("seq",), not moved.where(F.col(BLOCK) > 0).isEmpty())
-    ends = Timeline(blocks).running_sum(last_unit=F.col("quantity")).rows.drop("quantity")
+    whole, hot = moved.where(F.col(BLOCK) == 0), moved.where(F.col(BLOCK) > 0)
+
+    # One shuffle serves both orders of a warehouse that the ledger left whole.
+    pieces = _pieces(_with_last_unit(whole.repartition("warehouse_id")), ["warehouse_id"])
+    if hot.isEmpty():
+        return pieces
+
+    # A hot one is matched stretch by stretch, each with the part of every movement that falls into it. There are a
+    # few stretches per block, which makes them safe to broadcast.
+    parts = (
+        _with_last_unit(hot, in_blocks=True)
+        .join(F.broadcast(_stretches(hot)), ["warehouse_id", "kind", BLOCK])
+        .where("last_unit > stretch_start AND last_unit - quantity < stretch_end")
+        .withColumn("last_unit", F.expr("least(last_unit, stretch_end) - stretch_start"))
+    )
+    return pieces.union(_pieces(parts, ["warehouse_id", "stretch_start"]))
+
+
+def _with_last_unit(moved: DataFrame, in_blocks: bool = False) -> DataFrame:
+    """Add the number of each row's last unit among those of its warehouse and kind."""
+    blocks = Blocks(moved, ("warehouse_id", "kind"), ("seq",), in_blocks)
+    return Timeline(blocks).running_sum(last_unit=F.col("quantity")).blocks.rows
+
+
+def _along_units(ends: DataFrame, keys: Sequence[str]) -> Timeline:
+    """The ends in order of unit numbers. The ledger has already cut what is hot, so the keys are not counted again."""
+    return Timeline.of(ends, keys, ["last_unit", "kind"], most_rows=HOT_KEY_ROWS.of(ends.sparkSession))
+
+
+def _stretches(hot: DataFrame) -> DataFrame:
+    """Cut the line of unit numbers where the draws or the additions of a ledger block end. No piece crosses that.
+
+    A stretch lies within the draws of one block and the additions of one block, and has a row for either.
+    """
+    totals = hot.groupBy("warehouse_id", "kind", BLOCK).agg(F.sum("quantity").alias("quantity"))
+    ends = _with_last_unit(totals.withColumnRenamed(BLOCK, "seq").repartition("warehouse_id"))
+    return (
+        _along_units(ends, ["warehouse_id"])
+        .fill_backward(draws=F.when(is_draw(), F.col("seq")), additions=F.when(is_addition(), F.col("seq")))
+        .previous(previous_end=F.col("last_unit"))
+        .rows.selectExpr(
+            "warehouse_id",
+            "coalesce(previous_end, 0) AS stretch_start",
+            "last_unit AS stretch_end",
+            f"stack(2, {DRAW}, draws, {ADDITION}, additions) AS (kind, {BLOCK})",
+        )
+        .where("stretch_start < stretch_end")
+    )
+
+
+def _pieces(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The units between each end and the one before it, with the draw and the addition that they belong to."""
     return (
-        Timeline.of(ends, ["warehouse_id"], ["last_unit", "kind"], census=moved)
+        _along_units(ends, keys)
         .previous(previous_end=F.col("last_unit"))
         .fill_backward(
             draw=F.when(is_draw(), F.struct("seq", "hospital_id")),

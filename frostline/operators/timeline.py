@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frostline.functions.columns import first_not_null, last_not_null
@@ -11,30 +11,41 @@ from frostline.operators.hot_keys import BLOCK, Blocks, split_hot_keys
 
 _THIS_ROW, _ROW_BEFORE = 0, -1
 
+_Running = Callable[[Column, WindowSpec, int], Column]
+
 
 @dataclass(frozen=True)
 class _Accumulation:
     """One way of accumulating values, in the three forms that working in blocks needs.
 
     Attributes:
-        running: The window function over ordered values.
+        running: The window function over ordered values, given the window and how near each row it stops.
         summary: The aggregate over a block's unordered values, given each row's position.
         merge: Combines what a row's own block gives with what the blocks before it give.
-        backwards: Whether the history is walked from its end.
     """
 
-    running: Callable[[Column], Column]
+    running: _Running
     summary: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
-    backwards: bool = False
+
+
+def _from_start(function: Callable[[Column], Column]) -> _Running:
+    return lambda value, window, until: function(value).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+
+def _last_from_end(value: Column, window: WindowSpec, until: int) -> Column:
+    """The last value on a walk back from the end. Looking ahead finds it without sorting the rows in reverse."""
+    offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+    ahead = F.call_function("lead", value, offset, default, ignore_nulls).over(window)
+    return F.coalesce(value, ahead) if until == _THIS_ROW else ahead
 
 
 _SUM = _Accumulation(
-    F.sum, lambda value, _: F.sum(value), lambda own, earlier: F.coalesce(own + earlier, own, earlier)
+    _from_start(F.sum), lambda value, _: F.sum(value), lambda own, earlier: F.coalesce(own + earlier, own, earlier)
 )
-_MAX = _Accumulation(F.max, lambda value, _: F.max(value), F.greatest)
-_LAST = _Accumulation(lambda value: F.last(value, ignorenulls=True), last_not_null, F.coalesce)
-_NEXT = replace(_LAST, summary=first_not_null, backwards=True)
+_MAX = _Accumulation(_from_start(F.max), lambda value, _: F.max(value), F.greatest)
+_LAST = _Accumulation(_from_start(lambda value: F.last(value, ignorenulls=True)), last_not_null, F.coalesce)
+_NEXT = _Accumulation(_last_from_end, first_not_null, F.coalesce)
 
 
 @dataclass(frozen=True)
@@ -42,7 +53,7 @@ class Timeline:
     """Window functions over ``PARTITION BY keys ORDER BY order`` that stay parallel within a hot key.
 
     Each method adds the columns named by its keyword arguments and returns a new timeline; all skip nulls.
-    Chained calls share one shuffle. Only hot rows are read again, to sum up their blocks.
+    Chained calls share one shuffle and one sort. Only hot rows are read again, to sum up their blocks.
     """
 
     blocks: Blocks
@@ -92,19 +103,16 @@ class Timeline:
 
     def _accumulate(self, how: _Accumulation, values: Mapping[str, Column], until: int) -> "Timeline":
         blocks = self.blocks
-        direction = F.desc if how.backwards else F.asc
-        within = Window.partitionBy(*blocks.group).orderBy(*map(direction, blocks.order))
-        within = within.rowsBetween(Window.unboundedPreceding, until)
-        rows = blocks.rows.withColumns({name: how.running(value).over(within) for name, value in values.items()})
+        within = Window.partitionBy(*blocks.group).orderBy(*blocks.order)
+        rows = blocks.rows.withColumns({name: how.running(value, within, until) for name, value in values.items()})
         if not blocks.has_hot_keys:
             return self._with_rows(rows)
 
-        earlier = Window.partitionBy(*blocks.keys).orderBy(direction(BLOCK))
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, _ROW_BEFORE)
+        across = Window.partitionBy(*blocks.keys).orderBy(BLOCK)
         carried = (
             blocks.hot_rows.groupBy(*blocks.group)
             .agg(*(how.summary(value, F.struct(*blocks.order)).alias(name) for name, value in values.items()))
-            .withColumns({f"_earlier_{name}": how.running(F.col(name)).over(earlier) for name in values})
+            .withColumns({f"_earlier_{name}": how.running(F.col(name), across, _ROW_BEFORE) for name in values})
             .drop(*values)
         )
         # One row per block, so never more than about MAX_BLOCKS.

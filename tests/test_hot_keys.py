@@ -10,7 +10,7 @@ from frostline.operators import hot_keys
 from frostline.operators.hot_keys import BLOCK, split_hot_keys
 from frostline.operators.timeline import Timeline
 from frostline.session import HOT_KEY_ROWS
-from tests.support import session_with, tuples
+from tests.support import plan_of, session_with, tuples
 
 
 @pytest.fixture
@@ -73,3 +73,13 @@ def test_running_values_equal_a_walk_along_each_key(skew_spark):
     for method, walk in walks.items():
         expected = sorted((key, place, walk(key, place)) for key, place, _ in rows)
         assert tuples(method(result=F.col("value")).rows, "key", "place", "result") == expected, method.__name__
+
+
+def test_filling_both_ways_takes_one_sort_and_crosses_long_gaps(spark):
+    rows = spark.range(12_000).selectExpr("0 AS key", "id AS place", "if(id % 5000 = 0, id, NULL) AS value")
+    filled = (
+        Timeline.of(rows, ["key"], ["place"]).fill_forward(last=F.col("value")).fill_backward(next=F.col("value")).rows
+    )
+    gaps = filled.groupBy("last", "next").count().where("count > 1")
+    assert tuples(gaps) == [(0, 5000, 4999), (5000, 10_000, 4999), (10_000, None, 1999)]
+    assert plan_of(filled).count(") Sort") == 1
