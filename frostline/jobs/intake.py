@@ -133,10 +133,12 @@ def _decoded(messages: DataFrame, topic: str) -> DataFrame:
 def _outcomes(deployment: Deployment) -> DataFrame:
     """One row per screened message. What was written about it is stacked and grouped, which takes one shuffle."""
     stock_after = {"draw": ORDER_SLOT, **{str(slot): slot for slot in FACTORY_SLOTS}}
+    flagged = deployment.read("flagged_sensor_data", only=["violation_flag"])
+    confirmed = deployment.read("confirmed_orders", only=["estimated_delivery"])
     values = [
-        deployment.read("flagged_sensor_data").selectExpr("'sensor_messages' AS topic", "message_id", "violation_flag"),
-        deployment.read("confirmed_orders").selectExpr("'order_messages' AS topic", "message_id", "estimated_delivery"),
-        deployment.read("inventory_updates").selectExpr(
+        flagged.selectExpr("'sensor_messages' AS topic", "message_id", "violation_flag"),
+        confirmed.selectExpr("'order_messages' AS topic", "message_id", "estimated_delivery"),
+        deployment.read("inventory_updates", only=["quantity"]).selectExpr(
             f"if(slot = {ORDER_SLOT}, 'order_messages', 'factory_messages') AS topic",
             "message_id",
             *(f"if(slot = {slot}, quantity, NULL) AS stock_after_{name}" for name, slot in stock_after.items()),

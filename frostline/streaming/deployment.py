@@ -102,9 +102,10 @@ class Deployment:
         messages = source.read_since(self.spark, since) if since else source.read(self.spark)
         return messages.dropDuplicates(IDENTITY) if self._may_repeat(topic) else messages
 
-    def read(self, topic: str, since: date | None = None, **more_fields: str) -> DataFrame:
-        """The ``messages`` of a published topic as typed columns."""
-        return decode_json(self.messages(topic, since), PUBLISHED_FORMATS[topic].published_with(**more_fields))
+    def read(self, topic: str, since: date | None = None, only: Sequence[str] = (), **more_fields: str) -> DataFrame:
+        """The ``messages`` of a published topic as typed columns: all its fields, or ``only`` some."""
+        message_format = PUBLISHED_FORMATS[topic].published_with(**more_fields)
+        return decode_json(self.messages(topic, since), message_format.only(*only))
 
     def publisher(self, topic: str, flow: str, **more_fields: str) -> Callable[[DataFrame, BatchId], None]:
         """A function that appends the micro-batches of one flow to a topic as JSON.

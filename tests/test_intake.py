@@ -37,6 +37,21 @@ def test_the_ledger_parses_no_payloads_and_good_messages_cost_no_quarantine_pass
     assert tuples(recorded(broker.deployment, QUARANTINE)) == []
 
 
+def test_the_result_decodes_only_the_fields_that_it_shows(broker):
+    broker.delivery(0, 100)
+    # Made up: messages without any field.
+    broker.raw("order_messages", 1, "{}")
+    broker.raw("sensor_messages", 1, "{}")
+    result = caught_up(screened_intake, broker.deployment, final=True)
+    ((flag,),) = tuples(broker.deployment.read("flagged_sensor_data"), "violation_flag")
+    assert tuples(result, "topic", "outcome", "violation_flag", "estimated_delivery", "stock_after_1") == [
+        ("factory_messages", "accepted", None, None, 100),
+        ("order_messages", "accepted", None, None, None),
+        ("sensor_messages", "accepted", flag, None, None),
+    ]
+    assert [name for name in ("temperature", "hospital_id", "warehouse_id") if name in plan_of(result)] == []
+
+
 def test_bad_messages_stay_bad_when_repeated_and_outlast_batches_without_any(broker):
     broker.reading(0, "7")
     caught_up(screened_intake, broker.deployment, final=True)
